@@ -1,0 +1,53 @@
+"""A summary of standardised points whose size does not grow with their number."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+
+from tillhouse.functions.columns import named
+
+MIN_CELLS = 256
+MAX_CELLS = 16_384
+
+_CELLS_PER_DEVIATION = 6.0
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The occupied cells of a grid over ``points``, each with the mean and the number of its points.
+
+    With fewer than ``MIN_CELLS`` distinct points, every distinct point has a cell of its own.
+    """
+
+    points: DataFrame
+    features: tuple[str, ...]
+    resolution: float
+    means: np.ndarray
+    weights: np.ndarray
+
+
+def cell_columns(features: Sequence[str], resolution: float) -> list[Column]:
+    """A point's cell. Cells widen away from the mean, so long tails occupy few of them."""
+    return named(**{f"cell_{name}": f"rint(asinh({name}) * {resolution!r}D)" for name in features})
+
+
+def summarize(points: DataFrame, features: Sequence[str]) -> Grid:
+    """Aggregate all points onto a grid, made coarser or finer until its cell count is within bounds."""
+    summary = named(
+        mean=f"array({', '.join(f'avg({name})' for name in features)})",
+        weight="count(*)",
+        is_mixed=" OR ".join(f"min({name}) < max({name})" for name in features),
+    )
+    resolution, was_too_fine = _CELLS_PER_DEVIATION, False
+    while True:
+        cells = points.groupBy(*cell_columns(features, resolution)).agg(*summary)
+        cells = cells.orderBy(*cells.columns[: len(features)]).take(MAX_CELLS + 1)
+        if len(cells) > MAX_CELLS:
+            resolution, was_too_fine = resolution / 2, True
+        elif len(cells) < MIN_CELLS and not was_too_fine and any(cell.is_mixed for cell in cells):
+            resolution *= 4
+        else:
+            means, weights = np.array([cell.mean for cell in cells]), np.array([cell.weight for cell in cells])
+            return Grid(points, tuple(features), resolution, means, weights)

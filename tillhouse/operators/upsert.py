@@ -1,0 +1,68 @@
+"""Changes to a stored table that rewrite only the id ranges or months they touch."""
+
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.calendar import month_key
+from tillhouse.operators.sets import latest_per_key
+from tillhouse.sources.table import Table
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """Splits a table into at most ``count`` parts by ranges of ``width`` consecutive ids.
+
+    Ids are mostly handed out in time order, so a load touches few ranges, where it would touch
+    every hash bucket. The layout of a stored table must not change.
+    """
+
+    width: int = 1 << 24
+    count: int = 512
+
+    def part(self, id_column: str) -> str:
+        """SQL for the part that holds an id."""
+        return f"pmod({id_column} DIV {self.width}, {self.count})"
+
+    def touched_by(self, rows: DataFrame, id_column: str) -> set[int]:
+        """The parts that hold the ids of the rows."""
+        return {part for (part,) in rows.selectExpr(self.part(id_column)).distinct().collect()}
+
+
+DEFAULT_LAYOUT = IdRanges()
+
+
+def upsert_latest(table: Table, changes: DataFrame, key: Sequence[str], layout: IdRanges) -> set[int]:
+    """Merge staged rows into a table that keeps the last loaded row per key; return the parts touched.
+
+    The table is split by the first key column. Applying changes twice or out of order gives the
+    same table, so a failed caller may simply try again. ``changes`` is read twice.
+    """
+    parts = layout.touched_by(changes, key[0])
+    if parts:
+        merged = latest_per_key(table.read(parts, like=changes).unionByName(changes), key)
+        table.write(merged, "update", part=layout.part(key[0]))
+    return parts
+
+
+def read_days(table: Table, day: str, days: Collection[date], like: DataFrame) -> DataFrame:
+    """The rows of some days from a table that is split by the month of its ``day`` column."""
+    return table.read(_months(days), like).where(_is_among(day, days))
+
+
+def replace_days(table: Table, day: str, days: Collection[date], rows: DataFrame, mark: str | None = None) -> None:
+    """Put ``rows`` in the place of some days of a table that is split by month. A month must keep some row."""
+    if days:
+        kept = table.read(_months(days), like=rows).where(f"NOT {_is_among(day, days)}")
+        table.write(kept.unionByName(rows), "update", mark, month_key(day))
+
+
+def _months(days: Collection[date]) -> set[int]:
+    return {day.year * 100 + day.month for day in days}
+
+
+def _is_among(column: str, days: Collection[date]) -> str:
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return f"{column} IN ({listed})" if days else "false"
