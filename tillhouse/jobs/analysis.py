@@ -94,22 +94,24 @@ def segment_customers(lake: Lake, model: Model, seed: int = segmentation.SEED) -
     )
 
 
-def score_churn(lake: Lake, model: Model, churn_days: int = churn.CHURN_DAYS, seed: int = churn.SEED) -> Tables:
-    """Store ``churn_scores`` with the model's metrics and coefficients.
+def score_churn(
+    lake: Lake, model: Model, churn_days: int = churn.CHURN_DAYS, folds: int | None = None, seed: int = churn.SEED
+) -> Tables:
+    """Store ``churn_scores`` with the model's metrics, its coefficients and, given ``folds``, a cross-validation.
 
-    Where the data cannot support a model those three are empty, and ``churn_feasibility`` says why.
+    Where the data cannot support a model these are empty, and ``churn_feasibility`` says why.
     """
     base, examples = churn.prepare(model, churn_days)
     reason = churn.obstacle(base.first())
     if reason:
         logger.warning("No churn model was fitted: %s.", reason)
     scores = churn.score(examples, can_model=reason is None, seed=seed)
-    return lake.store(
-        REPORTS,
-        {
-            "churn_feasibility": base.withColumn("skipped_because", F.lit(reason).cast("string")),
-            "churn_scores": scores.customers,
-            "churn_metrics": partial(churn.metrics, scores),
-            "churn_coefficients": partial(churn.coefficients, scores),
-        },
-    )
+    reports = {
+        "churn_feasibility": base.withColumn("skipped_because", F.lit(reason).cast("string")),
+        "churn_scores": scores.customers,
+        "churn_metrics": partial(churn.metrics, scores),
+        "churn_coefficients": partial(churn.coefficients, scores),
+    }
+    if folds:
+        reports["churn_cross_validation"] = partial(churn.cross_validate, examples, reason is None, folds, seed)
+    return lake.store(REPORTS, reports)

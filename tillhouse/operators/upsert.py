@@ -54,7 +54,7 @@ def read_days(table: Table, day: str, days: Collection[date], like: DataFrame) -
 
 def replace_days(table: Table, day: str, days: Collection[date], rows: DataFrame, mark: str | None = None) -> None:
     """Put ``rows`` in the place of some days of a table that is split by month. A month must keep some row."""
-    if days:
+    if days or not table.exists():
         kept = table.read(_months(days), like=rows).where(f"NOT {_is_among(day, days)}")
         table.write(kept.unionByName(rows), "update", mark, month_key(day))
 

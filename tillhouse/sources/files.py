@@ -1,5 +1,7 @@
 """File listings and markers through Hadoop, so that any store Spark can read will do."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,10 +12,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted({status.getPath().toString() for status in file_system.globStatus(path) or ()})
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file. It is an error if the file exists."""
+def create(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write a small text file. It is an error if the file exists."""
+    file_system, path = locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
     file_system, path = locate(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def signature(spark: SparkSession, location: str) -> str:

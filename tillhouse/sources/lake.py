@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse.concurrency import concurrently
 from tillhouse.functions.columns import with_labels
@@ -37,7 +36,6 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.raw_dir = raw_dir
-        self._tables: dict[tuple[str, str], Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, raw_dir: str | None = None) -> "Lake":
@@ -46,7 +44,7 @@ class Lake:
 
     def table(self, layer: str, name: str) -> Table:
         """A table of the lake, stored or not."""
-        return self._tables.setdefault((layer, name), Table(self.spark, f"{self.root}/{layer}/{name}"))
+        return Table(self.spark, f"{self.root}/{layer}/{name}")
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The current rows of a stored table."""
@@ -77,14 +75,13 @@ class Lake:
         already carries ``mark`` is left as it is.
         """
 
-        def prepare(table: Table, source: Rows) -> tuple[Table, str, StructType]:
-            rows = source() if callable(source) else source
-            return table, table.prepare(rows, mode, mark), rows.schema
+        def prepare(name: str) -> str:
+            source = tables[name]
+            return self.table(layer, name).prepare(source() if callable(source) else source, mode, mark)
 
         due = [name for name in tables if not self.carries(layer, [name], mark)]
-        writes = [partial(prepare, self.table(layer, name), tables[name]) for name in due]
-        for table, folder, schema in concurrently(self.spark, writes):
-            table.commit(folder, schema)
+        for name, folder in zip(due, concurrently(self.spark, [partial(prepare, name) for name in due])):
+            self.table(layer, name).commit(folder)
         return self.layer(layer, tables)
 
     def carries(self, layer: str, names: Iterable[str], mark: str | None) -> bool:
@@ -94,14 +91,14 @@ class Lake:
     def stored_tables(self) -> list[tuple[str, str]]:
         """The layer and name of every stored table."""
         found = (tuple(path.split("/")[-2:]) for path in files.glob(self.spark, f"{self.root}/[!_]*/*"))
-        return [(layer, name) for layer, name in found if self.table(layer, name).folders()]
+        return [(layer, name) for layer, name in found if self.table(layer, name).exists()]
 
     def row_counts(self, tables: Iterable[tuple[str, str]]) -> DataFrame:
         """The row count of each (layer, name). A table that is missing has a null count."""
         labels, rows = [], [self.spark.range(0).selectExpr("0 AS slot")]
         for slot, (layer, name) in enumerate(tables):
             is_outside = layer == RAW and self.raw_dir is not None
-            is_stored = is_outside or bool(self.table(layer, name).folders())
+            is_stored = is_outside or self.table(layer, name).exists()
             labels.append({"layer_name": layer, "table_name": name, "if_empty": 0 if is_stored else None})
             if is_stored:
                 rows.append((self.raw()[name] if is_outside else self.read(layer, name)).selectExpr(f"{slot} AS slot"))
@@ -118,5 +115,7 @@ class Lake:
             table = self.table(layer, name)
             (base,) = files.glob(self.spark, table.path)
             folders = ",".join(folder.removeprefix(f"{base}/") for folder in table.folders())
+            if not folders:
+                continue
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
             self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{base}/{{{folders}}}`")

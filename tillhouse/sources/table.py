@@ -10,6 +10,7 @@ replace. A write may carry a *mark*, ``17`` above, that says which input it cove
 committed with the data, which is what lets a restarted job tell whether its work is already there.
 """
 
+import json
 import re
 from collections.abc import Collection
 from typing import Literal, NamedTuple
@@ -23,6 +24,7 @@ from tillhouse.sources import files
 Mode = Literal["replace", "append", "update"]
 
 _MARKER = "_COMMITTED"
+_SCHEMA = "_schema.json"
 _FOLDER_NAME = re.compile(r"/(\d+)-(replace|append|update)(?:-(\w+))?$")
 
 
@@ -43,7 +45,6 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -59,12 +60,9 @@ class Table:
 
         ``like`` declares the columns. With it, a table that holds nothing yet reads as empty.
         """
-        folders = self.folders(parts)
-        schema = self._schema if like is None else like.schema
-        if folders:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
-        if schema is None:
-            raise TableNotFoundError(f"No table has been stored at {self.path}")
+        schema = self._stored_schema() if like is None else like.schema
+        if folders := self.folders(parts):
+            return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.range(0).select().to(schema.toNullable())
 
     def folders(self, parts: Collection[int] | None = None) -> list[str]:
@@ -89,7 +87,7 @@ class Table:
         ``replace`` supersedes the whole table, ``append`` adds to it, and ``update`` supersedes
         only the parts that the rows fall in.
         """
-        self.commit(self.prepare(rows, mode, mark, part), rows.schema)
+        self.commit(self.prepare(rows, mode, mark, part))
 
     def prepare(self, rows: DataFrame, mode: Mode, mark: str | None = None, part: str | None = None) -> str:
         """Store rows without showing them to readers, and return the folder to commit."""
@@ -104,12 +102,18 @@ class Table:
         else:
             # Rebalancing gathers a part into few files, yet still splits a part that is too large.
             rows.withColumn("part", F.expr(part)).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        files.create(self.spark, f"{folder}/{_SCHEMA}", rows.schema.json())
         return folder
 
-    def commit(self, folder: str, schema: StructType) -> None:
+    def commit(self, folder: str) -> None:
         """Show a prepared folder to readers."""
-        files.touch(self.spark, f"{folder}/{_MARKER}")
-        self._schema = schema
+        files.create(self.spark, f"{folder}/{_MARKER}")
+
+    def _stored_schema(self) -> StructType:
+        writes = self._committed()
+        if not writes:
+            raise TableNotFoundError(f"No table has been stored at {self.path}")
+        return StructType.fromJson(json.loads(files.read_text(self.spark, f"{writes[-1].folder}/{_SCHEMA}")))
 
     def _committed(self) -> list[_Write]:
         return self._writes(f"*/{_MARKER}")
