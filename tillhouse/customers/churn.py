@@ -12,6 +12,7 @@ from tillhouse.operators import classification
 from tillhouse.operators.classification import LogisticModel, fit_balanced_logistic
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.ordering import running_totals
+from tillhouse.operators.sets import union_all
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.model import Model
 
@@ -154,8 +155,10 @@ def cross_validate(examples: DataFrame, can_model: bool, folds: int = 5, seed: i
         partial(fit_balanced_logistic, dealt.where(f"fold <> {fold}"), FEATURES, "churn") for fold in range(1, folds + 1)
     ]
     models = concurrently(examples.sparkSession, fits) if can_model else [_NO_MODEL]
-    cases = " ".join(f"WHEN {fold} THEN {model.probability}" for fold, model in enumerate(models, 1))
-    scored = dealt.select("fold", "churn", *named(probability=f"CASE fold {cases} END"))
+    scored = union_all(
+        dealt.where(f"fold = {fold}").select("fold", "churn", *named(probability=model.probability))
+        for fold, model in enumerate(models, 1)
+    )
     return classification.roc_auc(scored, "churn", "probability", ["fold"]).select(
         "fold",
         *named(test_rows="total", test_churned="positives"),

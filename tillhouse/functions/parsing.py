@@ -48,8 +48,7 @@ def matches(field: str, pattern: str) -> str:
 def text(field: str) -> str:
     """Trimmed text with its case kept."""
     return f"""CASE
-        WHEN {field} >= '!' AND {field} < '~' AND ascii(substr({field}, -1)) > 32
-             AND octet_length({field}) = length({field}) THEN {field}
+        WHEN {_ends_between(field, "!", "z")} THEN {field}
         WHEN {field} <> '' THEN nullif({trimmed(field)}, '')
     END"""
 
@@ -71,13 +70,12 @@ def title(field: str) -> str:
 
 def integer(field: str) -> str:
     """A whole number as a bigint: ``007``, ``7.0`` and ``1e1`` qualify, ``7.5`` does not."""
-    # Between two zeros, nothing but digits survives the cast.
-    plain = f"try_cast(concat('0', {field}, '0') AS BIGINT) DIV 10"
+    is_plain = f"{_ends_between(field, '0', '9')} AND NOT contains({field}, '.')"
     nearest = f"try_cast({trimmed(field)} AS DECIMAL(19, 0))"
     # A number is whole exactly when rounding leaves its significant digits as they were.
     is_whole = rf"btrim(regexp_replace({field}, r'[eE].*|\D', ''), '0') = btrim(string({nearest}), '-0')"
     return f"""coalesce(
-        CASE WHEN {_starts_with_digit(field)} THEN {plain} END,
+        CASE WHEN {is_plain} THEN try_cast({field} AS BIGINT) END,
         CASE WHEN {matches(field, _ZERO)} THEN 0
              WHEN {matches(field, _CASTABLE)} AND {is_whole} THEN try_cast({nearest} AS BIGINT) END
     )"""
@@ -86,10 +84,10 @@ def integer(field: str) -> str:
 def decimal(field: str, precision: int, scale: int) -> str:
     """A number as a decimal, halves rounded away from zero."""
     target = f"DECIMAL({precision}, {scale})"
-    # With an exponent appended, nothing but digits and a point survives the cast.
+    is_ascii = f"octet_length({field}) = length({field})"
+    is_plain = f"{_ends_between(field, '0', '9')} AND NOT contains({field}, '-') AND {is_ascii}"
     return f"""coalesce(
-        CASE WHEN {_starts_with_digit(field)} AND octet_length({field}) = length({field})
-             THEN try_cast(concat({field}, 'e0') AS {target}) END,
+        CASE WHEN {is_plain} THEN try_cast({field} AS {target}) END,
         CASE WHEN {matches(field, _VANISHING)} THEN CAST(0 AS {target})
              WHEN {matches(field, _CASTABLE)} THEN try_cast({trimmed(field)} AS {target}) END
     )"""
@@ -138,5 +136,8 @@ def date(field: str) -> str:
     END"""
 
 
-def _starts_with_digit(field: str) -> str:
-    return f"{field} >= '0' AND {field} < ':'"
+def _ends_between(field: str, low: str, high: str) -> str:
+    """Whether the first and the last character both lie in a range of ASCII, so that there is no padding."""
+    last = f"substr(binary({field}), -1)"
+    first_fits = f"{field} >= '{low}' AND {field} < '{chr(ord(high) + 1)}'"
+    return f"{first_fits} AND {last} >= X'{ord(low):02x}' AND {last} <= X'{ord(high):02x}'"

@@ -127,15 +127,15 @@ def histograms(rows: DataFrame, measures: Mapping[str, tuple[str, str]], bins: i
         if low == high:
             low, high = low - Fraction(1, 2), high + Fraction(1, 2)
         edges = [float(low + (high - low) * step / bins) for step in range(bins + 1)]
-        value = ratio(*measures[name])
-        nearest = F.expr(f"int(rint(({value} - ({edges[0]!r}D)) / {float((high - low) / bins)!r}D))")
-        below = (F.expr(value) < constant(edges, "ARRAY<DOUBLE>")[nearest]).cast("int")
+        nearest = F.expr(f"int(rint(({name} - ({edges[0]!r}D)) / {float((high - low) / bins)!r}D))")
+        below = (F.col(name) < constant(edges, "ARRAY<DOUBLE>")[nearest]).cast("int")
         slots.append(F.when(nearest.isNotNull(), F.least(nearest - below, F.lit(bins - 1)) + len(labels)))
         labels += [
             {"measure": name, "bin_number": number, "bin_start": start, "bin_end": end}
             for number, (start, end) in enumerate(pairwise(edges), 1)
         ]
-    counts = rows.select(F.explode(F.array(*slots).cast("ARRAY<INT>")).alias("slot")).groupBy("slot").count()
+    values = rows.select(*named(**{name: ratio(a, b) for name, (a, b) in measures.items()}))
+    counts = values.select(F.explode(F.array(*slots).cast("ARRAY<INT>")).alias("slot")).groupBy("slot").count()
     columns = "measure STRING, bin_number INT, bin_start DOUBLE, bin_end DOUBLE"
     return with_labels(counts, "slot", labels, columns).fillna({"count": 0})
 

@@ -2,8 +2,8 @@
 
 Fitting each start by itself would take dozens of passes per start. Instead each start first
 settles on the bounded grid summary of the points, much as MLlib settles its own initial centres on
-a small weighted set. Lloyd's algorithm then runs over all points as a Spark aggregate that moves
-every unfinished start in the same pass.
+a small weighted set. One pass over all points then measures every start, and Lloyd's algorithm
+carries the best one of each k on over all points, as a Spark aggregate that serves all k at once.
 """
 
 from collections.abc import Iterable, Sequence
@@ -70,37 +70,50 @@ def fit_kmeans(
         origin = np.zeros((1, len(grid.features)))
         return dict.fromkeys(ks, Clustering(grid.features, origin, origin, np.zeros(1, dtype=int), 0.0))
 
-    running = [
-        (k, centres, None)
-        for k in ks
+    started = [
+        (k, centres)
+        for k in sorted(ks)
         for centres in _warm_starts(grid, k, seeding, starts, max_iterations, np.random.default_rng([seed, k]))
     ]
-    finished: dict[int, list[Clustering]] = {}
-    for passes_left in reversed(range(max_iterations)):
-        if not running:
+    fits: dict[int, Clustering] = {}
+    for (k, _), (fit, _) in zip(started, _lloyd_pass(grid, [centres for _, centres in started])):
+        # Sums differ in their last bits from run to run, which must not decide between equal fits.
+        if k not in fits or np.float32(fit.inertia) < np.float32(fits[k].inertia):
+            fits[k] = fit
+
+    unsettled = list(fits)
+    for _ in range(1, max_iterations):
+        unsettled = [k for k in unsettled if not _is_fixed_point(fits[k])]
+        if not unsettled:
             break
-        results = _lloyd_pass(grid, [(centres, last.anchors if last else centres) for _, centres, last in running])
-        unfinished = []
-        for (k, _, last), (fit, moved) in zip(running, results):
-            if last and last.sizes.all() and moved <= SETTLED_SHARE * fit.sizes.sum():
-                finished.setdefault(k, []).append(last)
-            elif not passes_left or (fit.sizes.all() and np.allclose(fit.means, fit.anchors, rtol=0, atol=1e-12)):
-                finished.setdefault(k, []).append(fit)
+        results = _lloyd_pass(grid, [_next_centres(grid, fits[k]) for k in unsettled], [fits[k] for k in unsettled])
+        for k, (fit, moved) in zip(list(unsettled), results):
+            if fits[k].sizes.all() and moved <= SETTLED_SHARE * fit.sizes.sum():
+                unsettled.remove(k)
             else:
-                unfinished.append((k, _next_centres(grid, fit), fit))
-        running = unfinished
-    # Sums differ in their last bits from run to run, which must not decide between equal fits.
-    return {k: min(finished[k], key=lambda fit: np.float32(fit.inertia)) for k in sorted(finished)}
-
-
-def _lloyd_pass(grid: Grid, models: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[tuple[Clustering, int]]:
-    """For each (centres, earlier centres): the clustering by the centres, and how many points it moved."""
-    features, most = grid.features, max(len(centres) for centres, _ in models)
-    listed = constant(
-        [{"model": n, "now": now.ravel().tolist(), "before": old.ravel().tolist()} for n, (now, old) in enumerate(models)],
-        "ARRAY<STRUCT<model INT, now ARRAY<DOUBLE>, before ARRAY<DOUBLE>>>",
+                fits[k] = fit
+    return fits
+
+
+def _is_fixed_point(fit: Clustering) -> bool:
+    return fit.sizes.all() and np.allclose(fit.means, fit.anchors, rtol=0, atol=1e-12)
+
+
+def _lloyd_pass(
+    grid: Grid, models: Sequence[np.ndarray], earlier: Sequence[Clustering] = ()
+) -> list[tuple[Clustering, int]]:
+    """The clustering by each set of centres, and how many points it takes from their ``earlier`` cluster."""
+    if not models:
+        return []
+    features, most = grid.features, max(map(len, models))
+    entries = [{"model": model, "now": centres.ravel().tolist()} for model, centres in enumerate(models)]
+    for entry, fit in zip(entries, earlier):
+        entry["before"] = fit.anchors.ravel().tolist()
+    listed = constant(entries, "ARRAY<STRUCT<model INT, now ARRAY<DOUBLE>, before ARRAY<DOUBLE>>>")
+    places = named(
+        cluster=nearest_centre(features, "now", most),
+        earlier=nearest_centre(features, "before", most) if earlier else "int(NULL)",
     )
-    places = named(cluster=nearest_centre(features, "now", most), earlier=nearest_centre(features, "before", most))
     totals = named(
         size="count(*)",
         mean=f"array({', '.join(f'avg({name})' for name in features)})",
@@ -111,7 +124,7 @@ def _lloyd_pass(grid: Grid, models: Sequence[tuple[np.ndarray, np.ndarray]]) ->
     clusters = placed.groupBy("model", "cluster").agg(*totals).collect()
 
     results = []
-    for model, (centres, _) in enumerate(models):
+    for model, centres in enumerate(models):
         own = [row for row in clusters if row.model == model]
         means, sizes = centres.copy(), np.zeros(len(centres), dtype=int)
         for row in own:

@@ -1,4 +1,4 @@
-"""Stacking tables, and choosing one row per key."""
+"""Stacking tables, choosing one row per key, and counting distinct ids."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -21,20 +21,30 @@ def conformed_values(frames: Iterable[DataFrame], column: str) -> DataFrame:
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "row_id") -> DataFrame:
-    """The row of each key that comes first in source order."""
-    return _one_per_key(rows, key, "min_by", order)
+    """The row of each key that comes first in source order. Rows that tie must be copies.
+
+    An aggregate thins a hot key out before the shuffle, and with one aggregate per column the
+    optimiser can drop the columns that nobody reads.
+    """
+    firsts = {column: f"min_by({column}, {order})" for column in rows.columns if column not in key}
+    return rows.groupBy(*key).agg(*named(**firsts))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = LOAD_ORDER) -> DataFrame:
-    """The row of each key that was loaded last."""
-    return _one_per_key(rows, key, "max_by", order)
+    """The whole row of each key that was loaded last. Rows that tie must be copies."""
+    rest = ", ".join(column for column in rows.columns if column not in key)
+    return rows.groupBy(*key).agg(*named(latest=f"max_by(struct({rest}), {order})")).select(*key, "latest.*")
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str) -> DataFrame:
-    """Rows that tie in ``order`` must be copies.
+def id_block(column: str) -> str:
+    """SQL for the block of 64 consecutive ids that an id lies in; see ``id_bits``."""
+    return f"shiftright({column}, 6)"
 
-    An aggregate thins a hot key out before the shuffle, and with one aggregate per column the
-    optimiser can drop the columns that nobody reads.
+
+def id_bits(column: str) -> str:
+    """Aggregate SQL for the set of ids seen within one ``id_block``, as the bits of a bigint.
+
+    Grouping by block and then summing ``bit_count`` counts distinct ids exactly. Where ids are
+    handed out in sequence, this shuffles up to 64 times fewer rows than ``count(DISTINCT)``.
     """
-    picks = {column: f"{pick}({column}, {order})" for column in rows.columns if column not in key}
-    return rows.groupBy(*key).agg(*named(**picks))
+    return f"bit_or(shiftleft(1L, int({column} & 63)))"

@@ -52,6 +52,7 @@ def mean_silhouettes(grid: Grid, clusterings: Sequence[Clustering]) -> list[floa
         widths = np.where(sizes[own] > 1, (outside - inside) / np.maximum(inside, outside), 0)
         return pd.DataFrame({"model": [pool["model"].iloc[0]], "silhouette": [np.average(widths, weights=n)]})
 
-    scores = dict(pools.groupBy("model").applyInPandas(score, "model INT, silhouette DOUBLE").collect())
+    by_model = pools.repartition(len(clusterings), "model").groupBy("model")
+    scores = dict(by_model.applyInPandas(score, "model INT, silhouette DOUBLE").collect())
     # Noise in the last bits of a sum must not break a tie between equal clusterings.
     return [round(scores[model], 10) for model in range(len(clusterings))]

@@ -78,12 +78,13 @@ def product_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, raw_dir: str, top: int = 10) -> DataFrame:
     """The best products by revenue, by profit and by units."""
-    return products.top_products(product_summary(spark, raw_dir), top)
+    return products.top_products(products.product_summary(model(spark, raw_dir), products.METRICS), top)
 
 
 def product_quadrants(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Products in four groups around the median revenue and margin."""
-    return products.product_quadrants(materialize(product_summary(spark, raw_dir).drop("orders")))
+    summary = products.product_summary(model(spark, raw_dir), [*products.METRICS, "profit_margin"])
+    return products.product_quadrants(materialize(summary))
 
 
 def welch_order_value(spark: SparkSession, raw_dir: str, channels: tuple[str, str] = MAIN_CHANNELS) -> DataFrame:

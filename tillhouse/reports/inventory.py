@@ -7,7 +7,7 @@ from tillhouse.functions.columns import exact_mean, money_or_zero, money_sum, na
 from tillhouse.operators.distribution import describe
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.sets import union_all
-from tillhouse.reports.measures import sales_measures
+from tillhouse.reports.measures import sales_by
 from tillhouse.reports.products import STYLE, quadrant
 from tillhouse.reports.sales import DESCRIPTION
 from tillhouse.warehouse.model import Model
@@ -43,7 +43,7 @@ def inventory_turnover(model: Model) -> DataFrame:
     stocked = stock.groupBy("product_key", "product_id", *STYLE).agg(
         *named(stock_quantity="sum(stock_quantity)", avg_stock=exact_mean("stock_quantity"))
     )
-    sold = model.sales().groupBy("product_key").agg(*sales_measures("quantity", "revenue", "profit"))
+    sold = sales_by(model.sales(), ["product_key"], "quantity", "revenue", "profit")
     return stocked.join(sold, "product_key", "left").select(
         "product_id",
         *STYLE,
@@ -111,7 +111,7 @@ def drill_across(model: Model) -> DataFrame:
 def stock_shortfall(model: Model, below: int = LOW_STOCK) -> DataFrame:
     """Products and countries where current stock minus all sales is under ``below``, worst first."""
     pair = ["product_key", "country"]
-    sold = model.sales("country").groupBy(*pair).agg(*sales_measures(total_sold="quantity"))
+    sold = sales_by(model.sales("country"), pair, total_sold="quantity")
     stock = model.current_stock("product_id", "product_name", "country")
     stocked = stock.groupBy(*pair, "product_id", "product_name").agg(*named(current_stock="max(stock_quantity)"))
     return (
@@ -133,7 +133,7 @@ def inventory_status(model: Model, days: int = 30, low_stock: int = LOW_STOCK) -
     )
     stocked = model.current_stock("product_id", "country").groupBy(*pair, "product_id", "snapshot_date").agg(*totals)
     recent = model.sales("country").where(f"datediff({model.latest_snapshot}, sale_date) BETWEEN 0 AND {days - 1}")
-    sold = recent.groupBy(*pair).agg(*sales_measures("quantity"))
+    sold = sales_by(recent, pair, "quantity")
     return stocked.join(sold, pair, "left").select(
         "product_id",
         "country",

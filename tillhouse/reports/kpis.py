@@ -9,7 +9,7 @@ from tillhouse.functions.calendar import calendar_attributes, month_label
 from tillhouse.functions.columns import money_sum, named
 from tillhouse.operators.sets import union_all
 from tillhouse.reports.inventory import LOW_STOCK
-from tillhouse.reports.measures import ORDERS, SALES
+from tillhouse.reports.measures import ORDERS, SALES, SUBTOTALS
 from tillhouse.warehouse.model import CAMPAIGN, CHANNEL, CUSTOMER, PRODUCT, Model
 
 
@@ -31,9 +31,9 @@ KPIS = {
     "discount_rate": Kpi("sales", SALES["discount_rate"], is_ratio=True),
     "gross_profit": Kpi("sales", SALES["profit"]),
     "gross_margin": Kpi("sales", SALES["profit_margin"], is_ratio=True),
-    "active_customers": Kpi("sales", "count(DISTINCT customer_key)"),
+    "active_customers": Kpi("sales", "count(customer_key)"),
     "new_customers": Kpi("signups", "sum(signup_count)"),
-    "products_sold": Kpi("sales", "count(DISTINCT product_key)"),
+    "products_sold": Kpi("sales", "count(product_key)"),
     "inventory_quantity": Kpi("stock", "sum(units)"),
     "inventory_value": Kpi("stock", money_sum("value")),
     "low_stock_products": Kpi("stock", "count_if(is_low)"),
@@ -79,15 +79,22 @@ def kpis_by(
 
 
 def _fact_rows(model: Model, fact: str, dimensions: Sequence[str], low_stock: int) -> DataFrame:
+    """The rows that a fact's KPIs aggregate, with the dimensions among their columns."""
     attributes = [dimension for dimension in dimensions if dimension not in _TIME]
+    if fact == "orders":
+        return model.orders(*attributes).select("*", *named(**_time_dimensions("sale_date")))
+    if fact == "signups":
+        return model.signups(*attributes).select("*", *named(**_time_dimensions("activity_date")))
     if fact == "stock":
         totals = named(
             units="sum(stock_quantity)", value="sum(stock_value_at_cost)", is_low=f"sum(stock_quantity) < {low_stock}"
         )
         return model.current_stock(*attributes).groupBy("product_key", *attributes).agg(*totals)
-    rows, day = {
-        "sales": (model.sales, "sale_date"),
-        "orders": (model.orders, "sale_date"),
-        "signups": (model.signups, "activity_date"),
-    }[fact]
-    return rows(*attributes).select("*", *named(**_time_dimensions(day)))
+    # A row per customer, which carries the subtotals, and a row per product.
+    keys = ("customer_key", "product_key")
+    return (
+        model.sales(*attributes)
+        .select("*", *named(**_time_dimensions("sale_date")))
+        .groupingSets([[*dimensions, key] for key in keys], *dimensions, *keys)
+        .agg(*named(**{name: f"if(grouping(customer_key) = 0, {sql}, NULL)" for name, sql in SUBTOTALS.items()}))
+    )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.calendar import calendar_attributes
-from tillhouse.functions.columns import exact_mean, money_or_zero, money_sum, named, quoted, ratio
-from tillhouse.operators.sets import union_all
-from tillhouse.reports.measures import sales_measures
+from tillhouse.functions.columns import exact_mean, money_or_zero, money_sum, named, quoted
+from tillhouse.operators.sets import id_block, union_all
+from tillhouse.reports.measures import SALES, SUBTOTALS, sales_by
 from tillhouse.warehouse.model import NO_CAMPAIGN, Model
 
 DEMAND_CELL = ("full_date", "category", "country", "channel_name")
 
+_DEMAND_SUMS = ("lines", "units", "gross", "net", "basis_points")
 _DEMAND_CALENDAR = (
     "day_of_week",
     "day_name",
@@ -24,44 +25,42 @@ _PRODUCT_ATTRIBUTES = ("category", "brand", "size", "color", "gender")
 
 def daily_demand(model: Model) -> DataFrame:
     """Quantity, revenue, orders and discounts per day, category, customer country and channel."""
-    return roll_up_demand(demand_by_order(model))
+    return roll_up_demand(demand_subtotals(model))
 
 
-def demand_by_order(model: Model) -> DataFrame:
-    """Each order's share of each demand cell. Shares from separate batches can be rolled up together."""
+def demand_subtotals(model: Model) -> DataFrame:
+    """The lines summed per demand cell and block of order ids, with the orders seen in the block."""
+    totals = {name: SUBTOTALS[name] for name in (*_DEMAND_SUMS, "order_bits")}
     return (
         model.sales("category", "country", "channel_name", "campaign_id")
-        .withColumnRenamed("sale_date", "full_date")
-        .groupBy(*DEMAND_CELL, "sale_id")
-        .agg(
-            *named(
-                units="sum(quantity)",
-                net="sum(net_amount)",
-                discount="sum(discount_amount)",
-                lines="count(*)",
-                percents="sum(discount_percent)",
-                discounted="bool_or(is_discounted)",
-                attributed="bool_or(campaign_id IS NOT NULL)",
-            )
-        )
+        .groupBy(*named(full_date="sale_date"), *DEMAND_CELL[1:], *named(order_block=id_block("sale_id")))
+        .agg(*named(**totals, discounted="bool_or(is_discounted)", attributed="bool_or(campaign_id IS NOT NULL)"))
     )
 
 
-def roll_up_demand(shares: DataFrame) -> DataFrame:
-    """The demand mart's rows from those of ``demand_by_order``."""
+def merge_demand_subtotals(subtotals: DataFrame) -> DataFrame:
+    """Combine the ``demand_subtotals`` of separate batches, so that an order in several counts once."""
+    return subtotals.groupBy(*DEMAND_CELL, "order_block").agg(
+        *named(**{name: f"sum({name})" for name in _DEMAND_SUMS}),
+        *named(order_bits="bit_or(order_bits)", discounted="bool_or(discounted)", attributed="bool_or(attributed)"),
+    )
+
+
+def roll_up_demand(subtotals: DataFrame) -> DataFrame:
+    """The demand mart's rows from ``demand_subtotals``."""
     measures = {
-        "daily_quantity": "sum(units)",
-        "daily_revenue": money_sum("net"),
-        "daily_discount_amount": money_sum("discount"),
-        "daily_orders": "count(DISTINCT sale_id)",
-        "daily_line_items": "sum(lines)",
-        "avg_discount_percent": "double(sum(percents)) / sum(lines)",
+        "daily_quantity": SALES["quantity"],
+        "daily_revenue": SALES["revenue"],
+        "daily_discount_amount": SALES["discount_amount"],
+        "daily_orders": SALES["orders"],
+        "daily_line_items": SALES["line_items"],
+        "avg_discount_percent": SALES["avg_discount_percent"],
         "has_discount": "int(bool_or(discounted))",
         "has_campaign": "int(bool_or(attributed))",
     }
     calendar = calendar_attributes("full_date")
     return (
-        shares.groupBy(*DEMAND_CELL)
+        subtotals.groupBy(*DEMAND_CELL)
         .agg(*named(**measures))
         .select("full_date", *named(**{name: calendar[name] for name in _DEMAND_CALENDAR}), *DEMAND_CELL[1:], *measures)
     )
@@ -90,35 +89,35 @@ def sales_daily_summary(model: Model) -> DataFrame:
 def product_performance(model: Model) -> DataFrame:
     """Sales by category, by brand, by size, by colour and by gender.
 
-    One scan yields a row per product, which carries the sums, and a row per attribute value and
-    order. Counting those gives both distinct counts from six copies of each line instead of fifteen.
+    One scan yields a row per product, and subtotals per attribute value and block of order ids.
+    The two distinct counts thus take six copies of each line instead of fifteen.
     """
     attributes = _PRODUCT_ATTRIBUTES
-    sets = [["product_key", *attributes], *(["sale_id", attribute] for attribute in attributes)]
+    sets = [["product_key", *attributes], *(["order_block", attribute] for attribute in attributes)]
     groups = (
         model.sales(*attributes)
-        .groupingSets(sets, "product_key", "sale_id", *attributes)
-        .agg(
-            *named(net="sum(net_amount)", units="sum(quantity)", profit="sum(gross_profit)"),
-            *named(**{f"has_{attribute}": f"grouping({attribute}) = 0" for attribute in attributes}),
-        )
+        .select("*", *named(order_block=id_block("sale_id")))
+        .groupingSets(sets, "product_key", "order_block", *attributes)
+        .agg(*named(**SUBTOTALS), *named(**{f"has_{name}": f"grouping({name}) = 0" for name in attributes}))
     )
-    members = ", ".join(f"'{attribute}', {attribute}, has_{attribute}" for attribute in attributes)
-    net, units, profit = (f"sum(if(product_key IS NULL, NULL, {name}))" for name in ("net", "units", "profit"))
+    members = ", ".join(f"'{name}', {name}, has_{name}" for name in attributes)
+    measures = {
+        "revenue": SALES["revenue"],
+        "quantity_sold": SALES["quantity"],
+        "gross_profit": SALES["profit"],
+        "orders": SALES["orders"],
+        "products_sold": "count(product_key)",
+        "gross_margin": SALES["profit_margin"],
+    }
     return (
-        groups.selectExpr("*", f"stack({len(attributes)}, {members}) AS (attribute, member, applies)")
+        groups.selectExpr(
+            f"stack({len(attributes)}, {members}) AS (attribute, member, applies)",
+            "product_key",
+            *(f"if(product_key IS NULL, {name}, NULL) AS {name}" for name in SUBTOTALS),
+        )
         .where("applies")
         .groupBy("attribute", "member")
-        .agg(
-            *named(
-                revenue=money_or_zero(net),
-                quantity_sold=units,
-                gross_profit=money_or_zero(profit),
-                orders="count(sale_id)",
-                products_sold="count(product_key)",
-                gross_margin=ratio(profit, net),
-            )
-        )
+        .agg(*named(**measures))
     )
 
 
@@ -142,12 +141,8 @@ def customer_cohort(model: Model) -> DataFrame:
 
 def channel_campaign_performance(model: Model) -> DataFrame:
     """Sales, discount rate and profit per sales channel and attributed campaign."""
-    return (
-        model.sales("channel_name", "campaign_id", "campaign_name")
-        .groupBy("channel_name", "campaign_id", *named(campaign_name=f"coalesce(campaign_name, {quoted(NO_CAMPAIGN)})"))
-        .agg(
-            *sales_measures("line_items", "orders", quantity_sold="quantity"),
-            *sales_measures("gross_sales", "discount_amount", "revenue", gross_profit="profit"),
-            *sales_measures("discount_rate"),
-        )
-    )
+    return sales_by(
+        model.sales("channel_name", "campaign_id", "campaign_name"),
+        ["channel_name", "campaign_id", *named(campaign_name=f"coalesce(campaign_name, {quoted(NO_CAMPAIGN)})")],
+        *("line_items", "orders", "quantity", "gross_sales", "discount_amount", "revenue", "profit", "discount_rate"),
+    ).withColumnsRenamed({"quantity": "quantity_sold", "profit": "gross_profit"})

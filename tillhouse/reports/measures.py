@@ -1,24 +1,46 @@
 """The measures that reports share, so that each means the same everywhere."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.functions.columns import exact_mean, money_sum, named, quoted, ratio
+from tillhouse.operators.sets import id_bits, id_block
 
 LINE_MARGIN = ratio("gross_profit", "net_amount")
 
-# Aggregates over sales lines. Ratios are ratios of sums; only the discount is a mean over lines.
+# What a group of sales lines adds up to. Subtotals of parts of a group can be combined.
+SUBTOTALS = {
+    "lines": "count(*)",
+    "units": "sum(quantity)",
+    "gross": "sum(gross_amount)",
+    "net": "sum(net_amount)",
+    "cost": "sum(cost_amount)",
+    "basis_points": "sum(bigint(discount_percent * 10000))",
+    "order_bits": id_bits("sale_id"),
+    "day_bits": id_bits("day(sale_date)"),
+    "first_day": "min(sale_date)",
+    "last_day": "max(sale_date)",
+}
+
+_ORDER_COUNT = "sum(bit_count(order_bits))"
+
+# Aggregates over subtotals. Ratios are ratios of sums; only the discount is a mean over lines.
 SALES = {
-    "revenue": money_sum("net_amount"),
-    "profit": money_sum("gross_profit"),
-    "gross_sales": money_sum("gross_amount"),
-    "discount_amount": money_sum("discount_amount"),
-    "quantity": "sum(quantity)",
-    "line_items": "count(*)",
-    "orders": "count(DISTINCT sale_id)",
-    "aov": ratio("sum(net_amount)", "count(DISTINCT sale_id)"),
-    "profit_margin": ratio("sum(gross_profit)", "sum(net_amount)"),
-    "discount_rate": ratio("sum(discount_amount)", "sum(gross_amount)"),
-    "avg_discount_percent": exact_mean("discount_percent"),
+    "line_items": "sum(lines)",
+    "quantity": "sum(units)",
+    "gross_sales": money_sum("gross"),
+    "discount_amount": money_sum("gross - net"),
+    "revenue": money_sum("net"),
+    "profit": money_sum("net - cost"),
+    "orders": _ORDER_COUNT,
+    "aov": ratio("sum(net)", _ORDER_COUNT),
+    "profit_margin": ratio("sum(net - cost)", "sum(net)"),
+    "discount_rate": ratio("sum(gross - net)", "sum(gross)"),
+    "avg_discount_percent": "sum(basis_points) / (10000D * sum(lines))",
+    "first_date": "min(first_day)",
+    "last_date": "max(last_day)",
+    "days_of_month": "bigint(bit_count(bit_or(day_bits)))",
 }
 
 # Aggregates over order headers.
@@ -29,9 +51,13 @@ ORDERS = {
 }
 
 
-def sales_measures(*names: str, **renamed: str) -> list[Column]:
-    """Sales measures under their own names, then under other names: ``quantity_sold="quantity"``."""
-    return named(**{name: SALES[name] for name in names}, **{alias: SALES[name] for alias, name in renamed.items()})
+def sales_by(lines: DataFrame, by: Sequence[Column | str], *names: str, **renamed: str) -> DataFrame:
+    """``SALES`` measures per group, under their own names and then under others: ``units="quantity"``."""
+    measures = {alias: SALES[name] for alias, name in (*zip(names, names), *renamed.items())}
+    counts_orders = any(_ORDER_COUNT in sql for sql in measures.values())
+    blocks = named(order_block=id_block("sale_id")) if counts_orders else []
+    subtotals = lines.groupBy(*by, *blocks).agg(*named(**SUBTOTALS))
+    return subtotals.groupBy(*subtotals.columns[: len(by)]).agg(*named(**measures))
 
 
 def sale_month() -> list[Column]:
@@ -40,6 +66,6 @@ def sale_month() -> list[Column]:
 
 
 def kpi_rows(rows: DataFrame, kpis: dict[str, str], value_type: str) -> DataFrame:
-    """Aggregates of a whole table, from one scan, as rows of ``kpi`` and ``value``."""
+    """Figures about a whole table, given as SQL by caption, as rows of ``kpi`` and ``value``."""
     pairs = (f"struct({quoted(name)} AS kpi, CAST({sql} AS {value_type}) AS value)" for name, sql in kpis.items())
-    return rows.agg(*named(kpis=f"array({', '.join(pairs)})")).selectExpr("inline(kpis)")
+    return rows.select(*named(kpis=f"array({', '.join(pairs)})")).selectExpr("inline(kpis)")

@@ -1,6 +1,6 @@
 """Product reports: summary, best sellers and the revenue-margin quadrants."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,31 +8,29 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import money_sum, named
 from tillhouse.operators.distribution import medians
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.reports.measures import sales_measures
+from tillhouse.reports.measures import sales_by
 from tillhouse.warehouse.model import Model
 
 # Colours and sizes of one style share these, and are reported together.
 STYLE = ("product_name", "category", "brand")
 
-_METRICS = ("revenue", "profit", "quantity")
+METRICS = ("revenue", "profit", "quantity")
 
+_SUMMARY = (*METRICS, "orders", "avg_discount_percent", "profit_margin")
 
-def product_summary(model: Model) -> DataFrame:
+
+def product_summary(model: Model, measures: Sequence[str] = _SUMMARY) -> DataFrame:
     """Revenue, profit, units, orders, discount and margin per style that has a category and a brand."""
-    return (
-        model.sales(*STYLE)
-        .where("category IS NOT NULL AND brand IS NOT NULL")
-        .groupBy(*STYLE)
-        .agg(*sales_measures(*_METRICS, "orders", "avg_discount_percent", "profit_margin"))
-    )
+    lines = model.sales(*STYLE).where("category IS NOT NULL AND brand IS NOT NULL")
+    return sales_by(lines, STYLE, *measures)
 
 
 def top_products(summary: DataFrame, top: int = 10) -> DataFrame:
     """The best styles of a ``product_summary`` by revenue, by profit and by units. Ties go by name."""
-    scores = ", ".join(f"'{metric}', CAST({metric} AS DECIMAL(38, 2))" for metric in _METRICS)
-    scored = summary.selectExpr(*STYLE, *_METRICS, f"stack({len(_METRICS)}, {scores}) AS (metric, score)")
+    scores = ", ".join(f"'{metric}', CAST({metric} AS DECIMAL(38, 2))" for metric in METRICS)
+    scored = summary.selectExpr(*STYLE, *METRICS, f"stack({len(METRICS)}, {scores}) AS (metric, score)")
     best = top_per_group(scored, ["metric"], [F.desc("score"), *STYLE], top)
-    return best.select("metric", "position", *STYLE, *_METRICS)
+    return best.select("metric", "position", *STYLE, *METRICS)
 
 
 def product_quadrants(summary: DataFrame) -> DataFrame:

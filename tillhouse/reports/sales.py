@@ -8,7 +8,7 @@ from tillhouse.functions.columns import exact_mean, money, money_sum, named, quo
 from tillhouse.operators.distribution import QUARTILES, describe
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.sets import union_all
-from tillhouse.reports.measures import LINE_MARGIN, ORDERS, SALES, kpi_rows, sale_month, sales_measures
+from tillhouse.reports.measures import LINE_MARGIN, ORDERS, kpi_rows, sale_month, sales_by
 from tillhouse.warehouse.history import CUSTOMER_HISTORY, PRODUCT_HISTORY, as_of
 from tillhouse.warehouse.model import Model
 
@@ -16,6 +16,8 @@ UNATTRIBUTED = "No Campaign / Unmapped"
 
 DESCRIPTION = ("measure", "value_count", "mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
 
+_MAIN_MEASURES = ("revenue", "profit", "quantity", "orders", "aov", "profit_margin")
+
 # 2**14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -23,14 +25,14 @@ _SKETCH_BITS = 14
 def sales_kpis(model: Model) -> DataFrame:
     """The six headline figures of the sales lines."""
     kpis = {
-        "Total Revenue": f"coalesce({SALES['revenue']}, 0)",
-        "Total Orders": SALES["orders"],
-        "Total Quantity Sold": f"coalesce({SALES['quantity']}, 0)",
-        "AOV": SALES["aov"],
-        "Gross Profit": f"coalesce({SALES['profit']}, 0)",
-        "Profit Margin": SALES["profit_margin"],
+        "Total Revenue": "coalesce(revenue, 0)",
+        "Total Orders": "coalesce(orders, 0)",
+        "Total Quantity Sold": "coalesce(quantity, 0)",
+        "AOV": "aov",
+        "Gross Profit": "coalesce(profit, 0)",
+        "Profit Margin": "profit_margin",
     }
-    return kpi_rows(model.sales(), kpis, "DOUBLE")
+    return kpi_rows(sales_by(model.sales(), [], *_MAIN_MEASURES), kpis, "DOUBLE")
 
 
 def order_kpis(model: Model) -> DataFrame:
@@ -42,8 +44,8 @@ def warehouse_kpis(model: Model) -> DataFrame:
     """Eight figures across facts and dimensions. Header and line revenue stand side by side and may differ."""
     line_kpis = {"Revenue from fact_sales": "revenue", "Quantity Sold": "quantity", "Gross Profit": "profit"}
     sources = (
-        (model.orders(), {"Revenue from fact_order": ORDERS["revenue"], "Orders": "nullif(count(*), 0)"}),
-        (model.sales(), {kpi: SALES[measure] for kpi, measure in line_kpis.items()}),
+        (order_kpis(model), {"Revenue from fact_order": "revenue", "Orders": "orders"}),
+        (sales_by(model.sales(), [], *line_kpis.values()), line_kpis),
         (model.customers(), {"Customers": "count(*)"}),
         (model.products(), {"Products": "count(*)"}),
         (model.current_stock(), {"Inventory Quantity": "sum(stock_quantity)"}),
@@ -68,17 +70,10 @@ def describe_sales(model: Model) -> DataFrame:
 
 def monthly_sales(model: Model) -> DataFrame:
     """Revenue, orders and units per month, with the days that the month's sales really cover."""
-    # A month's days fit in the bits of one integer, which spares a second distinct count.
-    coverage = named(
-        first_date="min(sale_date)",
-        last_date="max(sale_date)",
-        active_days="bigint(bit_count(bit_or(shiftleft(1L, day(sale_date)))))",
-    )
-    return (
-        model.sales()
-        .groupBy(*sale_month())
-        .agg(*named(year_month=month_label("min(sale_date)")), *sales_measures("revenue", "orders", "quantity"), *coverage)
+    months = sales_by(
+        model.sales(), sale_month(), "revenue", "orders", "quantity", "first_date", "last_date", active_days="days_of_month"
     )
+    return months.select(*months.columns[:2], *named(year_month=month_label("first_date")), *months.columns[2:])
 
 
 def monthly_channel_sales(model: Model) -> DataFrame:
@@ -89,45 +84,39 @@ def monthly_channel_sales(model: Model) -> DataFrame:
 
 def monthly_category_country(model: Model) -> DataFrame:
     """Gross, discount, net and profit per month, category and customer country, largest net first."""
-    totals = sales_measures(
-        total_gross="gross_sales", total_discount="discount_amount", total_net="revenue", total_profit="profit"
-    )
-    lines = model.sales("category", "country")
-    return lines.groupBy(*sale_month(), "category", "country").agg(*totals).orderBy(F.desc("total_net"))
+    return sales_by(
+        model.sales("category", "country"),
+        [*sale_month(), "category", "country"],
+        total_gross="gross_sales",
+        total_discount="discount_amount",
+        total_net="revenue",
+        total_profit="profit",
+    ).orderBy(F.desc("total_net"))
 
 
 def sales_breakdown(model: Model) -> DataFrame:
     """The main measures by customer country, by channel and by category, from one scan."""
-    measures = ("revenue", "profit", "quantity", "orders", "aov", "profit_margin", "avg_discount_percent")
     members = "stack(3, 'country', country, 'channel', channel_name, 'category', category) AS (dimension, member)"
-    return (
-        model.sales("country", "channel_name", "category")
-        .selectExpr("*", members)
-        .where("member IS NOT NULL")
-        .groupBy("dimension", "member")
-        .agg(*sales_measures(*measures))
-    )
+    lines = model.sales("country", "channel_name", "category").selectExpr("*", members).where("member IS NOT NULL")
+    return sales_by(lines, ["dimension", "member"], *_MAIN_MEASURES, "avg_discount_percent")
 
 
 def campaign_summary(model: Model) -> DataFrame:
     """Lines, revenue and profit per campaign name, with unattributed sales beside them."""
-    return (
-        model.sales("campaign_name")
-        .groupBy(*named(campaign_name=f"coalesce(campaign_name, {quoted(UNATTRIBUTED)})"))
-        .agg(*sales_measures("line_items", "revenue", gross_profit="profit"))
-    )
+    name = named(campaign_name=f"coalesce(campaign_name, {quoted(UNATTRIBUTED)})")
+    return sales_by(model.sales("campaign_name"), name, "line_items", "revenue", gross_profit="profit")
 
 
 def discount_levels(model: Model) -> DataFrame:
     """Quantity and the mean of the lines' own margins at each discount level."""
     means = named(avg_quantity=exact_mean("quantity"), avg_profit_margin=f"avg({LINE_MARGIN})")
-    totals = sales_measures(transactions="line_items", total_quantity="quantity")
+    totals = named(transactions="count(*)", total_quantity="sum(quantity)")
     return model.sales().groupBy("discount_percent").agg(*totals, *means)
 
 
 def top_customers_monthly(model: Model, top: int = 10) -> DataFrame:
     """The customers with the highest revenue in each month. All who tie at the cut are listed."""
-    spend = model.sales("customer_id").groupBy(*sale_month(), "customer_id").agg(*sales_measures(customer_revenue="revenue"))
+    spend = sales_by(model.sales("customer_id"), [*sale_month(), "customer_id"], customer_revenue="revenue")
     month = ["year_number", "month_number"]
     return top_per_group(spend, month, [F.desc("customer_revenue")], top, "revenue_rank", keep_ties=True)
 
@@ -148,16 +137,14 @@ def approx_distinct_kpis(model: Model) -> DataFrame:
     return (
         model.sales("country")
         .groupBy(*named(month="trunc(sale_date, 'month')"), "country")
-        .agg(*sales_measures("line_items", "revenue"), *named(**sketches))
+        .agg(*named(line_items="count(*)", revenue="sum(net_amount)", **sketches))
         .select("*", *named(year_month=month_label("month")))
         .cube("year_month", "country")
         .agg(*named(line_items="sum(line_items)", revenue=money_sum("revenue"), **estimates))
     )
 
 
-def profit_at_historic_cost(
-    model: Model, customer_versions: DataFrame, product_versions: DataFrame
-) -> DataFrame:
+def profit_at_historic_cost(model: Model, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
     """Monthly profit restated with the cost, category and customer country that held on each sale date."""
     lines = model.sales("customer_id", "product_id")
     lines = as_of(lines, CUSTOMER_HISTORY, customer_versions, "sale_date", model.orders("customer_id"), country="country")

@@ -7,7 +7,7 @@ from tillhouse.functions.calendar import month_key
 from tillhouse.functions.columns import money_or_zero, named
 from tillhouse.operators.sets import union_all
 from tillhouse.operators.upsert import read_days, replace_days
-from tillhouse.reports.marts import demand_by_order, roll_up_demand
+from tillhouse.reports.marts import demand_subtotals, merge_demand_subtotals, roll_up_demand
 from tillhouse.sources.feeds import Tables
 from tillhouse.sources.lake import LIVE, Lake
 from tillhouse.streaming.runner import Landing, start
@@ -46,18 +46,19 @@ def staged_batches(lake: Lake) -> DataFrame:
 def maintain_daily_demand(lake: Lake, landing: Landing, parents: Tables) -> StreamingQuery:
     """Keep the demand mart current from landed lines, given the other feeds' staged rows in ``parents``.
 
-    Each order's share of each cell is kept in a table by month. A batch adds its shares and rolls
+    Subtotals that remember their orders are kept in a table by month. A batch adds its own and rolls
     up only the days it touches, so an order counts once however late its lines come. That table
     takes the place of streaming state, which could never expire and would outgrow the executors.
     """
     parents = {feed: parents[feed] for feed in _PARENT_FEEDS}
-    shares, mart = lake.table(LIVE, "demand_by_order"), lake.table(LIVE, DEMAND)
+    subtotals, mart = lake.table(LIVE, "demand_subtotals"), lake.table(LIVE, DEMAND)
 
     def apply(rows: DataFrame, mark: str) -> None:
-        new_shares = demand_by_order(StagedModel({**parents, "salesitems": rows}))
-        if shares.mark() != mark:
-            shares.write(new_shares, "append", mark, month_key("full_date"))
+        added = demand_subtotals(StagedModel({**parents, "salesitems": rows}))
+        if subtotals.mark() != mark:
+            subtotals.write(added, "append", mark, month_key("full_date"))
         days = [day for (day,) in rows.where("is_valid").select("sale_date").distinct().collect()]
-        replace_days(mart, "full_date", days, roll_up_demand(read_days(shares, "full_date", days, like=new_shares)))
+        merged = merge_demand_subtotals(read_days(subtotals, "full_date", days, like=added))
+        replace_days(mart, "full_date", days, roll_up_demand(merged))
 
     return start(lake, landing, DEMAND, landing.staged(lake.spark, "salesitems"), apply)

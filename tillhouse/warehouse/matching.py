@@ -48,15 +48,16 @@ def match_lines(staging: Tables, lines: DataFrame, customers: DataFrame, product
     all_headers, all_lines = staging["sales"], staging["salesitems"]
     headers = order_headers(staging).select("sale_id", "customer_id")
 
+    priced = balanced_join(lines, products, "product_id", left_keys=all_lines)
+
     def with_headers(parents: DataFrame) -> DataFrame:
-        return balanced_join(lines, parents, "sale_id", left_keys=all_lines, right_keys=all_headers)
+        # As the last shuffle, this leaves each order's lines together for aggregates by order.
+        return balanced_join(priced, parents, "sale_id", left_keys=all_lines, right_keys=all_headers)
 
     if fits_broadcast(customers):
-        sold = with_headers(headers).join(customers, "customer_id")
-    else:
-        # Shuffling the headers by customer is far cheaper than shuffling their lines.
-        sold = with_headers(balanced_join(headers, customers, "customer_id", left_keys=all_headers))
-    return balanced_join(sold, products, "product_id", left_keys=all_lines)
+        return with_headers(headers).join(customers, "customer_id")
+    # Shuffling the headers by customer is far cheaper than shuffling their lines.
+    return with_headers(balanced_join(headers, customers, "customer_id", left_keys=all_headers))
 
 
 def match_stock(staging: Tables, products: DataFrame) -> DataFrame:
