@@ -7,7 +7,7 @@ from uuid import UUID
 import pytest
 
 from tests.awkward import awkward_shop
-from tests.support import Shop, assert_matches_statement, rows_of, stated_tables, write_csv
+from tests.support import Shop, assert_matches_statement, rows_of, settings, stated_tables, write_csv
 from tillhouse.jobs import full_load
 from tillhouse.jobs.load import load_raw
 from tillhouse.sources.lake import Lake
@@ -62,6 +62,14 @@ def test_row_ids_follow_file_names_then_lines_then_loads(lake, delivery):
     assert len(channels(lake)) == 410
 
 
+def test_a_file_that_is_split_among_tasks_keeps_its_order(spark, lake, delivery):
+    rows = [(str(n), "") for n in range(3000)]
+    write_csv(delivery / "channels.csv", [CHANNEL_HEADER, *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        load_raw(lake, delivery, split_files=True)
+    assert channels(lake) == rows and len(lake.raw()["channels"].inputFiles()) > 5
+
+
 def test_one_error_lists_every_missing_file_before_any_write(lake, tmp_path):
     write_csv(tmp_path / "few" / "shop_salesitems.csv", [])
     with pytest.raises(FileNotFoundError, match="customers.csv.*products.csv.*sales.csv.*stock.csv") as error:

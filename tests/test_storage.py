@@ -36,6 +36,17 @@ def test_an_update_supersedes_only_its_parts(spark, table):
     assert ids(table.read(parts={1, 2, 9})) == [11, 20, 25]
 
 
+def test_superseded_and_abandoned_folders_are_listed_but_not_a_write_under_way(spark, table):
+    table.write(spark.range(1))
+    table.write(spark.range(2), part="id")
+    table.prepare(spark.range(1), "append")
+    table.write(spark.range(1), "update", part="id")
+    table.write(spark.range(0), "update", mark="kept", part="id")
+    table.prepare(spark.range(1), "replace")
+    obsolete = [folder.split("/numbers/")[1] for folder in table.obsolete_folders()]
+    assert obsolete == ["000001-replace", "000002-replace/part=0", "000003-append"]
+
+
 def test_an_uncommitted_write_is_never_seen(spark, table):
     table.prepare(spark.range(9), "replace", mark="1")
     assert not table.exists() and table.mark() is None
@@ -89,7 +100,7 @@ def test_a_brief_copy_is_removed_after_use(spark):
     assert not any(path.exists() for path in paths)
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = master

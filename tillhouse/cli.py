@@ -20,7 +20,6 @@ from tillhouse.streaming.runner import Landing
 from tillhouse.warehouse.dimensions import DEFAULT_REGION
 from tillhouse.warehouse.history import CUSTOMER_HISTORY, PRODUCT_HISTORY
 from tillhouse.warehouse.model import StarModel
-from tillhouse.warehouse.staging import stage_all
 
 Command = Callable[..., int | None]
 Option = tuple[str, dict]
@@ -33,6 +32,7 @@ SINGLE_REPORTS = {
     "monthly_category_country": sales.monthly_category_country,
     "campaign_summary": sales.campaign_summary,
     "top_customers_monthly": sales.top_customers_monthly,
+    "order_value_spread": sales.order_value_spread,
     "approx_distinct_kpis": sales.approx_distinct_kpis,
     "describe_stock": inventory.describe_stock,
     "drill_across": inventory.drill_across,
@@ -43,7 +43,7 @@ SINGLE_REPORTS = {
 
 STREAMS = {
     "stage-lines": lines.stage_lines,
-    "daily-demand": lambda lake, landing: lines.maintain_daily_demand(lake, landing, stage_all(lake.raw())),
+    "daily-demand": lambda lake, landing: lines.maintain_daily_demand(lake, landing, lake.staging()),
     "order-status": orders.reconcile_orders,
     "low-stock": stock.watch_low_stock,
 }
@@ -100,10 +100,15 @@ def _run(lake: Lake, source: str | None, skip_raw: bool, skip_audit: bool, regio
     _show(*full_load.run_full_load(lake, source, skip_raw=skip_raw, skip_audit=skip_audit, region=region))
 
 
-@_command("load", ("source", {}), ("--append", {"action": "store_true", "help": "keep the earlier batches"}))
-def _load(lake: Lake, source: str, append: bool) -> None:
+@_command(
+    "load",
+    ("source", {}),
+    ("--append", {"action": "store_true", "help": "keep the earlier batches"}),
+    ("--split-files", {"action": "store_true", "help": "read large files in parallel; no field may span lines"}),
+)
+def _load(lake: Lake, source: str, append: bool, split_files: bool) -> None:
     """Load a folder of CSV files into the raw layer."""
-    print(f"Loaded batch {load_raw(lake, source, append)}")
+    print(f"Loaded batch {load_raw(lake, source, append, split_files=split_files)}")
     _show(lake.row_counts((RAW, feed) for feed in FEEDS))
 
 
@@ -252,6 +257,14 @@ def _tables(lake: Lake) -> None:
     _show(lake.row_counts(lake.stored_tables()))
 
 
+@_command("obsolete")
+def _obsolete(lake: Lake) -> None:
+    """List the folders of superseded or abandoned writes, oldest first, for a retention job to remove."""
+    for layer, name in lake.stored_tables():
+        for folder in lake.table(layer, name).obsolete_folders():
+            print(folder)
+
+
 @_command("sql", ("statement", {}))
 def _sql(lake: Lake, statement: str) -> None:
     """Run Spark SQL in which stored tables are named like dwh.fact_sales."""

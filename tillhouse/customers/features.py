@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import date_literal
 from tillhouse.functions.columns import money, money_sum, named, percentage, ratio
 from tillhouse.operators import ranks
 from tillhouse.operators.distribution import QUARTILES, describe, histograms
@@ -55,11 +56,10 @@ def customer_features(model: Model) -> DataFrame:
     profile = ("customer_id", "age_range", "country", "signup_date")
     buyers = materialize(purchases(model).join(model.customers(*profile), "customer_key"))
     (last_sale,) = buyers.selectExpr("max(last_purchase_date)").first()
-    last_sale = f"DATE '{last_sale}'" if last_sale else "date(NULL)"
     return buyers.select(
         *profile,
         "last_purchase_date",
-        *named(recency_days=f"datediff({last_sale}, last_purchase_date) + 1"),
+        *named(recency_days=f"datediff({date_literal(last_sale)}, last_purchase_date) + 1"),
         "frequency",
         "monetary",
         *named(

@@ -1,5 +1,6 @@
 """Customer segments: clusters by recency, frequency and spend, named from best to worst."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from tillhouse.operators.kmeans import Clustering, Seeding, fit_kmeans
 from tillhouse.operators.scaling import principal_components, standardize
 from tillhouse.operators.silhouette import mean_silhouettes
 
+logger = logging.getLogger(__name__)
+
 SEED = 42
 CLUSTER_COUNTS = range(2, 9)
 
@@ -72,6 +75,7 @@ def cluster_customers(features: DataFrame, k: int, seed: int = SEED) -> tuple[Da
     """Customer features with ``cluster`` and ``distance`` for a given number of clusters, and the fit."""
     grid = feature_grid(features)
     fit = fit_kmeans(grid, [k], seed=seed)[k]
+    logger.info("Fitted %d clusters with inertia %.6g and centres %s", fit.k, fit.inertia, fit.means.round(4).tolist())
     return fit.assign(grid.points), fit
 
 

@@ -1,5 +1,12 @@
 """SQL expressions for date keys and calendar attributes."""
 
+from datetime import date
+
+
+def date_literal(day: date | None) -> str:
+    """A day, or the null date."""
+    return f"DATE '{day}'" if day else "date(NULL)"
+
 
 def date_key(day: str) -> str:
     """A date as the integer ``yyyyMMdd``."""

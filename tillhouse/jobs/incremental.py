@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.clock import utc
 from tillhouse.concurrency import concurrently
 from tillhouse.functions.calendar import month_key
 from tillhouse.functions.columns import money_or_zero, named
@@ -19,7 +18,7 @@ from tillhouse.operators.sets import union_all
 from tillhouse.operators.upsert import DEFAULT_LAYOUT, IdRanges, read_days, replace_days, upsert_latest
 from tillhouse.operators.validation import valid_rows
 from tillhouse.reports.marts import daily_demand
-from tillhouse.sources.feeds import FEEDS, Tables
+from tillhouse.sources.feeds import FEEDS, Tables, loaded_between
 from tillhouse.sources.lake import INCREMENTAL, WAREHOUSE, Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
@@ -43,10 +42,12 @@ def merge_order_batches(lake: Lake, until: datetime | None = None, layout: IdRan
 
     def merge(feed: str, name: str) -> None:
         raw, ledger = lake.raw()[feed], lake.table(INCREMENTAL, f"{name}_batches")
-        arrived = raw.where(_loaded(None, until)).select("batch_id").distinct()
+        arrived = raw.where(loaded_between(None, until)).groupBy("batch_id").agg(*named(loaded_at="min(loaded_at)"))
         unseen = materialize(arrived.join(ledger.read(like=arrived), "batch_id", "left_anti"))
-        if not unseen.isEmpty():
-            new_rows = balanced_join(raw, unseen, "batch_id", "left_semi")
+        (since,) = unseen.selectExpr("min(loaded_at)").first()
+        if since:
+            # The time filter reaches the scan, which then skips the files of earlier loads.
+            new_rows = balanced_join(raw.where(loaded_between(since, None)), unseen, "batch_id", "left_semi")
             changes = materialize(valid_rows(stage(feed, new_rows)))
             upsert_latest(lake.table(INCREMENTAL, name), changes, FEEDS[feed].key, layout)
             ledger.write(unseen, "append")
@@ -73,7 +74,7 @@ def merge_history(
     """Merge the loads since the last run into a type 2 dimension, and return the dimension."""
     raw, table = lake.raw()[history.feed], lake.table(WAREHOUSE, history.table)
     since, until = _covered_until(table), _end_of_run([raw], until)
-    staged = stage(history.feed, raw.where(_loaded(since, until)))
+    staged = stage(history.feed, raw.where(loaded_between(since, until)))
     shape = versions(history, staged)
     if parts := layout.touched_by(valid_rows(staged), history.id_column):
         (last_key,) = table.read(like=shape).selectExpr(f"max({history.key_column})").first()
@@ -95,11 +96,11 @@ def refresh_daily_demand(lake: Lake, until: datetime | None = None) -> DataFrame
     def catch_up(feed: str) -> DataFrame:
         table = lake.table(INCREMENTAL, f"stg_{feed}")
         staged_until = _covered_until(table)
-        new_rows = stage(feed, raw[feed].where(_loaded(staged_until, until)))
+        new_rows = stage(feed, raw[feed].where(loaded_between(staged_until, until)))
         if staged_until is None or staged_until < until:
             by_month = f"if(is_valid, {month_key('sale_date')}, 0)" if feed == "salesitems" else None
             table.write(new_rows, "append", mark, by_month)
-        return table.read(like=new_rows).where(_loaded(None, until))
+        return table.read(like=new_rows).where(loaded_between(None, until))
 
     staging = dict(zip(_DEMAND_FEEDS, concurrently(lake.spark, [partial(catch_up, feed) for feed in _DEMAND_FEEDS])))
     since = _covered_until(mart)
@@ -109,14 +110,14 @@ def refresh_daily_demand(lake: Lake, until: datetime | None = None) -> DataFrame
     else:
         days = affected_days(staging, since) if since < until else []
         lines = read_days(lake.table(INCREMENTAL, "stg_salesitems"), "sale_date", days, like=staging["salesitems"])
-        cells = daily_demand(StagedModel({**staging, "salesitems": lines.where(_loaded(None, until))}))
+        cells = daily_demand(StagedModel({**staging, "salesitems": lines.where(loaded_between(None, until))}))
         replace_days(mart, "full_date", days, cells, mark)
     return mart.read(like=cells)
 
 
 def affected_days(staging: Tables, since: datetime) -> list[date]:
     """The sale dates whose demand can have changed through the rows loaded from ``since`` on."""
-    is_new = _loaded(since, None)
+    is_new = loaded_between(since, None)
     lines, headers = valid_rows(staging["salesitems"]), valid_rows(staging["sales"])
     old_lines = lines.where(f"NOT ({is_new})")
 
@@ -145,11 +146,6 @@ def _covered_until(table: Table) -> datetime | None:
 
 def _end_of_run(raw_tables: Iterable[DataFrame], until: datetime | None) -> datetime:
     """Just after the last load before ``until``, so that a run never claims time in which loads may still land."""
-    times = union_all(raw.select("loaded_at") for raw in raw_tables).where(_loaded(None, until))
+    times = union_all(raw.select("loaded_at") for raw in raw_tables).where(loaded_between(None, until))
     (last_load,) = times.selectExpr("max(loaded_at)").first()
     return last_load + timedelta(microseconds=1) if last_load else datetime(1000, 1, 1)
-
-
-def _loaded(since: datetime | None, until: datetime | None) -> str:
-    bounds = [f"loaded_at {test} TIMESTAMP_NTZ '{utc(time)}'" for test, time in ((">=", since), ("<", until)) if time]
-    return " AND ".join(bounds) or "true"

@@ -12,10 +12,13 @@ from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.lake import RAW, Lake
 
 
-def load_raw(lake: Lake, source_dir: str, append: bool = False, now: datetime | None = None) -> str:
+def load_raw(
+    lake: Lake, source_dir: str, append: bool = False, now: datetime | None = None, split_files: bool = False
+) -> str:
     """Store the seven feeds as one batch, replacing the raw layer or adding to it; return the batch id.
 
     A missing file or a wrong header in any feed leaves all seven tables as they were.
+    ``split_files`` lets several tasks share a large file, provided that no field holds a line break.
     """
     if lake.raw_dir:
         raise ValueError(f"This lake reads its raw layer from {lake.raw_dir} and cannot load into it.")
@@ -25,7 +28,8 @@ def load_raw(lake: Lake, source_dir: str, append: bool = False, now: datetime |
     def batch(feed: str) -> DataFrame:
         table = lake.table(RAW, feed)
         last_row_id = table.read().selectExpr("max(row_id)").first()[0] if append and table.exists() else None
-        return stamp_batch(read_feed(lake.spark, FEEDS[feed], delivery[feed], last_row_id or 0), batch_id, loaded_at)
+        rows = read_feed(lake.spark, FEEDS[feed], delivery[feed], last_row_id or 0, split_files)
+        return stamp_batch(rows, batch_id, loaded_at)
 
     lake.store(RAW, {feed: partial(batch, feed) for feed in FEEDS}, "append" if append else "replace")
     return batch_id

@@ -67,6 +67,7 @@ def profile_sources(lake: Lake) -> DataFrame:
             "relationship_profile": partial(profiles.relationship_profile, staging),
             "key_profile": partial(profiles.key_profile, staging),
             "lines_per_order": partial(profiles.lines_per_order, staging),
+            "source_category_profit": partial(profiles.category_profit, staging),
             "order_reconciliation": partial(reconciliation.order_reconciliation, staging),
             "missing_profile": partial(profiles.missing_profile, raw),
             "source_overview": partial(profiles.source_overview, raw),

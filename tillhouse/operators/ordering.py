@@ -17,7 +17,7 @@ from tillhouse.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id counts from partition number * 2**33 in each partition.
-_SLICE_SPAN = 1 << 33
+PARTITION_SPAN = 1 << 33
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Order = ()) -> DataFrame:
@@ -27,10 +27,10 @@ def number_rows(rows: DataFrame, name: str, order_by: Order = ()) -> DataFrame:
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else rows
     placed = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _place"))
-    slice_number = F.expr(f"int(_place DIV {_SLICE_SPAN})")
+    slice_number = F.expr(f"int(_place DIV {PARTITION_SPAN})")
     sizes = dict(placed.groupBy(slice_number).count().collect())
     firsts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
-    position = constant(firsts, "ARRAY<BIGINT>")[slice_number] + F.expr(f"_place % {_SLICE_SPAN}")
+    position = constant(firsts, "ARRAY<BIGINT>")[slice_number] + F.expr(f"_place % {PARTITION_SPAN}")
     return placed.select(position.alias(name), *rows.columns)
 
 

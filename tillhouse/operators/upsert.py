@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.calendar import month_key
+from tillhouse.functions.calendar import date_literal, month_key
 from tillhouse.operators.sets import latest_per_key
 from tillhouse.sources.table import Table
 
@@ -64,5 +64,4 @@ def _months(days: Collection[date]) -> set[int]:
 
 
 def _is_among(column: str, days: Collection[date]) -> str:
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return f"{column} IN ({listed})" if days else "false"
+    return f"{column} IN ({', '.join(map(date_literal, days))})" if days else "false"

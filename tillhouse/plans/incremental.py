@@ -1,5 +1,6 @@
 """Plans that work off a raw folder in several incremental runs, as a backfill would."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,20 @@ from tillhouse.sources.lake import Lake
 from tillhouse.warehouse.history import CUSTOMER_HISTORY, PRODUCT_HISTORY, History, versions
 from tillhouse.warehouse.model import StagedModel
 
-# The first two runs take the loads before these times, and the last takes the rest.
-RUN_ENDS = (datetime(2024, 7, 1), datetime(2024, 12, 1), None)
+Cuts = Sequence[datetime]
 
+# Unless told otherwise, a run ends at each of these times, and a last run takes the rest.
+DEFAULT_CUTS = (datetime(2024, 7, 1), datetime(2024, 12, 1))
 
-def customer_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+
+def customer_history(spark: SparkSession, raw_dir: str, cuts: Cuts = DEFAULT_CUTS[:1]) -> DataFrame:
     """Customers with a version for each change of country or age range."""
-    return _merged_history(spark, raw_dir, CUSTOMER_HISTORY)
+    return _merged_history(spark, raw_dir, CUSTOMER_HISTORY, cuts)
 
 
-def product_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+def product_history(spark: SparkSession, raw_dir: str, cuts: Cuts = DEFAULT_CUTS[:1]) -> DataFrame:
     """Products with a version for each change of price, cost or category."""
-    return _merged_history(spark, raw_dir, PRODUCT_HISTORY)
+    return _merged_history(spark, raw_dir, PRODUCT_HISTORY, cuts)
 
 
 def profit_at_historic_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -35,20 +38,20 @@ def profit_at_historic_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
     return sales.profit_at_historic_cost(StagedModel(staging), *periods)
 
 
-def merge_order_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
+def merge_order_batches(spark: SparkSession, raw_dir: str, cuts: Cuts = DEFAULT_CUTS) -> DataFrame:
     """The current orders with their line totals, after upserting every batch once."""
     lake = Lake.temporary(spark, raw_dir)
-    for until in RUN_ENDS:
+    for until in (*cuts, None):
         jobs.merge_order_batches(lake, until)
     return jobs.current_orders(lake)
 
 
-def refresh_daily_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
+def refresh_daily_demand(spark: SparkSession, raw_dir: str, cuts: Cuts = DEFAULT_CUTS) -> DataFrame:
     """Monthly totals of the stored demand mart after each run, which show late rows changing old months."""
     lake = Lake.temporary(spark, raw_dir)
     states = union_all(
         jobs.refresh_daily_demand(lake, until).selectExpr("*", f"{run} AS run_number")
-        for run, until in enumerate(RUN_ENDS, 1)
+        for run, until in enumerate((*cuts, None), 1)
     )
     return states.groupBy("run_number", *named(year_month=month_label("full_date"))).agg(
         *named(
@@ -62,7 +65,8 @@ def refresh_daily_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def _merged_history(spark: SparkSession, raw_dir: str, history: History) -> DataFrame:
+def _merged_history(spark: SparkSession, raw_dir: str, history: History, cuts: Cuts) -> DataFrame:
     lake = Lake.temporary(spark, raw_dir)
-    jobs.merge_history(lake, history, until=RUN_ENDS[0])
+    for until in cuts:
+        jobs.merge_history(lake, history, until)
     return jobs.merge_history(lake, history)

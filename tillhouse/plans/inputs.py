@@ -21,7 +21,8 @@ def staged(spark: SparkSession, raw_dir: str) -> Tables:
 
 def model(spark: SparkSession, raw_dir: str) -> StagedModel:
     """Facts and dimensions computed on the fly."""
-    return StagedModel(staged(spark, raw_dir))
+    raw = read_raw(spark, raw_dir)
+    return StagedModel(stage_all(raw), raw)
 
 
 def built_lake(spark: SparkSession, raw_dir: str) -> Lake:

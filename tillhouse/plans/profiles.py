@@ -74,6 +74,11 @@ def largest_mismatches(spark: SparkSession, raw_dir: str, top: int = 20) -> Data
     return reconciliation.largest_mismatches(order_reconciliation(spark, raw_dir), top)
 
 
+def source_histograms(spark: SparkSession, raw_dir: str, bins: int = 30) -> DataFrame:
+    """Histograms of line margins and of the gaps between order totals and their lines."""
+    return profiles.source_histograms(staged(spark, raw_dir), bins)
+
+
 def outlier_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Exact quantiles and outlier counts of ten measures."""
     return profiles.outlier_profile(staged(spark, raw_dir))

@@ -87,6 +87,11 @@ def product_quadrants(spark: SparkSession, raw_dir: str) -> DataFrame:
     return products.product_quadrants(materialize(summary))
 
 
+def order_value_spread(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The number, mean and deviation of order values by channel and by customer country."""
+    return sales.order_value_spread(model(spark, raw_dir))
+
+
 def welch_order_value(spark: SparkSession, raw_dir: str, channels: tuple[str, str] = MAIN_CHANNELS) -> DataFrame:
     """Whether mean order value differs between two channels."""
     return significance.welch_order_value(model(spark, raw_dir), channels)

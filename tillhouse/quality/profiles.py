@@ -1,15 +1,17 @@
 """Source profiles: how ready the feeds are for a warehouse. Every row counts, valid or not."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import parsing
 from tillhouse.functions.columns import money_sum, named, quoted, ratio, with_labels
-from tillhouse.operators.distribution import QUARTILES, describe, describe_approximately
+from tillhouse.operators.distribution import QUARTILES, describe, describe_approximately, histograms
 from tillhouse.operators.findings import key_counts, link_counts, row_findings, tally
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.sets import union_all
-from tillhouse.quality.reconciliation import TOLERANCE
-from tillhouse.sources.feeds import FEEDS, KEYED_FEEDS, LINKS, Tables
+from tillhouse.quality.reconciliation import TOLERANCE, order_reconciliation
+from tillhouse.sources.feeds import FEEDS, KEYED_FEEDS, LINKS, Feed, Tables
 from tillhouse.warehouse.dimensions import members
 from tillhouse.warehouse.matching import LINE_AMOUNTS
 
@@ -111,11 +113,11 @@ def missing_matrix(profile: DataFrame) -> DataFrame:
     return profile.groupBy("column_name").pivot("table_name", list(FEEDS)).max("missing_rate")
 
 
-def infer_source_types(raw: Tables) -> DataFrame:
+def infer_source_types(raw: Tables, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:
     """The narrowest type that fits all values of each source field, with the counts that decide it."""
     kinds = ("missing", "integer", "number", "text")
 
-    def kind(field: str) -> str:
+    def kind_of(field: str) -> str:
         fits = f"length({field}) < 19 OR try_cast({parsing.trimmed(field)} AS BIGINT) IS NOT NULL"
         return f"""CASE
             WHEN {_is_missing(field)} THEN 'missing'
@@ -126,16 +128,26 @@ def infer_source_types(raw: Tables) -> DataFrame:
 
     counts = union_all(
         _per_field(
-            raw[name].select(*named(**{field: kind(field) for field in feed.fields})),
-            name,
+            raw[feed.name].select(*named(**{field: kind_of(field) for field in feed.fields})),
+            feed.name,
             **{f"{kind}_count": f"count_if({{field}} = '{kind}')" for kind in kinds},
         )
-        for name, feed in FEEDS.items()
+        for feed in feeds
     )
     widest = " ".join(f"WHEN {kind}_count > 0 THEN '{kind}'" for kind in reversed(kinds[1:]))
     return counts.select("*", *named(inferred_type=f"CASE {widest} ELSE 'empty' END"))
 
 
+def with_inferred_types(raw: Tables, feed: str) -> DataFrame:
+    """A feed's fields in their inferred types, with missing values as null, for a first look at the data."""
+    sql_types = {"integer": "BIGINT", "number": "DOUBLE"}
+    fields = {}
+    for field, kind in infer_source_types(raw, [FEEDS[feed]]).select("column_name", "inferred_type").collect():
+        value = f"try_cast({parsing.trimmed(field)} AS {sql_types[kind]})" if kind in sql_types else field
+        fields[field] = f"if({_is_missing(field)}, NULL, {value})"
+    return raw[feed].select(*named(**fields))
+
+
 def key_profile(staging: Tables) -> DataFrame:
     """Repeated and null natural keys after typing, so that ``7`` and ``7.0`` are one id."""
     # Keys of one field get a constant second part, which lets one test find nulls in all of them.
@@ -226,6 +238,13 @@ def category_profit(staging: Tables) -> DataFrame:
     return line_measures(staging).groupBy("category").agg(*totals)
 
 
+def source_histograms(staging: Tables, bins: int = 30) -> DataFrame:
+    """Equal-width histograms of the lines' margins and of the gaps between order totals and their lines."""
+    margins = histograms(line_measures(staging), {"gross_margin": ("gross_profit", "item_total")}, bins)
+    gaps = histograms(order_reconciliation(staging), {"amount_diff": ("amount_diff", "1")}, bins)
+    return union_all([margins, gaps]).withColumnRenamed("count", "row_count")
+
+
 def outlier_profile(staging: Tables) -> DataFrame:
     """Exact quantiles and the count of values beyond Tukey's fences, for ten measures."""
     measures = _outlier_measures(staging)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import date_literal
 from tillhouse.functions.columns import exact_mean, money_or_zero, money_sum, named, ratio
 from tillhouse.operators.distribution import describe
 from tillhouse.operators.ordering import top_per_group
@@ -132,7 +133,8 @@ def inventory_status(model: Model, days: int = 30, low_stock: int = LOW_STOCK) -
         stock_value_at_catalog=money_sum("stock_value_at_catalog"),
     )
     stocked = model.current_stock("product_id", "country").groupBy(*pair, "product_id", "snapshot_date").agg(*totals)
-    recent = model.sales("country").where(f"datediff({model.latest_snapshot}, sale_date) BETWEEN 0 AND {days - 1}")
+    age = f"datediff({date_literal(model.latest_snapshot)}, sale_date)"
+    recent = model.sales("country").where(f"{age} BETWEEN 0 AND {days - 1}")
     sold = sales_by(recent, pair, "quantity")
     return stocked.join(sold, pair, "left").select(
         "product_id",

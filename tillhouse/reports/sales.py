@@ -126,6 +126,19 @@ def order_values(model: Model, attribute: str) -> DataFrame:
     return model.sales(attribute).groupBy("sale_id", attribute).agg(*named(order_value="sum(net_amount)"))
 
 
+def order_value_spread(model: Model) -> DataFrame:
+    """The number, mean and deviation of the order values that the significance tests compare."""
+    members = "stack(2, 'channel', channel_name, 'country', country) AS (dimension, member)"
+    return (
+        model.sales("channel_name", "country")
+        .selectExpr("sale_id", "net_amount", members)
+        .groupBy("dimension", "member", "sale_id")
+        .agg(*named(order_value="sum(net_amount)"))
+        .groupBy("dimension", "member")
+        .agg(*named(orders="count(*)", mean_value=exact_mean("order_value"), std_dev="stddev_samp(order_value)"))
+    )
+
+
 def approx_distinct_kpis(model: Model) -> DataFrame:
     """Estimated distinct orders, customers and products by month and country, with totals over each.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import constant_table, named, quoted
+from tillhouse.operators.ordering import PARTITION_SPAN
 from tillhouse.sources import files
 from tillhouse.sources.feeds import FEEDS, Feed
 
@@ -21,8 +22,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A row_id is the file's number followed by this many bits of position.
-POSITION_BITS = 33
+# A row_id is the file's number followed by this many bits of position, enough for a file of 256 GB.
+POSITION_BITS = 38
 
 # The list of a feed's files is broadcast; at this length it takes some tens of megabytes.
 MAX_BROADCAST_FILES = 200_000
@@ -41,14 +42,17 @@ def find_delivery(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
     return found
 
 
-def read_feed(spark: SparkSession, feed: Feed, paths: Sequence[str], after_row_id: int = 0) -> DataFrame:
+def read_feed(
+    spark: SparkSession, feed: Feed, paths: Sequence[str], after_row_id: int = 0, split_files: bool = False
+) -> DataFrame:
     """A feed's files as text, with each row's ``row_id`` and ``source_file``.
 
     Empty fields read as empty strings, and a header that does not name the feed's fields is an
-    error. ``row_id`` rises through the files in name order and lies above ``after_row_id``. One
-    task reads a file from top to bottom, so the order comes without a sort or a shuffle.
+    error. ``row_id`` rises through the files in name order and lies above ``after_row_id``. A
+    task reads its file or block from top to bottom, so the order comes without a sort or a shuffle.
     """
-    text = spark.read.options(**CSV_DIALECT, enforceSchema=False).schema(feed.text_schema).csv(list(paths))
+    dialect = CSV_DIALECT | {"multiLine": not split_files, "enforceSchema": False}
+    text = spark.read.options(**dialect).schema(feed.text_schema).csv(list(paths))
     in_order = sorted(map(_short_path, text.inputFiles()), key=lambda path: unquote(path).split("/")[::-1])
     first_number = (after_row_id >> POSITION_BITS) + 1
     listing = constant_table(
@@ -63,7 +67,8 @@ def read_feed(spark: SparkSession, feed: Feed, paths: Sequence[str], after_row_i
         *named(**{field: f"coalesce({field}, '')" for field in feed.fields}),
         *named(
             _file="substring_index(_metadata.file_path, '/', -2)",
-            _position=f"monotonically_increasing_id() % {1 << POSITION_BITS}",
+            # A block has more bytes than rows, so its positions end before those of the next begin.
+            _position=f"_metadata.file_block_start + monotonically_increasing_id() % {PARTITION_SPAN}",
         ),
     )
     listing = F.broadcast(listing) if len(in_order) <= MAX_BROADCAST_FILES else listing.hint("merge")

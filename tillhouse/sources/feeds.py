@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.clock import utc
+
 Tables = Mapping[str, DataFrame]
 
 LINEAGE = ("source_file", "loaded_at", "batch_id")
@@ -142,6 +145,12 @@ class LazyTables(Mapping[str, DataFrame]):
         return len(self._names)
 
 
+def loaded_between(since: datetime | None, until: datetime | None) -> str:
+    """SQL for rows loaded from ``since`` up to but excluding ``until``. Either end may be open."""
+    bounds = ((">=", since), ("<", until))
+    return " AND ".join(f"loaded_at {test} TIMESTAMP_NTZ '{utc(time)}'" for test, time in bounds if time) or "true"
+
+
 def raw_path(raw_dir: str, feed: str) -> str:
     """Where a raw folder keeps a feed. The path may be one Parquet file or a folder of them."""
     return f"{str(raw_dir).rstrip('/')}/raw_{feed}.parquet"

@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -44,7 +43,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
+    if spark.sparkContext.master.startswith("local"):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 

@@ -66,7 +66,7 @@ class Table:
         return self.spark.range(0).select().to(schema.toNullable())
 
     def folders(self, parts: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the current rows. Data files anywhere else in the table are obsolete."""
+        """The folders that hold the current rows."""
         part_folders: dict[str, dict[int, str]] = {}
         for folder in files.glob(self.spark, f"{self.path}/*/part=*"):
             parent, _, part = folder.rpartition("/part=")
@@ -81,6 +81,15 @@ class Table:
                 current[part] = [*current.get(part, ()), folder] if write.mode == "append" else [folder]
         return [folder for part, held in current.items() if parts is None or part in parts for folder in held]
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no new reader needs. Nothing here deletes them: a running reader still might."""
+        current, committed, obsolete = set(self.folders()), self._committed(), []
+        for write in self._writes("*"):
+            if committed and write.number < committed[-1].number and write.folder not in current:
+                parts = set(files.glob(self.spark, f"{write.folder}/part=*"))
+                obsolete += sorted(parts - current) if parts & current else [write.folder]
+        return obsolete
+
     def write(self, rows: DataFrame, mode: Mode = "replace", mark: str | None = None, part: str | None = None) -> None:
         """Store and commit rows. ``part`` is a SQL expression that splits them by an integer.
 

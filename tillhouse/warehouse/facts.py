@@ -78,7 +78,8 @@ def fact_sales(
 
 def fact_inventory(staging: Tables, products: DataFrame, geography: DataFrame) -> DataFrame:
     """One row per valid stock count of a known product, valued at cost and at catalog price."""
-    stock = matching.match_stock(staging, products.select("product_id", "product_key", "cost_price", "catalog_price"))
+    prices = products.select("product_id", "product_key", "cost_price", "catalog_price")
+    stock = matching.match_stock(staging["stock"], prices)
     located = balanced_join(stock, geography.select("country", "geography_key"), "country", left_keys=staging["stock"])
     facts = located.select(
         *named(snapshot_date_key=date_key("snapshot_date")),

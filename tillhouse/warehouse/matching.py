@@ -60,9 +60,9 @@ def match_lines(staging: Tables, lines: DataFrame, customers: DataFrame, product
     return with_headers(balanced_join(headers, customers, "customer_id", left_keys=all_headers))
 
 
-def match_stock(staging: Tables, products: DataFrame) -> DataFrame:
+def match_stock(staged_stock: DataFrame, products: DataFrame) -> DataFrame:
     """The stock counts of known products. The feed has no date, so a count is dated by its load."""
-    counts = valid_rows(staging["stock"]).selectExpr(
+    counts = valid_rows(staged_stock).selectExpr(
         "date(loaded_at) AS snapshot_date", "product_id", "country", "stock_quantity"
     )
-    return balanced_join(counts, products, "product_id", left_keys=staging["stock"])
+    return balanced_join(counts, products, "product_id", left_keys=staged_stock)

@@ -7,19 +7,21 @@ travel. The same report runs on a stored star schema (``StarModel``) or straight
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.calendar import calendar_attributes, key_date
+from tillhouse.functions.calendar import calendar_attributes, date_key, date_literal, key_date
 from tillhouse.functions.columns import named, quoted
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.validation import valid_rows
-from tillhouse.sources.feeds import Tables
+from tillhouse.sources.feeds import Tables, loaded_between
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dimensions, matching
 from tillhouse.warehouse.attribution import attribute_campaigns
 from tillhouse.warehouse.facts import FACT_SALES_COLUMNS
+from tillhouse.warehouse.staging import stage
 
 NO_CAMPAIGN = "No Campaign"
 
@@ -74,6 +76,15 @@ class Model(ABC):
     def stock(self, *attributes: str) -> DataFrame:
         """Stock counts of every snapshot, with their ``country`` or any attributes of their product."""
 
+    @abstractmethod
+    def current_stock(self, *attributes: str) -> DataFrame:
+        """``stock`` of the latest snapshot only, since stock is never added up across days."""
+
+    @property
+    @abstractmethod
+    def latest_snapshot(self) -> date | None:
+        """The last day on which ``stock`` has a row."""
+
     @abstractmethod
     def signups(self, *attributes: str) -> DataFrame:
         """Signup counts by day, with any attributes of their customer."""
@@ -85,22 +96,16 @@ class Model(ABC):
         """
         return self.orders("channel_name")
 
-    @cached_property
-    def latest_snapshot(self) -> str:
-        """The day of the latest stock snapshot as a SQL literal, null if there is no stock."""
-        (day,) = self.stock().selectExpr("max(snapshot_date)").first()
-        return f"DATE '{day}'" if day else "date(NULL)"
-
-    def current_stock(self, *attributes: str) -> DataFrame:
-        """The latest snapshot only, since stock is never added up across days."""
-        return self.stock(*attributes).where(f"snapshot_date = {self.latest_snapshot}")
-
 
 class StagedModel(Model):
-    """The model computed from staging. Natural ids serve as keys."""
+    """The model computed from staging. Natural ids serve as keys.
 
-    def __init__(self, staging: Tables):
+    Where the staging is itself computed on the fly, ``raw`` lets one stock snapshot be read alone.
+    """
+
+    def __init__(self, staging: Tables, raw: Tables | None = None):
         self.staging = staging
+        self.raw = raw
 
     def customers(self, *attributes: str) -> DataFrame:
         return dimensions.members(self.staging, "customers").selectExpr("customer_id AS customer_key", *attributes)
@@ -130,8 +135,17 @@ class StagedModel(Model):
         return matching.order_headers(self.staging).withColumnRenamed("customer_id", "customer_key")
 
     def stock(self, *attributes: str) -> DataFrame:
-        stock = matching.match_stock(self.staging, self._known_products([*attributes, "cost_price", "catalog_price"]))
-        return stock.select("*", *named(product_key="product_id", **matching.STOCK_VALUES)).select(*_STOCK, *attributes)
+        return self._stock(self.staging["stock"], attributes)
+
+    def current_stock(self, *attributes: str) -> DataFrame:
+        return self._stock(self._counts_of(self.latest_snapshot), attributes)
+
+    @cached_property
+    def latest_snapshot(self) -> date | None:
+        # The last load nearly always has a usable count, and then no earlier one need be read.
+        (last_load,) = self.staging["stock"].selectExpr("date(max(loaded_at))").first()
+        (latest,) = self._stock(self._counts_of(last_load)).selectExpr("max(snapshot_date)").first()
+        return latest or self.stock().selectExpr("max(snapshot_date)").first()[0]
 
     def signups(self, *attributes: str) -> DataFrame:
         staged = self.staging["customers"]
@@ -139,6 +153,17 @@ class StagedModel(Model):
         known = daily.agg(*named(signup_count="count(*)")).join(self._known_customers(attributes), "customer_id")
         return known.selectExpr("*", "customer_id AS customer_key").select(*_SIGNUPS, *attributes)
 
+    def _stock(self, counts: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+        stock = matching.match_stock(counts, self._known_products([*attributes, "cost_price", "catalog_price"]))
+        return stock.select("*", *named(product_key="product_id", **matching.STOCK_VALUES)).select(*_STOCK, *attributes)
+
+    def _counts_of(self, day: date | None) -> DataFrame:
+        if day is None:
+            return self.staging["stock"].limit(0)
+        midnight = datetime.combine(day, time.min)
+        that_day = loaded_between(midnight, midnight + timedelta(days=1))
+        return stage("stock", self.raw["stock"].where(that_day)) if self.raw else self.staging["stock"].where(that_day)
+
     def _known_customers(self, attributes: Sequence[str]) -> DataFrame:
         return dimensions.members(self.staging, "customers").select(*_among([*attributes, "customer_id"], CUSTOMER))
 
@@ -168,23 +193,31 @@ class StarModel(Model):
         return materialize(balanced_join(self.warehouse["dim_campaign"], names, "channel_key", "left"))
 
     def sales(self, *attributes: str) -> DataFrame:
-        return self._described("fact_sales", "sale_date", attributes).select(*_SALES, *attributes)
+        return self._described(self.warehouse["fact_sales"], "sale_date", attributes).select(*_SALES, *attributes)
 
     def orders(self, *attributes: str) -> DataFrame:
-        return self._described("fact_order", "sale_date", attributes).select(*_ORDERS, *attributes)
+        return self._described(self.warehouse["fact_order"], "sale_date", attributes).select(*_ORDERS, *attributes)
 
     def stock(self, *attributes: str) -> DataFrame:
-        stock = self._described("fact_inventory", "snapshot_date", _among(attributes, PRODUCT))
-        return self._with_country(stock, attributes).select(*_STOCK, *attributes)
+        return self._stock(self.warehouse["fact_inventory"], attributes)
+
+    def current_stock(self, *attributes: str) -> DataFrame:
+        is_latest = f"snapshot_date_key = {date_key(date_literal(self.latest_snapshot))}"
+        return self._stock(self.warehouse["fact_inventory"].where(is_latest), attributes)
+
+    @cached_property
+    def latest_snapshot(self) -> date | None:
+        return self.warehouse["fact_inventory"].selectExpr(key_date("max(snapshot_date_key)")).first()[0]
 
     def signups(self, *attributes: str) -> DataFrame:
-        activity = self._described("fact_customer_activity", "activity_date", attributes)
-        return activity.where("signup_count > 0").select(*_SIGNUPS, *attributes)
+        activity = self.warehouse["fact_customer_activity"].where("signup_count > 0")
+        return self._described(activity, "activity_date", attributes).select(*_SIGNUPS, *attributes)
 
     def sales_wide(self) -> DataFrame:
         """The analysis extract: every sales line with its keys and the attributes of all six dimensions."""
         who_and_what = ("product_name", "category", "brand", "color", "size", "customer_id", "age_range", *CHANNEL)
-        return self._described("fact_sales", "sale_date", [*who_and_what, "country", "campaign_name"]).select(
+        lines = self._described(self.warehouse["fact_sales"], "sale_date", [*who_and_what, "country", "campaign_name"])
+        return lines.select(
             *FACT_SALES_COLUMNS,
             *who_and_what,
             *named(full_date="sale_date", **calendar_attributes("sale_date")),
@@ -198,9 +231,12 @@ class StarModel(Model):
         stock = self.current_stock("inventory_key", "geography_key", *attributes)
         return stock.select("inventory_key", "product_key", "geography_key", "stock_quantity", *attributes)
 
-    def _described(self, fact: str, day: str, attributes: Sequence[str]) -> DataFrame:
+    def _stock(self, facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        stock = self._described(facts, "snapshot_date", _among(attributes, PRODUCT))
+        return self._with_country(stock, attributes, facts).select(*_STOCK, *attributes)
+
+    def _described(self, facts: DataFrame, day: str, attributes: Sequence[str]) -> DataFrame:
         """A fact with its date, left-joined to just the dimensions that hold the attributes."""
-        facts = self.warehouse[fact]
         rows = facts.selectExpr("*", f"{key_date(f'{day}_key')} AS {day}")
         wanted = [*attributes, "geography_key"] if "country" in attributes else attributes
         lookups = (
@@ -218,11 +254,11 @@ class StarModel(Model):
             rows = balanced_join(rows, channels, "campaign_key", "left", left_keys=facts)
         return self._with_country(rows, attributes)
 
-    def _with_country(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    def _with_country(self, rows: DataFrame, attributes: Sequence[str], hot_in: DataFrame | None = None) -> DataFrame:
         if "country" not in attributes:
             return rows
         names = self.warehouse["dim_geography"].select("geography_key", "country")
-        return balanced_join(rows, names, "geography_key", "left")
+        return balanced_join(rows, names, "geography_key", "left", left_keys=hot_in)
 
 
 def _among(wanted: Sequence[str], offered: Sequence[str]) -> list[str]:

@@ -137,5 +137,8 @@ def stage(feed: str, raw: DataFrame) -> DataFrame:
 
 
 def stage_all(raw: Tables) -> Tables:
-    """The staged form of every raw table, by feed name."""
+    """The staged form of every raw table, by feed name.
+
+    A filter on staged rows is not pushed past the parsing; to skip whole loads, filter ``raw``.
+    """
     return LazyTables(raw, lambda feed: stage(feed, raw[feed]))
