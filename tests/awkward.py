@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from tests.support import Shop
 
 _LOADS = ("2024-03-31 23:00", "2024-06-30 08:00", "2024-06-30 23:00", "2024-09-30 23:00", "2024-12-31 23:00")
-_JUNK = (None, "", " ", "NULL", "n/a", "1,5", "-3", "7.5", "2024-02-30", " 2\t", "1e1")
+_JUNK = (None, "", " ", "NULL", "n/a", "1,5", "-3", "7.5", "2024-02-30", "\u00a02\t", "1e1")
 
 
 def awkward_shop(seed=7):
@@ -31,7 +31,8 @@ def awkward_shop(seed=7):
         return rng.choice(("Webshop", " Webshop", "webshop", "Phone App", "Phone App"))
 
     for _ in range(70):
-        add("customers", customer_id=key(25), country=country(), age_range=rng.choice(("65+", "18-24", "")), signup_date=day())
+        age_range = rng.choice(("65+", "18-24", ""))
+        add("customers", customer_id=key(25), country=country(), age_range=age_range, signup_date=day())
     for _ in range(50):
         add(
             "products",
@@ -44,7 +45,16 @@ def awkward_shop(seed=7):
     for _ in range(120):
         total = rng.choice(("10.00", "10.01", "20", "0", "35.50"))
         sale_id = rng.randint(1, 90) if rng.random() < 0.9 else 2
-        add("sales", sale_id=sale_id, customer_id=key(27), channel=channel(), total_amount=total, sale_date=day(), country=country(), discounted=rng.choice("01"))
+        add(
+            "sales",
+            sale_id=sale_id,
+            customer_id=key(27),
+            channel=channel(),
+            total_amount=total,
+            sale_date=day(),
+            country=country(),
+            discounted=rng.choice("01"),
+        )
     for _ in range(400):
         add(
             "salesitems",

@@ -61,7 +61,8 @@ class Shop:
         """Land the rows added since the last call as one more file per feed, and return the raw folder."""
         for feed, rows in self.rows.items():
             text = [(name, pa.string()) for name in (*FEEDS[feed].fields, "source_file")]
-            schema = pa.schema([("row_id", pa.int64()), *text, ("loaded_at", pa.timestamp("us")), ("batch_id", pa.string())])
+            load = [("loaded_at", pa.timestamp("us")), ("batch_id", pa.string())]
+            schema = pa.schema([("row_id", pa.int64()), *text, *load])
             land(raw_dir, feed, pa.Table.from_pylist(rows, schema))
             rows.clear()
         return str(raw_dir)

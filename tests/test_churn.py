@@ -62,25 +62,30 @@ def test_scores_are_those_of_the_optimum_on_the_training_rows(scored):
 def test_coefficients_reproduce_the_scores(reports, scored):
     found = reports["churn_coefficients"].toPandas().sort_values("position").set_index("feature")
     assert found.abs_coefficient.is_monotonic_decreasing and found.position.tolist() == list(range(1, 9))
-    log_odds = ((scored[found.index] - found.train_mean) / found.train_scale) @ found.coefficient + found.intercept.iloc[0]
+    standardised = (scored[found.index] - found.train_mean) / found.train_scale
+    log_odds = standardised @ found.coefficient + found.intercept.iloc[0]
     assert scored.churn_probability.tolist() == approx((1 + np.tanh(log_odds / 2)) / 2)
 
 
 def test_metrics_describe_the_held_out_rows(reports, scored):
     test, found = scored[scored.split == "test"], reports["churn_metrics"].toPandas().set_index("label")
     hits = (test.churn & test.predicted_churn).sum()
-    assert found.loc["churned", ["precision", "recall"]].tolist() == approx([hits / test.predicted_churn.sum(), hits / test.churn.sum()])
+    assert found.precision["churned"] == approx(hits / test.predicted_churn.sum())
+    assert found.recall["churned"] == approx(hits / test.churn.sum())
     assert found.f1["macro"] == approx(found.f1[["active", "churned"]].mean())
-    assert found.recall["weighted"] == approx(found.accuracy["active"]) == approx((test.churn == test.predicted_churn).mean())
+    accuracy = (test.churn == test.predicted_churn).mean()
+    assert [found.recall["weighted"], *found.accuracy] == approx([accuracy] * 5)
     assert found.roc_auc.tolist() == approx([pairwise_auc(test.churn, test.churn_probability)] * 4)
 
 
 def test_each_fold_is_judged_by_a_model_of_the_others(spark, sample_dir, reports, scored):
-    dealt = classification.stratified_folds(plans.churn_features(spark, sample_dir), "churn", "customer_id", 5, churn.SEED)
+    examples = plans.churn_features(spark, sample_dir)
+    dealt = classification.stratified_folds(examples, "churn", "customer_id", 5, churn.SEED)
     rows = scored.merge(dealt.select("customer_id", "fold").toPandas())
     sizes = pd.crosstab(rows.fold, rows.churn)
     assert (sizes.max() - sizes.min()).max() <= 1
-    areas = [pairwise_auc(own.churn, optimal_probabilities(rows[rows.fold != fold], own)) for fold, own in rows.groupby("fold")]
+    folds = rows.groupby("fold")
+    areas = [pairwise_auc(own.churn, optimal_probabilities(rows[rows.fold != fold], own)) for fold, own in folds]
     found = reports["churn_cross_validation"].toPandas().sort_values("fold")
     assert found.test_rows.tolist() == sizes.sum(axis=1).tolist() and found.test_churned.tolist() == sizes[1].tolist()
     assert found.roc_auc.tolist() == approx(areas, abs=1e-3)

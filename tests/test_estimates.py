@@ -11,9 +11,11 @@ def test_quantile_sketches_keep_their_rank_error(spark, sample_dir, stated):
     rows = profiles.approx_outlier_profile(spark, sample_dir).collect()
     assert len(rows) == 10
     for row in rows:
-        values = stated.sql(f"SELECT value FROM outlier_values WHERE column_name = '{row.column_name}'").df().value.to_numpy()
+        measured = stated.sql(f"SELECT value FROM outlier_values WHERE column_name = '{row.column_name}'")
+        values = measured.df().value.to_numpy()
         n = len(values)
-        assert (row.value_count, row.min_value, row.mean_value, row.max_value) == approx((n, values.min(), values.mean(), values.max()))
+        assert row.value_count == n
+        assert (row.min_value, row.mean_value, row.max_value) == approx((values.min(), values.mean(), values.max()))
         for name, p in {"p01": 0.01, "q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}.items():
             assert np.sum(values < row[name] - 1e-12) <= (p + 0.001) * n + 1
             assert np.sum(values <= row[name] + 1e-12) >= (p - 0.001) * n - 1
@@ -32,4 +34,5 @@ def test_distinct_counts_are_within_five_percent(spark, sample_dir, stated):
 
 def test_no_rows_give_no_estimates(spark, tmp_path):
     raw_dir = Shop().write(tmp_path)
-    assert sales.approx_distinct_kpis(spark, raw_dir).collect() == profiles.approx_outlier_profile(spark, raw_dir).collect() == []
+    assert sales.approx_distinct_kpis(spark, raw_dir).collect() == []
+    assert profiles.approx_outlier_profile(spark, raw_dir).collect() == []

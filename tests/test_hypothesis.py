@@ -20,7 +20,8 @@ def grouped(spark, *groups):
 
 def table(spark, counts):
     cells = [(row, flag) for row, pair in enumerate(counts) for flag, n in zip((True, False), pair) for _ in range(n)]
-    return hypothesis.chi_square_test(spark.createDataFrame(cells, "r INT, flag BOOLEAN"), "r", "flag", ["true", "false"])
+    rows = spark.createDataFrame(cells, "r INT, flag BOOLEAN")
+    return hypothesis.chi_square_test(rows, "r", "flag", ["true", "false"])
 
 
 def test_welch(spark):
@@ -31,7 +32,8 @@ def test_welch(spark):
 @pytest.mark.parametrize("groups", [([1, 2], [3]), ([1, 1], [2, 2]), ([1, 2], [])])
 def test_welch_is_undefined_without_two_variances(spark, groups):
     found = hypothesis.welch_t_test(grouped(spark, *groups), "x", "name", "0", "1").first()
-    assert (found.n_b, found.t_statistic, found.dof, found.p_value, found.significant) == (len(groups[1]), None, None, None, False)
+    assert found.n_b == len(groups[1])
+    assert (found.t_statistic, found.dof, found.p_value, found.significant) == (None, None, None, False)
 
 
 def test_anova_leaves_out_groups_of_one(spark):
@@ -47,7 +49,8 @@ def test_anova_is_undefined_without_groups_or_spread(spark, groups, sums):
 
 
 def test_pearson_edge_cases(spark):
-    rows = spark.createDataFrame([(1, -2, 7, 1), (2, -4, 7, 5), (3, -6, 7, None)], "x INT, line INT, flat INT, short INT")
+    values = [(1, -2, 7, 1), (2, -4, 7, 5), (3, -6, 7, None)]
+    rows = spark.createDataFrame(values, "x INT, line INT, flat INT, short INT")
     assert rows_of(hypothesis.pearson_tests(rows, "x", ["line", "flat", "short"])) == [
         ("flat", 3, None, None, False),
         ("line", 3, -1, 0, True),
@@ -63,7 +66,8 @@ def test_only_two_by_two_tables_are_corrected_for_continuity(spark):
 
 def test_chi_square_keeps_empty_cells_but_not_empty_columns(spark):
     assert rows_of(table(spark, [(3, 0), (1, 1)]), "r", "flag", "observed")[0] == (0, False, 0)
-    assert rows_of(table(spark, [(3, 0), (1, 0)]), "observed", "dof", "chi_square", "p_value") == [(1, 0, 0, 1), (3, 0, 0, 1)]
+    one_column = table(spark, [(3, 0), (1, 0)])
+    assert rows_of(one_column, "observed", "dof", "chi_square", "p_value") == [(1, 0, 0, 1), (3, 0, 0, 1)]
     assert table(spark, []).count() == 0
 
 
@@ -80,7 +84,8 @@ def test_kruskal_wallis(spark, as_if_large):
 
 def test_rank_tests_are_undefined_when_all_values_tie(spark):
     rows = grouped(spark, [4, 4], [4, 4, 4])
-    for found in (hypothesis.mann_whitney_test(rows, "x", "number"), hypothesis.kruskal_wallis_test(rows, "x", "number", 2)):
+    tests = (hypothesis.mann_whitney_test(rows, "x", "number"), hypothesis.kruskal_wallis_test(rows, "x", "number", 2))
+    for found in tests:
         assert set(rows_of(found, "tie_factor", "p_value", "significant")) == {(0, None, False)}
 
 
@@ -100,7 +105,8 @@ def test_order_value_by_channel(spark, sample_dir, lines):
 
 
 def test_order_value_by_country(spark, sample_dir, lines):
-    values = lines.groupby(["country", "sale_id"]).net_amount.sum().groupby("country").filter(lambda group: len(group) > 1)
+    values = lines.groupby(["country", "sale_id"]).net_amount.sum()
+    values = values.groupby("country").filter(lambda group: len(group) > 1)
     fitted, groups = values.groupby("country").transform("mean"), values.groupby("country").ngroups
     between, within = ((fitted - values.mean()) ** 2).sum(), ((values - fitted) ** 2).sum()
     f = between / (groups - 1) / (within / (len(values) - groups))
@@ -122,5 +128,6 @@ def test_discounts_by_channel(spark, sample_dir, lines):
     assert found.observed.tolist() == observed.to_numpy().ravel().tolist()
     assert found.expected.tolist() == approx(expected.ravel())
     assert found.groupby("channel_name").channel_pct.sum().tolist() == approx([100] * len(observed))
-    assert found.chi_square.tolist() == approx([((observed - expected) ** 2 / expected).to_numpy().sum()] * observed.size)
+    statistic = ((observed - expected) ** 2 / expected).to_numpy().sum()
+    assert found.chi_square.tolist() == approx([statistic] * observed.size)
     assert set(found.dof) == {len(observed) - 1}

@@ -43,19 +43,23 @@ def test_an_older_or_invalid_row_replaces_nothing_and_other_ranges_stay_untouche
     shop.add("sales", at="2024-05-01", total_amount=50).add("sales", at="2024-05-01", sale_id=25).write(lake.raw_dir)
     incremental.merge_order_batches(lake, layout=SMALL_RANGES)
     other_range = lake.table("incremental", "orders").folders({2})
-    shop.add("sales", at="2024-04-01", total_amount=40).add("sales", at="2024-06-01", total_amount=-60).write(lake.raw_dir)
+    shop.add("sales", at="2024-04-01", total_amount=40).add("sales", at="2024-06-01", total_amount=-60)
+    shop.write(lake.raw_dir)
     incremental.merge_order_batches(lake, layout=SMALL_RANGES)
     assert rows_of(incremental.current_orders(lake), "sale_id", "total_amount") == [(1, 50), (25, 10)]
     assert lake.table("incremental", "orders").folders({2}) == other_range != []
 
 
-@pytest.mark.parametrize(("history", "name"), [(CUSTOMER_HISTORY, "customer_history"), (PRODUCT_HISTORY, "product_history")])
+@pytest.mark.parametrize(
+    ("history", "name"), [(CUSTOMER_HISTORY, "customer_history"), (PRODUCT_HISTORY, "product_history")]
+)
 def test_history_is_right_after_every_run_and_keeps_its_keys(lake, history, name):
     awkward_shop().write(lake.raw_dir)
     earlier = {}
     for until in RUN_ENDS:
         merged = incremental.merge_history(lake, history, until, SMALL_RANGES)
-        assert_matches_statement(merged.drop(history.key_column), stated_tables(lake.raw_dir, f"loaded_at < '{until}'"), name)
+        so_far = stated_tables(lake.raw_dir, f"loaded_at < '{until}'")
+        assert_matches_statement(merged.drop(history.key_column), so_far, name)
         keys = {row[:2]: row[2] for row in rows_of(merged, history.id_column, "effective_from", history.key_column)}
         for version, key in keys.items():
             assert key == earlier[version] if version in earlier else key > max(earlier.values(), default=0)
@@ -68,7 +72,8 @@ def test_history_is_right_after_every_run_and_keeps_its_keys(lake, history, name
 
 
 def test_a_change_taken_back_on_the_same_day_leaves_no_version(lake, shop):
-    shop.add("customers", at="2024-01-01").add("customers", at="2024-02-01 08:00", country="Zelmark").write(lake.raw_dir)
+    shop.add("customers", at="2024-01-01").add("customers", at="2024-02-01 08:00", country="Zelmark")
+    shop.write(lake.raw_dir)
     assert incremental.merge_history(lake, CUSTOMER_HISTORY).count() == 2
     shop.add("customers", at="2024-02-01 20:00").write(lake.raw_dir)
     with stop_before_commit_of(CUSTOMER_HISTORY.table):
@@ -94,7 +99,8 @@ def test_the_refreshed_mart_equals_a_rebuild_after_every_run(lake):
 def test_each_kind_of_late_parent_restates_just_its_own_month(lake, shop):
     shop.add("customers").add("products").add("sales").add("sales", sale_id=3, customer_id=3)
     shop.add("campaigns", campaign_id=6, campaign_name="Moved", start_date="2024-06-01", end_date="2024-06-01")
-    waiting = ({}, {"sale_id": 2}, {"sale_id": 3}, {"product_id": 4}, {"channel_campaigns": "May"}, {"channel_campaigns": "Moved"})
+    tagged = ({"channel_campaigns": tag} for tag in ("May", "Moved"))
+    waiting = ({}, {"sale_id": 2}, {"sale_id": 3}, {"product_id": 4}, *tagged)
     for month, fields in enumerate(waiting, 1):
         shop.add("salesitems", sale_date=date(2024, month, 1), **fields)
     shop.write(lake.raw_dir)

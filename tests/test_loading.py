@@ -34,7 +34,8 @@ def channels(lake):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_any_text_survives_the_load(lake, delivery, line_end):
-    texts = ["", "NA", "NULL", " padded\t", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "#hash", "🧦", "x" * 70_000]
+    texts = ["", "NA", "NULL", " padded\t", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "#hash", "🧦"]
+    texts.append("x" * 70_000)
     rows = [(a, b) for a in texts for b in ("", a)]
     write_csv(delivery / "channels.csv", [CHANNEL_HEADER, *rows], lineterminator=line_end)
     load_raw(lake, delivery)
@@ -42,7 +43,8 @@ def test_any_text_survives_the_load(lake, delivery, line_end):
 
 
 def test_carriage_returns_and_control_characters_survive_and_a_byte_order_mark_does_not(lake, delivery):
-    (delivery / "channels.csv").write_bytes('﻿channel,description\n"a\r\nb","c\rd"\n\x00e,"f\x00,"\nshort'.encode())
+    content = '\N{BYTE ORDER MARK}channel,description\n"a\r\nb","c\rd"\n\x00e,"f\x00,"\nshort'
+    (delivery / "channels.csv").write_bytes(content.encode())
     load_raw(lake, delivery)
     assert channels(lake) == [("a\r\nb", "c\rd"), ("\x00e", "f\x00,"), ("short", "")]
 
@@ -55,7 +57,7 @@ def test_row_ids_follow_file_names_then_lines_then_loads(lake, delivery):
 
     assert UUID(first) != UUID(second)
     stored = rows_of(lake.raw()["channels"], "row_id", "channel", "source_file", "loaded_at", "batch_id")
-    expected = [(str(n), name, NOW, batch) for batch in (first, second) for name, numbers in files.items() for n in numbers]
+    expected = [(str(n), name, NOW, batch) for batch in (first, second) for name in files for n in files[name]]
     assert [row[1:] for row in stored] == expected and len({row[0] for row in stored}) == 820
 
     load_raw(lake, delivery)
@@ -105,4 +107,5 @@ def test_a_stopped_load_resumes_where_it_stopped(spark, lake, tmp_path):
 
     orders = report.order_kpis.first().orders
     load_raw(restarted, delivery, append=True)
-    assert full_load.run_full_load(restarted, skip_raw=True, skip_audit=True, now=NOW).order_kpis.first().orders == 2 * orders
+    doubled = full_load.run_full_load(restarted, skip_raw=True, skip_audit=True, now=NOW)
+    assert doubled.order_kpis.first().orders == 2 * orders

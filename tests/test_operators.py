@@ -63,7 +63,8 @@ def test_broadcasts_follow_the_sessions_threshold(spark):
 
 
 def test_first_per_key_keeps_the_nulls_of_the_first_row(spark):
-    rows = spark.createDataFrame([(1, 9, "late"), (1, 2, None), (1, 2, None), (2, 5, "only")], "id INT, row_id INT, x STRING")
+    values = [(1, 9, "late"), (1, 2, None), (1, 2, None), (2, 5, "only")]
+    rows = spark.createDataFrame(values, "id INT, row_id INT, x STRING")
     assert rows_of(first_per_key(rows, ["id"])) == [(1, 2, None), (2, 5, "only")]
 
 
@@ -93,7 +94,8 @@ def test_ties_at_the_cut_stay_only_on_request(spark):
 def test_quantiles_agree_with_numpy(spark):
     rng = random.Random(3)
     rows = [(n % 2, 5.0 if n % 3 else rng.expovariate(0.1)) for n in range(401)] + [(0, None)]
-    found = quantiles(spark.createDataFrame(rows, "g INT, x DOUBLE"), ["g"], "x", {"a": 0, "b": 0.01, "c": 0.95, "d": 1})
+    wanted = {"least": 0, "p01": 0.01, "p95": 0.95, "greatest": 1}
+    found = quantiles(spark.createDataFrame(rows, "g INT, x DOUBLE"), ["g"], "x", wanted)
     expected = [(g, *np.quantile([x for h, x in rows if h == g and x], [0, 0.01, 0.95, 1])) for g in (0, 1)]
     assert_same_rows(found.collect(), expected)
 
@@ -125,7 +127,8 @@ def test_a_value_exactly_on_a_fence_is_no_outlier(spark):
 def test_approximate_description_of_a_column_without_values(spark):
     rows = spark.createDataFrame([(-1, None), (-2, None), (-2, None), (-3, None), (-90, None)], "x INT, absent INT")
     found = describe_approximately(rows, {}, 0.001)
-    assert rows_of(found, "measure", "value_count", "median", "outlier_count") == [("absent", 0, None, 0), ("x", 5, -2, 1)]
+    expected = [("absent", 0, None, 0), ("x", 5, -2, 1)]
+    assert rows_of(found, "measure", "value_count", "median", "outlier_count") == expected
 
 
 def test_a_value_on_an_edge_falls_in_the_bin_that_starts_there(spark):
@@ -137,7 +140,8 @@ def test_a_value_on_an_edge_falls_in_the_bin_that_starts_there(spark):
 
 def test_ranks_and_their_correlations_agree_with_pandas(spark):
     rng = random.Random(4)
-    frame = pd.DataFrame({"id": range(90), "a": rng.choices([1, 1, 2, 5], k=90), "b": rng.sample(range(999), 90), "c": 3})
+    tied, distinct = rng.choices([1, 1, 2, 5], k=90), rng.sample(range(999), 90)
+    frame = pd.DataFrame({"id": range(90), "a": tied, "b": distinct, "c": 3})
     rows = spark.createDataFrame(frame)
     assert rows_of(with_mean_rank(rows, "a"), "id", "mean_rank") == list(zip(frame.id, frame.a.rank()))
     expected = frame[["a", "b", "c"]].rank().corr().replace(np.nan, None)
@@ -146,6 +150,7 @@ def test_ranks_and_their_correlations_agree_with_pandas(spark):
 
 
 def test_tally_quotes_the_first_distinct_samples(spark):
-    findings = [(0, f"id{n % 3000}", 1, 9000 - n) for n in range(6000)] + [(0, None, 50, 1), (1, None, 2, 1), (2, "", 2, 1), (2, "x", 2, 2)]
+    findings = [(0, f"id{n % 3000}", 1, 9000 - n) for n in range(6000)]
+    findings += [(0, None, 50, 1), (1, None, 2, 1), (2, "", 2, 1), (2, "x", 2, 2)]
     found = tally(spark.createDataFrame(findings, "rule INT, sample STRING, n LONG, first_row LONG"))
     assert rows_of(found) == [(0, 6050, "id2999, id2998, id2997, id2996, id2995"), (1, 2, ""), (2, 4, ", x")]

@@ -14,9 +14,9 @@ CASES = {
     parsing.text: {
         "NA": "NA",
         " a  b\t": "a  b",
-        " é　": "é",
-        "x ": "x",
-        "​x": "​x",
+        "\u00a0é\u3000": "é",
+        "x\u2003": "x",
+        "\u200bx": "\u200bx",
         "~x\x01": "~x\x01",
         " \n ": None,
         "": None,
@@ -31,7 +31,7 @@ CASES = {
         "a  b &c": "A  B &C",
         "北京abc": "北京Abc",
         "Belmora\n": "Belmora",
-        " ": None,
+        "\u00a0": None,
         None: None,
     },
     parsing.integer: {
@@ -62,7 +62,7 @@ CASES = {
         "1.005": Decimal("1.01"),
         "-1.005": Decimal("-1.01"),
         "1.00499999999999999999999999999999999999999999": Decimal("1.00"),
-        ".5 ": Decimal("0.50"),
+        ".5\u00a0": Decimal("0.50"),
         "1e2": Decimal("100.00"),
         "1e-99999999": Decimal(0),
         "0e50": Decimal(0),
@@ -88,7 +88,7 @@ CASES = {
     parsing.date: {
         "2024-02-29": date(2024, 2, 29),
         " 2024-01-05T23:59:59": date(2024, 1, 5),
-        "2024-01-05 14:07:31 ": date(2024, 1, 5),
+        "2024-01-05 14:07:31\u00a0": date(2024, 1, 5),
         "1678-01-01": date(1678, 1, 1),
         "2261-12-31": date(2261, 12, 31),
         "1677-12-31": None,

@@ -65,7 +65,7 @@ def grid_of(spark, points):
 
 @pytest.fixture(scope="module")
 def buyers(stated):
-    features = "SELECT * REPLACE (monetary::DOUBLE AS monetary) FROM customer_features JOIN scaled_features USING (customer_id)"
+    features = "SELECT * REPLACE (monetary::DOUBLE AS monetary) FROM customer_features NATURAL JOIN scaled_features"
     return stated.sql(features).df().set_index("customer_id").sort_index()
 
 
@@ -78,7 +78,8 @@ def clustered(spark, sample_dir, buyers):
 def segments(clustered):
     means = clustered.groupby("cluster")[["monetary", "frequency", "recency_days"]].mean().round(2)
     order = (means * [-1, -1, 1]).rank().mean(axis=1).sort_values(kind="stable").index
-    return clustered.assign(segment=clustered.cluster.map(dict(zip(order, ["VIP", "Regular", "At-Risk", "Inactive/New"]))))
+    names = dict(zip(order, ["VIP", "Regular", "At-Risk", "Inactive/New"]))
+    return clustered.assign(segment=clustered.cluster.map(names))
 
 
 def test_buyers_are_clustered_well(clustered):
@@ -87,7 +88,8 @@ def test_buyers_are_clustered_well(clustered):
 
 
 def test_clusters_do_not_depend_on_partitioning(spark, sample_dir, clustered, as_if_large):
-    assert rows_of(plans.kmeans_clusters(spark, sample_dir), "customer_id", "cluster") == list(clustered.cluster.items())
+    again = plans.kmeans_clusters(spark, sample_dir)
+    assert rows_of(again, "customer_id", "cluster") == list(clustered.cluster.items())
 
 
 def test_centres_are_the_means_of_their_clusters(spark, sample_dir, clustered):
@@ -139,7 +141,8 @@ def test_segment_profile(spark, sample_dir, segments):
     medians = [float(round(Decimal(f"{median:.3f}"), 2)) for median in groups.monetary.median()]
     assert found.monetary_median.tolist() == medians
     assert found.pct_revenue.tolist() == (100 * groups.monetary.sum() / segments.monetary.sum()).round(1).tolist()
-    assert found.pct_used_discount.tolist() == (100 * groups.discount_usage_pct.agg(lambda pct: (pct > 0).mean())).round(1).tolist()
+    discount_users = groups.discount_usage_pct.agg(lambda pct: 100 * (pct > 0).mean())
+    assert found.pct_used_discount.tolist() == discount_users.round(1).tolist()
 
 
 def test_segment_mix(spark, sample_dir, segments):
@@ -155,9 +158,11 @@ def test_segment_mix(spark, sample_dir, segments):
 
 def test_rank_tests_of_spend(spark, sample_dir, clustered):
     expected = clustered.monetary.rank().groupby(clustered.cluster).agg(["size", "sum"])
-    assert rows_of(plans.kruskal_wallis_spend(spark, sample_dir), "cluster", "customers", "rank_sum") == list(expected.itertuples())
+    found = rows_of(plans.kruskal_wallis_spend(spark, sample_dir), "cluster", "customers", "rank_sum")
+    assert found == list(expected.itertuples())
     halves = plans.kmeans_clusters(spark, sample_dir, k=2).toPandas().set_index("customer_id").cluster
-    assert plans.mann_whitney_spend(spark, sample_dir).first().rank_sum_0 == clustered.monetary.rank()[halves == 0].sum()
+    rank_sum = clustered.monetary.rank()[halves == 0].sum()
+    assert plans.mann_whitney_spend(spark, sample_dir).first().rank_sum_0 == rank_sum
 
 
 def test_normality_is_tested_on_a_sample_of_each_cluster(spark, sample_dir, clustered):

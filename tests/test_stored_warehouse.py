@@ -74,12 +74,16 @@ def test_kpis_by_other_dimensions(spark, lake, stated):
         ) GROUP BY ALL"""
     by_month = "SELECT strftime(full_date, '%Y-%m'), channel_name, count(*) FROM orders_wide GROUP BY ALL"
     for source in (build.stored_model(lake), model(spark, lake.raw_dir)):
-        assert_same_rows(kpis_by(source, ["category"], ["revenue", "inventory_quantity"]).collect(), stated.sql(expected).fetchall())
-        assert_same_rows(kpis_by(source, ["year_month", "channel_name"], ["orders"]).collect(), stated.sql(by_month).fetchall())
+        by_category = kpis_by(source, ["category"], ["revenue", "inventory_quantity"])
+        assert_same_rows(by_category.collect(), stated.sql(expected).fetchall())
+        monthly = kpis_by(source, ["year_month", "channel_name"], ["orders"])
+        assert_same_rows(monthly.collect(), stated.sql(by_month).fetchall())
         assert rows_of(kpis_by(source, [], ["orders"])) == stated.sql("SELECT orders FROM order_kpis").fetchall()
 
 
-@pytest.mark.parametrize(("kpi", "dimension"), [("orders", "category"), ("inventory_value", "year_month"), ("fame", "country")])
+@pytest.mark.parametrize(
+    ("kpi", "dimension"), [("orders", "category"), ("inventory_value", "year_month"), ("fame", "country")]
+)
 def test_a_kpi_is_refused_where_its_fact_cannot_reach(lake, kpi, dimension):
     with pytest.raises(ValueError, match=kpi):
         kpis_by(build.stored_model(lake), [dimension], [kpi])
@@ -88,9 +92,10 @@ def test_a_kpi_is_refused_where_its_fact_cannot_reach(lake, kpi, dimension):
 def test_the_quarantine_keeps_fields_as_delivered(lake, stated):
     for _ in range(2):
         run(lake, "quarantine")
-    found = lake.read("staging", "quarantine").where("table_name = 'stg_sales'").selectExpr("row_id", "raw_fields.customer_id")
+    headers = lake.read("staging", "quarantine").where("table_name = 'stg_sales'")
     rejected = "SELECT row_id FROM quarantine_rows WHERE table_name = 'stg_sales'"
-    assert_same_rows(found.collect(), stated.sql(f"SELECT row_id, customer_id FROM raw_sales WHERE row_id IN ({rejected})").fetchall())
+    delivered = stated.sql(f"SELECT row_id, customer_id FROM raw_sales WHERE row_id IN ({rejected})")
+    assert_same_rows(rows_of(headers, "row_id", "raw_fields.customer_id"), delivered.fetchall())
 
 
 def test_a_dirty_warehouse_fails_the_release(lake, stated):
@@ -121,7 +126,8 @@ def test_checks_notice_a_damaged_warehouse(lake):
         ),
     }
     rules = audit.fact_rules(lake.staging(), damaged).where("table_name = 'fact_order' AND issue_count = 2")
-    assert rows_of(rules, "rule_name", "sample_values") == [("FK null: customer_key", ""), ("negative measure: total_amount", "-1.50")]
+    expected = [("FK null: customer_key", ""), ("negative measure: total_amount", "-1.50")]
+    assert rows_of(rules, "rule_name", "sample_values") == expected
     findings = checks.redundancy(damaged).where("check_name = 'fan_out' OR table_name = 'dim_channel'")
     channels, lines = sound["dim_channel"].count(), sound["fact_sales"].count()
     assert rows_of(findings, "base_rows", "finding") == [(2 * channels, channels), (lines, lines)]

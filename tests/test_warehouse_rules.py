@@ -28,13 +28,15 @@ def test_prices_are_rounded_before_their_rules(spark, shop, tmp_path):
 
 def test_the_discount_type_decides_not_the_percent_sign(spark, shop, tmp_path):
     shop.add("campaigns", discount_type="fixed", discount_value="10%").add("campaigns", discount_value="7.5")
-    found = rows_of(PLANS["stg_campaigns"](spark, shop.write(tmp_path)), "discount_percent_value", "discount_amount_value")
+    staged = PLANS["stg_campaigns"](spark, shop.write(tmp_path))
+    found = rows_of(staged, "discount_percent_value", "discount_amount_value")
     assert found == [(None, Decimal(10)), (Decimal("0.075"), None)]
 
 
 def test_the_earliest_matching_campaign_wins_on_each_day_of_its_period(spark, shop, tmp_path):
     shop.add("campaigns", campaign_id=9, channel="Été", start_date="2024-12-30", end_date="2025-01-02")
-    shop.add("campaigns", campaign_id=2, campaign_name="été", channel="", start_date="2024-12-01", end_date="2261-12-31")
+    open_ended = {"start_date": "2024-12-01", "end_date": "2261-12-31"}
+    shop.add("campaigns", campaign_id=2, campaign_name="été", channel="", **open_ended)
     winners = {"2024-11-30": None, "2024-12-29": 2, "2024-12-30": 9, "2025-01-02": 9, "2025-01-03": 2, "2261-12-31": 2}
     for n, day in enumerate(winners):
         shop.add("salesitems", item_id=n, sale_date=day, channel_campaigns=" ÉTÉ")
@@ -53,7 +55,8 @@ def test_a_repeated_header_repeats_its_lines_and_a_line_needs_a_channel(spark, s
 
 
 def test_the_last_days_of_a_year_can_lie_in_week_one(spark, shop, tmp_path):
-    calendar = PLANS["dim_date"](spark, shop.add("customers", customer_id="x", signup_date="2024-12-30").write(tmp_path))
+    shop.add("customers", customer_id="x", signup_date="2024-12-30")
+    calendar = PLANS["dim_date"](spark, shop.write(tmp_path))
     found = rows_of(calendar, "full_date", "day_of_week", "week_of_year", "year_number")
     assert found == [(date(2024, 12, 30), 1, 1, 2024), (date(2024, 12, 31), 2, 1, 2024), (date(2025, 1, 1), 3, 1, 2025)]
 

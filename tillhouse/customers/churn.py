@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
 from tillhouse.customers.features import customer_features, purchases
@@ -114,7 +115,7 @@ def split(examples: DataFrame, test_share: float = 0.2, seed: int = SEED) -> Dat
 
 def score(examples: DataFrame, can_model: bool, test_share: float = 0.2, seed: int = SEED) -> ChurnScores:
     """Fit on the training rows of ``churn_features`` and score all of them."""
-    rows = split(examples.where(f"{can_model}"), test_share, seed)
+    rows = split(examples.where(F.lit(can_model)), test_share, seed)
     model = fit_balanced_logistic(rows.where("split = 'train'"), FEATURES, "churn") if can_model else _NO_MODEL
     scored = rows.select("customer_id", "churn", "split", *named(churn_probability=model.probability))
     return ChurnScores(model, scored.select("*", *named(predicted_churn="int(churn_probability > 0.5)")))
@@ -150,10 +151,9 @@ def coefficients(scores: ChurnScores) -> DataFrame:
 
 def cross_validate(examples: DataFrame, can_model: bool, folds: int = 5, seed: int = SEED) -> DataFrame:
     """ROC AUC of each stratified fold under a model, scaling included, fitted on the other folds."""
-    dealt = classification.stratified_folds(examples.where(f"{can_model}"), "churn", "customer_id", folds, seed)
-    fits = [
-        partial(fit_balanced_logistic, dealt.where(f"fold <> {fold}"), FEATURES, "churn") for fold in range(1, folds + 1)
-    ]
+    dealt = classification.stratified_folds(examples.where(F.lit(can_model)), "churn", "customer_id", folds, seed)
+    trainings = (dealt.where(f"fold <> {fold}") for fold in range(1, folds + 1))
+    fits = [partial(fit_balanced_logistic, train, FEATURES, "churn") for train in trainings]
     models = concurrently(examples.sparkSession, fits) if can_model else [_NO_MODEL]
     scored = union_all(
         dealt.where(f"fold = {fold}").select("fold", "churn", *named(probability=model.probability))

@@ -162,6 +162,7 @@ def segment_profile(segments: Segments) -> DataFrame:
             discount_users="count_if(discount_usage_pct > 0)",
         )
     )
+    # Both sides have one row per cluster, and so have the windows below.
     return totals.join(F.broadcast(median_cents), "cluster").select(
         "segment",
         "cluster",

@@ -115,11 +115,10 @@ def percent(field: str) -> str:
 
 def flag(field: str) -> str:
     """A boolean, from one of the accepted words in any case."""
-    word = f"lower({trimmed(field)})"
     return f"""CASE
         WHEN {field} = '0' THEN false
-        WHEN {field} = '1' OR {word} IN {TRUE_WORDS} THEN true
-        WHEN {word} IN {FALSE_WORDS} THEN false
+        WHEN {field} = '1' OR {matches(field, "(?i)" + "|".join(TRUE_WORDS))} THEN true
+        WHEN {matches(field, "(?i)" + "|".join(FALSE_WORDS))} THEN false
     END"""
 
 

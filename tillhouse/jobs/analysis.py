@@ -75,6 +75,7 @@ def segment_customers(lake: Lake, model: Model, seed: int = segmentation.SEED) -
     fit, by_count, finalists = segmentation.choose_clustering(grid, seed)
     segments = segmentation.name_segments(fit.assign(grid.points))
     customers = segments.customers
+    assignments = customers.select("customer_id", "recency_days", "frequency", "monetary", "cluster", "segment")
     if fit.k == 2:
         spend_test = partial(segmentation.mann_whitney_spend, customers)
     else:
@@ -82,7 +83,7 @@ def segment_customers(lake: Lake, model: Model, seed: int = segmentation.SEED) -
     return lake.store(
         REPORTS,
         {
-            "customer_segments": customers.select("customer_id", "recency_days", "frequency", "monetary", "cluster", "segment"),
+            "customer_segments": assignments,
             "cluster_counts": segmentation.comparison(grid, by_count),
             "cluster_finalists": segmentation.comparison(grid, finalists),
             "cluster_centres": segmentation.cluster_centres(customers, fit),

@@ -70,9 +70,10 @@ def build_warehouse(
         lake.store(WAREHOUSE, built, mark=mark)
 
     warehouse = stored_warehouse(lake)
+    star = StarModel(warehouse)
     customers, products, channels = (warehouse[f"dim_{name}"] for name in ("customer", "product", "channel"))
     built = {
-        "fact_sales": lambda: facts.fact_sales(staging, customers, products, channels, StarModel(warehouse).campaigns()),
+        "fact_sales": lambda: facts.fact_sales(staging, customers, products, channels, star.campaigns()),
         "fact_order": partial(facts.fact_order, staging, customers, channels),
         "fact_inventory": partial(facts.fact_inventory, staging, products, warehouse["dim_geography"]),
         "fact_customer_activity": partial(facts.fact_customer_activity, staging, customers),

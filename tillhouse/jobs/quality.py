@@ -41,8 +41,9 @@ def run_audit(
 
 def validate_warehouse(lake: Lake) -> Tables:
     """Store the ``release_gate`` verdicts on the stored layers, and the ``row_counts`` of all stored tables."""
+    issues = lake.read(STAGING, ISSUES)
     reports = {
-        "release_gate": partial(checks.release_gate, lake.staging(), stored_warehouse(lake), lake.read(STAGING, ISSUES)),
+        "release_gate": partial(checks.release_gate, lake.staging(), stored_warehouse(lake), issues),
         "row_counts": partial(lake.row_counts, lake.stored_tables()),
     }
     return lake.store(REPORTS, reports)

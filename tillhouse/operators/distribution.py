@@ -52,9 +52,11 @@ def describe(frames: Sequence[DataFrame], probabilities: Mapping[str, float] = Q
 
     ranked = _ranked_counts(union_all(stacked), ["slot"])
     location = ranked.groupBy("slot").agg(
-        *named(value_count="sum(n)", mean_value="sum(value * n) / sum(n)", min_value="min(value)", max_value="max(value)"),
+        *named(value_count="sum(n)", mean_value="sum(value * n) / sum(n)"),
+        *named(min_value="min(value)", max_value="max(value)"),
         *named(**{name: _quantile(p) for name, p in probabilities.items()}),
     )
+    # The broadcast side has one row per measure.
     summary = (
         ranked.select("slot", "value", "n")
         .join(F.broadcast(location), "slot")

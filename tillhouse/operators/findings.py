@@ -42,7 +42,7 @@ def link_counts(links: Sequence[tuple[DataFrame, DataFrame, str]]) -> DataFrame:
 
 def row_findings(rows: DataFrame, checks: Sequence[tuple[int, str, str]]) -> DataFrame:
     """A finding per row and (rule, condition SQL, sample SQL) that holds for it, from one scan."""
-    hits = ", ".join(f"{rule}, {condition}, if({condition}, string({sample}), NULL)" for rule, condition, sample in checks)
+    hits = ", ".join(f"{rule}, {test}, if({test}, string({sample}), NULL)" for rule, test, sample in checks)
     return (
         rows.selectExpr(f"stack({len(checks)}, {hits}) AS (rule, fires, sample)", "1L AS n", "row_id AS first_row")
         .where("fires")
@@ -50,6 +50,12 @@ def row_findings(rows: DataFrame, checks: Sequence[tuple[int, str, str]]) -> Dat
     )
 
 
+def first_samples(sample: str, condition: str) -> str:
+    """Aggregate SQL that lists the samples with the lowest ``first_row``. Few rows may meet the condition."""
+    in_order = f"sort_array(collect_list(struct(first_row, {sample})) FILTER (WHERE {condition}))"
+    return f"array_join(slice({in_order}, 1, {SAMPLE_SIZE}).{sample}, ', ')"
+
+
 def tally(findings: DataFrame) -> DataFrame:
     """Per ``rule`` with findings: the ``issue_count`` and the first distinct samples as ``sample_values``.
 
@@ -58,11 +64,10 @@ def tally(findings: DataFrame) -> DataFrame:
     """
     bucket = f"PARTITION BY rule, pmod(xxhash64(sample), {_SAMPLE_BUCKETS}), sample IS NULL"
     shortlisted = f"sample IS NOT NULL AND row_number() OVER ({bucket} ORDER BY first_row) <= {SAMPLE_SIZE}"
-    shortlist = "sort_array(collect_list(struct(first_row, sample)) FILTER (WHERE shortlisted))"
     return (
         findings.groupBy("rule", "sample")
         .agg(*named(n="sum(n)", first_row="min(first_row)"))
         .select("*", *named(shortlisted=shortlisted))
         .groupBy("rule")
-        .agg(*named(issue_count="sum(n)", sample_values=f"array_join(slice({shortlist}, 1, {SAMPLE_SIZE}).sample, ', ')"))
+        .agg(*named(issue_count="sum(n)", sample_values=first_samples("sample", "shortlisted")))
     )

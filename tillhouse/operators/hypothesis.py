@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import probability
 from tillhouse.functions.columns import constant, constant_table, exact_mean, named, quoted, ratio
 from tillhouse.operators.crosstab import crosstab
-from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.ordering import shuffled_order, top_per_group
 from tillhouse.operators.ranks import correlation, rank_sums
 from tillhouse.sources.scratch import materialize
 
@@ -107,8 +107,8 @@ def mann_whitney_test(rows: DataFrame, value: str, group: str) -> DataFrame:
         "z_score": z,
         **_verdict(None if z is None else min(1.0, 2 * probability.normal_tail(z))),
     }
-    columns = "n BIGINT, n_0 BIGINT, n_1 BIGINT, rank_sum_0 DOUBLE, u_statistic DOUBLE, tie_factor DOUBLE, z_score DOUBLE"
-    return constant_table(rows.sparkSession, [result], f"{columns}, {_VERDICT}")
+    statistics = "rank_sum_0 DOUBLE, u_statistic DOUBLE, tie_factor DOUBLE, z_score DOUBLE"
+    return constant_table(rows.sparkSession, [result], f"n BIGINT, n_0 BIGINT, n_1 BIGINT, {statistics}, {_VERDICT}")
 
 
 def kruskal_wallis_test(rows: DataFrame, value: str, group: str, groups: int) -> DataFrame:
@@ -130,7 +130,7 @@ def sampled_normality_tests(rows: DataFrame, value: str, group: str, key: str, s
 
     The sample is the point: on millions of rows the test would reject any real distribution.
     """
-    drawn = top_per_group(rows.select(group, key, value), [group], [F.expr(f"xxhash64({int(seed)}L, {key})"), key], size)
+    drawn = top_per_group(rows.select(group, key, value), [group], shuffled_order(key, seed), size)
     samples = (
         drawn.groupBy(group)
         .agg(*named(pairs=f"sort_array(collect_list(struct(double({value}) AS value, {key} AS key)))"))

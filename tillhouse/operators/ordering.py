@@ -37,7 +37,8 @@ def number_rows(rows: DataFrame, name: str, order_by: Order = ()) -> DataFrame:
 def running_totals(rows: DataFrame, order_by: Order, amounts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and ``total_<amount>`` per ``by`` group.
 
-    A group may be of any size, since it spans as many slices as it needs. ``order_by`` must not tie.
+    A group may be of any size, since it spans as many slices as it needs. ``by`` must not be null,
+    and ``order_by`` must not tie.
     """
     sliced = materialize(rows.repartitionByRange(*by, *order_by).selectExpr("*", "spark_partition_id() AS _slice"))
     group = f"PARTITION BY {', '.join(by)}" if by else ""
@@ -65,15 +66,21 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group with their place in it; ties at the cut stay on request.
 
-    Spark plans this shape as a group limit, so each task sends on only its own first rows.
+    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, 1000 by default, Spark plans this
+    as a group limit in which each task sends on only its own first rows.
     """
     place = (F.rank() if keep_ties else F.row_number()).over(Window.partitionBy(*by).orderBy(*order_by))
     return rows.withColumn(name, place).where(f"{name} <= {int(limit)}")
 
 
+def shuffled_order(key: str, seed: int) -> Order:
+    """A random order that depends only on the seed and a unique key, not on how the rows are stored."""
+    return [F.expr(f"xxhash64({int(seed)}L, {key})"), key]
+
+
 def deal_by_class(rows: DataFrame, label: str, key: str, seed: int, name: str = "draw") -> DataFrame:
     """Number the rows class after class, shuffled within each class by a seeded hash of ``key``.
 
     Any evenly spaced pick from these numbers is a stratified sample that is exact to one row.
     """
-    return number_rows(rows, name, [label, F.expr(f"xxhash64({int(seed)}L, {key})"), key])
+    return number_rows(rows, name, [label, *shuffled_order(key, seed)])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import constant, named, quoted, with_labels
-from tillhouse.operators.findings import SAMPLE_SIZE, key_counts, link_counts, tally
+from tillhouse.operators.findings import SAMPLE_SIZE, first_samples, key_counts, link_counts, tally
 from tillhouse.operators.sets import union_all
 from tillhouse.quality.reconciliation import TOLERANCE, order_reconciliation
 from tillhouse.sources.feeds import KEYED_FEEDS, LINKS, Tables
@@ -74,9 +74,10 @@ def grade(
     """
     severities = {**DEFAULT_SEVERITIES, **(severities or {})}
     if unknown := set(severities.values()) - set(_STATUS_BY_SEVERITY):
-        raise ValueError(f"Unknown severity {', '.join(sorted(unknown))}. Choose from: {', '.join(_STATUS_BY_SEVERITY)}.")
+        raise ValueError(f"Unknown severities {sorted(unknown)}. Choose from: {', '.join(_STATUS_BY_SEVERITY)}.")
     severity = F.coalesce(constant(severities, "MAP<STRING, STRING>")[F.col("rule_name")], F.lit("Warning"))
-    status = F.when(F.expr("issue_count = 0"), "PASS").otherwise(constant(_STATUS_BY_SEVERITY, "MAP<STRING, STRING>")[severity])
+    status_if_found = constant(_STATUS_BY_SEVERITY, "MAP<STRING, STRING>")[severity]
+    status = F.when(F.expr("issue_count = 0"), "PASS").otherwise(status_if_found)
     return (rules if include_passed else rules.where("issue_count > 0")).select(
         *named(issue_id="bigint(row_number() OVER (ORDER BY layer_name, table_name, rule_name))"),
         "layer_name",
@@ -118,9 +119,8 @@ def _value_rules(table: str, rows: DataFrame) -> DataFrame:
         *named(invalid="count_if(is_valid IS NOT TRUE)", first_row="min(row_id)"),
         *named(**{f"no_{column}": f"count(*) - count({column})" for column in checked}),
     )
-    errors = "sort_array(collect_list(struct(first_row, validation_errors)) FILTER (WHERE invalid > 0))"
     rules = [
-        _rule("'invalid rows'", "sum(invalid)", f"array_join(slice({errors}, 1, {SAMPLE_SIZE}).validation_errors, ', ')"),
+        _rule("'invalid rows'", "sum(invalid)", first_samples("validation_errors", "invalid > 0")),
         *(_rule(quoted(f"missing value: {column}"), f"sum(no_{column})") for column in checked),
     ]
     return _rule_rows(by_errors, STAGING, table, rules)

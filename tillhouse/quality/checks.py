@@ -41,7 +41,8 @@ _SALES_DIMENSIONS = {
 def staging_outcomes(staging: Tables) -> DataFrame:
     """The rows of each staging table by the errors they have."""
     outcomes = union_all(
-        rows.select(*named(table_name=f"'stg_{feed}'"), "validation_errors", "is_valid") for feed, rows in staging.items()
+        rows.select(*named(table_name=f"'stg_{feed}'"), "validation_errors", "is_valid")
+        for feed, rows in staging.items()
     )
     return outcomes.groupBy(*outcomes.columns).agg(*named(row_count="count(*)"))
 

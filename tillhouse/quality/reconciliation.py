@@ -57,4 +57,5 @@ def order_status(headers: DataFrame, lines: DataFrame) -> DataFrame:
     totals = named(
         total_amount="max(total_amount)", line_count="count(item_total)", line_total=money_or_zero("sum(item_total)")
     )
-    return sides.groupBy("sale_id").agg(*totals).select("*", *named(amount_diff=money("total_amount - line_total"), status=status))
+    verdict = named(amount_diff=money("total_amount - line_total"), status=status)
+    return sides.groupBy("sale_id").agg(*totals).select("*", *verdict)

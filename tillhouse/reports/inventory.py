@@ -27,7 +27,9 @@ def describe_stock(model: Model) -> DataFrame:
 def inventory_breakdown(model: Model) -> DataFrame:
     """Current stock by category and by country."""
     totals = named(
-        total_stock="sum(stock_quantity)", avg_stock=exact_mean("stock_quantity"), products="count(DISTINCT product_key)"
+        total_stock="sum(stock_quantity)",
+        avg_stock=exact_mean("stock_quantity"),
+        products="count(DISTINCT product_key)",
     )
     return (
         model.current_stock("category", "country")

@@ -70,10 +70,10 @@ def describe_sales(model: Model) -> DataFrame:
 
 def monthly_sales(model: Model) -> DataFrame:
     """Revenue, orders and units per month, with the days that the month's sales really cover."""
-    months = sales_by(
-        model.sales(), sale_month(), "revenue", "orders", "quantity", "first_date", "last_date", active_days="days_of_month"
-    )
-    return months.select(*months.columns[:2], *named(year_month=month_label("first_date")), *months.columns[2:])
+    measures = ("revenue", "orders", "quantity", "first_date", "last_date")
+    months = sales_by(model.sales(), sale_month(), *measures, active_days="days_of_month")
+    label = named(year_month=month_label("first_date"))
+    return months.select("year_number", "month_number", *label, *measures, "active_days")
 
 
 def monthly_channel_sales(model: Model) -> DataFrame:
@@ -159,20 +159,21 @@ def approx_distinct_kpis(model: Model) -> DataFrame:
 
 def profit_at_historic_cost(model: Model, customer_versions: DataFrame, product_versions: DataFrame) -> DataFrame:
     """Monthly profit restated with the cost, category and customer country that held on each sale date."""
-    lines = model.sales("customer_id", "product_id")
-    lines = as_of(lines, CUSTOMER_HISTORY, customer_versions, "sale_date", model.orders("customer_id"), country="country")
+    ids = ("customer_id", "product_id")
+    lines = model.sales(*ids).select(*ids, "sale_date", "quantity", "net_amount", "gross_profit")
+    lines = as_of(lines, CUSTOMER_HISTORY, customer_versions, "sale_date", ["country"])
     # Summed per product and day, a best seller is no longer a hot key in the second lookup.
     daily = lines.groupBy("product_id", "sale_date", "country").agg(
         *named(lines="count(*)", units="sum(quantity)", net="sum(net_amount)", booked_profit="sum(gross_profit)")
     )
-    costed = as_of(daily, PRODUCT_HISTORY, product_versions, "sale_date", category="category", cost="cost_price")
+    costed = as_of(daily, PRODUCT_HISTORY, product_versions, "sale_date", ["category", "cost_price"], skewed=False)
     return costed.groupBy(*named(year_month=month_label("sale_date")), "category", "country").agg(
         *named(
             line_items="sum(lines)",
             revenue=money_sum("net"),
-            historic_cost=money_sum("units * cost"),
-            historic_profit=money_sum("net - units * cost"),
-            profit_change=money("sum(net - units * cost) - sum(booked_profit)"),
+            historic_cost=money_sum("units * cost_price"),
+            historic_profit=money_sum("net - units * cost_price"),
+            profit_change=money("sum(net - units * cost_price) - sum(booked_profit)"),
         )
     )
 

@@ -1,14 +1,16 @@
 """Type 2 dimensions: a new version of a member whenever a tracked attribute changes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import named
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import balanced_join, fits_broadcast
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sets import LOAD_ORDER, latest_per_key
 from tillhouse.operators.validation import valid_rows
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.dimensions import OPEN_END, OPEN_START, PRODUCT_ATTRIBUTES
 
 
@@ -108,16 +110,13 @@ def with_new_keys(history: History, merged: DataFrame, after_key: int) -> DataFr
 
 
 def as_of(
-    rows: DataFrame, history: History, periods: DataFrame, day: str, hot_in: DataFrame | None = None, **columns: str
+    rows: DataFrame, history: History, periods: DataFrame, day: str, columns: Sequence[str], skewed: bool = True
 ) -> DataFrame:
-    """Add ``columns`` of the version that held on each row's ``day``.
-
-    If a member can be hot among the rows, ``hot_in`` names a cheap table in which that shows.
-    """
-    held = periods.select(history.id_column, "effective_from", "effective_to", *named(**columns))
-    within = f"{day} >= effective_from AND {day} <= effective_to"
-    if hot_in is None:
-        joined = rows.join(held, history.id_column).where(within)
+    """Add ``columns`` of the version that held on each row's ``day``. Unless ``skewed``, no member may be hot."""
+    held = periods.select(history.id_column, "effective_from", "effective_to", *columns)
+    if skewed and not fits_broadcast(held):
+        # Stored first, so that the search for hot members does not compute the rows a second time.
+        joined = balanced_join(materialize(rows), held, history.id_column)
     else:
-        joined = balanced_join(rows, held, history.id_column, condition=within, left_keys=hot_in)
-    return joined.drop("effective_from", "effective_to")
+        joined = rows.join(held, history.id_column)
+    return joined.where(f"{day} >= effective_from AND {day} <= effective_to").select(*rows.columns, *columns)
