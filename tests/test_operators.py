@@ -16,6 +16,7 @@ from tillhouse.operators.joins import balanced_join, fits_broadcast, hot_keys
 from tillhouse.operators.ordering import number_rows, running_totals, top_per_group
 from tillhouse.operators.ranks import spearman_matrix, with_mean_rank
 from tillhouse.operators.sets import first_per_key
+from tillhouse.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -49,8 +50,11 @@ def test_hot_keys_are_found(sides):
     assert set(hot_keys(sides[0], "id")) == {1, 3, 5, None}
 
 
-def test_identical_hot_rows_are_spread_over_tasks(spark):
+@pytest.mark.parametrize("source", ["one file", "many partitions"])
+def test_identical_hot_rows_are_spread_over_tasks(spark, source):
     copies = spark.range(0, 3200, 1, 16).selectExpr("1L AS id")
+    if source == "one file":
+        copies = materialize(copies.coalesce(1))
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = balanced_join(copies, spark.range(5).groupBy("id").count(), "id")
         per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()

@@ -1,5 +1,7 @@
 """Streams end with the batch result, however the rows are cut into files and wherever a job is stopped."""
 
+import os
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +74,15 @@ def test_alerts_follow_the_latest_count(run_in_pieces, lake, stated):
     assert_matches_statement(lake.read("live", stock.ALERTS), stated, "stream_low_stock")
 
 
+def test_a_file_with_an_old_modification_time_is_still_taken(lake, shop, tmp_path):
+    landing = Landing(shop.add("salesitems").write(tmp_path / "landing"))
+    lines.stage_lines(lake, landing).awaitTermination()
+    shop.add("salesitems", item_id=2).write(landing.raw_dir)
+    os.utime(tmp_path / "landing" / "raw_salesitems.parquet" / "0001.parquet", (1e9, 1e9))
+    lines.stage_lines(lake, landing).awaitTermination()
+    assert rows_of(lake.read("live", lines.VALID_LINES), "item_id") == [(1,), (2,)]
+
+
 def test_an_alert_is_raised_survives_an_older_count_and_is_cleared(lake, shop, tmp_path):
     seen = []
     for day, quantity in (("2024-06-30", 0), ("2024-03-31", 80), ("2024-09-30", 10)):

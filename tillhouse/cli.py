@@ -257,6 +257,12 @@ def _tables(lake: Lake) -> None:
     _show(lake.row_counts(lake.stored_tables()))
 
 
+@_command("compact", ("layer", {}), ("name", {}))
+def _compact(lake: Lake, layer: str, name: str) -> None:
+    """Rewrite an appended or streamed table as one write. Stop the table's writer first."""
+    lake.table(layer, name).compact()
+
+
 @_command("obsolete")
 def _obsolete(lake: Lake) -> None:
     """List the folders of superseded or abandoned writes, oldest first, for a retention job to remove."""

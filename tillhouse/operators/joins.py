@@ -12,7 +12,10 @@ SAMPLE_FRACTION = 0.01
 # A key outside the heaviest thousand has under 0.1% of the rows and is joined the ordinary way.
 MAX_HOT_KEYS = 1_000
 
-_KEEPS_LEFT_ROWS_APART = ("inner", "left", "left_semi", "left_anti")
+# Salts are hashed to tasks, so with too few of them some tasks would get several and others none.
+MIN_SALTS = 256
+
+_SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -50,7 +53,7 @@ def balanced_join(
     a key can be hot on the right of an inner join too. ``condition`` is further SQL that a pair
     of rows must meet.
     """
-    if how not in _KEEPS_LEFT_ROWS_APART or (right_keys is not None and how != "inner"):
+    if how not in _SALTABLE_JOINS or (right_keys is not None and how != "inner"):
         raise ValueError(f"A {how} join cannot be salted this way.")
     keys = [on] if isinstance(on, str) else list(on)
     key, salts = keys[0], []
@@ -71,9 +74,22 @@ def balanced_join(
 
 
 def _salted(spread: DataFrame, copied: DataFrame, key: str, hot: list, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Salt by input partition: it parts even identical rows, and a retried task salts alike."""
-    salts = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Deal the hot rows of ``spread`` over the salts, and give their partners in ``copied`` every salt.
+
+    Even identical rows must part, yet a task that is run again after an executor is lost must salt
+    exactly as before. A file is always read in the same order, so its rows are dealt one by one.
+    Shuffled rows arrive in any order, so they all take the salt of the partition they are in.
+    """
+    salts = max(MIN_SALTS, int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    place = "xxhash64(monotonically_increasing_id())" if _is_in_file_order(spread) else "spark_partition_id()"
     is_hot = F.col(key).isin([value for value in hot if value is not None])
-    own_salt = F.when(is_hot | F.isnull(key), F.expr(f"spark_partition_id() % {salts}")).otherwise(0)
+    own_salt = F.when(is_hot | F.isnull(key), F.expr(f"int(pmod({place}, {salts}))")).otherwise(0)
     every_salt = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.expr("array(0)"))
     return spread.withColumn(salt, own_salt), copied.withColumn(salt, F.explode(every_salt))
+
+
+def _is_in_file_order(rows: DataFrame) -> bool:
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter", "Generate"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation"

@@ -118,6 +118,14 @@ class Table:
         """Show a prepared folder to readers."""
         files.create(self.spark, f"{folder}/{_MARKER}")
 
+    def compact(self) -> None:
+        """Rewrite a table that many writes have scattered as a single write with the same parts and mark."""
+        folders = self.folders()
+        if len(folders) > 1:
+            is_split = folders[0].rpartition("/")[2].startswith("part=")
+            own_part = "regexp_extract(_metadata.file_path, '/part=([^/]+)/[^/]+$')"
+            self.write(self.read(), "replace", self.mark(), own_part if is_split else None)
+
     def _stored_schema(self) -> StructType:
         writes = self._committed()
         if not writes:

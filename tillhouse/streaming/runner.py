@@ -30,7 +30,8 @@ class Landing:
 
     def staged(self, spark: SparkSession, feed: str) -> DataFrame:
         """A feed's rows as a stream, typed and validated."""
-        reader = spark.readStream.schema(FEEDS[feed].raw_schema)
+        # By default Spark would ignore a file that lands with a modification time over a week old.
+        reader = spark.readStream.schema(FEEDS[feed].raw_schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # As a pattern, the path may stand for a single file as well as for a folder.
