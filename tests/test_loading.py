@@ -1,17 +1,23 @@
 """From CSV files to a full warehouse. The file contents, malformed or not, are made up for the tests."""
 
 from datetime import datetime
-from unittest import mock
 from uuid import UUID
 
 import pytest
 
 from tests.awkward import awkward_shop
-from tests.support import Shop, assert_matches_statement, rows_of, settings, stated_tables, write_csv
+from tests.support import (
+    Shop,
+    assert_matches_statement,
+    rows_of,
+    settings,
+    stated_tables,
+    stop_before_commit_of,
+    write_csv,
+)
 from tillhouse.jobs import full_load
 from tillhouse.jobs.load import load_raw
 from tillhouse.sources.lake import Lake
-from tillhouse.warehouse import facts
 
 NOW = datetime(2025, 1, 1)
 CHANNEL_HEADER = ("channel", "description")
@@ -89,10 +95,10 @@ def test_a_wrong_header_leaves_the_raw_layer_as_it_was(lake, delivery, header):
 
 def test_a_stopped_load_resumes_where_it_stopped(spark, lake, tmp_path):
     delivery = awkward_shop().deliver(tmp_path / "in")
-    with mock.patch.object(facts, "fact_inventory", side_effect=OSError("disk full")), pytest.raises(OSError):
+    with stop_before_commit_of("fact_inventory"):
         full_load.run_full_load(lake, delivery, now=NOW)
     finished = {table: lake.table(*table).folders() for table in lake.stored_tables()}
-    assert ("dwh", "dim_customer") in finished and ("dwh", "fact_order") not in finished
+    assert ("dwh", "fact_sales") in finished and ("dwh", "dim_customer") not in finished
 
     restarted = Lake(spark, lake.root)
     report = full_load.run_full_load(restarted, skip_raw=True, now=NOW)

@@ -12,8 +12,9 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(actions: Iterable[Callable[[], T]]) -> list[T]:
     """The results of the actions, in order. If any fails, its error is raised once all have ended."""
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
-from tillhouse.customers.features import customer_features, purchases
+from tillhouse.customers.features import buyer_features, customer_base
 from tillhouse.functions.columns import constant_table, named, percentage
 from tillhouse.operators import classification
 from tillhouse.operators.classification import LogisticModel, fit_balanced_logistic
@@ -43,13 +43,11 @@ class ChurnScores:
     customers: DataFrame
 
 
-def feasibility(model: Model, churn_days: int = CHURN_DAYS) -> DataFrame:
-    """One row that sizes up the customer base and says whether it can support a churn model."""
+def feasibility(base: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """One row that sizes up a ``customer_base`` and says whether it can support a churn model."""
     # One row per day of last purchase, so the window below spans a calendar at most.
     by_last_purchase = (
-        model.customers()
-        .join(purchases(model), "customer_key", "left")
-        .groupBy("last_purchase_date")
+        base.groupBy("last_purchase_date")
         .agg(*named(n="count(*)", repeaters="count_if(frequency >= 2)", first_day="min(first_purchase_date)"))
         .select("*", *named(recency="datediff(max(last_purchase_date) OVER (), last_purchase_date) + 1"))
     )
@@ -76,17 +74,17 @@ def feasibility(model: Model, churn_days: int = CHURN_DAYS) -> DataFrame:
     )
 
 
-def obstacle(base: Row) -> str | None:
+def obstacle(sizes: Row) -> str | None:
     """Why the ``feasibility`` row rules out a model, or None if it does not."""
-    if base.can_model:
+    if sizes.can_model:
         return None
-    if not base.active_customers:
+    if not sizes.active_customers:
         return "there are no orders"
-    if base.span_days < MIN_SPAN_DAYS:
-        return f"the orders span {base.span_days} days, and {MIN_SPAN_DAYS} are needed"
-    if not base.churn_feasible:
-        return f"{base.repeat_pct:.1f}% of the buyers came back, and {MIN_REPEAT_PCT}% are needed"
-    return f"{base.churned_customers} of {base.active_customers} buyers churned, and each class needs {MIN_CLASS_SIZE}"
+    if sizes.span_days < MIN_SPAN_DAYS:
+        return f"the orders span {sizes.span_days} days, and {MIN_SPAN_DAYS} are needed"
+    if not sizes.churn_feasible:
+        return f"{sizes.repeat_pct:.1f}% of the buyers came back, and {MIN_REPEAT_PCT}% are needed"
+    return f"{sizes.churned_customers} of {sizes.active_customers} buyers churned; each class needs {MIN_CLASS_SIZE}"
 
 
 def churn_features(features: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
@@ -100,12 +98,10 @@ def churn_features(features: DataFrame, churn_days: int = CHURN_DAYS) -> DataFra
     return rows.select("customer_id", *FEATURES, *named(churn=f"int(recency_days > {int(churn_days)})"))
 
 
-def prepare(model: Model, churn_days: int = CHURN_DAYS) -> list[DataFrame]:
-    """The ``feasibility`` row and the ``churn_features``, worked out side by side."""
-    base = feasibility(model, churn_days)
-    return concurrently(
-        base.sparkSession, [partial(materialize, base), lambda: churn_features(customer_features(model), churn_days)]
-    )
+def prepare(model: Model, churn_days: int = CHURN_DAYS) -> tuple[DataFrame, DataFrame]:
+    """The ``feasibility`` row and the ``churn_features``, from one pass over the orders."""
+    base = materialize(customer_base(model))
+    return feasibility(base, churn_days), churn_features(buyer_features(base), churn_days)
 
 
 def split(examples: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -154,7 +150,7 @@ def cross_validate(examples: DataFrame, can_model: bool, folds: int = 5, seed: i
     dealt = classification.stratified_folds(examples.where(F.lit(can_model)), "churn", "customer_id", folds, seed)
     trainings = (dealt.where(f"fold <> {fold}") for fold in range(1, folds + 1))
     fits = [partial(fit_balanced_logistic, train, FEATURES, "churn") for train in trainings]
-    models = concurrently(examples.sparkSession, fits) if can_model else [_NO_MODEL]
+    models = concurrently(fits) if can_model else [_NO_MODEL]
     scored = union_all(
         dealt.where(f"fold = {fold}").select("fold", "churn", *named(probability=model.probability))
         for fold, model in enumerate(models, 1)

@@ -16,11 +16,13 @@ NUMERIC_FEATURES = ("recency_days", "frequency", "monetary", "avg_order_value",
 # Beyond this absolute skewness a feature is better used on a log scale.
 SKEW_LIMIT = 1.5
 
+_PROFILE = ("customer_id", "age_range", "country", "signup_date")
 
-def purchases(model: Model) -> DataFrame:
-    """Each customer's orders summed up, to be joined with ``model.customers``.
 
-    Summing first means that a trade customer's many orders never meet in one task of the join.
+def customer_base(model: Model) -> DataFrame:
+    """Every customer with their orders summed up; the sums are null for one who never bought.
+
+    Summing before the join means that a trade customer's many orders never meet in one task.
     """
     per_channel = (
         model.orders_to_aggregate()
@@ -35,7 +37,7 @@ def purchases(model: Model) -> DataFrame:
             )
         )
     )
-    return per_channel.groupBy("customer_key").agg(
+    purchases = per_channel.groupBy("customer_key").agg(
         *named(
             first_purchase_date="min(first_day)",
             last_purchase_date="max(last_day)",
@@ -45,19 +47,23 @@ def purchases(model: Model) -> DataFrame:
             preferred_channel="min(struct(-orders, channel_name)).channel_name",
         )
     )
+    return model.customers(*_PROFILE).join(purchases, "customer_key", "left")
 
 
 def customer_features(model: Model) -> DataFrame:
-    """Recency, frequency, spend, tenure, discount use and preferred channel of every buyer.
+    """``buyer_features`` resting on a stored copy, so that they are cheap to read many times."""
+    return buyer_features(materialize(customer_base(model).where("frequency > 0")))
+
+
+def buyer_features(base: DataFrame) -> DataFrame:
+    """Recency, frequency, spend, tenure, discount use and preferred channel of a ``customer_base``'s buyers.
 
-    Recency counts from the day after the latest order of anyone. The result rests on a stored
-    copy, so it is cheap to read many times.
+    Recency counts from the day after the latest order of anyone.
     """
-    profile = ("customer_id", "age_range", "country", "signup_date")
-    buyers = materialize(purchases(model).join(model.customers(*profile), "customer_key"))
+    buyers = base.where("frequency > 0")
     (last_sale,) = buyers.selectExpr("max(last_purchase_date)").first()
     return buyers.select(
-        *profile,
+        *_PROFILE,
         "last_purchase_date",
         *named(recency_days=f"datediff({date_literal(last_sale)}, last_purchase_date) + 1"),
         "frequency",

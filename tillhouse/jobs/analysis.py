@@ -20,8 +20,8 @@ logger = logging.getLogger(__name__)
 def analyze_sales(lake: Lake, model: Model, channels: tuple[str, str] = significance.MAIN_CHANNELS) -> DataFrame:
     """Store the sales, product, stock and significance reports, and return the six headline KPIs.
 
-    A model keeps reading the table versions that it first opened, so all reports describe one
-    state of the warehouse. ``channels`` are the two whose order values are compared.
+    All reports read the one model, and so one state of the warehouse.
+    ``channels`` are the two whose order values are compared.
     """
     stored = lake.store(
         REPORTS,
@@ -102,13 +102,13 @@ def score_churn(
 
     Where the data cannot support a model these are empty, and ``churn_feasibility`` says why.
     """
-    base, examples = churn.prepare(model, churn_days)
-    reason = churn.obstacle(base.first())
+    feasibility, examples = churn.prepare(model, churn_days)
+    reason = churn.obstacle(feasibility.first())
     if reason:
         logger.warning("No churn model was fitted: %s.", reason)
     scores = churn.score(examples, can_model=reason is None, seed=seed)
     reports = {
-        "churn_feasibility": base.withColumn("skipped_because", F.lit(reason).cast("string")),
+        "churn_feasibility": feasibility.withColumn("skipped_because", F.lit(reason).cast("string")),
         "churn_scores": scores.customers,
         "churn_metrics": partial(churn.metrics, scores),
         "churn_coefficients": partial(churn.coefficients, scores),

@@ -8,7 +8,6 @@ from datetime import date
 from functools import partial
 
 from tillhouse.clock import utc
-from tillhouse.concurrency import concurrently
 from tillhouse.reports import inventory, marts
 from tillhouse.sources.feeds import FEEDS, Tables
 from tillhouse.sources.lake import MART, STAGING, WAREHOUSE, Lake
@@ -34,8 +33,8 @@ def stored_warehouse(lake: Lake) -> Tables:
 
 
 def stored_model(lake: Lake) -> StarModel:
-    """The lake's warehouse as reports see it."""
-    return StarModel(stored_warehouse(lake))
+    """The lake's warehouse as it is now, for reports. A later rebuild does not change what they see."""
+    return StarModel(dict(stored_warehouse(lake)))
 
 
 def build_staging(lake: Lake, mark: str | None = None) -> Tables:
@@ -48,38 +47,26 @@ def build_staging(lake: Lake, mark: str | None = None) -> Tables:
 def build_warehouse(
     lake: Lake, run_date: date | None = None, region: str = dimensions.DEFAULT_REGION, mark: str | None = None
 ) -> Tables:
-    """Store the six dimensions, then the four facts with keys looked up in those stored dimensions."""
+    """Store the six dimensions and four facts. None is committed until all are written with the same keys."""
+    if lake.carries(WAREHOUSE, (*DIMENSIONS, *FACTS), mark):
+        return stored_warehouse(lake)
     staging = lake.staging()
-    if not lake.carries(WAREHOUSE, DIMENSIONS, mark):
-        geography, channels, customers, products, campaigns = concurrently(
-            lake.spark,
-            [
-                partial(dimensions.dim_geography, staging, region),
-                partial(dimensions.dim_channel, staging),
-                *(partial(dimensions.keyed_members, staging, feed) for feed in ("customers", "products", "campaigns")),
-            ],
-        )
-        built = {
-            "dim_date": partial(dimensions.dim_date, staging, run_date or utc().date()),
-            "dim_geography": geography,
-            "dim_channel": channels,
-            "dim_customer": partial(dimensions.dim_customer, customers, geography),
-            "dim_product": partial(dimensions.dim_product, products),
-            "dim_campaign": partial(dimensions.dim_campaign, campaigns, channels),
-        }
-        lake.store(WAREHOUSE, built, mark=mark)
-
-    warehouse = stored_warehouse(lake)
-    star = StarModel(warehouse)
-    customers, products, channels = (warehouse[f"dim_{name}"] for name in ("customer", "product", "channel"))
-    built = {
-        "fact_sales": lambda: facts.fact_sales(staging, customers, products, channels, star.campaigns()),
+    customers, products, campaigns, channels, geography = dimensions.keyed(
+        staging, "customers", "products", "campaigns", "channels", "countries", region=region
+    )
+    tables = {
+        "fact_sales": partial(facts.fact_sales, staging, customers, products, channels, campaigns),
         "fact_order": partial(facts.fact_order, staging, customers, channels),
-        "fact_inventory": partial(facts.fact_inventory, staging, products, warehouse["dim_geography"]),
+        "fact_inventory": partial(facts.fact_inventory, staging, products, geography),
         "fact_customer_activity": partial(facts.fact_customer_activity, staging, customers),
+        "dim_date": partial(dimensions.dim_date, staging, run_date or utc().date()),
+        "dim_customer": partial(dimensions.dim_customer, customers, geography),
+        "dim_product": partial(dimensions.dim_product, products),
+        "dim_campaign": partial(dimensions.dim_campaign, campaigns, channels),
+        "dim_geography": geography,
+        "dim_channel": channels,
     }
-    lake.store(WAREHOUSE, built, mark=mark)
-    return warehouse
+    return lake.store(WAREHOUSE, tables, mark=mark)
 
 
 def build_filled_members(lake: Lake, staging: Tables) -> Tables:

@@ -52,7 +52,7 @@ def merge_order_batches(lake: Lake, until: datetime | None = None, layout: IdRan
             upsert_latest(lake.table(INCREMENTAL, name), changes, FEEDS[feed].key, layout)
             ledger.write(unseen, "append")
 
-    concurrently(lake.spark, [partial(merge, feed, name) for feed, name in _ORDER_TABLES.items()])
+    concurrently([partial(merge, feed, name) for feed, name in _ORDER_TABLES.items()])
 
 
 def current_orders(lake: Lake) -> DataFrame:
@@ -102,7 +102,7 @@ def refresh_daily_demand(lake: Lake, until: datetime | None = None) -> DataFrame
             table.write(new_rows, "append", mark, by_month)
         return table.read(like=new_rows).where(loaded_between(None, until))
 
-    staging = dict(zip(_DEMAND_FEEDS, concurrently(lake.spark, [partial(catch_up, feed) for feed in _DEMAND_FEEDS])))
+    staging = dict(zip(_DEMAND_FEEDS, concurrently([partial(catch_up, feed) for feed in _DEMAND_FEEDS])))
     since = _covered_until(mart)
     if since is None:
         cells = daily_demand(StagedModel(staging))

@@ -27,7 +27,6 @@ def run_audit(
     """Run all rules over the stored layers, replace the issue table in the staging layer and return it."""
     raw, staging, warehouse = lake.raw(), lake.staging(), stored_warehouse(lake)
     rules = concurrently(
-        lake.spark,
         [
             lambda: materialize(audit.duplicate_keys(raw)),
             lambda: materialize(audit.staged_values(staging)),
@@ -52,7 +51,7 @@ def validate_warehouse(lake: Lake) -> Tables:
 def quarantine(lake: Lake, staging: Tables) -> DataFrame:
     """Replace the quarantine table in the staging layer and return it."""
     raw = lake.raw()
-    rejected = concurrently(lake.spark, [partial(rejected_rows, raw, staging, feed) for feed in FEEDS])
+    rejected = concurrently([partial(rejected_rows, raw, staging, feed) for feed in FEEDS])
     return lake.store(STAGING, {"quarantine": union_all(rejected)})["quarantine"]
 
 

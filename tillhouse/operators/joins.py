@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows on, as judged from a sample of the key column.
+# A key is hot from about this many rows on, as estimated from a sample of the key column.
 HOT_KEY_ROWS = 100_000
 SAMPLE_FRACTION = 0.01
 

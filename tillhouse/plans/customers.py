@@ -10,7 +10,7 @@ from tillhouse.sources.lake import Lake
 
 def customer_feasibility(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The size of the customer base, and whether it can support a churn model."""
-    return churn.feasibility(model(spark, raw_dir))
+    return churn.feasibility(features.customer_base(model(spark, raw_dir)))
 
 
 def customer_features(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -137,5 +137,5 @@ def _clustered(spark: SparkSession, raw_dir: str, k: int) -> DataFrame:
 
 
 def _churn_inputs(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, bool]:
-    base, examples = churn.prepare(model(spark, raw_dir))
-    return examples, base.first().can_model
+    feasibility, examples = churn.prepare(model(spark, raw_dir))
+    return examples, feasibility.first().can_model

@@ -1,16 +1,13 @@
 """Plans for the star schema: each dimension and fact by itself, and all of them stored."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.concurrency import concurrently
 from tillhouse.jobs import build
 from tillhouse.operators.validation import valid_rows
 from tillhouse.plans.inputs import RUN_TIME, built_lake, staged
 from tillhouse.quality.checks import control_totals
-from tillhouse.sources.feeds import Tables
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dimensions, facts
@@ -35,7 +32,7 @@ def dim_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The first valid row of each customer, keyed in source order."""
-    return dimensions.dim_customer(*_keyed(spark, staged(spark, raw_dir), "customers", "countries"))
+    return dimensions.dim_customer(*dimensions.keyed(staged(spark, raw_dir), "customers", "countries"))
 
 
 def dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -45,7 +42,7 @@ def dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dim_campaign(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The first valid row of each campaign, keyed in source order."""
-    return dimensions.dim_campaign(*_keyed(spark, staged(spark, raw_dir), "campaigns", "channels"))
+    return dimensions.dim_campaign(*dimensions.keyed(staged(spark, raw_dir), "campaigns", "channels"))
 
 
 def fill_unknown_members(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -65,19 +62,19 @@ def attribute_campaign(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fact_order(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Valid order headers of known customers, with keys and line counts."""
     staging = staged(spark, raw_dir)
-    return facts.fact_order(staging, *_keyed(spark, staging, "customers", "channels"))
+    return facts.fact_order(staging, *dimensions.keyed(staging, "customers", "channels"))
 
 
 def fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Valid order lines with keys, campaign, revenue, discount, cost and profit."""
     staging = staged(spark, raw_dir)
-    return facts.fact_sales(staging, *_keyed(spark, staging, "customers", "products", "channels", "campaigns"))
+    return facts.fact_sales(staging, *dimensions.keyed(staging, "customers", "products", "channels", "campaigns"))
 
 
 def fact_inventory(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stock counts of every snapshot, valued at cost and at catalog price."""
     staging = staged(spark, raw_dir)
-    return facts.fact_inventory(staging, *_keyed(spark, staging, "products", "countries"))
+    return facts.fact_inventory(staging, *dimensions.keyed(staging, "products", "countries"))
 
 
 def fact_customer_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -89,7 +86,7 @@ def fact_customer_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sales_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every sales line with the attributes of all six dimensions."""
     staging = staged(spark, raw_dir)
-    keyed = _keyed(spark, staging, "customers", "products", "channels", "campaigns", "countries")
+    keyed = dimensions.keyed(staging, "customers", "products", "channels", "campaigns", "countries")
     customers, products, channels, campaigns, countries = keyed
     star = {
         "fact_sales": facts.fact_sales(staging, customers, products, channels, campaigns),
@@ -105,7 +102,7 @@ def sales_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
 def inventory_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The latest stock snapshot with product and country attributes."""
     staging = staged(spark, raw_dir)
-    products, countries = _keyed(spark, staging, "products", "countries")
+    products, countries = dimensions.keyed(staging, "products", "countries")
     stock = facts.fact_inventory(staging, products, countries)
     return StarModel({"fact_inventory": stock, "dim_product": products, "dim_geography": countries}).inventory_wide()
 
@@ -113,10 +110,3 @@ def inventory_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store staging and the star schema, and report rows, keys and a control total per table."""
     return control_totals(build.stored_warehouse(built_lake(spark, raw_dir)))
-
-
-def _keyed(spark: SparkSession, staging: Tables, *kinds: str) -> list[DataFrame]:
-    """The keyed members of just these dimensions, numbered side by side."""
-    conformed = {"countries": dimensions.dim_geography, "channels": dimensions.dim_channel}
-    builders = (conformed.get(kind) or partial(dimensions.keyed_members, feed=kind) for kind in kinds)
-    return concurrently(spark, [partial(builder, staging) for builder in builders])

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -127,22 +128,21 @@ LINKS = (
 
 
 class LazyTables(Mapping[str, DataFrame]):
-    """Tables by name, each opened on first use, so that a job touches only the feeds it needs."""
+    """Tables by name, each opened once on first use, so that a job touches only the feeds it needs."""
 
     def __init__(self, names: Iterable[str], open_table: Callable[[str], DataFrame]):
-        self._names = tuple(names)
+        self._locks = {name: Lock() for name in names}
         self._open = cache(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        return self._open(name)
+        with self._locks[name]:
+            return self._open(name)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
+        return iter(self._locks)
 
     def __len__(self) -> int:
-        return len(self._names)
+        return len(self._locks)
 
 
 def loaded_between(since: datetime | None, until: datetime | None) -> str:

@@ -80,7 +80,7 @@ class Lake:
             return self.table(layer, name).prepare(source() if callable(source) else source, mode, mark)
 
         due = [name for name in tables if not self.carries(layer, [name], mark)]
-        for name, folder in zip(due, concurrently(self.spark, [partial(prepare, name) for name in due])):
+        for name, folder in zip(due, concurrently([partial(prepare, name) for name in due])):
             self.table(layer, name).commit(folder)
         return self.layer(layer, tables)
 

@@ -34,7 +34,7 @@ def reconcile_orders(lake: Lake, landing: Landing, layout: IdRanges = DEFAULT_LA
             partial(upsert_latest, headers, new_headers, ["sale_id"], layout),
             partial(upsert_latest, lines, new_lines, ["sale_id", "item_id"], layout),
         ]
-        parts = set().union(*concurrently(lake.spark, upserts))
+        parts = set().union(*concurrently(upserts))
         restated = order_status(headers.read(parts, like=new_headers), lines.read(parts, like=new_lines))
         statuses.write(restated, "update", part=layout.part("sale_id"))
 

@@ -1,10 +1,12 @@
 """The six dimensions of the star schema."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.calendar import calendar_attributes, date_key
+from tillhouse.concurrency import concurrently
+from tillhouse.functions.calendar import calendar_attributes, date_key, date_literal
 from tillhouse.functions.columns import named, quoted
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.ordering import number_rows
@@ -60,7 +62,7 @@ def countries(staging: Tables) -> DataFrame:
 def dim_date(staging: Tables, run_date: date) -> DataFrame:
     """Every day from the earliest to the latest of the staged dates and the run date."""
     days = union_all(staging[feed].selectExpr(f"{day} AS day") for feed, found in _DATES.items() for day in found)
-    span = f"sequence(least(min(day), DATE '{run_date}'), greatest(max(day), DATE '{run_date}'))"
+    span = f"sequence(least(min(day), {date_literal(run_date)}), greatest(max(day), {date_literal(run_date)}))"
     return (
         days.agg(*named(span=span))
         .selectExpr("explode(span) AS full_date")
@@ -96,6 +98,13 @@ def dim_channel(staging: Tables) -> DataFrame:
     return number_rows(channels, "channel_key", ["channel_name"])
 
 
+def keyed(staging: Tables, *kinds: str, region: str = DEFAULT_REGION) -> list[DataFrame]:
+    """Any of the keyed ``customers``, ``products``, ``campaigns``, ``channels`` and ``countries``, side by side."""
+    conformed = {"countries": partial(dim_geography, staging, region), "channels": partial(dim_channel, staging)}
+    builders = [conformed.get(kind) or partial(keyed_members, staging, kind) for kind in kinds]
+    return concurrently(builders)
+
+
 def dim_customer(customers: DataFrame, geography: DataFrame) -> DataFrame:
     """The keyed customers, linked to their country."""
     return balanced_join(customers, geography.select("country", "geography_key"), "country", "left").select(
