@@ -70,7 +70,7 @@ def title(field: str) -> str:
 
 def integer(field: str) -> str:
     """A whole number as a bigint: ``007``, ``7.0`` and ``1e1`` qualify, ``7.5`` does not."""
-    is_plain = f"{_ends_between(field, '0', '9')} AND NOT contains({field}, '.')"
+    is_plain = f"{_ends_between(field, '0', '9')} AND NOT endswith({field}, '.0')"
     nearest = f"try_cast({trimmed(field)} AS DECIMAL(19, 0))"
     # A number is whole exactly when rounding leaves its significant digits as they were.
     is_whole = rf"btrim(regexp_replace({field}, r'[eE].*|\D', ''), '0') = btrim(string({nearest}), '-0')"
@@ -85,7 +85,8 @@ def decimal(field: str, precision: int, scale: int) -> str:
     """A number as a decimal, halves rounded away from zero."""
     target = f"DECIMAL({precision}, {scale})"
     is_ascii = f"octet_length({field}) = length({field})"
-    is_plain = f"{_ends_between(field, '0', '9')} AND NOT contains({field}, '-') AND {is_ascii}"
+    no_long_exponent = f"(octet_length({field}) <= 7 OR NOT contains({field}, '-'))"
+    is_plain = f"{_ends_between(field, '0', '9')} AND {is_ascii} AND {no_long_exponent}"
     return f"""coalesce(
         CASE WHEN {is_plain} THEN try_cast({field} AS {target}) END,
         CASE WHEN {matches(field, _VANISHING)} THEN CAST(0 AS {target})
