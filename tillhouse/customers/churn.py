@@ -155,6 +155,7 @@ def cross_validate(examples: DataFrame, can_model: bool, folds: int = 5, seed: i
         dealt.where(f"fold = {fold}").select("fold", "churn", *named(probability=model.probability))
         for fold, model in enumerate(models, 1)
     )
+    # The windows span one row per fold.
     return classification.roc_auc(scored, "churn", "probability", ["fold"]).select(
         "fold",
         *named(test_rows="total", test_churned="positives"),

@@ -11,7 +11,7 @@ from tillhouse.clock import utc
 from tillhouse.jobs import build
 from tillhouse.jobs.load import load_raw
 from tillhouse.jobs.quality import ISSUES, run_audit
-from tillhouse.quality.audit import worst_first
+from tillhouse.quality.audit import by_status
 from tillhouse.reports.sales import order_kpis
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.lake import MART, RAW, STAGING, WAREHOUSE, Lake
@@ -62,7 +62,7 @@ def run_full_load(
     build.build_warehouse(lake, now.date(), region, modelled_from)
     model = build.stored_model(lake)
     build.build_marts(lake, model, ["daily_demand"], modelled_from)
-    first_rules = None if skip_audit else worst_first(run_audit(lake, now)).limit(REPORTED_RULES)
+    first_rules = None if skip_audit else by_status(run_audit(lake, now)).limit(REPORTED_RULES)
     return LoadReport(lake.row_counts(LOADED_TABLES), order_kpis(model), first_rules)
 
 

@@ -2,6 +2,7 @@
 
 ``until`` limits a run to the loads before that time, which lets a backlog be worked off in steps.
 A run that finds nothing new changes nothing, and a run that was stopped can simply be repeated.
+The history and the demand mart go by load time, so a load must not land after a later one was taken.
 """
 
 from collections.abc import Iterable

@@ -29,6 +29,7 @@ def crosstab(
         .selectExpr(*within, row, "inline(cells)", "row_total")
     )
     table = f"PARTITION BY {', '.join(within)}" if within else ""
+    # The window spans one row for each of the given values.
     margins = (
         cells.groupBy(*within, column)
         .agg(*named(column_total="sum(observed)"))

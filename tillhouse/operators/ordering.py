@@ -43,6 +43,7 @@ def running_totals(rows: DataFrame, order_by: Order, amounts: Sequence[str], by:
     sliced = materialize(rows.repartitionByRange(*by, *order_by).selectExpr("*", "spark_partition_id() AS _slice"))
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    # These windows see one row per slice of a group, not the rows themselves.
     offsets = (
         sliced.groupBy(*by, "_slice")
         .agg(*named(**{amount: f"sum({amount})" for amount in amounts}))

@@ -78,6 +78,7 @@ def grade(
     severity = F.coalesce(constant(severities, "MAP<STRING, STRING>")[F.col("rule_name")], F.lit("Warning"))
     status_if_found = constant(_STATUS_BY_SEVERITY, "MAP<STRING, STRING>")[severity]
     status = F.when(F.expr("issue_count = 0"), "PASS").otherwise(status_if_found)
+    # The window spans one row per rule.
     return (rules if include_passed else rules.where("issue_count > 0")).select(
         *named(issue_id="bigint(row_number() OVER (ORDER BY layer_name, table_name, rule_name))"),
         "layer_name",
@@ -96,14 +97,14 @@ def summary(issues: DataFrame) -> DataFrame:
     return issues.groupBy("status", "severity").agg(*named(rules="count(*)", issues="sum(issue_count)"))
 
 
-def worst_first(issues: DataFrame) -> DataFrame:
-    """The rules by status, and within a status by falling issue count."""
+def by_status(issues: DataFrame) -> DataFrame:
+    """The rules by the name of their status, and within a status by falling issue count."""
     return issues.orderBy("status", F.desc("issue_count"), "table_name", "rule_name")
 
 
 def open_issues(issues: DataFrame) -> DataFrame:
-    """The rules that did not pass, worst first."""
-    return worst_first(issues.where("status <> 'PASS'"))
+    """The rules that did not pass, ``by_status``."""
+    return by_status(issues.where("status <> 'PASS'"))
 
 
 def _tallied(findings: DataFrame, layer: str, rules: Iterable[tuple[str, str]]) -> DataFrame:
