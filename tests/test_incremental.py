@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.awkward import awkward_shop
-from tests.support import assert_matches_statement, rows_of, stated_tables, stop_before_commit_of
+from tests.support import PLANS, assert_matches_statement, rows_of, stated_tables, stop_before_commit_of
 from tillhouse.jobs import incremental
 from tillhouse.operators.upsert import IdRanges
 from tillhouse.sources.lake import Lake
@@ -96,6 +96,20 @@ def test_the_refreshed_mart_equals_a_rebuild_after_every_run(lake):
     assert state(lake) == before
 
 
+def test_monthly_totals_show_the_mart_as_each_run_left_it(spark, sample_dir):
+    totals = """
+        SELECT strftime(full_date, '%Y-%m'), count(*), sum(daily_quantity), sum(daily_revenue), sum(daily_orders),
+               sum(daily_line_items), sum(has_campaign)
+        FROM daily_demand GROUP BY ALL ORDER BY ALL"""
+    arrived = ("loaded_at < '2024-07-01'", "loaded_at < '2024-12-01'", "true")
+    expected = [
+        (run, *month)
+        for run, condition in enumerate(arrived, 1)
+        for month in stated_tables(sample_dir, condition).sql(totals).fetchall()
+    ]
+    assert rows_of(PLANS["refresh_daily_demand"](spark, sample_dir)) == expected
+
+
 def test_each_kind_of_late_parent_restates_just_its_own_month(lake, shop):
     shop.add("customers").add("products").add("sales").add("sales", sale_id=3, customer_id=3)
     shop.add("campaigns", campaign_id=6, campaign_name="Moved", start_date="2024-06-01", end_date="2024-06-01")

@@ -10,7 +10,7 @@ from tillhouse.jobs import build
 from tillhouse.plans.inputs import model
 from tillhouse.plans.statements import OPEN_COLUMNS
 from tillhouse.quality import audit, checks
-from tillhouse.reports import sales
+from tillhouse.reports import inventory, sales
 from tillhouse.reports.kpis import kpis_by
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.lake import Lake
@@ -46,6 +46,12 @@ def test_marts(lake, stated):
     assert_stored(lake, stated, "mart", *build.MARTS)
 
 
+def test_date_filters_reach_the_scans_of_the_facts(lake, capsys):
+    inventory.inventory_status(build.stored_model(lake)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(snapshot_date_key,20241231)" in plan and "GreaterThanOrEqual(sale_date_key,20241202)" in plan
+
+
 def test_sales_analysis(lake, stated):
     run(lake, "analyze")
     assert_stored(lake, stated, "reports", "describe_sales", "monthly_sales", "sales_breakdown", "discount_levels")

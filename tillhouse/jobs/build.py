@@ -26,6 +26,13 @@ MARTS = {
     "inventory_status": inventory.inventory_status,
 }
 
+# Facts are stored by month or snapshot, so that a filter on their date key skips most files.
+_FACT_PARTS = {
+    "fact_sales": "sale_date_key DIV 100",
+    "fact_order": "sale_date_key DIV 100",
+    "fact_inventory": "snapshot_date_key",
+}
+
 
 def stored_warehouse(lake: Lake) -> Tables:
     """The lake's ten warehouse tables by name."""
@@ -66,7 +73,7 @@ def build_warehouse(
         "dim_geography": geography,
         "dim_channel": channels,
     }
-    return lake.store(WAREHOUSE, tables, mark=mark)
+    return lake.store(WAREHOUSE, tables, mark=mark, parts=_FACT_PARTS)
 
 
 def build_filled_members(lake: Lake, staging: Tables) -> Tables:

@@ -135,8 +135,8 @@ def inventory_status(model: Model, days: int = 30, low_stock: int = LOW_STOCK) -
         stock_value_at_catalog=money_sum("stock_value_at_catalog"),
     )
     stocked = model.current_stock("product_id", "country").groupBy(*pair, "product_id", "snapshot_date").agg(*totals)
-    age = f"datediff({date_literal(model.latest_snapshot)}, sale_date)"
-    recent = model.sales("country").where(f"{age} BETWEEN 0 AND {days - 1}")
+    snapshot = date_literal(model.latest_snapshot)
+    recent = model.sales_between(f"date_sub({snapshot}, {days - 1})", snapshot, "country")
     sold = sales_by(recent, pair, "quantity")
     return stocked.join(sold, pair, "left").select(
         "product_id",

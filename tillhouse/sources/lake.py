@@ -68,16 +68,24 @@ class Lake:
         """The stored staging tables by feed name."""
         return LazyTables(FEEDS, lambda feed: self.read(STAGING, f"stg_{feed}"))
 
-    def store(self, layer: str, tables: Mapping[str, Rows], mode: Mode = "replace", mark: str | None = None) -> Tables:
+    def store(
+        self,
+        layer: str,
+        tables: Mapping[str, Rows],
+        mode: Mode = "replace",
+        mark: str | None = None,
+        parts: Mapping[str, str] | None = None,
+    ) -> Tables:
         """Write several tables side by side, commit them once all are written, and read them back.
 
         Rows may be given as a function, which is then called alongside the others. A table that
-        already carries ``mark`` is left as it is.
+        already carries ``mark`` is left as it is. ``parts`` says how to split tables, as in ``Table.write``.
         """
 
         def prepare(name: str) -> str:
             source = tables[name]
-            return self.table(layer, name).prepare(source() if callable(source) else source, mode, mark)
+            rows = source() if callable(source) else source
+            return self.table(layer, name).prepare(rows, mode, mark, (parts or {}).get(name))
 
         due = [name for name in tables if not self.carries(layer, [name], mark)]
         for name, folder in zip(due, concurrently([partial(prepare, name) for name in due])):

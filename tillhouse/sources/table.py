@@ -67,13 +67,15 @@ class Table:
 
     def folders(self, parts: Collection[int] | None = None) -> list[str]:
         """The folders that hold the current rows."""
+        # Listed before the parts, so that a write that commits meanwhile is not seen by half.
+        committed = self._committed()
         part_folders: dict[str, dict[int, str]] = {}
         for folder in files.glob(self.spark, f"{self.path}/*/part=*"):
             parent, _, part = folder.rpartition("/part=")
             part_folders.setdefault(parent, {})[int(part)] = folder
 
         current: dict[int | None, list[str]] = {}
-        for write in self._committed():
+        for write in committed:
             if write.mode == "replace":
                 current = {}
             unsplit = {} if write.mode == "update" else {None: write.folder}

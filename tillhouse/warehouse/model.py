@@ -89,6 +89,10 @@ class Model(ABC):
     def signups(self, *attributes: str) -> DataFrame:
         """Signup counts by day, with any attributes of their customer."""
 
+    def sales_between(self, first_day: str, last_day: str, *attributes: str) -> DataFrame:
+        """``sales`` from one day to another, both included and given as SQL."""
+        return self.sales(*attributes).where(f"sale_date BETWEEN {first_day} AND {last_day}")
+
     def orders_to_aggregate(self) -> DataFrame:
         """``orders("channel_name")`` for a caller who aggregates per customer and then joins ``customers``.
 
@@ -195,6 +199,11 @@ class StarModel(Model):
     def sales(self, *attributes: str) -> DataFrame:
         return self._described(self.warehouse["fact_sales"], "sale_date", attributes).select(*_SALES, *attributes)
 
+    def sales_between(self, first_day: str, last_day: str, *attributes: str) -> DataFrame:
+        in_period = f"sale_date_key BETWEEN {date_key(first_day)} AND {date_key(last_day)}"
+        lines = self.warehouse["fact_sales"].where(in_period)
+        return self._described(lines, "sale_date", attributes).select(*_SALES, *attributes)
+
     def orders(self, *attributes: str) -> DataFrame:
         return self._described(self.warehouse["fact_order"], "sale_date", attributes).select(*_ORDERS, *attributes)
 
