@@ -96,6 +96,9 @@ def test_stored_tables_can_be_queried_by_layer_and_name(spark, tmp_path):
     lake.register_views()
     assert spark.sql("SELECT count(*) FROM mart.appended JOIN live.split USING (id)").first()[0] == 6
     assert spark.table("live.split").columns == ["id"]
+    lake.table("live", "split").write(spark.range(0), part="id % 2")
+    lake.register_views()
+    assert ids(spark.table("live.split")) == []
 
 
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):

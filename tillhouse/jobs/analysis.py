@@ -20,8 +20,8 @@ logger = logging.getLogger(__name__)
 def analyze_sales(lake: Lake, model: Model, channels: tuple[str, str] = significance.MAIN_CHANNELS) -> DataFrame:
     """Store the sales, product, stock and significance reports, and return the six headline KPIs.
 
-    All reports read the one model, and so one state of the warehouse.
-    ``channels`` are the two whose order values are compared.
+    All reports read the same model and so describe one state of the warehouse. ``channels`` are
+    the two whose order values are compared.
     """
     stored = lake.store(
         REPORTS,

@@ -123,7 +123,9 @@ class Lake:
             table = self.table(layer, name)
             (base,) = files.glob(self.spark, table.path)
             folders = ",".join(folder.removeprefix(f"{base}/") for folder in table.folders())
-            if not folders:
-                continue
+            if folders:
+                source = f"parquet.`{base}/{{{folders}}}`"
+            else:
+                source = f"inline(CAST(array() AS ARRAY<{table.read().schema.simpleString()}>))"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM parquet.`{base}/{{{folders}}}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {source}")
