@@ -49,10 +49,11 @@ def test_superseded_and_abandoned_folders_are_listed_but_not_a_write_under_way(s
 
 @pytest.mark.parametrize("part", [None, "id % 2"])
 def test_compaction_keeps_rows_parts_and_mark(spark, table, part):
+    table.write(spark.range(0), "append", part=part)
     for number in range(3):
         table.write(spark.range(number, number + 2), "append", str(number), part)
     table.compact()
-    assert (ids(table.read()), table.mark(), len(table.obsolete_folders())) == ([0, 1, 1, 2, 2, 3], "2", 3)
+    assert (ids(table.read()), table.mark(), len(table.obsolete_folders())) == ([0, 1, 1, 2, 2, 3], "2", 4)
     assert ids(table.read(parts={1})) == ([1, 1, 3] if part else [])
 
 

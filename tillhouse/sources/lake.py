@@ -123,9 +123,11 @@ class Lake:
             table = self.table(layer, name)
             (base,) = files.glob(self.spark, table.path)
             folders = ",".join(folder.removeprefix(f"{base}/") for folder in table.folders())
-            if folders:
-                source = f"parquet.`{base}/{{{folders}}}`"
+            rows = table.read()
+            if rows.isEmpty():
+                # There may be no file to take the columns from.
+                source = f"inline(CAST(array() AS ARRAY<{rows.schema.simpleString()}>))"
             else:
-                source = f"inline(CAST(array() AS ARRAY<{table.read().schema.simpleString()}>))"
+                source = f"parquet.`{base}/{{{folders}}}`"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
             self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {source}")

@@ -124,7 +124,7 @@ class Table:
         """Rewrite a table that many writes have scattered as a single write with the same parts and mark."""
         folders = self.folders()
         if len(folders) > 1:
-            is_split = folders[0].rpartition("/")[2].startswith("part=")
+            is_split = any(folder.rpartition("/")[2].startswith("part=") for folder in folders)
             own_part = "regexp_extract(_metadata.file_path, '/part=([^/]+)/[^/]+$')"
             self.write(self.read(), "replace", self.mark(), own_part if is_split else None)
 
