@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of, settings
 from tillhouse.operators.distribution import describe, describe_approximately, histograms, medians, quantiles
 from tillhouse.operators.findings import tally
-from tillhouse.operators.joins import balanced_join, fits_broadcast, hot_keys
+from tillhouse.operators.joins import HotKeys, balanced_join, fits_broadcast
 from tillhouse.operators.ordering import number_rows, running_totals, top_per_group
 from tillhouse.operators.ranks import spearman_matrix, with_mean_rank
 from tillhouse.operators.sets import first_per_key
@@ -46,8 +46,23 @@ def test_joins_that_salt_would_falsify_are_refused(sides):
         balanced_join(*sides, "id", "full")
 
 
-def test_hot_keys_are_found(sides):
-    assert set(hot_keys(sides[0], "id")) == {1, 3, 5, None}
+def salts_by_key(rows):
+    hashed = rows.selectExpr("id", "xxhash64(id) AS _key_hash").distinct()
+    return dict(rows_of(hashed.join(HotKeys(rows).salts("id"), "_key_hash"), "id", "_salts"))
+
+
+def test_hot_keys_are_found_and_salted_by_their_weight(sides):
+    assert salts_by_key(sides[0]) == {1: 8, 3: 2, 5: 2, None: 3}
+
+
+def test_thousands_of_hot_keys_are_all_spread(spark):
+    rows = spark.range(2500 * 12).selectExpr("id % 2500 AS id")
+    assert salts_by_key(rows) == dict.fromkeys(range(2500), 3)
+
+
+def test_salted_keys_may_differ_in_type(sides):
+    left, right = sides[0], sides[1].selectExpr("int(id) AS id", "b")
+    assert_same_rows(balanced_join(left, right, "id").collect(), left.join(right, "id").collect())
 
 
 @pytest.mark.parametrize("source", ["one file", "many partitions"])

@@ -1,19 +1,24 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import materialize
+
 # A key is hot from about this many rows on, as estimated from a sample of the key column.
 HOT_KEY_ROWS = 100_000
 SAMPLE_FRACTION = 0.01
 
-# A key outside the heaviest thousand has under 0.1% of the rows and is joined the ordinary way.
-MAX_HOT_KEYS = 1_000
+# Nor is a key hot that has less than this share of the rows: 100 MB of a table of 100 TB. A column
+# thus has a million hot keys at most, whose hashes and numbers of salts take 12 MB to broadcast.
+HOT_KEY_SHARE = 1e-6
 
-# Salts are hashed to tasks, so with too few of them some tasks would get several and others none.
-MIN_SALTS = 256
+# Salts are hashed to tasks, so it takes several per task to load them evenly. More only copy partners in vain.
+SALTS_PER_TASK = 16
 
 _SALTABLE_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -24,11 +29,59 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` with too many rows for one task, null among them if it is one."""
-    sampled = rows.select(key).sample(fraction=SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    heavy = sampled.where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}")
-    return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+class HotKeys:
+    """The values, null among them, that have too many rows for one task in each column of ``keys``.
+
+    All columns are searched in one pass when a join first asks, and the answer serves every later join.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys, self._lock = keys, Lock()
+
+    def salts(self, column: str) -> DataFrame | None:
+        """The ``_key_hash`` of each hot key, with a number of ``_salts`` that follows its weight; or none at all."""
+        with self._lock:
+            heavy, totals = self._heavy
+        slot = self._keys.columns.index(column)
+        if slot not in totals:
+            return None
+        per_salt = max(HOT_KEY_ROWS * SAMPLE_FRACTION, totals[slot] * HOT_KEY_SHARE)
+        enough = SALTS_PER_TASK * int(heavy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = heavy.where(f"slot = {slot} AND count >= {per_salt}D")
+        return hot.selectExpr("_key_hash", f"int(least(1 + floor(count / {per_salt}D), {enough})) AS _salts")
+
+    def salted(self, spread: DataFrame, copied: DataFrame, key: str, salt: str) -> tuple[DataFrame, DataFrame] | None:
+        """Deal the hot rows of ``spread`` over their key's salts, and give their partners in ``copied`` each of them.
+
+        Even identical rows must part, yet a task that is run again after an executor is lost must salt
+        exactly as before. A file is always read in the same order, so its rows are dealt one by one.
+        Shuffled rows arrive in any order, so they all take the salt of the partition they are in.
+        """
+        if (salts := self.salts(key)) is None:
+            return None
+        key_type = self._keys.schema[key].dataType
+
+        def with_salt(rows: DataFrame, sql: str) -> DataFrame:
+            is_alike = rows.schema[key].dataType.simpleString() == key_type.simpleString()
+            key_hash = F.xxhash64(F.col(key) if is_alike else F.col(key).try_cast(key_type))
+            counted = rows.withColumn("_key_hash", key_hash).join(F.broadcast(salts), "_key_hash", "left")
+            return counted.withColumn(salt, F.expr(sql)).drop(*salts.columns)
+
+        place = "xxhash64(monotonically_increasing_id())" if _is_in_file_order(spread) else "spark_partition_id()"
+        return (
+            with_salt(spread, f"int(pmod({place}, coalesce(_salts, 1)))"),
+            with_salt(copied, f"explode(sequence(0, if(`{key}` IS NULL, 0, coalesce(_salts - 1, 0))))"),
+        )
+
+    @cached_property
+    def _heavy(self) -> tuple[DataFrame, dict[int, int]]:
+        """The sampled count of each heavy key by column number, and each column's total of them."""
+        # Unlike sample(), a filter sinks below the projection, so only the sampled keys are ever computed.
+        sampled = self._keys.where(F.rand(0) < SAMPLE_FRACTION)
+        hashes = F.posexplode(F.array(*map(F.xxhash64, self._keys.columns))).alias("slot", "_key_hash")
+        counts = sampled.select(hashes).groupBy("slot", "_key_hash").count()
+        heavy = materialize(counts.where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}"))
+        return heavy, dict(heavy.groupBy("slot").sum("count").collect())
 
 
 def balanced_join(
@@ -38,8 +91,8 @@ def balanced_join(
     how: str = "inner",
     *,
     condition: str | None = None,
-    left_keys: DataFrame | None = None,
-    right_keys: DataFrame | None = None,
+    left_keys: DataFrame | HotKeys | None = None,
+    right_keys: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without sending a hot key to a single task.
 
@@ -49,21 +102,25 @@ def balanced_join(
     other side comes straight out of an aggregate, as every deduplicated dimension does.
 
     Hot keys are sought in the first column of ``on``. They only steer the work, never the result,
-    so ``left_keys`` may name a cheaper table to seek them in than ``left``. Give ``right_keys`` if
-    a key can be hot on the right of an inner join too. ``condition`` is further SQL that a pair
-    of rows must meet.
+    so ``left_keys`` may name a cheaper table to seek them in than ``left``, or a search that several
+    joins share. Give ``right_keys`` if a key can be hot on the right of an inner join too.
+    ``condition`` is further SQL that a pair of rows must meet.
     """
     if how not in _SALTABLE_JOINS or (right_keys is not None and how != "inner"):
         raise ValueError(f"A {how} join cannot be salted this way.")
     keys = [on] if isinstance(on, str) else list(on)
     key, salts = keys[0], []
+
+    def hot_in(source: DataFrame | HotKeys) -> HotKeys:
+        return source if isinstance(source, HotKeys) else HotKeys(source.select(key))
+
     if not fits_broadcast(right):
-        if hot := hot_keys(left if left_keys is None else left_keys, key):
+        if sides := hot_in(left if left_keys is None else left_keys).salted(left, right, key, "_left_salt"):
+            left, right = sides
             salts.append("_left_salt")
-            left, right = _salted(left, right, key, hot, "_left_salt")
-        if right_keys is not None and (hot := hot_keys(right_keys, key)):
+        if right_keys is not None and (sides := hot_in(right_keys).salted(right, left, key, "_right_salt")):
+            right, left = sides
             salts.append("_right_salt")
-            right, left = _salted(right, left, key, hot, "_right_salt")
 
     if condition is None:
         return left.join(right, keys + salts, how).drop(*salts)
@@ -73,21 +130,6 @@ def balanced_join(
     return joined.drop(*salts, *aliases.values())
 
 
-def _salted(spread: DataFrame, copied: DataFrame, key: str, hot: list, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot rows of ``spread`` over the salts, and give their partners in ``copied`` every salt.
-
-    Even identical rows must part, yet a task that is run again after an executor is lost must salt
-    exactly as before. A file is always read in the same order, so its rows are dealt one by one.
-    Shuffled rows arrive in any order, so they all take the salt of the partition they are in.
-    """
-    salts = max(MIN_SALTS, int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    place = "xxhash64(monotonically_increasing_id())" if _is_in_file_order(spread) else "spark_partition_id()"
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    own_salt = F.when(is_hot | F.isnull(key), F.expr(f"int(pmod({place}, {salts}))")).otherwise(0)
-    every_salt = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.expr("array(0)"))
-    return spread.withColumn(salt, own_salt), copied.withColumn(salt, F.explode(every_salt))
-
-
 def _is_in_file_order(rows: DataFrame) -> bool:
     step = rows._jdf.queryExecution().optimizedPlan()
     while step.nodeName() in ("Project", "Filter", "Generate"):

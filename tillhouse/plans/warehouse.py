@@ -12,6 +12,7 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.attribution import attribute_campaigns
+from tillhouse.warehouse.matching import OrderSkew
 from tillhouse.warehouse.model import StarModel
 
 
@@ -55,7 +56,7 @@ def attribute_campaign(spark: SparkSession, raw_dir: str) -> DataFrame:
     staging = staged(spark, raw_dir)
     lines, campaigns = staging["salesitems"], dimensions.keyed_members(staging, "campaigns")
     credit = ["campaign_key", "campaign_id"]
-    attributed = attribute_campaigns(valid_rows(lines), campaigns, credit, "campaign_key", lines)
+    attributed = attribute_campaigns(valid_rows(lines), campaigns, credit, "campaign_key", OrderSkew(staging).lines)
     return attributed.select("row_id", "item_id", "sale_date", *credit)
 
 

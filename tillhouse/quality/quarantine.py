@@ -8,7 +8,7 @@ from tillhouse.operators.validation import Rule, broken_rules
 from tillhouse.sources.feeds import FEEDS, LINEAGE, Tables
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.dimensions import members
-from tillhouse.warehouse.matching import match_orders
+from tillhouse.warehouse.matching import OrderSkew, match_orders
 
 _UNKNOWN_PRODUCT = Rule("unknown product", "known_product_id")
 
@@ -44,5 +44,5 @@ def rejected_rows(raw: Tables, staging: Tables, feed: str) -> DataFrame:
 
 def _known_ids(staging: Tables, column: str) -> DataFrame:
     if column == "sale_id":
-        return match_orders(staging, _known_ids(staging, "customer_id")).select(column).distinct()
+        return match_orders(staging, _known_ids(staging, "customer_id"), OrderSkew(staging)).select(column).distinct()
     return members(staging, {"customer_id": "customers", "product_id": "products"}[column]).select(column)

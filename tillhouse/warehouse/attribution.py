@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import named
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import HotKeys, balanced_join
 from tillhouse.operators.sets import first_per_key
 
-_TAG = "lower(channel_campaigns) AS tag"
+TAG = "lower(channel_campaigns) AS tag"
 
 
 def winning_periods(campaigns: DataFrame, columns: Sequence[str], precedence: str) -> DataFrame:
@@ -32,19 +32,19 @@ def winning_periods(campaigns: DataFrame, columns: Sequence[str], precedence: st
 
 
 def attribute_campaigns(
-    lines: DataFrame, campaigns: DataFrame, columns: Sequence[str], precedence: str, tags: DataFrame | None = None
+    lines: DataFrame, campaigns: DataFrame, columns: Sequence[str], precedence: str, tags: HotKeys | None = None
 ) -> DataFrame:
     """Add the winning campaign's ``columns`` to each line, null where none matches.
 
     Overlaps are settled among the campaigns first. A line then meets at most one period in an
-    equi-join on tag and year, so lines are neither multiplied nor regrouped. ``tags`` may name a
-    cheaper table than ``lines`` in which to seek hot tags.
+    equi-join on tag and year, so lines are neither multiplied nor regrouped. ``tags`` may be a
+    search for hot keys that covers ``TAG``.
     """
     return balanced_join(
-        lines.selectExpr("*", _TAG, "year(sale_date) AS tag_year"),
+        lines.selectExpr("*", TAG, "year(sale_date) AS tag_year"),
         winning_periods(campaigns, columns, precedence),
         ["tag", "tag_year"],
         "left",
         condition="sale_date >= won_from AND sale_date <= won_to",
-        left_keys=None if tags is None else tags.selectExpr(_TAG),
+        left_keys=tags,
     ).select(*lines.columns, *columns)

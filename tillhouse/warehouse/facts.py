@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.calendar import date_key
 from tillhouse.functions.columns import money, money_or_zero, named
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import HotKeys, balanced_join
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sets import union_all
 from tillhouse.operators.validation import valid_rows
@@ -40,9 +40,10 @@ FACT_SALES_COLUMNS = (
 def fact_order(staging: Tables, customers: DataFrame, channels: DataFrame) -> DataFrame:
     """One row per valid header of a known customer, with the number of its valid lines."""
     line_counts = valid_rows(staging["salesitems"]).groupBy("sale_id").agg(*named(lines="count(*)"))
-    orders = matching.match_orders(staging, customers.select("customer_id", "customer_key"))
-    orders = _with_channel_key(orders, channels, staging["sales"])
-    orders = balanced_join(orders, line_counts, "sale_id", "left", left_keys=staging["sales"])
+    skew = matching.OrderSkew(staging)
+    orders = matching.match_orders(staging, customers.select("customer_id", "customer_key"), skew)
+    orders = _with_channel_key(orders, channels, skew.headers)
+    orders = balanced_join(orders, line_counts, "sale_id", "left", left_keys=skew.headers)
     facts = orders.select(
         "sale_id",
         *named(sale_date_key=date_key("sale_date")),
@@ -62,13 +63,14 @@ def fact_sales(
 
     ``campaigns`` must carry the name of their ``channel``.
     """
-    all_lines = staging["salesitems"]
-    lines = attribute_campaigns(matching.order_lines(staging), campaigns, ["campaign_key"], "campaign_key", all_lines)
+    skew = matching.OrderSkew(staging)
+    lines = attribute_campaigns(matching.order_lines(staging), campaigns, ["campaign_key"], "campaign_key", skew.lines)
     sold = matching.match_lines(
         staging,
-        _with_channel_key(lines, channels, all_lines),
+        _with_channel_key(lines, channels, skew.lines),
         customers.select("customer_id", "customer_key"),
         products.select("product_id", "product_key", "cost_price"),
+        skew,
     ).select("*", *named(sale_date_key=date_key("sale_date")))
     # Numbering stores the rows, so the wide amounts are derived after it.
     narrow = sold.select(*(name for name in FACT_SALES_COLUMNS if name in sold.columns), "item_total", "cost_price")
@@ -113,6 +115,5 @@ def fact_customer_activity(staging: Tables, customers: DataFrame) -> DataFrame:
     return number_rows(facts, "customer_activity_key")
 
 
-def _with_channel_key(rows: DataFrame, channels: DataFrame, staged: DataFrame) -> DataFrame:
-    keys = channels.select("channel_name", "channel_key")
-    return balanced_join(rows, keys, "channel_name", left_keys=staged.selectExpr("channel AS channel_name"))
+def _with_channel_key(rows: DataFrame, channels: DataFrame, hot: HotKeys) -> DataFrame:
+    return balanced_join(rows, channels.select("channel_name", "channel_key"), "channel_name", left_keys=hot)

@@ -5,11 +5,14 @@ from staging. Each keeps the valid rows whose parents are known, and passes on w
 caller left in ``customers`` and ``products`` next to their ids.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import balanced_join, fits_broadcast
+from tillhouse.operators.joins import HotKeys, balanced_join, fits_broadcast
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.feeds import LINEAGE, Tables
+from tillhouse.warehouse.attribution import TAG
 
 LINE_AMOUNTS = {
     "gross_amount": "quantity * original_price",
@@ -25,6 +28,23 @@ STOCK_VALUES = {
 }
 
 
+class OrderSkew:
+    """The hot keys of the staged headers and lines. Each feed is searched once at most, for all its joins."""
+
+    def __init__(self, staging: Tables):
+        self._staging = staging
+
+    @cached_property
+    def headers(self) -> HotKeys:
+        """Hot orders, customers and channels among the headers."""
+        return HotKeys(self._staging["sales"].selectExpr("sale_id", "customer_id", "channel AS channel_name"))
+
+    @cached_property
+    def lines(self) -> HotKeys:
+        """Hot orders, products, channels and campaign tags among the lines."""
+        return HotKeys(self._staging["salesitems"].selectExpr("sale_id", "product_id", "channel AS channel_name", TAG))
+
+
 def order_headers(staging: Tables) -> DataFrame:
     """The valid order headers. Where an order was sent is left out: reports go by the customer's country."""
     return valid_rows(staging["sales"]).selectExpr(
@@ -38,26 +58,26 @@ def order_lines(staging: Tables) -> DataFrame:
     return lines.where("channel IS NOT NULL").withColumnRenamed("channel", "channel_name")
 
 
-def match_orders(staging: Tables, customers: DataFrame) -> DataFrame:
+def match_orders(staging: Tables, customers: DataFrame, skew: OrderSkew) -> DataFrame:
     """The headers of known customers, repeats included."""
-    return balanced_join(order_headers(staging), customers, "customer_id", left_keys=staging["sales"])
+    return balanced_join(order_headers(staging), customers, "customer_id", left_keys=skew.headers)
 
 
-def match_lines(staging: Tables, lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def match_lines(
+    staging: Tables, lines: DataFrame, customers: DataFrame, products: DataFrame, skew: OrderSkew
+) -> DataFrame:
     """Each of the ``order_lines`` with a known product, once per header that has a known customer."""
-    all_headers, all_lines = staging["sales"], staging["salesitems"]
     headers = order_headers(staging).select("sale_id", "customer_id")
-
-    priced = balanced_join(lines, products, "product_id", left_keys=all_lines)
+    priced = balanced_join(lines, products, "product_id", left_keys=skew.lines)
 
     def with_headers(parents: DataFrame) -> DataFrame:
         # As the last shuffle, this leaves each order's lines together for aggregates by order.
-        return balanced_join(priced, parents, "sale_id", left_keys=all_lines, right_keys=all_headers)
+        return balanced_join(priced, parents, "sale_id", left_keys=skew.lines, right_keys=skew.headers)
 
     if fits_broadcast(customers):
         return with_headers(headers).join(customers, "customer_id")
     # Shuffling the headers by customer is far cheaper than shuffling their lines.
-    return with_headers(balanced_join(headers, customers, "customer_id", left_keys=all_headers))
+    return with_headers(balanced_join(headers, customers, "customer_id", left_keys=skew.headers))
 
 
 def match_stock(staged_stock: DataFrame, products: DataFrame) -> DataFrame:

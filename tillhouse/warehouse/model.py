@@ -110,6 +110,7 @@ class StagedModel(Model):
     def __init__(self, staging: Tables, raw: Tables | None = None):
         self.staging = staging
         self.raw = raw
+        self._skew = matching.OrderSkew(staging)
 
     def customers(self, *attributes: str) -> DataFrame:
         return dimensions.members(self.staging, "customers").selectExpr("customer_id AS customer_key", *attributes)
@@ -124,15 +125,14 @@ class StagedModel(Model):
         lines = matching.order_lines(self.staging)
         if wanted := _among(attributes, (*CAMPAIGN, "campaign_channel")):
             campaigns = dimensions.members(self.staging, "campaigns").selectExpr("*", "channel AS campaign_channel")
-            lines = attribute_campaigns(lines, campaigns, wanted, "row_id", self.staging["salesitems"])
-        sold = matching.match_lines(
-            self.staging, lines, self._known_customers(attributes), self._known_products([*attributes, "cost_price"])
-        )
+            lines = attribute_campaigns(lines, campaigns, wanted, "row_id", self._skew.lines)
+        customers, products = self._known_customers(attributes), self._known_products([*attributes, "cost_price"])
+        sold = matching.match_lines(self.staging, lines, customers, products, self._skew)
         derived = named(customer_key="customer_id", product_key="product_id", **matching.LINE_AMOUNTS)
         return sold.select("*", *derived).select(*_SALES, *attributes)
 
     def orders(self, *attributes: str) -> DataFrame:
-        orders = matching.match_orders(self.staging, self._known_customers(attributes))
+        orders = matching.match_orders(self.staging, self._known_customers(attributes), self._skew)
         return orders.selectExpr("*", "customer_id AS customer_key").select(*_ORDERS, *attributes)
 
     def orders_to_aggregate(self) -> DataFrame:
