@@ -82,6 +82,11 @@ def test_kruskal_wallis(spark, as_if_large):
     assert rows_of(found)[2] == approx((2, 3, 24, 1, 7.2, 2, math.exp(-3.6), True))
 
 
+def test_an_empty_group_adds_no_degree_of_freedom(spark):
+    found = hypothesis.kruskal_wallis_test(grouped(spark, [1], [2], [3]), "x", "number", 4)
+    assert rows_of(found, "number", "dof") == [(0, 2), (1, 2), (2, 2)]
+
+
 def test_rank_tests_are_undefined_when_all_values_tie(spark):
     rows = grouped(spark, [4, 4], [4, 4, 4])
     tests = (hypothesis.mann_whitney_test(rows, "x", "number"), hypothesis.kruskal_wallis_test(rows, "x", "number", 2))

@@ -23,10 +23,10 @@ def test_t_closed_forms(t):
     assert t_two_sided(-t, 2) == closely(1 - t / math.sqrt(2 + t * t))
 
 
-@pytest.mark.parametrize("dof", [6, 500, 3e4, 1e6, 1e8, 1e12])
+@pytest.mark.parametrize("dof", [6, 500, 3e4, 1e6, 1e8, 1e9 + 1, 1e12, 1e16])
 @pytest.mark.parametrize("f", [0.2, 1, 27])
 def test_f_closed_form_holds_for_any_number_of_rows(f, dof):
-    assert f_tail(f, 2, dof) == closely(math.exp(-dof / 2 * math.log1p(2 * f / dof)), rel=1e-7)
+    assert f_tail(f, 2, dof) == closely(math.exp(-dof / 2 * math.log1p(2 * f / dof)))
 
 
 @pytest.mark.parametrize("dof", [1e8, 9e8, 1e13])
@@ -34,6 +34,12 @@ def test_t_approaches_the_normal_distribution(dof):
     assert t_two_sided(2.5, dof) == closely(2 * NormalDist().cdf(-2.5), rel=1e-6)
 
 
+@pytest.mark.parametrize("dof", [1e8, 1e9, 1e9 + 1, 3e10, 1e14])
+def test_far_tails_of_t_keep_their_distance_from_the_normal_at_every_size(dof):
+    excess = NormalDist().pdf(30) * (30**3 + 30) / (2 * dof)
+    assert t_two_sided(30, dof) - 2 * normal_tail(30) == closely(excess, rel=2e-3)
+
+
 def test_extremes():
     assert t_two_sided(0, 5) == chi_square_tail(0, 0) == 1
     assert normal_tail(37.2) == chi_square_tail(5000, 3) == t_two_sided(200, 1e5) == 0

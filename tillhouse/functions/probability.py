@@ -2,11 +2,15 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from decimal import Decimal, localcontext
 from itertools import count
 from statistics import NormalDist, fmean
 
 SMALLEST_P_VALUE = 1e-300
 
+# Continued fractions are worked out to this many digits, and until half of them have settled.
+_DIGITS = 80
+
 # Polynomial coefficients of Royston's Shapiro-Wilk approximation (AS R94), lowest power first.
 _OUTER_WEIGHTS = (
     (0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056),
@@ -45,15 +49,13 @@ def f_tail(statistic: float, dof_between: float, dof_within: float) -> float:
     """The upper tail of the F distribution."""
     if statistic <= 0:
         return 1.0
-    weighted = dof_between * statistic
-    if dof_within > 1e9:
-        # Here the chi-square limit is closer than double precision lets the exact form come.
-        return chi_square_tail(weighted, dof_between)
-    a, b = dof_within / 2, dof_between / 2
-    x, rest = dof_within / (dof_within + weighted), weighted / (dof_within + weighted)
-    if x < (a + 1) / (a + b + 2):
-        return _floored(_incomplete_beta(a, b, x, rest))
-    return 1 - _incomplete_beta(b, a, rest, x)
+    # With billions of rows x lies so close to 1 that the fraction's terms cancel in double precision.
+    with localcontext(prec=_DIGITS):
+        a, b = Decimal(dof_within) / 2, Decimal(dof_between) / 2
+        x = a / (a + b * Decimal(statistic))
+        if x < (a + 1) / (a + b + 2):
+            return _floored(_incomplete_beta(a, b, x))
+        return 1 - _incomplete_beta(b, a, 1 - x)
 
 
 def t_two_sided(statistic: float, dof: float) -> float:
@@ -95,16 +97,16 @@ def _shapiro_weights(n: int) -> list[float]:
     return outer + [score * scale for score in inner]
 
 
-def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
-    """The regularised incomplete beta function. ``rest`` is ``1 - x`` at full precision."""
+def _incomplete_beta(a: Decimal, b: Decimal, x: Decimal) -> float:
+    """The regularised incomplete beta function."""
 
-    def steps() -> Iterator[tuple[float, float]]:
+    def steps() -> Iterator[tuple[Decimal, int]]:
         for m in count():
             yield -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1
             yield (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)), 1
 
-    log_x, log_rest = (math.log(x), math.log1p(-x)) if x < rest else (math.log1p(-rest), math.log(rest))
-    return math.exp(a * log_x + b * log_rest - _log_beta(a, b)) / (a * _continued_fraction(1, steps()))
+    log_scale = float(a * x.ln() + b * (1 - x).ln()) - _log_beta(float(a), float(b))
+    return math.exp(log_scale) / (float(a) * _continued_fraction(1, steps()))
 
 
 def _log_beta(a: float, b: float) -> float:
@@ -116,16 +118,18 @@ def _log_beta(a: float, b: float) -> float:
     return math.lgamma(small) - growth + small / (12 * large * (a + b))
 
 
-def _continued_fraction(first: float, steps: Iterator[tuple[float, float]]) -> float:
+def _continued_fraction(first: float, steps: Iterator[tuple[float | Decimal, float]]) -> float:
     """Evaluate ``first + a1 / (b1 + a2 / (b2 + ...))`` by Lentz's method."""
-    value, forward, backward = first, first, 0.0
-    for numerator, denominator in steps:
-        forward = (denominator + numerator / forward) or 1e-300
-        backward = 1 / ((denominator + numerator * backward) or 1e-300)
-        value *= forward * backward
-        if not abs(forward * backward - 1) > 1e-15:
-            break
-    return value
+    tiny = Decimal("1e-300")
+    with localcontext(prec=_DIGITS):
+        value, forward, backward = Decimal(first), Decimal(first), Decimal(0)
+        for numerator, denominator in (map(Decimal, step) for step in steps):
+            forward = (denominator + numerator / forward) or tiny
+            backward = 1 / ((denominator + numerator * backward) or tiny)
+            value *= forward * backward
+            if not abs(float(forward * backward - 1)) > 10 ** (-_DIGITS / 2):
+                break
+    return float(value)
 
 
 def _polynomial(coefficients: Sequence[float], x: float) -> float:
