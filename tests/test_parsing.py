@@ -141,6 +141,11 @@ def test_title_case_agrees_with_python(spark):
     assert read(spark, parsing.title, fields) == {field: field.strip().title() or None for field in fields}
 
 
+def test_a_capital_that_begins_with_an_apostrophe_leaves_no_space(spark):
+    fields = ["\u0149a", "x-\u0149 \u0149", "x \u02bca"]
+    assert read(spark, parsing.title, fields) == {field: field.title() for field in fields}
+
+
 def test_very_long_fields_are_read_whole(spark):
     long = "ab " * 20_000 + " " * 20_000 + "c"
     assert read(spark, parsing.title, [long]) == {long: long.title()}

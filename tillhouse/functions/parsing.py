@@ -61,10 +61,11 @@ def upper(field: str) -> str:
 def title(field: str) -> str:
     """Trimmed text in which each run of letters starts with a capital, as in ``Tank-Tops``."""
     # initcap starts a word only after a space, so each run borrows one and gives it back.
+    # One letter, U+0149, has a capital form that begins with an apostrophe.
     spaced = f"regexp_replace({trimmed(field)}, r'{_CASED}+', ' $0')"
     return rf"""CASE
         WHEN {field} RLIKE r'^[A-Z][a-z]*+([ -][A-Z][a-z]*+)?\z' THEN {field}
-        WHEN NOT {matches(field, "")} THEN regexp_replace(initcap({spaced}), r' (?={_CASED})', '')
+        WHEN NOT {matches(field, "")} THEN regexp_replace(initcap({spaced}), r' (?=[^ ]?{_CASED})', '')
     END"""
 
 
