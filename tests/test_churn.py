@@ -120,3 +120,23 @@ def test_sixty_days_is_not_yet_churn_and_a_short_history_is_not_modelled(spark,
     reports = dict(analysis.score_churn(Lake(spark, tmp_path / "lake"), model(spark, raw_dir), folds=5))
     assert "span 60 days" in reports.pop("churn_feasibility").first().skipped_because
     assert [report.count() for report in reports.values()] == [0, 0, 0, 0]
+
+
+@pytest.mark.parametrize(
+    ("churned", "active", "reason", "areas"),
+    [(0, 0, "no buyer has", 0), (0, 40, "one class", 0), (3, 0, "one class", 0), (1, 40, "", 0), (3, 40, "", 3)],
+)
+def test_too_few_buyers_with_an_age_are_no_error(spark, shop, tmp_path, churned, active, reason, areas):
+    for n in range(80):
+        has_age, day = (n < churned, "2024-01-05") if n < 40 else (n - 40 < active, "2024-12-01")
+        shop.add("customers", customer_id=n, age_range="25-34" if has_age else "")
+        shop.add("sales", copies=2, sale_id=n, customer_id=n, sale_date=day)
+    reports = analysis.score_churn(Lake(spark, tmp_path / "lake"), model(spark, shop.write(tmp_path / "raw")), folds=5)
+
+    verdict, buyers, scores = reports["churn_feasibility"].first(), churned + active, reports["churn_scores"].collect()
+    assert verdict.can_model and (reason in verdict.skipped_because if reason else verdict.skipped_because is None)
+    assert len(scores) == buyers and reports["churn_coefficients"].count() == 8 * (buyers > 0)
+    assert not reason or all(abs(row.churn_probability - row.churn) < 1e-6 for row in scores)
+    assert reports["churn_metrics"].count() == 4 * (buyers >= 5)
+    folds = reports["churn_cross_validation"].toPandas()
+    assert (sorted(folds.fold), folds.test_rows.sum(), folds.roc_auc.count()) == ([1, 2, 3, 4, 5], buyers, areas)

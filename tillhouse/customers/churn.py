@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import concurrently
 from tillhouse.customers.features import buyer_features, customer_base
-from tillhouse.functions.columns import constant_table, named, percentage
+from tillhouse.functions.columns import constant_table, named, percentage, with_labels
 from tillhouse.operators import classification
 from tillhouse.operators.classification import LogisticModel, fit_balanced_logistic
 from tillhouse.operators.joins import balanced_join
@@ -32,16 +32,25 @@ _MEASURED = ("frequency", "monetary", "avg_order_value", "tenure_days", "discoun
 _ENCODED = {"age_range_enc": "age_range", "country_enc": "country", "channel_enc": "preferred_channel"}
 FEATURES = (*_MEASURED, *_ENCODED)
 
-_NO_MODEL = LogisticModel(scales={}, coefficients={}, intercept=0.0)
+_NO_MODEL = LogisticModel(scales={}, coefficients={}, intercept=0.0, is_fitted=False)
 
 
 @dataclass(frozen=True)
 class ChurnScores:
-    """The fitted model and the customers it scored. Both are empty where no model could be fitted."""
+    """The model and the customers it scored. Both are empty where there is nobody to score."""
 
     model: LogisticModel
     customers: DataFrame
 
+    @property
+    def shortcoming(self) -> str | None:
+        """Why nothing could be learned from buyers who passed the ``feasibility`` check, or None."""
+        if self.model.is_fitted:
+            return None
+        if not self.model.coefficients:
+            return "no buyer has an age range"
+        return "the training buyers, who all need an age range, are of one class"
+
 
 def feasibility(base: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """One row that sizes up a ``customer_base`` and says whether it can support a churn model."""
@@ -112,7 +121,7 @@ def split(examples: DataFrame, test_share: float = 0.2, seed: int = SEED) -> Dat
 def score(examples: DataFrame, can_model: bool, test_share: float = 0.2, seed: int = SEED) -> ChurnScores:
     """Fit on the training rows of ``churn_features`` and score all of them."""
     rows = split(examples.where(F.lit(can_model)), test_share, seed)
-    model = fit_balanced_logistic(rows.where("split = 'train'"), FEATURES, "churn") if can_model else _NO_MODEL
+    model = _NO_MODEL if rows.isEmpty() else fit_balanced_logistic(rows.where("split = 'train'"), FEATURES, "churn")
     scored = rows.select("customer_id", "churn", "split", *named(churn_probability=model.probability))
     return ChurnScores(model, scored.select("*", *named(predicted_churn="int(churn_probability > 0.5)")))
 
@@ -146,19 +155,24 @@ def coefficients(scores: ChurnScores) -> DataFrame:
 
 
 def cross_validate(examples: DataFrame, can_model: bool, folds: int = 5, seed: int = SEED) -> DataFrame:
-    """ROC AUC of each stratified fold under a model, scaling included, fitted on the other folds."""
+    """ROC AUC of each stratified fold under a model, scaling included, fitted on the other folds.
+
+    The area is null where the fold, or the other folds together, lack a class.
+    """
     dealt = classification.stratified_folds(examples.where(F.lit(can_model)), "churn", "customer_id", folds, seed)
-    trainings = (dealt.where(f"fold <> {fold}") for fold in range(1, folds + 1))
-    fits = [partial(fit_balanced_logistic, train, FEATURES, "churn") for train in trainings]
-    models = concurrently(fits) if can_model else [_NO_MODEL]
+    numbers = range(1, folds + 1) if can_model else ()
+    trainings = (dealt.where(f"fold <> {fold}") for fold in numbers)
+    models = concurrently(partial(fit_balanced_logistic, train, FEATURES, "churn") for train in trainings)
     scored = union_all(
-        dealt.where(f"fold = {fold}").select("fold", "churn", *named(probability=model.probability))
-        for fold, model in enumerate(models, 1)
+        dealt.where(f"fold = {slot + 1}").select("churn", *named(slot="fold - 1", probability=model.probability))
+        for slot, model in enumerate(models or [_NO_MODEL])
     )
-    # The windows span one row per fold.
-    return classification.roc_auc(scored, "churn", "probability", ["fold"]).select(
+    labels = [{"fold": fold, "is_fitted": model.is_fitted} for fold, model in zip(numbers, models)]
+    areas = classification.roc_auc(scored, "churn", "probability", ["slot"])
+    by_fold = with_labels(areas, "slot", labels, "fold INT, is_fitted BOOLEAN").select(
         "fold",
-        *named(test_rows="total", test_churned="positives"),
-        "roc_auc",
-        *named(mean_auc="avg(roc_auc) OVER ()", std_auc="stddev_pop(roc_auc) OVER ()"),
+        *named(test_rows="coalesce(total, 0)", test_churned="coalesce(positives, 0)"),
+        *named(roc_auc="if(is_fitted, roc_auc, NULL)"),
     )
+    # The windows span one row per fold.
+    return by_fold.select("*", *named(mean_auc="avg(roc_auc) OVER ()", std_auc="stddev_pop(roc_auc) OVER ()"))

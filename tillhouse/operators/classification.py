@@ -13,6 +13,8 @@ from tillhouse.operators.ordering import deal_by_class
 from tillhouse.operators.ranks import rank_sums
 from tillhouse.operators.scaling import Scale, fit_scales
 
+_CERTAIN_LOG_ODDS = 20.0
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -21,6 +23,7 @@ class LogisticModel:
     scales: dict[str, Scale]
     coefficients: dict[str, float]
     intercept: float
+    is_fitted: bool = True
 
     @property
     def probability(self) -> str:
@@ -44,11 +47,16 @@ def stratified_folds(rows: DataFrame, label: str, key: str, folds: int, seed: in
 def fit_balanced_logistic(
     train: DataFrame, features: Sequence[str], label: str, max_iterations: int = 500
 ) -> LogisticModel:
-    """Minimise the summed log loss, both classes weighing alike, plus half the squared coefficients."""
+    """Minimise the summed log loss, both classes weighing alike, plus half the squared coefficients.
+
+    With one class the loss has no minimum. The model is then its limit, which is sure of that class
+    whatever the features, and it is not ``is_fitted``. Without rows it gives every chance as a half.
+    """
     scales = fit_scales(train, {name: name for name in features})
     total, positives = train.agg(*named(total="count(*)", positives=f"count_if({label} = 1)")).first()
     if not 0 < positives < total:
-        raise ValueError("A classifier needs training rows of both classes.")
+        intercept = _CERTAIN_LOG_ODDS * ((positives > 0) - (positives < total))
+        return LogisticModel(scales, dict.fromkeys(features, 0.0), intercept, is_fitted=False)
     vector = F.expr(f"array({', '.join(scales[name].applied_to(name) for name in features)})")
     weight = f"{total}L / (2 * if({label} = 1, {positives}L, {total - positives}L))"
     examples = train.select(array_to_vector(vector).alias("features"), *named(label=f"double({label})", weight=weight))
