@@ -1,6 +1,7 @@
 """Clustering and segments against brute-force NumPy and pandas."""
 
 from decimal import Decimal
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,6 @@ from tests.support import PLANS, rows_of
 from tillhouse.customers import segmentation
 from tillhouse.functions.probability import shapiro_wilk
 from tillhouse.jobs import analysis
-from tillhouse.operators import grid as grids
 from tillhouse.operators import kmeans
 from tillhouse.operators.silhouette import mean_silhouettes
 from tillhouse.plans import customers as plans
@@ -42,12 +42,14 @@ def least_inertia(points, k, starts=40):
     return best
 
 
-def exact_silhouette(points, labels):
+def exact_silhouette(points, labels, first=None):
+    """The mean silhouette of all points, or of the first ones among all."""
     members = np.eye(labels.max() + 1)[labels]
-    totals, sizes = distances(points, points) @ members, members.sum(axis=0)
-    a = (totals * members).sum(axis=1) / np.maximum(sizes[labels] - 1, 1)
-    b = np.where(members > 0, np.inf, totals / sizes).min(axis=1)
-    return np.where(sizes[labels] > 1, (b - a) / np.maximum(a, b), 0).mean()
+    axes, sizes, own = points.T.copy(), members.sum(axis=0), members[:first]
+    totals = np.array([np.sqrt(((axes - point[:, None]) ** 2).sum(axis=0)) @ members for point in points[:first]])
+    a = (totals * own).sum(axis=1) / np.maximum(own @ sizes - 1, 1)
+    b = np.where(own > 0, np.inf, totals / sizes).min(axis=1)
+    return np.where(own @ sizes > 1, (b - a) / np.maximum(a, b), 0).mean()
 
 
 def assert_is_good_clustering(points, labels, k):
@@ -59,8 +61,8 @@ def assert_is_good_clustering(points, labels, k):
     return own
 
 
-def grid_of(spark, points):
-    return grids.summarize(spark.createDataFrame(pd.DataFrame(points, columns=AXES)), AXES)
+def points_of(spark, points):
+    return kmeans.Points(spark.createDataFrame(pd.DataFrame(points, columns=AXES)), AXES)
 
 
 @pytest.fixture(scope="module")
@@ -111,24 +113,38 @@ SHAPES = {
 @pytest.mark.parametrize("shape", SHAPES)
 def test_fits_and_silhouettes_of_awkward_shapes(spark, shape):
     points = SHAPES[shape](np.random.default_rng(5))
-    grid = grid_of(spark, points)
-    fits = kmeans.fit_kmeans(grid, [2, 3, 6], "random")
-    for (k, fit), silhouette in zip(fits.items(), mean_silhouettes(grid, list(fits.values())), strict=True):
+    stored = points_of(spark, points)
+    fits = kmeans.fit_kmeans(stored, [2, 3, 6], "random")
+    for (k, fit), silhouette in zip(fits.items(), mean_silhouettes(stored, list(fits.values())), strict=True):
         labels = distances(points, fit.anchors).argmin(axis=1)
         assert fit.inertia == approx((assert_is_good_clustering(points, labels, k) ** 2).sum())
         assert silhouette == approx(exact_silhouette(points, labels), abs=0.01)
 
 
-def test_the_grid_stays_bounded(spark, monkeypatch):
-    monkeypatch.setattr(grids, "MAX_CELLS", 300)
-    grid = grid_of(spark, np.random.default_rng(6).normal(size=(5000, 3)))
-    assert len(grid.means) <= 300 and grid.weights.sum() == 5000
+def test_the_silhouette_stays_precise_for_many_widely_spread_points(spark):
+    points = np.random.default_rng(6).standard_t(3, size=(150_000, 3)) * 4
+    stored = points_of(spark, points)
+    fit = kmeans.fit_kmeans(stored, [3], starts=1, max_iterations=5)[3]
+    labels = distances(points, fit.anchors).argmin(axis=1)
+    assert mean_silhouettes(stored, [fit]) == approx([exact_silhouette(points, labels, first=2000)], abs=0.015)
+
+
+def test_every_start_is_iterated_on_the_points(spark):
+    with mock.patch.object(kmeans, "_lloyd_pass", wraps=kmeans._lloyd_pass) as passes:
+        kmeans.fit_kmeans(points_of(spark, SHAPES["one cloud"](np.random.default_rng(1))), [2, 3], max_iterations=2)
+    assert [len({centres.tobytes() for centres in call.args[1]}) for call in passes.call_args_list] == [20, 20]
+
+
+def test_only_k_means_plus_plus_favours_remote_seeds(spark):
+    points = points_of(spark, SHAPES["a speck and an outlier"](np.random.default_rng(1)))
+    remote = [(kmeans.draw_seeds(points, 2, seeding, 20, 42)[..., 0] > 1).sum() for seeding in ("random", "k-means++")]
+    assert remote[0] <= 1 and remote[1] == 20
 
 
 def test_an_empty_cluster_is_refilled(spark, monkeypatch):
     points = np.array([[0, 0, 0], [0, 0, 1], [5, 5, 5.0]])
-    monkeypatch.setattr(kmeans, "_warm_starts", lambda *_: [np.array([[1, 1, 1], [99, 99, 99.0]])])
-    assert sorted(kmeans.fit_kmeans(grid_of(spark, points), [2])[2].sizes) == [1, 2]
+    monkeypatch.setattr(kmeans, "draw_seeds", lambda *_: np.array([[[1, 1, 1], [99, 99, 99.0]]]))
+    assert sorted(kmeans.fit_kmeans(points_of(spark, points), [2], starts=1)[2].sizes) == [1, 2]
 
 
 def test_segment_profile(spark, sample_dir, segments):

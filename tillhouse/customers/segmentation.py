@@ -11,8 +11,7 @@ from tillhouse.functions.columns import constant, constant_table, exact_mean, mo
 from tillhouse.operators import hypothesis
 from tillhouse.operators.crosstab import crosstab
 from tillhouse.operators.distribution import quantiles
-from tillhouse.operators.grid import Grid, summarize
-from tillhouse.operators.kmeans import Clustering, Seeding, fit_kmeans
+from tillhouse.operators.kmeans import Clustering, Points, Seeding, fit_kmeans
 from tillhouse.operators.scaling import principal_components, standardize
 from tillhouse.operators.silhouette import mean_silhouettes
 
@@ -66,17 +65,17 @@ def pca_projection(features: DataFrame) -> DataFrame:
     return projected.select("customer_id", "pca_1", "pca_2", "explained_1", "explained_2")
 
 
-def feature_grid(features: DataFrame) -> Grid:
+def feature_points(features: DataFrame) -> Points:
     """The scaled customers, ready to be clustered any number of times."""
-    return summarize(scale_features(features), list(SCALED_FEATURES))
+    return Points(scale_features(features), list(SCALED_FEATURES))
 
 
 def cluster_customers(features: DataFrame, k: int, seed: int = SEED) -> tuple[DataFrame, Clustering]:
     """Customer features with ``cluster`` and ``distance`` for a given number of clusters, and the fit."""
-    grid = feature_grid(features)
-    fit = fit_kmeans(grid, [k], seed=seed)[k]
+    points = feature_points(features)
+    fit = fit_kmeans(points, [k], seed=seed)[k]
     logger.info("Fitted %d clusters with inertia %.6g and centres %s", fit.k, fit.inertia, fit.means.round(4).tolist())
-    return fit.assign(grid.points), fit
+    return fit.assign(points.rows), fit
 
 
 def cluster_centres(customers: DataFrame, fit: Clustering) -> DataFrame:
@@ -90,10 +89,10 @@ def cluster_centres(customers: DataFrame, fit: Clustering) -> DataFrame:
     return constant_table(customers.sparkSession, rows, f"cluster INT, customers BIGINT, {means}, inertia DOUBLE")
 
 
-def candidates(grid: Grid, ks: Sequence[int], seeding: Seeding, seed: int = SEED) -> list[Candidate]:
+def candidates(points: Points, ks: Sequence[int], seeding: Seeding, seed: int = SEED) -> list[Candidate]:
     """A scored clustering for each k that is below the number of distinct customers' points."""
-    fits = list(fit_kmeans(grid, [k for k in ks if k < len(grid.means)], seeding, seed=seed).values())
-    return [Candidate(fit, seeding, score) for fit, score in zip(fits, mean_silhouettes(grid, fits))]
+    fits = list(fit_kmeans(points, [k for k in ks if k < points.count], seeding, seed=seed).values())
+    return [Candidate(fit, seeding, score) for fit, score in zip(fits, mean_silhouettes(points, fits))]
 
 
 def best(among: Sequence[Candidate]) -> Candidate:
@@ -101,7 +100,7 @@ def best(among: Sequence[Candidate]) -> Candidate:
     return max(among, key=lambda candidate: candidate.silhouette)
 
 
-def comparison(grid: Grid, among: Sequence[Candidate]) -> DataFrame:
+def comparison(points: Points, among: Sequence[Candidate]) -> DataFrame:
     """The candidates side by side, with the best one marked."""
     rows = (
         {
@@ -115,20 +114,20 @@ def comparison(grid: Grid, among: Sequence[Candidate]) -> DataFrame:
         for candidate in among
     )
     columns = "k INT, seeding STRING, inertia DOUBLE, silhouette DOUBLE, cluster_sizes ARRAY<BIGINT>, is_best BOOLEAN"
-    return constant_table(grid.points.sparkSession, rows, columns)
+    return constant_table(points.rows.sparkSession, rows, columns)
 
 
-def choose_clustering(grid: Grid, seed: int = SEED) -> tuple[Clustering, list[Candidate], list[Candidate]]:
+def choose_clustering(points: Points, seed: int = SEED) -> tuple[Clustering, list[Candidate], list[Candidate]]:
     """Pick k from random starts, then let k-means++ challenge that fit.
 
     Returns the winner, the candidates for k and the two finalists. With too few distinct customers
     to compare values of k, there are no candidates and all customers form one cluster.
     """
-    by_count = candidates(grid, CLUSTER_COUNTS, "random", seed)
+    by_count = candidates(points, CLUSTER_COUNTS, "random", seed)
     if not by_count:
-        return fit_kmeans(grid, [1], seed=seed)[1], [], []
+        return fit_kmeans(points, [1], seed=seed)[1], [], []
     holder = best(by_count)
-    finalists = [*candidates(grid, [holder.fit.k], "k-means++", seed), holder]
+    finalists = [*candidates(points, [holder.fit.k], "k-means++", seed), holder]
     return best(finalists).fit, by_count, finalists
 
 

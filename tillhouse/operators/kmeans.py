@@ -1,45 +1,57 @@
-"""K-means for many starts and many values of k at the price of a few passes over the points.
+"""K-means for many starts and many values of k at the price of one fit's passes over the points.
 
-Fitting each start by itself would take dozens of passes per start. Instead each start first
-settles on the bounded grid summary of the points, much as MLlib settles its own initial centres on
-a small weighted set. One pass over all points then measures every start, and Lloyd's algorithm
-carries the best one of each k on over all points, as a Spark aggregate that serves all k at once.
+Every start runs Lloyd's algorithm on all points until it has converged. The starts advance in step,
+so one Spark job serves an iteration of them all, and only sums per cluster leave the tasks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import constant, named
-from tillhouse.operators.grid import Grid
+from tillhouse.sources.scratch import materialize
 
 Seeding = Literal["random", "k-means++"]
 
-# A fit is final once at most this share of the points is nearer to another cluster's mean.
-SETTLED_SHARE = 0.005
+# A start has converged once moving its centres to their means takes less than this share off the inertia.
+TOLERANCE = 1e-5
 
-_RELOCATIONS_PER_CENTRE = 3
+
+class Points:
+    """The ``rows`` to be clustered, and a stored table of their ``count`` distinct points with a ``weight`` each."""
+
+    def __init__(self, rows: DataFrame, features: Sequence[str]):
+        self.rows, self.features = rows, tuple(features)
+        self.distinct = materialize(rows.groupBy(*features).agg(*named(weight="double(count(*))")))
+        self.count = self.distinct.count()
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """A point belongs to the cluster of its nearest anchor; ``means`` are the means of those clusters."""
+    """A point belongs to the cluster of its nearest anchor. ``means`` and ``inertias`` describe those clusters."""
 
     features: tuple[str, ...]
     anchors: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
-    inertia: float
+    inertias: np.ndarray
 
     @property
     def k(self) -> int:
         """The number of clusters."""
         return len(self.anchors)
 
+    @property
+    def inertia(self) -> float:
+        """The sum of all points' squared distances to their cluster's mean."""
+        return float(self.inertias.sum())
+
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's ``cluster`` and its ``distance`` to that cluster's mean."""
         placed = points.select("*", _centres(self.anchors).alias("anchors"), _centres(self.means).alias("means"))
@@ -55,129 +67,101 @@ def nearest_centre(features: Sequence[str], centres: str, most: int) -> str:
 
 
 def fit_kmeans(
-    grid: Grid,
+    points: Points,
     ks: Iterable[int],
     seeding: Seeding = "k-means++",
     starts: int = 10,
     max_iterations: int = 300,
     seed: int = 42,
 ) -> dict[int, Clustering]:
-    """For each k, the clustering of the grid's points with the least inertia among the starts.
+    """For each k, the clustering with the least inertia among the starts.
 
     Where there are fewer than k distinct points, each is a cluster.
     """
-    if not len(grid.means):
-        origin = np.zeros((1, len(grid.features)))
-        return dict.fromkeys(ks, Clustering(grid.features, origin, origin, np.zeros(1, dtype=int), 0.0))
-
-    started = [
-        (k, centres)
-        for k in sorted(ks)
-        for centres in _warm_starts(grid, k, seeding, starts, max_iterations, np.random.default_rng([seed, k]))
-    ]
-    fits: dict[int, Clustering] = {}
-    for (k, _), (fit, _) in zip(started, _lloyd_pass(grid, [centres for _, centres in started])):
-        # Sums differ in their last bits from run to run, which must not decide between equal fits.
-        if k not in fits or np.float32(fit.inertia) < np.float32(fits[k].inertia):
-            fits[k] = fit
-
-    unsettled = list(fits)
-    for _ in range(1, max_iterations):
-        unsettled = [k for k in unsettled if not _is_fixed_point(fits[k])]
-        if not unsettled:
+    ks = sorted(ks)
+    if not (points.count and ks):
+        origin = np.zeros((1, len(points.features)))
+        return dict.fromkeys(ks, Clustering(points.features, origin, origin, np.zeros(1, dtype=int), np.zeros(1)))
+
+    seeds = draw_seeds(points, min(ks[-1], points.count), seeding, starts, seed)
+    running = {(k, start): seeds[start, :k] for k in ks for start in range(starts)}
+    fits: dict[tuple[int, int], Clustering] = {}
+    for _ in range(max_iterations):
+        passed = dict(zip(running, _lloyd_pass(points, list(running.values()))))
+        fits |= {run: fit for run, (fit, _) in passed.items()}
+        running = {run: centres for run, result in passed.items() if (centres := _next_centres(*result)) is not None}
+        if not running:
             break
-        results = _lloyd_pass(grid, [_next_centres(grid, fits[k]) for k in unsettled], [fits[k] for k in unsettled])
-        for k, (fit, moved) in zip(list(unsettled), results):
-            if fits[k].sizes.all() and moved <= SETTLED_SHARE * fit.sizes.sum():
-                unsettled.remove(k)
-            else:
-                fits[k] = fit
-    return fits
-
-
-def _is_fixed_point(fit: Clustering) -> bool:
-    return fit.sizes.all() and np.allclose(fit.means, fit.anchors, rtol=0, atol=1e-12)
-
-
-def _lloyd_pass(
-    grid: Grid, models: Sequence[np.ndarray], earlier: Sequence[Clustering] = ()
-) -> list[tuple[Clustering, int]]:
-    """The clustering by each set of centres, and how many points it takes from their ``earlier`` cluster."""
-    if not models:
-        return []
-    features, most = grid.features, max(map(len, models))
-    entries = [{"model": model, "now": centres.ravel().tolist()} for model, centres in enumerate(models)]
-    for entry, fit in zip(entries, earlier):
-        entry["before"] = fit.anchors.ravel().tolist()
-    listed = constant(entries, "ARRAY<STRUCT<model INT, now ARRAY<DOUBLE>, before ARRAY<DOUBLE>>>")
-    places = named(
-        cluster=nearest_centre(features, "now", most),
-        earlier=nearest_centre(features, "before", most) if earlier else "int(NULL)",
-    )
-    totals = named(
-        size="count(*)",
-        mean=f"array({', '.join(f'avg({name})' for name in features)})",
-        inertia=f"count(*) * ({' + '.join(f'var_pop({name})' for name in features)})",
-        moved="count_if(cluster <> earlier)",
-    )
-    placed = grid.points.select(*features, F.inline(listed)).select("model", *features, *places)
-    clusters = placed.groupBy("model", "cluster").agg(*totals).collect()
+    # Sums differ in their last bits from run to run, which must not decide between equal fits.
+    return {k: min((fits[k, start] for start in range(starts)), key=lambda fit: np.float32(fit.inertia)) for k in ks}
+
 
+def draw_seeds(points: Points, k: int, seeding: Seeding, starts: int, seed: int) -> np.ndarray:
+    """``k`` different points for each start: all equally likely, or by squared distance to those drawn before.
+
+    Each draw is a race in which a point's time comes from its hash, so storage order plays no part.
+    """
+    features, drawn = points.features, [[] for _ in range(starts)]
+    rounded = ", ".join(f"rint({name} * 1e7)" for name in features)
+    gap = f"coalesce(array_min({_squared_distances(features, 'drawn', k)}), 1)"
+    chance = f"(shiftrightunsigned(xxhash64({int(seed)}L, start, size(drawn), {rounded}), 11) + 1) / pow(2, 53)"
+    time = f"try_divide(-ln({chance}), weight * {f'sign({gap})' if seeding == 'random' else gap})"
+    winner = F.expr(f"min_by(array({', '.join(features)}), {time})")
+    for _ in range(k):
+        so_far = F.posexplode(constant(drawn, "ARRAY<ARRAY<DOUBLE>>")).alias("start", "drawn")
+        for start, point in points.distinct.select("*", so_far).groupBy("start").agg(winner).collect():
+            drawn[start] += point
+    return np.reshape(drawn, (starts, k, len(features)))
+
+
+def _lloyd_pass(points: Points, models: Sequence[np.ndarray]) -> list[tuple[Clustering, np.ndarray]]:
+    """The clustering by each set of centres, and the point that is farthest from its centre."""
+    width = len(points.features)
+
+    # Nested and self-contained, so that executors need no copy of this package.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, farthest = [np.zeros((2 + width, len(centres))) for centres in models], [[] for _ in models]
+        for batch in batches:
+            *axes, weights = (column.to_numpy() for column in batch.columns)
+            for model, centres in enumerate(models):
+                owners = sum((axis[:, None] - own) ** 2 for axis, own in zip(axes, centres.T)).argmin(axis=1)
+                offsets = [axis - own[owners] for axis, own in zip(axes, centres.T)]
+                squared = sum(offset**2 for offset in offsets)
+                sums[model] += [np.bincount(owners, weights * term, len(centres)) for term in (1, squared, *offsets)]
+                farthest[model] = max(farthest[model], [values[squared.argmax()] for values in (squared, *axes)])
+        lists = pa.list_(pa.float64())
+        yield pa.record_batch({"sums": pa.array(map(np.ravel, sums), lists), "farthest": pa.array(farthest, lists)})
+
+    per_task = points.distinct.mapInArrow(add_up, "sums ARRAY<DOUBLE>, farthest ARRAY<DOUBLE>").collect()
     results = []
     for model, centres in enumerate(models):
-        own = [row for row in clusters if row.model == model]
-        means, sizes = centres.copy(), np.zeros(len(centres), dtype=int)
-        for row in own:
-            means[row.cluster], sizes[row.cluster] = row.mean, row.size
-        fit = Clustering(features, centres, means, sizes, sum(row.inertia for row in own))
-        results.append((fit, sum(row.moved for row in own)))
+        own = per_task[model :: len(models)]
+        sizes, squared, *offsets = np.sum([row.sums for row in own], axis=0).reshape(2 + width, -1)
+        shifts = np.transpose(offsets) / np.maximum(sizes, 1)[:, None]
+        inertias = np.maximum(squared - sizes * (shifts**2).sum(axis=1), 0)
+        fit = Clustering(points.features, centres, centres + shifts, sizes.astype(int), inertias)
+        results.append((fit, np.array(max(row.farthest for row in own)[1:])))
     return results
 
 
-def _next_centres(grid: Grid, fit: Clustering) -> np.ndarray:
-    """The cluster means, with an empty cluster's centre moved to the point that is served worst."""
-    centres = fit.means.copy()
-    if not fit.sizes.all():
-        farthest = fit.assign(grid.points.select(*fit.features)).orderBy(F.desc("distance"), *fit.features).first()
-        centres[fit.sizes.argmin()] = [farthest[name] for name in fit.features]
-    return centres
-
-
-def _warm_starts(
-    grid: Grid, k: int, seeding: Seeding, starts: int, max_iterations: int, rng: np.random.Generator
-) -> list[np.ndarray]:
-    """The distinct sets of centres that the starts settle at on the grid."""
-    cells, weights = grid.means, grid.weights
-    if k >= len(cells):
-        return [cells]
-
-    def squared(centres: np.ndarray) -> np.ndarray:
-        return sum((centres[:, [axis]] - cells[:, axis]) ** 2 for axis in range(cells.shape[1]))
-
-    def cost(centres: np.ndarray) -> np.float32:
-        return np.float32(squared(centres).min(axis=0) @ weights)
-
-    def settle(centres: np.ndarray) -> np.ndarray:
-        while len(centres) < k:
-            pull = squared(centres).min(axis=0) * weights
-            centres = np.vstack([centres, rng.choice(cells, p=pull / pull.sum())])
-        owners = None
-        for _ in range(max_iterations):
-            owners, earlier = squared(centres).argmin(axis=0), owners
-            if np.array_equal(owners, earlier):
-                break
-            mass = np.bincount(owners, weights, k)[:, None]
-            sums = np.column_stack([np.bincount(owners, weights * axis, k) for axis in cells.T])
-            centres = np.where(mass > 0, sums / np.maximum(mass, 1), centres)
-        return centres[np.lexsort(centres.round(9).T)]
-
-    drawn = k if seeding == "random" else 1
-    settled = [settle(rng.choice(cells, drawn, replace=False, p=weights / weights.sum())) for _ in range(starts)]
-    settled.sort(key=cost)
-    # A small, remote group is easily missed by every start; moving one centre at a time finds it.
-    for attempt in range(_RELOCATIONS_PER_CENTRE * k if k > 1 else 0):
-        settled[0] = min(settled[0], settle(np.delete(settled[0], attempt % k, axis=0)), key=cost)
-    return list({centres.round(9).tobytes(): centres for centres in settled}.values())
+def _next_centres(fit: Clustering, farthest: np.ndarray) -> np.ndarray | None:
+    """The cluster means, or nothing once the start has converged.
+
+    Lloyd's steps alone neither refill an empty cluster nor reach a lone outlier. So when merging two
+    clusters costs less than the farthest point does, they are merged and that point gets a centre.
+    """
+    sizes, means = fit.sizes.astype(float), fit.means.copy()
+
+    def merging_cost(pair: tuple[int, int]) -> float:
+        a, b = pair
+        return sizes[a] * sizes[b] / max(sizes[a] + sizes[b], 1) * ((means[a] - means[b]) ** 2).sum()
+
+    pair = min(combinations(range(fit.k), 2), key=merging_cost, default=None)
+    if pair and merging_cost(pair) < ((means[sizes > 0] - farthest) ** 2).sum(axis=1).min():
+        both = list(pair)
+        means[both] = sizes[both] @ means[both] / max(sizes[both].sum(), 1), farthest
+        return means
+    return means if sizes @ ((means - fit.anchors) ** 2).sum(axis=1) > TOLERANCE * fit.inertia else None
 
 
 def _squared_distances(features: Sequence[str], centres: str, most: int) -> str:

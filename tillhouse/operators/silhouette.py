@@ -7,52 +7,81 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import constant, named
-from tillhouse.operators.grid import Grid, cell_columns
-from tillhouse.operators.kmeans import Clustering, nearest_centre
+from tillhouse.operators.kmeans import Clustering, Points, nearest_centre
+from tillhouse.sources.scratch import materialize
 
+# Cells per root-mean-square radius of a cluster, whatever the number of points. They widen away from
+# the cluster's mean, so a long tail adds cells only by its logarithm.
+CELLS_PER_RADIUS = 4
 
-def mean_silhouettes(grid: Grid, clusterings: Sequence[Clustering]) -> list[float]:
-    """The mean silhouette of each clustering of the grid's points; each needs two or more clusters.
+
+def mean_silhouettes(points: Points, clusterings: Sequence[Clustering]) -> list[float]:
+    """The mean silhouette of each clustering of the points; each needs two or more clusters.
 
     Points are pooled by cluster and grid cell. The mean distance between two pools follows from
-    their means and variances to second order, and is exact when each pool is a single point.
+    their means and variances to second order, and is exact when each pool is a single point. Each
+    two clusters are compared in a task of their own.
     """
     if not clusterings:
         return []
-    features = list(grid.features)
-    anchors = constant([fit.anchors.ravel().tolist() for fit in clusterings], "ARRAY<ARRAY<DOUBLE>>")
-    cluster = nearest_centre(features, "anchors", max(fit.k for fit in clusterings))
-    pools = (
-        grid.points.select(*features, F.posexplode(anchors).alias("model", "anchors"))
-        .select("model", *features, *named(cluster=cluster))
-        .groupBy("model", "cluster", *cell_columns(features, grid.resolution))
-        .agg(
-            *named(n="count(*)", variance=" + ".join(f"var_pop({name})" for name in features)),
-            *named(**{name: f"avg({name})" for name in features}),
-        )
-    )
+    features = list(points.features)
 
     # Nested and self-contained, so that executors need no copy of this package.
-    def score(pool: pd.DataFrame) -> pd.DataFrame:
-        means, n = pool[features].to_numpy(), pool["n"].to_numpy()
-        own = pd.factorize(pool["cluster"])[0]
-        # Only spread across the line between two pools lengthens their mean distance.
-        across = pool["variance"].to_numpy() * (1 - 1 / len(features))
-        members = np.eye(own.max() + 1)[own] * n[:, None]
-        totals = np.empty_like(members)
-        for block in np.array_split(np.arange(len(pool)), len(pool) // 256 + 1):
-            squared = sum((means[block, axis, None] - means[:, axis]) ** 2 for axis in range(len(features)))
-            totals[block] = np.sqrt(squared + across[block, None] + across) @ members
-        sizes = members.sum(axis=0)
-        inside = totals[np.arange(len(pool)), own] / np.maximum(sizes[own] - 1, 1)
-        outside = np.where(members > 0, np.inf, totals / sizes).min(axis=1)
-        widths = np.where(sizes[own] > 1, (outside - inside) / np.maximum(inside, outside), 0)
-        return pd.DataFrame({"model": [pool["model"].iloc[0]], "silhouette": [np.average(widths, weights=n)]})
-
-    by_model = pools.repartition(len(clusterings), "model").groupBy("model")
-    scores = dict(by_model.applyInPandas(score, "model INT, silhouette DOUBLE").collect())
+    def mean_distances(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        totals = []
+        for start in range(0, len(own), 256):
+            block = own[start : start + 256]
+            squared = sum(np.subtract.outer(block[name].values, others[name].values) ** 2 for name in features)
+            # Only spread across the line between two pools lengthens their mean distance.
+            squared += np.add.outer(block.variance.values, others.variance.values) * (1 - 1 / len(features))
+            totals += list(np.sqrt(squared) @ others.n.values)
+        partners = others.n.sum() - (own.cluster == own.target)
+        return own[["model", "cluster", "target", "pool", "n"]].assign(total=totals, partners=partners)
+
+    pools, pair = _pools(points, clusterings), ("model", "cluster", "target")
+    tasks = points.distinct.sparkSession.sparkContext.defaultParallelism
+    sources = pools.selectExpr("*", "explode(sequence(0, k - 1)) AS target")
+    targets = pools.withColumnRenamed("cluster", "target").selectExpr("*", "explode(sequence(0, k - 1)) AS cluster")
+    sources, targets = (df.toDF(*df.columns).repartition(tasks, *pair).groupBy(*pair) for df in (sources, targets))
+    columns = "model INT, cluster INT, target INT, pool BIGINT, n DOUBLE, total DOUBLE, partners DOUBLE"
+    distances = named(
+        inside="min(try_divide(total, partners)) FILTER (WHERE target = cluster)",
+        outside="min(try_divide(total, partners)) FILTER (WHERE target <> cluster)",
+    )
+    by_pool = sources.cogroup(targets).applyInPandas(mean_distances, columns).groupBy("model", "pool", "n")
+    width = "coalesce(try_divide(outside - inside, greatest(inside, outside)), 0)"
+    scores = dict(by_pool.agg(*distances).groupBy("model").agg(F.expr(f"sum(n * {width}) / sum(n)")).collect())
     # Noise in the last bits of a sum must not break a tie between equal clusterings.
     return [round(scores[model], 10) for model in range(len(clusterings))]
+
+
+def _pools(points: Points, clusterings: Sequence[Clustering]) -> DataFrame:
+    """For each clustering, the weight ``n``, the mean and the total ``variance`` of the points in each cell."""
+    features = points.features
+    entries = [
+        {
+            "model": model,
+            "k": fit.k,
+            "anchors": fit.anchors.ravel().tolist(),
+            "means": fit.means.tolist(),
+            "radii": np.sqrt(fit.inertias / np.maximum(fit.sizes, 1)).tolist(),
+        }
+        for model, fit in enumerate(clusterings)
+    ]
+    fields = "model INT, k INT, anchors ARRAY<DOUBLE>, means ARRAY<ARRAY<DOUBLE>>, radii ARRAY<DOUBLE>"
+    listed = points.distinct.select("*", F.inline(constant(entries, f"ARRAY<STRUCT<{fields}>>")))
+    placed = listed.select("*", *named(cluster=nearest_centre(features, "anchors", max(fit.k for fit in clusterings))))
+    offsets = [f"({name} - means[cluster][{axis}])" for axis, name in enumerate(features)]
+    cell = (F.expr(f"rint(asinh(try_divide({offset}, radii[cluster])) * {CELLS_PER_RADIUS})") for offset in offsets)
+
+    def mean(value: str) -> str:
+        return f"sum(weight * {value}) / sum(weight)"
+
+    variance = " + ".join(f"{mean(f'pow({offset}, 2)')} - pow({mean(offset)}, 2)" for offset in offsets)
+    moments = {"n": "sum(weight)", "variance": f"greatest({variance}, 0)", **{name: mean(name) for name in features}}
+    pooled = placed.groupBy("model", "k", "cluster", *cell).agg(*named(**moments))
+    return materialize(pooled.selectExpr("model", "k", "cluster", "monotonically_increasing_id() AS pool", *moments))
