@@ -16,8 +16,12 @@ from tests.support import (
     write_csv,
 )
 from tillhouse.jobs import full_load
-from tillhouse.jobs.load import load_raw
+from tillhouse.jobs.load import load_raw, read_typed_feeds
+from tillhouse.operators.inference import describe_types
+from tillhouse.sources import deliveries
+from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.lake import Lake
+from tillhouse.warehouse.staging import stage
 
 NOW = datetime(2025, 1, 1)
 CHANNEL_HEADER = ("channel", "description")
@@ -55,6 +59,42 @@ def test_carriage_returns_and_control_characters_survive_and_a_byte_order_mark_d
     assert channels(lake) == [("a\r\nb", "c\rd"), ("\x00e", "f\x00,"), ("short", "")]
 
 
+@pytest.mark.parametrize("split_files", [False, True])
+def test_a_line_with_surplus_fields_is_kept_whole_and_quarantined(lake, delivery, split_files):
+    too_long = ["Belmora,1,1,250", "Belmora,1,,250", "Belmora,1,7,", '"Bel,mora",1,,,', ",,,"]
+    too_long += [] if split_files else ['"Bel\nmora",1,,9']
+    lines = ["country,product_id,stock_quantity", "Belmora,1,5", '"a,b,c,d",2', "Belmora,3,", *too_long]
+    (delivery / "stock.csv").write_text("\n".join(lines))
+    load_raw(lake, delivery, split_files=split_files)
+    stored = [row[1:] for row in rows_of(lake.raw()["stock"], "row_id", *FEEDS["stock"].fields)]
+    assert stored[:3] == [("Belmora", "1", "5"), ("a,b,c,d", "2", ""), ("Belmora", "3", "")]
+    assert stored[3:] == [("", "", line) for line in too_long]
+    assert rows_of(stage("stock", lake.raw()["stock"]).where("is_valid"), "stock_quantity") == [(5,)]
+
+
+def test_many_files_are_numbered_without_shuffling_their_rows(spark, delivery, monkeypatch, capsys):
+    monkeypatch.setattr(deliveries, "FILES_PER_GROUP", 2)
+    for number in range(5):
+        write_csv(delivery / f"channels_{number}.csv", [CHANNEL_HEADER, (number, "")])
+    rows = deliveries.read_feed(spark, FEEDS["channels"], deliveries.find_delivery(spark, delivery)["channels"][::-1])
+    assert [channel for _, channel in rows_of(rows, "row_id", "channel")] == list("01234")
+    rows.explain()
+    assert "partitioning" not in capsys.readouterr().out
+
+
+def test_feeds_are_typed_by_their_own_headers_and_values(spark, delivery):
+    rows = [("id", "unit price", "a.b", "blank"), (" 7", "7", " x", "NA"), ("", "7.0", "1", "")]
+    write_csv(delivery / "stock.csv", rows)
+    typed = read_typed_feeds(spark, delivery)["stock"]
+    assert rows_of(typed) == [(None, 7.0, "1", None), (7, 7.0, " x", None)]
+    assert rows_of(describe_types(typed)) == [
+        ("a.b", "string", 2, 0, 2, None, None, None),
+        ("blank", "double", 2, 2, 0, None, None, None),
+        ("id", "bigint", 2, 1, 1, 7, 7, 7),
+        ("unit price", "double", 2, 0, 1, 7, 7, 7),
+    ]
+
+
 def test_row_ids_follow_file_names_then_lines_then_loads(lake, delivery):
     files = {"channels_a é.csv": range(3), "channels_b%20.csv": range(3, 400), "channels_c.csv": range(400, 410)}
     for name, numbers in files.items():
@@ -98,7 +138,7 @@ def test_a_stopped_load_resumes_where_it_stopped(spark, lake, tmp_path):
     with stop_before_commit_of("fact_inventory"):
         full_load.run_full_load(lake, delivery, now=NOW)
     finished = {table: lake.table(*table).folders() for table in lake.stored_tables()}
-    assert ("dwh", "fact_sales") in finished and ("dwh", "dim_customer") not in finished
+    assert {layer for layer, _ in finished} == {"raw", "staging"}
 
     restarted = Lake(spark, lake.root)
     report = full_load.run_full_load(restarted, skip_raw=True, now=NOW)

@@ -4,7 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from tests.support import PLANS, rows_of
-from tillhouse.quality.profiles import with_inferred_types
+from tillhouse.operators.inference import with_inferred_types
 from tillhouse.sources.feeds import FEEDS, read_raw
 from tillhouse.warehouse.staging import RULES, stage_all
 
@@ -69,6 +69,6 @@ def test_the_latest_snapshot_is_the_last_with_a_usable_count(spark, shop, tmp_pa
 
 def test_inferred_types_fit_every_value(spark, shop, tmp_path):
     shop.add("stock", product_id=" 7", stock_quantity="2.5").add("stock", country="N/A", product_id="NULL")
-    typed = with_inferred_types(read_raw(spark, shop.write(tmp_path)), "stock")
+    typed = with_inferred_types(read_raw(spark, shop.write(tmp_path))["stock"].select(*FEEDS["stock"].fields))
     assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double"]
     assert rows_of(typed) == [(None, None, 5), ("Belmora", 7, 2.5)]

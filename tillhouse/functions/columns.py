@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def named(**expressions: str) -> list[Column]:
@@ -52,6 +53,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def identifier(name: str) -> str:
+    """A column name in SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def constant(value: Any, data_type: str) -> Column:
     """A nested Python value as one constant, which keeps plans and generated code small."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
@@ -62,6 +68,11 @@ def constant_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], colum
     return spark.range(0, 1, 1, 1).select(F.inline(constant(list(rows), f"ARRAY<STRUCT<{columns}>>")))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A DataFrame that the optimiser knows to have no rows."""
+    return spark.range(0).select().to(schema.toNullable()).limit(0)
+
+
 def with_labels(rows: DataFrame, index: str, labels: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:
     """Swap a position in ``labels`` for that label's ``columns``. A label without rows gets one of nulls.
 

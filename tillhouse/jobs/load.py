@@ -1,14 +1,15 @@
-"""Load a delivery of CSV files into the raw layer."""
+"""Load a delivery of CSV files into the raw layer, or look at it first."""
 
 from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import utc
-from tillhouse.sources.deliveries import find_delivery, read_feed, stamp_batch
-from tillhouse.sources.feeds import FEEDS
+from tillhouse.operators.inference import with_inferred_types
+from tillhouse.sources.deliveries import find_delivery, header_fields, read_feed, read_text_fields, stamp_batch
+from tillhouse.sources.feeds import FEEDS, LazyTables, Tables
 from tillhouse.sources.lake import RAW, Lake
 
 
@@ -33,3 +34,14 @@ def load_raw(
 
     lake.store(RAW, {feed: partial(batch, feed) for feed in FEEDS}, "append" if append else "replace")
     return batch_id
+
+
+def read_typed_feeds(spark: SparkSession, source_dir: str, split_files: bool = False) -> Tables:
+    """A delivery's feeds for a first look, with fields named by their headers and typed by their values."""
+    delivery = find_delivery(spark, source_dir)
+
+    def typed(feed: str) -> DataFrame:
+        fields = header_fields(spark, delivery[feed][0])
+        return with_inferred_types(read_text_fields(spark, fields, delivery[feed], split_files))
+
+    return LazyTables(delivery, typed)

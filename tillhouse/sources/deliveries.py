@@ -6,9 +6,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.functions.columns import constant_table, named, quoted
+from tillhouse.functions.columns import constant_table, identifier, named, quoted
 from tillhouse.operators.ordering import PARTITION_SPAN
+from tillhouse.operators.sets import union_all
 from tillhouse.sources import files
 from tillhouse.sources.feeds import FEEDS, Feed
 
@@ -25,8 +27,8 @@ CSV_DIALECT = {
 # A row_id is the file's number followed by this many bits of position, enough for a file of 256 GB.
 POSITION_BITS = 38
 
-# The list of a feed's files is broadcast; at this length it takes some tens of megabytes.
-MAX_BROADCAST_FILES = 200_000
+# Files are read in groups of this many. Each group's list is broadcast, and takes a few megabytes.
+FILES_PER_GROUP = 20_000
 
 
 def find_delivery(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
@@ -42,37 +44,60 @@ def find_delivery(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
     return found
 
 
+def header_fields(spark: SparkSession, path: str) -> list[str]:
+    """The names in a file's header."""
+    return spark.read.options(**CSV_DIALECT).csv(path).columns
+
+
+def read_text_fields(
+    spark: SparkSession, fields: Sequence[str], paths: Sequence[str], split_files: bool = False
+) -> DataFrame:
+    """The lines of some files as text. A header that does not name the ``fields`` is an error.
+
+    Empty fields, and those that a short line lacks, are empty strings. A line with too many fields
+    cannot be told apart: its last field holds the whole line and the others are empty. Nothing of it
+    is lost, and staging rejects it for the fields that it lacks.
+    """
+    schema = StructType([StructField(name, StringType()) for name in (*fields, "_misfit")])
+    options = {"multiLine": not split_files, "enforceSchema": False, "columnNameOfCorruptRecord": "_misfit"}
+    parsed = spark.read.options(**CSV_DIALECT | options, columnPruning=False).schema(schema).csv(list(paths))
+    # Both short and long lines misfit. Only in a short one does added padding reach the last field.
+    last = F.col(identifier(fields[-1]))
+    padded = F.from_csv(F.concat("_misfit", F.lit(",-" * len(fields))), schema[:-1].toDDL(), {"escape": '"'})
+    is_long = F.isnotnull("_misfit") & (last.isNotNull() | padded[fields[-1]].isNull())
+    flagged = parsed.withColumn("_misfit", F.when(is_long, F.col("_misfit")))
+    leading = (F.expr(f"nvl2(_misfit, '', coalesce({identifier(name)}, ''))").alias(name) for name in fields[:-1])
+    return flagged.select(*leading, F.coalesce("_misfit", last, F.lit("")).alias(fields[-1]))
+
+
 def read_feed(
     spark: SparkSession, feed: Feed, paths: Sequence[str], after_row_id: int = 0, split_files: bool = False
 ) -> DataFrame:
-    """A feed's files as text, with each row's ``row_id`` and ``source_file``.
+    """A feed's files as in ``read_text_fields``, with each row's ``row_id`` and ``source_file``.
 
-    Empty fields read as empty strings, and a header that does not name the feed's fields is an
-    error. ``row_id`` rises through the files in name order and lies above ``after_row_id``. A
-    task reads its file or block from top to bottom, so the order comes without a sort or a shuffle.
+    ``row_id`` rises through the files in name order and lies above ``after_row_id``. A task reads
+    its file or block from top to bottom, so the order comes without a sort or a shuffle.
     """
-    dialect = CSV_DIALECT | {"multiLine": not split_files, "enforceSchema": False}
-    text = spark.read.options(**dialect).schema(feed.text_schema).csv(list(paths))
-    in_order = sorted(map(_short_path, text.inputFiles()), key=lambda path: unquote(path).split("/")[::-1])
-    first_number = (after_row_id >> POSITION_BITS) + 1
-    listing = constant_table(
-        spark,
-        (
-            {"_file": path, "_first_id": number << POSITION_BITS, "source_file": unquote(path).split("/")[-1]}
-            for number, path in enumerate(in_order, first_number)
-        ),
-        "_file STRING, _first_id BIGINT, source_file STRING",
-    )
-    located = text.select(
-        *named(**{field: f"coalesce({field}, '')" for field in feed.fields}),
-        *named(
+
+    def read_group(group: Sequence[str], first_number: int) -> DataFrame:
+        text = read_text_fields(spark, feed.fields, group, split_files)
+        uris = sorted(text.inputFiles(), key=lambda uri: _name_order(unquote(uri)))
+        numbered = (
+            {"_file": _short_path(uri), "_first_id": n << POSITION_BITS, "source_file": unquote(uri).split("/")[-1]}
+            for n, uri in enumerate(uris, first_number)
+        )
+        listing = constant_table(spark, numbered, "_file STRING, _first_id BIGINT, source_file STRING")
+        place = named(
             _file="substring_index(_metadata.file_path, '/', -2)",
             # A block has more bytes than rows, so its positions end before those of the next begin.
             _position=f"_metadata.file_block_start + monotonically_increasing_id() % {PARTITION_SPAN}",
-        ),
-    )
-    listing = F.broadcast(listing) if len(in_order) <= MAX_BROADCAST_FILES else listing.hint("merge")
-    return located.join(listing, "_file").selectExpr("_first_id + _position AS row_id", *feed.fields, "source_file")
+        )
+        located = text.select("*", *place).join(F.broadcast(listing), "_file")
+        return located.selectExpr("_first_id + _position AS row_id", *feed.fields, "source_file")
+
+    in_order, first_number = sorted(paths, key=_name_order), (after_row_id >> POSITION_BITS) + 1
+    starts = range(0, len(in_order), FILES_PER_GROUP)
+    return union_all(read_group(in_order[start : start + FILES_PER_GROUP], first_number + start) for start in starts)
 
 
 def stamp_batch(rows: DataFrame, batch_id: str, loaded_at: datetime) -> DataFrame:
@@ -80,6 +105,10 @@ def stamp_batch(rows: DataFrame, batch_id: str, loaded_at: datetime) -> DataFram
     return rows.select("*", *named(loaded_at=f"TIMESTAMP_NTZ '{loaded_at}'", batch_id=quoted(batch_id)))
 
 
+def _name_order(path: str) -> list[str]:
+    return path.split("/")[::-1]
+
+
 def _short_path(uri: str) -> str:
     """Folder and file name, which tell a delivery's files apart however the scheme is spelled."""
     return "/".join(uri.split("/")[-2:])
