@@ -3,6 +3,7 @@
 import csv
 import importlib
 import inspect
+import json
 import math
 import pkgutil
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from tillhouse import plans
 from tillhouse.operators import joins
 from tillhouse.plans.statements import statements
+from tillhouse.sources import files
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.table import Table
 
@@ -84,17 +86,50 @@ def write_csv(path, rows, **dialect):
 @contextmanager
 def stop_before_commit_of(name):
     """Make a job die once it has written, but not yet committed, the table of that name."""
-    commit = Table.commit
+    enlist = Table.enlist
 
     def dying(table, *arguments):
         if table.path.endswith(f"/{name}"):
             raise OSError("power cut")
-        commit(table, *arguments)
+        enlist(table, *arguments)
 
-    with mock.patch.object(Table, "commit", dying), pytest.raises(Exception, match="power cut"):
+    with mock.patch.object(Table, "enlist", dying), pytest.raises(Exception, match="power cut"):
         yield
 
 
+@contextmanager
+def stop_at_commit_step(step):
+    """Make a job die after it has created that many of the log entries and markers by which it commits."""
+    create, steps = files.create, count()
+
+    def dying(*arguments):
+        if next(steps) >= step:
+            raise OSError("power cut")
+        create(*arguments)
+
+    with mock.patch.object(files, "create", dying), pytest.raises(Exception, match="power cut"):
+        yield
+
+
+@contextmanager
+def logged_events(spark, folder):
+    """Write Spark's event log to a folder for a while. On leaving, the list holds its events."""
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    uri = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), uri, plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events += map(json.loads, (folder / "events").read_bytes().splitlines())
+
+
 def land(raw_dir, feed, table):
     """Add a file to a feed's folder."""
     folder = Path(raw_dir) / f"raw_{feed}.parquet"

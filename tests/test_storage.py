@@ -1,14 +1,20 @@
 """Stored tables, the lake and scratch space."""
 
+import json
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from tests.support import rows_of
-from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize, scratch_path, stored_briefly
-from tillhouse.sources.table import Table, TableNotFoundError
+from tests.support import rows_of, stop_at_commit_step
+from tillhouse.concurrency import concurrently
+from tillhouse.operators import lookup
+from tillhouse.sources import catalog, files
+from tillhouse.sources.lake import Lake, Write
+from tillhouse.sources.scratch import materialize, released_afterwards, scratch_path
+from tillhouse.sources.table import PLAIN, Layout, TableNotFoundError
+
+BY_ID = Layout(sorted_by="id", key=["id"], shown_if="NOT gone", hidden=["gone"])
 
 
 def ids(frame):
@@ -16,101 +22,161 @@ def ids(frame):
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "numbers"))
+def lake(spark, tmp_path):
+    return Lake(spark, tmp_path)
+
+
+@pytest.fixture
+def table(lake):
+    return lake.table("mart", "numbers")
+
 
+@pytest.fixture
+def write(lake):
+    return lambda *details, **options: lake.commit([Write("mart", "numbers", *details, **options)])
 
-def test_replace_and_append(spark, table):
-    table.write(spark.range(2))
-    table.write(spark.range(1), "append", mark="7")
+
+def test_replace_and_append(spark, lake, table, write):
+    write(spark.range(2))
+    write(spark.range(1), "append", mark="7")
     assert (ids(table.read()), table.mark()) == ([0, 0, 1], "7")
-    table.write(table.read().selectExpr("id + 5 AS id"))
-    assert (ids(Table(spark, table.path).read()), table.mark()) == ([5, 5, 6], None)
+    write(table.read().selectExpr("id + 5 AS id"))
+    assert (ids(Lake(spark, lake.root).read("mart", "numbers")), table.mark()) == ([5, 5, 6], None)
+
+
+def test_appending_by_key_supersedes_and_hides_rows(spark, lake, table, write):
+    for rows in ([(1, "a", False), (2, "b", False), (None, "c", False)], [(1, "d", True), (None, "e", False)], []):
+        write(spark.createDataFrame(rows, "id LONG, x STRING, gone BOOLEAN"), "append", BY_ID)
+    assert rows_of(table.read()) == rows_of(spark.table("mart.numbers")) == [(None, "e"), (2, "b")]
+    lake.compact("mart", "numbers")
+    assert rows_of(spark.table("mart.numbers")) == [(None, "e"), (2, "b")]
+    assert ids(table.stored_rows(table.version())) == [None, 1, 2]
 
 
-def test_an_update_supersedes_only_its_parts(spark, table):
-    table.write(spark.range(0, 30, 5), "update", part="id DIV 10")
-    table.write(spark.range(11, 12), "update", part="id DIV 10")
-    table.write(spark.range(0), "update", part="id DIV 10")
-    assert ids(Table(spark, table.path).read()) == [0, 5, 11, 20, 25]
-    assert ids(table.read(parts={1, 2, 9})) == [11, 20, 25]
+def test_rows_are_fetched_by_id_however_many_gaps_the_ids_leave(spark, table, write, monkeypatch, as_if_large):
+    monkeypatch.setattr(lookup, "SKIPPED_GAPS", 3)
+    wanted = [-(2**63), -7, *range(0, 5000, 450), 2**63 - 1]
+    chosen = spark.createDataFrame([(n,) for n in (*wanted, None)], "id LONG")
+    assert lookup.Ids(chosen, "id").fetch(table, like=chosen).collect() == []
+    write(spark.range(-10, 5000).union(chosen).distinct(), layout=Layout(sorted_by="id"))
+    assert ids(lookup.Ids(chosen, "id").fetch(table, like=chosen)) == wanted
 
 
-def test_superseded_and_abandoned_folders_are_listed_but_not_a_write_under_way(spark, table):
-    table.write(spark.range(1))
-    table.write(spark.range(2), part="id")
-    table.prepare(spark.range(1), "append")
-    table.write(spark.range(1), "update", part="id")
-    table.write(spark.range(0), "update", mark="kept", part="id")
+def test_superseded_and_abandoned_folders_are_listed_but_not_a_write_under_way(spark, table, write):
+    write(spark.range(1))
+    write(spark.range(2), layout=Layout(part="id"))
     table.prepare(spark.range(1), "replace")
-    obsolete = [folder.split("/numbers/")[1] for folder in table.obsolete_folders()]
-    assert obsolete == ["000001-replace", "000002-replace/part=0", "000003-append"]
+    write(spark.range(1), "append", Layout(part="id"))
+    table.prepare(spark.range(1), "replace")
+    assert [Path(folder).name[:14] for folder in table.obsolete_folders()] == ["000001-replace", "000003-replace"]
 
 
-@pytest.mark.parametrize("part", [None, "id % 2"])
-def test_compaction_keeps_rows_parts_and_mark(spark, table, part):
-    table.write(spark.range(0), "append", part=part)
+@pytest.mark.parametrize("layout", [PLAIN, Layout(part="id % 2")])
+def test_compaction_keeps_rows_parts_and_mark(spark, lake, table, write, layout):
+    write(spark.range(0), "append", layout)
     for number in range(3):
-        table.write(spark.range(number, number + 2), "append", str(number), part)
-    table.compact()
+        write(spark.range(number, number + 2), "append", layout, str(number))
+    lake.compact("mart", "numbers")
     assert (ids(table.read()), table.mark(), len(table.obsolete_folders())) == ([0, 1, 1, 2, 2, 3], "2", 4)
-    assert ids(table.read(parts={1})) == ([1, 1, 3] if part else [])
+    assert ids(spark.read.parquet(table.folders()[-1])) == ([1, 1, 3] if layout.part else [0, 1, 1, 2, 2, 3])
 
 
-def test_an_uncommitted_write_is_never_seen(spark, table):
-    table.prepare(spark.range(9), "replace", mark="1")
+def test_an_uncommitted_write_is_never_seen(spark, table, write):
+    table.enlist(table.prepare(spark.range(9), "replace", mark="1"), "never-made")
+    # A log entry that was deliberately cut off.
+    Path(table.path, "_log", "000002.json").write_text('{"number": 2, "fol')
     assert not table.exists() and table.mark() is None
     with pytest.raises(TableNotFoundError):
         table.read()
-    assert table.read(like=spark.range(1)).collect() == []
-    table.write(spark.range(1), "append")
+    write(spark.range(1), "append")
     assert ids(table.read()) == [0]
 
 
-def test_a_reader_keeps_the_version_it_opened(spark, table):
-    table.write(spark.range(1))
-    opened = table.read()
-    table.write(spark.range(5, 6))
-    assert ids(opened) == [0]
+def test_a_second_writer_is_refused_rather_than_overwritten(spark, table, write):
+    slower = table.prepare(spark.range(1), "append")
+    write(spark.range(2), "append")
+    with pytest.raises(Exception, match="already exists"):
+        table.enlist(slower, "marker")
+
 
+def test_a_long_log_is_not_read_through(spark, table, write):
+    write(spark.range(1))
+    log = Path(table.path, "_log")
+    first = json.loads((log / "000001.json").read_text())
+    for number in range(2, 1001):
+        (log / f"{number:06d}.json").write_text(json.dumps(first | {"mark": str(number)}))
+    with mock.patch.object(files, "locate", wraps=files.locate) as lookups:
+        assert table.mark() == "1000" and lookups.call_count < 25
 
-def test_tables_stored_together_are_committed_together(spark, tmp_path):
-    lake = Lake(spark, tmp_path)
+
+def test_a_reader_keeps_the_version_it_opened(spark, lake, table, write):
+    write(spark.range(1))
+    opened, snapshot = table.read(), lake.snapshot("mart", ["numbers"])
+    write(spark.range(5, 6))
+    assert ids(opened) == ids(snapshot["numbers"]) == [0]
+
+
+def test_a_failed_write_commits_no_table(spark, lake):
     lake.store("mart", {"a": spark.range(1), "b": spark.range(1)})
     with pytest.raises(Exception, match="broken"):
         lake.store("mart", {"a": spark.range(5), "b": spark.range(1).where("raise_error('broken') IS NULL")})
     assert ids(lake.read("mart", "a")) == [0]
 
 
-def test_row_counts_tell_a_missing_table_from_an_empty_one(spark, tmp_path):
-    lake = Lake(spark, tmp_path)
+@pytest.mark.parametrize(("mode", "expected"), [("replace", [7]), ("append", [0, 7])])
+def test_a_stop_at_any_step_of_a_commit_leaves_all_tables_old_and_a_retry_doubles_nothing(spark, lake, mode, expected):
+    lake.store("mart", dict.fromkeys("abc", spark.range(1)))
+    for step in range(4):
+        with stop_at_commit_step(step):
+            lake.store("mart", dict.fromkeys("abc", spark.range(7, 8)), mode)
+        assert [ids(rows) for rows in lake.snapshot("mart", "abc").values()] == [[0]] * 3
+    lake.store("mart", dict.fromkeys("abc", spark.range(7, 8)), mode)
+    assert [ids(spark.table(f"mart.{name}")) for name in "abc"] == [expected] * 3
+
+
+def test_row_counts_tell_a_missing_table_from_an_empty_one(spark, lake):
     lake.store("mart", {"empty": spark.range(0), "full": spark.range(3)})
     counts = lake.row_counts([*lake.stored_tables(), ("mart", "missing")])
     assert rows_of(counts, "table_name", "row_count") == [("empty", 0), ("full", 3), ("missing", None)]
+    assert rows_of(lake.columns()) == [("mart", name, 1, "id", "bigint") for name in ("empty", "full")]
 
 
-def test_stored_tables_can_be_queried_by_layer_and_name(spark, tmp_path):
-    lake = Lake(spark, tmp_path)
+def test_stored_tables_can_be_queried_by_layer_and_name_at_once(spark, lake):
+    split = {"split": Layout(part="id % 2")}
     for _ in range(2):
         lake.store("mart", {"appended": spark.range(3)}, "append")
-        lake.table("live", "split").write(spark.range(4), "update", part="id % 2")
-    lake.register_views()
+        lake.store("live", {"split": spark.range(4)}, layouts=split)
     assert spark.sql("SELECT count(*) FROM mart.appended JOIN live.split USING (id)").first()[0] == 6
     assert spark.table("live.split").columns == ["id"]
-    lake.table("live", "split").write(spark.range(0), part="id % 2")
-    lake.register_views()
+    lake.store("live", {"split": spark.range(0)}, layouts=split)
     assert ids(spark.table("live.split")) == []
 
 
+def test_a_session_that_did_not_write_a_table_finds_it_through_the_lake(spark, lake):
+    Lake(spark, lake.root, views=False).store("reports", {"elsewhere": spark.range(2)})
+    assert not spark.catalog.tableExists("reports.elsewhere")
+    assert ids(lake.sql("SELECT * FROM reports.elsewhere")) == [0, 1]
+
+
+def test_a_temporary_lake_takes_no_names_in_a_shared_metastore(spark):
+    with mock.patch.object(catalog, "is_private_catalog", return_value=False):
+        assert not Lake.temporary(spark).views
+    assert Lake.temporary(spark).views
+
+
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_brief_copy_is_removed_after_use(spark):
-    with stored_briefly(spark.range(3), spark) as rows:
-        paths = [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
-        assert ids(rows) == [0, 1, 2] and all(path.exists() for path in paths)
-    assert not any(path.exists() for path in paths)
+def test_only_the_copies_made_within_a_scope_are_removed_after_it(spark):
+    def first_file(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+    earlier = first_file(materialize(spark.range(3)))
+    with released_afterwards():
+        (rows,) = concurrently([lambda: materialize(spark.range(3))])
+        assert ids(rows) == [0, 1, 2] and first_file(rows).exists()
+    assert earlier.exists() and not first_file(rows).exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077"])

@@ -1,3 +1,3 @@
 """A retail warehouse on PySpark: feeds in, star schema, quality checks and customer analytics out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,6 +1,6 @@
 """Build the staging, warehouse and mart layers, each from the stored layer before it.
 
-Every job replaces its tables. Given a ``mark``, it passes over those that already carry it.
+Every job replaces its tables in one commit. Given a ``mark`` that they already carry, it does nothing.
 """
 
 from collections.abc import Iterable
@@ -10,7 +10,9 @@ from functools import partial
 from tillhouse.clock import utc
 from tillhouse.reports import inventory, marts
 from tillhouse.sources.feeds import FEEDS, Tables
-from tillhouse.sources.lake import MART, STAGING, WAREHOUSE, Lake
+from tillhouse.sources.lake import MART, STAGING, WAREHOUSE, Lake, Rows
+from tillhouse.sources.scratch import released_afterwards
+from tillhouse.sources.table import Layout
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.model import Model, StarModel
 from tillhouse.warehouse.staging import stage
@@ -27,21 +29,21 @@ MARTS = {
 }
 
 # Facts are stored by month or snapshot, so that a filter on their date key skips most files.
-_FACT_PARTS = {
-    "fact_sales": "sale_date_key DIV 100",
-    "fact_order": "sale_date_key DIV 100",
-    "fact_inventory": "snapshot_date_key",
+_FACT_LAYOUTS = {
+    "fact_sales": Layout(part="sale_date_key DIV 100"),
+    "fact_order": Layout(part="sale_date_key DIV 100"),
+    "fact_inventory": Layout(part="snapshot_date_key"),
 }
 
 
 def stored_warehouse(lake: Lake) -> Tables:
-    """The lake's ten warehouse tables by name."""
-    return lake.layer(WAREHOUSE, (*DIMENSIONS, *FACTS))
+    """The lake's ten warehouse tables by name, all of one build."""
+    return lake.snapshot(WAREHOUSE, (*DIMENSIONS, *FACTS))
 
 
 def stored_model(lake: Lake) -> StarModel:
     """The lake's warehouse as it is now, for reports. A later rebuild does not change what they see."""
-    return StarModel(dict(stored_warehouse(lake)))
+    return StarModel(stored_warehouse(lake))
 
 
 def build_staging(lake: Lake, mark: str | None = None) -> Tables:
@@ -54,26 +56,30 @@ def build_staging(lake: Lake, mark: str | None = None) -> Tables:
 def build_warehouse(
     lake: Lake, run_date: date | None = None, region: str = dimensions.DEFAULT_REGION, mark: str | None = None
 ) -> Tables:
-    """Store the six dimensions and four facts. None is committed until all are written with the same keys."""
-    if lake.carries(WAREHOUSE, (*DIMENSIONS, *FACTS), mark):
-        return stored_warehouse(lake)
-    staging = lake.staging()
+    """Store the six dimensions and four facts. Readers see all ten of the old build, or all of the new."""
+    if not lake.carries(WAREHOUSE, (*DIMENSIONS, *FACTS), mark):
+        with released_afterwards():
+            tables = _star_schema(lake.staging(), run_date or utc().date(), region)
+            lake.store(WAREHOUSE, tables, mark=mark, layouts=_FACT_LAYOUTS)
+    return lake.layer(WAREHOUSE, (*DIMENSIONS, *FACTS))
+
+
+def _star_schema(staging: Tables, run_date: date, region: str) -> dict[str, Rows]:
     customers, products, campaigns, channels, geography = dimensions.keyed(
         staging, "customers", "products", "campaigns", "channels", "countries", region=region
     )
-    tables = {
+    return {
         "fact_sales": partial(facts.fact_sales, staging, customers, products, channels, campaigns),
         "fact_order": partial(facts.fact_order, staging, customers, channels),
         "fact_inventory": partial(facts.fact_inventory, staging, products, geography),
         "fact_customer_activity": partial(facts.fact_customer_activity, staging, customers),
-        "dim_date": partial(dimensions.dim_date, staging, run_date or utc().date()),
+        "dim_date": partial(dimensions.dim_date, staging, run_date),
         "dim_customer": partial(dimensions.dim_customer, customers, geography),
         "dim_product": partial(dimensions.dim_product, products),
         "dim_campaign": partial(dimensions.dim_campaign, campaigns, channels),
         "dim_geography": geography,
         "dim_channel": channels,
     }
-    return lake.store(WAREHOUSE, tables, mark=mark, parts=_FACT_PARTS)
 
 
 def build_filled_members(lake: Lake, staging: Tables) -> Tables:

@@ -1,15 +1,24 @@
 """File listings and markers through Hadoop, so that any store Spark can read will do."""
 
 from contextlib import closing
+from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob pattern, sorted."""
     file_system, path = locate(spark, pattern)
-    return sorted({status.getPath().toString() for status in file_system.globStatus(path) or ()})
+    # Joined in the JVM, the whole listing takes one call.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    return sorted(set(_java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))) if paths else []
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
 
 
 def create(spark: SparkSession, location: str, text: str = "") -> None:
@@ -35,5 +44,10 @@ def signature(spark: SparkSession, location: str) -> str:
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+@cache
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

@@ -1,17 +1,19 @@
 """The lake: stored tables addressed by layer and name."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.concurrency import concurrently
-from tillhouse.functions.columns import with_labels
+from tillhouse.functions.columns import constant_table, with_labels
 from tillhouse.operators.sets import union_all
-from tillhouse.sources import files
+from tillhouse.sources import catalog, files
 from tillhouse.sources.feeds import FEEDS, LazyTables, Tables, raw_path, read_raw
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.table import Mode, Table
+from tillhouse.sources.table import PLAIN, Layout, Mode, Table, Version
 
 RAW = "raw"
 STAGING = "staging"
@@ -22,41 +24,63 @@ REPORTS = "reports"
 INCREMENTAL = "incremental"
 LIVE = "live"
 
+# What incremental jobs remember between runs. These tables get no views.
+STATE = "state"
+
 Rows = DataFrame | Callable[[], DataFrame]
 
 
+class Write(NamedTuple):
+    """Rows for one table. Given as a function, they are made alongside the other writes of a commit."""
+
+    layer: str
+    name: str
+    rows: Rows
+    mode: Mode = "replace"
+    layout: Layout = PLAIN
+    mark: str | None = None
+
+
 class Lake:
-    """Tables under ``root``, one folder per layer.
+    """Tables under ``root``, one folder per layer. With ``views``, SQL can name each as soon as it is committed.
 
     ``raw_dir`` names a folder of ``raw_<feed>.parquet`` tables that something else maintains.
     It then stands in for the raw layer and is only ever read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, raw_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, raw_dir: str | None = None, views: bool = True):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.raw_dir = raw_dir
+        self.views = views
 
     @classmethod
     def temporary(cls, spark: SparkSession, raw_dir: str | None = None) -> "Lake":
-        """An empty lake in scratch space that lasts until the application ends."""
-        return cls(spark, scratch_path(spark), raw_dir)
+        """An empty lake that lasts until the application ends. It takes no names in a catalog that lasts longer."""
+        return cls(spark, scratch_path(spark), raw_dir, catalog.is_private_catalog(spark))
 
     def table(self, layer: str, name: str) -> Table:
         """A table of the lake, stored or not."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return Table(self.spark, f"{self.root}/{layer}/{name}", f"{self.root}/_commits")
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The current rows of a stored table."""
         return self.table(layer, name).read()
 
     def layer(self, layer: str, names: Iterable[str]) -> Tables:
-        """Stored tables of one layer by name."""
+        """Stored tables of one layer by name, each as it is when first used."""
         return LazyTables(names, partial(self.read, layer))
 
+    def snapshot(self, layer: str, names: Iterable[str]) -> Tables:
+        """Stored tables as they all were at one moment, even if a commit lands while they are opened."""
+        tables, versions = {name: self.table(layer, name) for name in names}, None
+        while versions != (latest := {name: table.version() for name, table in tables.items()}):
+            versions = latest
+        return LazyTables(tables, lambda name: tables[name].read(versions[name]))
+
     def raw(self) -> Tables:
         """The raw tables by feed name."""
-        return read_raw(self.spark, self.raw_dir) if self.raw_dir else self.layer(RAW, FEEDS)
+        return read_raw(self.spark, self.raw_dir) if self.raw_dir else self.snapshot(RAW, FEEDS)
 
     def raw_signature(self) -> str:
         """A text that changes whenever the raw layer does."""
@@ -66,7 +90,23 @@ class Lake:
 
     def staging(self) -> Tables:
         """The stored staging tables by feed name."""
-        return LazyTables(FEEDS, lambda feed: self.read(STAGING, f"stg_{feed}"))
+        stored = self.snapshot(STAGING, [f"stg_{feed}" for feed in FEEDS])
+        return LazyTables(FEEDS, lambda feed: stored[f"stg_{feed}"])
+
+    def commit(self, writes: Sequence[Write]) -> None:
+        """Write to several tables side by side, then show all the changes to readers by creating one file."""
+        marker = uuid4().hex
+
+        def prepare(write: Write) -> Version:
+            table, rows = self.table(write.layer, write.name), write.rows() if callable(write.rows) else write.rows
+            version = table.prepare(rows, write.mode, write.mark, write.layout)
+            table.enlist(version, marker)
+            return version
+
+        if versions := concurrently([partial(prepare, write) for write in writes]):
+            files.create(self.spark, f"{self.root}/_commits/{marker}")
+        if self.views:
+            self._define_views({(write.layer, write.name): version for write, version in zip(writes, versions)})
 
     def store(
         self,
@@ -74,28 +114,27 @@ class Lake:
         tables: Mapping[str, Rows],
         mode: Mode = "replace",
         mark: str | None = None,
-        parts: Mapping[str, str] | None = None,
+        layouts: Mapping[str, Layout] | None = None,
     ) -> Tables:
-        """Write several tables side by side, commit them once all are written, and read them back.
-
-        Rows may be given as a function, which is then called alongside the others. A table that
-        already carries ``mark`` is left as it is. ``parts`` says how to split tables, as in ``Table.write``.
-        """
-
-        def prepare(name: str) -> str:
-            source = tables[name]
-            rows = source() if callable(source) else source
-            return self.table(layer, name).prepare(rows, mode, mark, (parts or {}).get(name))
-
-        due = [name for name in tables if not self.carries(layer, [name], mark)]
-        for name, folder in zip(due, concurrently([partial(prepare, name) for name in due])):
-            self.table(layer, name).commit(folder)
+        """Commit several tables of one layer together, unless all already carry ``mark``, and read them back."""
+        if not self.carries(layer, tables, mark):
+            chosen = dict.fromkeys(tables, PLAIN) | dict(layouts or {})
+            self.commit([Write(layer, name, rows, mode, chosen[name], mark) for name, rows in tables.items()])
         return self.layer(layer, tables)
 
     def carries(self, layer: str, names: Iterable[str], mark: str | None) -> bool:
         """Whether there is a mark and the latest write of every named table has it."""
         return bool(mark) and all(self.table(layer, name).mark() == mark for name in names)
 
+    def compact(self, layer: str, name: str) -> None:
+        """Rewrite a table that many writes have scattered as one, without its superseded rows. The mark stays."""
+        table = self.table(layer, name)
+        if (version := table.version()) and len(version.folders) > 1:
+            rows = self.spark.sql(version.standing_rows("{stored}"), stored=table.stored_rows(version))
+            if version.layout.sorted_by and version.layout.key:
+                rows = rows.repartitionByRange(version.layout.sorted_by, *version.layout.key)
+            self.commit([Write(layer, name, rows, "replace", version.layout, version.mark)])
+
     def stored_tables(self) -> list[tuple[str, str]]:
         """The layer and name of every stored table."""
         found = (tuple(path.split("/")[-2:]) for path in files.glob(self.spark, f"{self.root}/[!_]*/*"))
@@ -114,20 +153,31 @@ class Lake:
         labelled = with_labels(counts, "slot", labels, "layer_name STRING, table_name STRING, if_empty BIGINT")
         return labelled.selectExpr("layer_name", "table_name", "coalesce(count, if_empty) AS row_count")
 
+    def columns(self) -> DataFrame:
+        """Every column of every stored table, with its position and type."""
+        rows = (
+            dict(layer_name=layer, table_name=name, position=position, column_name=column, data_type=data_type)
+            for layer, name in self.stored_tables()
+            for position, (column, data_type) in enumerate(self.read(layer, name).dtypes, 1)
+        )
+        described = "layer_name STRING, table_name STRING, position INT, column_name STRING, data_type STRING"
+        return constant_table(self.spark, rows, described)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Answer SQL over this lake's tables, also in a session that has not written them."""
+        self.register_views()
+        return self.spark.sql(statement)
+
     def register_views(self) -> None:
-        """Define a catalog view per stored table, so that SQL can say ``FROM dwh.fact_sales``.
-
-        A view shows the table as it is now; register again after a write.
-        """
-        for layer, name in self.stored_tables():
-            table = self.table(layer, name)
-            (base,) = files.glob(self.spark, table.path)
-            folders = ",".join(folder.removeprefix(f"{base}/") for folder in table.folders())
-            rows = table.read()
-            if rows.isEmpty():
-                # There may be no file to take the columns from.
-                source = f"inline(CAST(array() AS ARRAY<{rows.schema.simpleString()}>))"
-            else:
-                source = f"parquet.`{base}/{{{folders}}}`"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-            self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS SELECT * FROM {source}")
+        """Point the name of every table at its current rows, whichever session or process committed them."""
+        self._define_views({table: self.table(*table).version() for table in self.stored_tables()})
+        for feed in FEEDS if self.raw_dir else ():
+            source = catalog.parquet_source(self.spark, raw_path(self.raw_dir, feed))
+            catalog.define_view(self.spark, RAW, feed, f"SELECT * FROM {source}")
+
+    def _define_views(self, versions: Mapping[tuple[str, str], Version]) -> None:
+        def define(layer: str, name: str) -> None:
+            query = catalog.table_query(self.table(layer, name), versions[layer, name])
+            catalog.define_view(self.spark, layer, name, query)
+
+        concurrently([partial(define, layer, name) for layer, name in versions if layer != STATE])

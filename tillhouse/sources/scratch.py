@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,28 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 
+# The copies made so far within the innermost ``released_afterwards``.
+_TO_RELEASE: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("to_release")
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, store them as Parquet and return the stored copy.
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, store them as Parquet and return the stored copy, read through ``spark`` if given.
 
     This cuts lineage like a reliable checkpoint. Unlike a checkpoint, the copy has a true size
     for join planning, and its readers scan only the columns they use.
     """
-    path = scratch_path(rows.sparkSession)
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark)
+    _TO_RELEASE.get([]).append((spark, path))
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def stored_briefly(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize``, read through ``spark`` and removed on leaving, for jobs that never end."""
-    path = scratch_path(spark)
-    rows.write.parquet(path)
+def released_afterwards() -> Iterator[None]:
+    """Remove, on leaving, the copies that ``materialize`` made within. No result may still rest on them."""
+    token = _TO_RELEASE.set(own_copies := [])
     try:
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield
     finally:
-        file_system, own_copy = files.locate(spark, path)
-        file_system.delete(own_copy, True)
+        _TO_RELEASE.reset(token)
+        for spark, location in own_copies:
+            file_system, path = files.locate(spark, location)
+            file_system.delete(path, True)
 
 
 def scratch_path(spark: SparkSession) -> str:

@@ -1,143 +1,178 @@
 """A Parquet table that is never changed in place.
 
-Every write goes to a new numbered folder and counts only once its ``_COMMITTED`` marker exists::
+Every write goes to a new folder. A numbered log entry then lists all folders of the new version and
+names a marker file, and the version counts only once that marker exists::
 
-    fact_sales/000001-replace/
-    orders/000002-update-17/part=178/
+    dwh/fact_sales/000002-replace-5f0c1e2a/part=202411/
+    dwh/fact_sales/_log/000002.json
+    _commits/9b1d07c4e8a54f0f
 
-So a job that stops midway leaves the table as it was, and a job can read the table it is about to
-replace. A write may carry a *mark*, ``17`` above, that says which input it covers. The mark is
-committed with the data, which is what lets a restarted job tell whether its work is already there.
+Tables that are committed together name the same marker, so a job that stops at any point leaves all
+of them old or all of them new. A write may carry a *mark* that says which input it covers, which is
+what lets a restarted job tell whether its work is already there.
 """
 
 import json
-import re
-from collections.abc import Collection
-from typing import Literal, NamedTuple
+from bisect import bisect_left
+from collections.abc import Sequence
+from contextlib import suppress
+from typing import Any, Literal, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.columns import empty_table
 from tillhouse.sources import files
 
-Mode = Literal["replace", "append", "update"]
+Mode = Literal["replace", "append"]
 
-_MARKER = "_COMMITTED"
-_SCHEMA = "_schema.json"
-_FOLDER_NAME = re.compile(r"/(\d+)-(replace|append|update)(?:-(\w+))?$")
+# In a table with a key, the column that says which write a row came with.
+WRITE_NUMBER = "_write"
+
+# A scan skips whole Parquet pages, so a table that is searched by id gets small ones.
+_SORTED_PAGE_ROWS = 1_000
 
 
 class TableNotFoundError(FileNotFoundError):
     """The table has no committed data."""
 
 
-class _Write(NamedTuple):
+class Layout(NamedTuple):
+    """How a table's rows are stored and shown.
+
+    ``part`` is SQL for an integer that splits them into folders, and ``sorted_by`` a column that orders
+    each file. With a ``key``, appending is an upsert: a write holds one row per key, and of all written
+    the one with the greatest ``order`` stands. Readers see it if it meets ``shown_if``, without the
+    ``hidden`` columns. A change thus costs what its own rows cost, and ``compact`` tidies up later.
+    """
+
+    part: str | None = None
+    sorted_by: str | None = None
+    key: Sequence[str] = ()
+    order: str = WRITE_NUMBER
+    shown_if: str = "true"
+    hidden: Sequence[str] = ()
+
+
+PLAIN = Layout()
+
+
+class Version(NamedTuple):
+    """A state of a table. ``folders`` are relative to it, and ``schema`` is that of the stored files."""
+
     number: int
-    mode: str
+    folders: list[str]
+    schema: dict[str, Any]
+    layout: Layout
     mark: str | None
-    folder: str
+
+    def standing_rows(self, source: str) -> str:
+        """A query for the row that stands for each key, among the stored rows in ``source``."""
+        names, key = [field["name"] for field in self.schema["fields"]], self.layout.key
+        if not key or len({folder.partition("/")[0] for folder in self.folders}) < 2:
+            return f"SELECT * FROM {source}"
+        rest = ", ".join(name for name in names if name not in key)
+        latest = f"SELECT {', '.join(key)}, max_by(struct({rest}), {self.layout.order}) AS latest FROM {source}"
+        return f"SELECT {', '.join(n if n in key else f'latest.{n}' for n in names)} FROM ({latest} GROUP BY ALL)"
+
+    def shown_rows(self, source: str) -> str:
+        """A query for what readers see of the stored rows in ``source``."""
+        if not self.layout.key:
+            return f"SELECT * FROM {source}"
+        hidden = ", ".join([WRITE_NUMBER, *self.layout.hidden])
+        return f"SELECT * EXCEPT ({hidden}) FROM ({self.standing_rows(source)}) WHERE {self.layout.shown_if}"
 
 
 class Table:
-    """A table at ``path``. It takes one writer at a time and any number of readers."""
+    """A table at ``path``, whose commit markers lie in ``markers``. It takes one writer and any number of readers."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, markers: str):
         self.spark = spark
         self.path = path
+        self.markers = markers
+
+    def version(self) -> Version | None:
+        """The latest committed version. Finding it takes a few lookups however long the log is."""
+        for number in range(self._log_length(), 0, -1):
+            # An entry that its writer did not finish has no marker either.
+            with suppress(json.JSONDecodeError):
+                entry = json.loads(files.read_text(self.spark, self._log_entry(number)))
+                if files.exists(self.spark, f"{self.markers}/{entry.pop('marker')}"):
+                    return Version(**entry | {"layout": Layout(**entry["layout"])})
+        return None
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._committed())
+        return self.version() is not None
 
     def mark(self) -> str | None:
         """The mark of the latest committed write."""
-        writes = self._committed()
-        return writes[-1].mark if writes else None
+        version = self.version()
+        return version.mark if version else None
 
-    def read(self, parts: Collection[int] | None = None, like: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of some parts.
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows."""
+        version = self.version()
+        return [f"{self.path}/{folder}" for folder in version.folders] if version else []
 
-        ``like`` declares the columns. With it, a table that holds nothing yet reads as empty.
-        """
-        schema = self._stored_schema() if like is None else like.schema
-        if folders := self.folders(parts):
-            return self.spark.read.schema(schema).parquet(*folders)
-        return self.spark.range(0).select().to(schema.toNullable())
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest."""
+        if (version := version or self.version()) is None:
+            raise TableNotFoundError(f"No table has been stored at {self.path}")
+        stored = self.stored_rows(version)
+        return self.spark.sql(version.shown_rows("{stored}"), stored=stored) if version.layout.key else stored
 
-    def folders(self, parts: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the current rows."""
-        # Listed before the parts, so that a write that commits meanwhile is not seen by half.
-        committed = self._committed()
-        part_folders: dict[str, dict[int, str]] = {}
-        for folder in files.glob(self.spark, f"{self.path}/*/part=*"):
-            parent, _, part = folder.rpartition("/part=")
-            part_folders.setdefault(parent, {})[int(part)] = folder
-
-        current: dict[int | None, list[str]] = {}
-        for write in committed:
-            if write.mode == "replace":
-                current = {}
-            unsplit = {} if write.mode == "update" else {None: write.folder}
-            for part, folder in part_folders.get(write.folder, unsplit).items():
-                current[part] = [*current.get(part, ()), folder] if write.mode == "append" else [folder]
-        return [folder for part, held in current.items() if parts is None or part in parts for folder in held]
+    def stored_rows(self, version: Version) -> DataFrame:
+        """All rows in a version's files, superseded and hidden ones too."""
+        schema = StructType.fromJson(version.schema)
+        if version.folders:
+            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in version.folders))
+        return empty_table(self.spark, schema)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no new reader needs. Nothing here deletes them: a running reader still might."""
-        current, committed, obsolete = set(self.folders()), self._committed(), []
-        for write in self._writes("*"):
-            if committed and write.number < committed[-1].number and write.folder not in current:
-                parts = set(files.glob(self.spark, f"{write.folder}/part=*"))
-                obsolete += sorted(parts - current) if parts & current else [write.folder]
-        return obsolete
-
-    def write(self, rows: DataFrame, mode: Mode = "replace", mark: str | None = None, part: str | None = None) -> None:
-        """Store and commit rows. ``part`` is a SQL expression that splits them by an integer.
-
-        ``replace`` supersedes the whole table, ``append`` adds to it, and ``update`` supersedes
-        only the parts that the rows fall in.
-        """
-        self.commit(self.prepare(rows, mode, mark, part))
-
-    def prepare(self, rows: DataFrame, mode: Mode, mark: str | None = None, part: str | None = None) -> str:
-        """Store rows without showing them to readers, and return the folder to commit."""
-        if mode == "update" and part is None:
-            raise ValueError("An update needs the expression that splits the table into parts.")
-        number = max((write.number for write in self._writes("*")), default=0) + 1
-        folder = f"{self.path}/{number:06d}-{mode}" + (f"-{mark}" if mark else "")
-        if not _FOLDER_NAME.search(folder):
-            raise ValueError(f"Cannot write with mode {mode!r} and mark {mark!r}.")
-        if part is None:
-            rows.write.parquet(folder)
-        else:
+        if (version := self.version()) is None:
+            return []
+        needed = {folder.partition("/")[0] for folder in version.folders}
+        written = {folder.rpartition("/")[2]: folder for folder in files.glob(self.spark, f"{self.path}/[0-9]*")}
+        return [written[name] for name in written if name not in needed and int(name.split("-")[0]) <= version.number]
+
+    def prepare(self, rows: DataFrame, mode: Mode, mark: str | None = None, layout: Layout = PLAIN) -> Version:
+        """Store rows that replace or add to the table, and return the version that no reader sees yet."""
+        if mode not in ("replace", "append"):
+            raise ValueError(f"Cannot write with mode {mode!r}.")
+        number = self._log_length() + 1
+        earlier = self.version() if mode == "append" else None
+        name = f"{number:06d}-{mode}-{uuid4().hex[:8]}"
+        if layout.key:
+            rows = rows.withColumn(WRITE_NUMBER, F.lit(number))
+        if layout.part:
             # Rebalancing gathers a part into few files, yet still splits a part that is too large.
-            rows.withColumn("part", F.expr(part)).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-        files.create(self.spark, f"{folder}/{_SCHEMA}", rows.schema.json())
-        return folder
-
-    def commit(self, folder: str) -> None:
-        """Show a prepared folder to readers."""
-        files.create(self.spark, f"{folder}/{_MARKER}")
-
-    def compact(self) -> None:
-        """Rewrite a table that many writes have scattered as a single write with the same parts and mark."""
-        folders = self.folders()
-        if len(folders) > 1:
-            is_split = any(folder.rpartition("/")[2].startswith("part=") for folder in folders)
-            own_part = "regexp_extract(_metadata.file_path, '/part=([^/]+)/[^/]+$')"
-            self.write(self.read(), "replace", self.mark(), own_part if is_split else None)
-
-    def _stored_schema(self) -> StructType:
-        writes = self._committed()
-        if not writes:
-            raise TableNotFoundError(f"No table has been stored at {self.path}")
-        return StructType.fromJson(json.loads(files.read_text(self.spark, f"{writes[-1].folder}/{_SCHEMA}")))
-
-    def _committed(self) -> list[_Write]:
-        return self._writes(f"*/{_MARKER}")
-
-    def _writes(self, pattern: str) -> list[_Write]:
-        folders = (path.removesuffix(f"/{_MARKER}") for path in files.glob(self.spark, f"{self.path}/{pattern}"))
-        names = filter(None, map(_FOLDER_NAME.search, folders))
-        return sorted((_Write(int(name[1]), name[2], name[3], name.string) for name in names), key=lambda w: w.number)
+            parted = rows.withColumn("part", F.expr(layout.part)).hint("rebalance", "part")
+            parted.write.partitionBy("part").parquet(f"{self.path}/{name}")
+            added = [folder[folder.rindex(name) :] for folder in files.glob(self.spark, f"{self.path}/{name}/part=*")]
+        else:
+            options = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS} if layout.sorted_by else {}
+            in_order = rows.sortWithinPartitions(layout.sorted_by) if layout.sorted_by else rows
+            in_order.write.options(**options).parquet(f"{self.path}/{name}")
+            added = [name]
+        return Version(number, [*(earlier.folders if earlier else ()), *added], rows.schema.jsonValue(), layout, mark)
+
+    def enlist(self, version: Version, marker: str) -> None:
+        """Log a prepared version, to count once the marker exists. This fails if another writer came between."""
+        entry = version._asdict() | {"layout": version.layout._asdict(), "marker": marker}
+        files.create(self.spark, self._log_entry(version.number), json.dumps(entry))
+
+    def _log_entry(self, number: int) -> str:
+        return f"{self.path}/_log/{number:06d}.json"
+
+    def _log_length(self) -> int:
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._log_entry(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
