@@ -2,16 +2,20 @@
 
 from datetime import date, datetime
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_shop
-from tests.support import PLANS, assert_matches_statement, rows_of, stated_tables, stop_before_commit_of
-from tillhouse.jobs import incremental
-from tillhouse.operators.upsert import IdRanges
+from tests.support import PLANS, assert_matches_statement, land, rows_of, stated_tables, stop_before_commit_of
+from tillhouse.jobs import demand, incremental
+from tillhouse.jobs.load import load_raw
+from tillhouse.sources.arrivals import arrivals
+from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.lake import Lake
 from tillhouse.warehouse.history import CUSTOMER_HISTORY, PRODUCT_HISTORY
 
-SMALL_RANGES = IdRanges(width=10, count=4)
+HISTORIES = [(CUSTOMER_HISTORY, "customer_history"), (PRODUCT_HISTORY, "product_history")]
 
 # The first of these falls between two loads of one day.
 RUN_ENDS = (datetime(2024, 6, 30, 12), datetime(2024, 12, 1), datetime(2025, 1, 1))
@@ -26,38 +30,39 @@ def state(lake):
     return {table: lake.table(*table).folders() for table in lake.stored_tables()}
 
 
+def last_write(lake, name):
+    return lake.spark.read.parquet(lake.table("incremental", name).folders()[-1])
+
+
 def test_order_batches_merge_to_the_result_of_one_run(lake):
     awkward_shop().write(lake.raw_dir)
-    incremental.merge_order_batches(lake, RUN_ENDS[0], SMALL_RANGES)
-    with stop_before_commit_of("order_lines_batches"):
-        incremental.merge_order_batches(lake, RUN_ENDS[1], SMALL_RANGES)
-    incremental.merge_order_batches(lake, layout=SMALL_RANGES)
+    incremental.merge_order_batches(lake, RUN_ENDS[0])
+    with stop_before_commit_of("orders_salesitems_ledger"):
+        incremental.merge_order_batches(lake, RUN_ENDS[1])
+    incremental.merge_order_batches(lake)
     assert_matches_statement(incremental.current_orders(lake), stated_tables(lake.raw_dir), "merge_order_batches")
 
     before = state(lake)
-    incremental.merge_order_batches(lake, layout=SMALL_RANGES)
+    incremental.merge_order_batches(lake)
     assert state(lake) == before
 
 
-def test_an_older_or_invalid_row_replaces_nothing_and_other_ranges_stay_untouched(lake, shop):
+def test_an_older_or_invalid_row_replaces_nothing_and_other_orders_stay_untouched(lake, shop):
     shop.add("sales", at="2024-05-01", total_amount=50).add("sales", at="2024-05-01", sale_id=25).write(lake.raw_dir)
-    incremental.merge_order_batches(lake, layout=SMALL_RANGES)
-    other_range = lake.table("incremental", "orders").folders({2})
+    incremental.merge_order_batches(lake)
     shop.add("sales", at="2024-04-01", total_amount=40).add("sales", at="2024-06-01", total_amount=-60)
     shop.write(lake.raw_dir)
-    incremental.merge_order_batches(lake, layout=SMALL_RANGES)
+    incremental.merge_order_batches(lake)
     assert rows_of(incremental.current_orders(lake), "sale_id", "total_amount") == [(1, 50), (25, 10)]
-    assert lake.table("incremental", "orders").folders({2}) == other_range != []
+    assert rows_of(last_write(lake, "orders"), "sale_id") == [(1,)]
 
 
-@pytest.mark.parametrize(
-    ("history", "name"), [(CUSTOMER_HISTORY, "customer_history"), (PRODUCT_HISTORY, "product_history")]
-)
+@pytest.mark.parametrize(("history", "name"), HISTORIES)
 def test_history_is_right_after_every_run_and_keeps_its_keys(lake, history, name):
     awkward_shop().write(lake.raw_dir)
     earlier = {}
     for until in RUN_ENDS:
-        merged = incremental.merge_history(lake, history, until, SMALL_RANGES)
+        merged = incremental.merge_history(lake, history, until)
         so_far = stated_tables(lake.raw_dir, f"loaded_at < '{until}'")
         assert_matches_statement(merged.drop(history.key_column), so_far, name)
         keys = {row[:2]: row[2] for row in rows_of(merged, history.id_column, "effective_from", history.key_column)}
@@ -66,8 +71,8 @@ def test_history_is_right_after_every_run_and_keeps_its_keys(lake, history, name
         earlier = keys
 
     before = state(lake)
-    incremental.merge_history(lake, history, RUN_ENDS[0], SMALL_RANGES)
-    incremental.merge_history(lake, history, layout=SMALL_RANGES)
+    incremental.merge_history(lake, history, RUN_ENDS[0])
+    incremental.merge_history(lake, history)
     assert state(lake) == before
 
 
@@ -87,12 +92,12 @@ def test_the_refreshed_mart_equals_a_rebuild_after_every_run(lake):
     for until in RUN_ENDS:
         if until == RUN_ENDS[1]:
             with stop_before_commit_of("daily_demand"):
-                incremental.refresh_daily_demand(lake)
-        mart = incremental.refresh_daily_demand(lake, until)
+                demand.refresh_daily_demand(lake)
+        mart = demand.refresh_daily_demand(lake, until)
         assert_matches_statement(mart, stated_tables(lake.raw_dir, f"loaded_at < '{until}'"), "daily_demand")
 
     before = state(lake)
-    incremental.refresh_daily_demand(lake)
+    demand.refresh_daily_demand(lake)
     assert state(lake) == before
 
 
@@ -118,13 +123,38 @@ def test_each_kind_of_late_parent_restates_just_its_own_month(lake, shop):
     for month, fields in enumerate(waiting, 1):
         shop.add("salesitems", sale_date=date(2024, month, 1), **fields)
     shop.write(lake.raw_dir)
-    assert rows_of(incremental.refresh_daily_demand(lake), "month_number", "has_campaign") == [(1, 0), (5, 0), (6, 1)]
-    january = lake.table("incremental", "daily_demand").folders({202401})
+    assert rows_of(demand.refresh_daily_demand(lake), "month_number", "has_campaign") == [(1, 0), (5, 0), (6, 1)]
 
     late = "2024-08-01"
     shop.add("sales", late, sale_id=2).add("customers", late, customer_id=3).add("products", late, product_id=4)
     shop.add("campaigns", late, campaign_name="May", start_date="2024-05-01", end_date="2024-05-31")
     shop.add("campaigns", late, row_id=1, campaign_id=6, campaign_name="Moved").write(lake.raw_dir)
-    months = rows_of(incremental.refresh_daily_demand(lake), "month_number", "has_campaign")
+    months = rows_of(demand.refresh_daily_demand(lake), "month_number", "has_campaign")
     assert months == [(1, 0), (2, 0), (3, 0), (4, 0), (5, 1), (6, 0)]
-    assert lake.table("incremental", "daily_demand").folders({202401}) == january != []
+    assert rows_of(last_write(lake, "daily_demand"), "month_number") == [(2,), (3,), (4,), (5,), (6,)]
+
+
+def test_nothing_is_lost_when_the_tables_and_files_of_the_same_loads_land_in_different_runs(lake, tmp_path):
+    whole = awkward_shop().write(tmp_path / "whole")
+    for run in range(3):
+        for feed in FEEDS:
+            rows = pq.read_table(f"{whole}/raw_{feed}.parquet")
+            turns = np.random.default_rng(3).integers(feed == "customers", 3, len(rows))
+            land(lake.raw_dir, feed, rows.filter(turns == run))
+        so_far = stated_tables(lake.raw_dir)
+        assert_matches_statement(demand.refresh_daily_demand(lake), so_far, "daily_demand")
+        for history, name in HISTORIES:
+            assert_matches_statement(incremental.merge_history(lake, history).drop(history.key_column), so_far, name)
+        incremental.merge_order_batches(lake)
+    assert_matches_statement(incremental.current_orders(lake), so_far, "merge_order_batches")
+
+
+def test_compacting_the_raw_layer_does_not_make_its_batches_new(spark, shop, tmp_path):
+    lake = Lake(spark, tmp_path / "lake")
+    delivery = shop.add("customers").deliver(tmp_path / "in")
+    for _ in range(2):
+        load_raw(lake, delivery, append=True)
+    lake.commit(arrivals(lake, "job", "customers").receipts)
+    batch_id = load_raw(lake, delivery, append=True)
+    lake.compact("raw", "customers")
+    assert rows_of(arrivals(lake, "job", "customers").rows, "batch_id") == [(batch_id,)]

@@ -8,8 +8,6 @@ import pytest
 
 from tests.awkward import awkward_shop
 from tests.support import assert_matches_statement, land, rows_of, stated_tables, stop_before_commit_of
-from tillhouse.operators.upsert import IdRanges
-from tillhouse.plans.inputs import staged
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import lines, orders, stock
 from tillhouse.streaming.runner import Landing
@@ -59,13 +57,23 @@ def test_lines_are_staged_exactly_once(run_in_pieces, lake, stated):
     assert_matches_statement(stored, stated, "stg_salesitems")
 
 
-def test_the_live_mart_equals_the_batch_mart(spark, run_in_pieces, lake, raw_dir, stated):
-    run_in_pieces(lambda *place: lines.maintain_daily_demand(*place, staged(spark, raw_dir)), lines.DEMAND)
+def test_the_live_mart_equals_the_batch_mart(run_in_pieces, lake, raw_dir, stated):
+    run_in_pieces(lambda *place: lines.maintain_daily_demand(*place, raw_dir), lines.DEMAND)
     assert_matches_statement(lake.read("live", lines.DEMAND), stated, "daily_demand")
 
 
+def test_a_restart_takes_the_parents_that_waiting_lines_lacked(lake, shop, tmp_path):
+    counts = []
+    for feeds in (("salesitems", "sales", "products"), ("customers",)):
+        for feed in feeds:
+            shop.add(feed)
+        lines.maintain_daily_demand(lake, Landing(shop.write(tmp_path / "landing"))).awaitTermination()
+        counts.append(rows_of(lake.read("live", lines.DEMAND), "daily_line_items"))
+    assert counts == [[], [(1,)]]
+
+
 def test_orders_are_matched_whichever_side_comes_first(run_in_pieces, lake, stated):
-    run_in_pieces(lambda *place: orders.reconcile_orders(*place, IdRanges(width=10, count=4)), "order_lines")
+    run_in_pieces(orders.reconcile_orders, "order_lines")
     assert_matches_statement(lake.read("live", orders.ORDER_STATUS), stated, "stream_order_reconciliation")
 
 

@@ -1,67 +1,51 @@
-"""Incremental loads: each run stages only what is new and rewrites only the parts it affects.
+"""Incremental loads: each run stages only what is new and writes only the rows that it changes.
 
 ``until`` limits a run to the loads before that time, which lets a backlog be worked off in steps.
-A run that finds nothing new changes nothing, and a run that was stopped can simply be repeated.
-The history and the demand mart go by load time, so a load must not land after a later one was taken.
+A run commits its changes together with its ledger of what it took. So a run that finds nothing new
+changes nothing, and a run that was stopped can simply be repeated.
 """
 
-from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import concurrently
-from tillhouse.functions.calendar import month_key
 from tillhouse.functions.columns import money_or_zero, named
-from tillhouse.operators.joins import balanced_join
-from tillhouse.operators.sets import union_all
-from tillhouse.operators.upsert import DEFAULT_LAYOUT, IdRanges, read_days, replace_days, upsert_latest
+from tillhouse.operators.lookup import Ids
+from tillhouse.operators.sets import LOAD_ORDER, latest_per_key
 from tillhouse.operators.validation import valid_rows
-from tillhouse.reports.marts import daily_demand
-from tillhouse.sources.feeds import FEEDS, Tables, loaded_between
-from tillhouse.sources.lake import INCREMENTAL, WAREHOUSE, Lake
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Table
-from tillhouse.warehouse.attribution import attribute_campaigns
-from tillhouse.warehouse.dimensions import members
-from tillhouse.warehouse.history import History, versions, with_new_keys
-from tillhouse.warehouse.model import StagedModel
+from tillhouse.sources.arrivals import arrivals
+from tillhouse.sources.feeds import FEEDS
+from tillhouse.sources.lake import INCREMENTAL, WAREHOUSE, Lake, Write
+from tillhouse.sources.scratch import materialize, released_afterwards
+from tillhouse.sources.table import Layout
+from tillhouse.warehouse.history import History, observed_days, restated, with_new_keys
 from tillhouse.warehouse.staging import stage
 
 _ORDER_TABLES = {"sales": "orders", "salesitems": "order_lines"}
-_DEMAND_FEEDS = ("customers", "products", "sales", "salesitems", "campaigns")
-_MARK_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
-def merge_order_batches(lake: Lake, until: datetime | None = None, layout: IdRanges = DEFAULT_LAYOUT) -> None:
+def merge_order_batches(lake: Lake, until: datetime | None = None) -> None:
     """Upsert the batches not yet processed into the current orders and lines; the last loaded row wins.
 
-    Batches may arrive in any order. A batch is taken whole once its first row was loaded before
-    ``until``, and is recorded as processed only after its rows are committed.
+    Batches may arrive in any order. No stored order or line is read, since readers settle which row wins.
     """
 
-    def merge(feed: str, name: str) -> None:
-        raw, ledger = lake.raw()[feed], lake.table(INCREMENTAL, f"{name}_batches")
-        arrived = raw.where(loaded_between(None, until)).groupBy("batch_id").agg(*named(loaded_at="min(loaded_at)"))
-        unseen = materialize(arrived.join(ledger.read(like=arrived), "batch_id", "left_anti"))
-        (since,) = unseen.selectExpr("min(loaded_at)").first()
-        if since:
-            # The time filter reaches the scan, which then skips the files of earlier loads.
-            new_rows = balanced_join(raw.where(loaded_between(since, None)), unseen, "batch_id", "left_semi")
-            changes = materialize(valid_rows(stage(feed, new_rows)))
-            upsert_latest(lake.table(INCREMENTAL, name), changes, FEEDS[feed].key, layout)
-            ledger.write(unseen, "append")
+    def changes(feed: str, name: str) -> list[Write]:
+        new, key = arrivals(lake, "orders", feed, until), FEEDS[feed].key
+        if not new.any_new and lake.table(INCREMENTAL, name).exists():
+            return new.receipts
+        latest = latest_per_key(valid_rows(stage(feed, new.rows)), key)
+        return [Write(INCREMENTAL, name, latest, "append", Layout(key=key, order=LOAD_ORDER)), *new.receipts]
 
-    concurrently([partial(merge, feed, name) for feed, name in _ORDER_TABLES.items()])
+    orders, lines = concurrently([partial(changes, feed, name) for feed, name in _ORDER_TABLES.items()])
+    lake.commit(orders + lines)
 
 
 def current_orders(lake: Lake) -> DataFrame:
     """The merged orders, each with the number and the total of its merged lines."""
-    orders, lines = (
-        lake.table(INCREMENTAL, name).read(like=valid_rows(stage(feed, lake.raw()[feed])))
-        for feed, name in _ORDER_TABLES.items()
-    )
+    orders, lines = lake.snapshot(INCREMENTAL, _ORDER_TABLES.values()).values()
     line_sums = lines.groupBy("sale_id").agg(*named(lines="count(*)", total="sum(item_total)"))
     return orders.join(line_sums, "sale_id", "left").select(
         *orders.drop("row_id", "source_file", "loaded_at").columns,
@@ -69,84 +53,20 @@ def current_orders(lake: Lake) -> DataFrame:
     )
 
 
-def merge_history(
-    lake: Lake, history: History, until: datetime | None = None, layout: IdRanges = DEFAULT_LAYOUT
-) -> DataFrame:
-    """Merge the loads since the last run into a type 2 dimension, and return the dimension."""
-    raw, table = lake.raw()[history.feed], lake.table(WAREHOUSE, history.table)
-    since, until = _covered_until(table), _end_of_run([raw], until)
-    staged = stage(history.feed, raw.where(loaded_between(since, until)))
-    shape = versions(history, staged)
-    if parts := layout.touched_by(valid_rows(staged), history.id_column):
-        (last_key,) = table.read(like=shape).selectExpr(f"max({history.key_column})").first()
-        merged = with_new_keys(history, versions(history, staged, table.read(parts, like=shape)), last_key or 0)
-        table.write(merged, "update", until.strftime(_MARK_FORMAT), layout.part(history.id_column))
-    return table.read(like=shape).select(*history.published)
-
+def merge_history(lake: Lake, history: History, until: datetime | None = None) -> DataFrame:
+    """Merge the rows not yet taken into a type 2 dimension, and return the dimension.
 
-def refresh_daily_demand(lake: Lake, until: datetime | None = None) -> DataFrame:
-    """Bring the stored demand mart up to date with the loads since the last run, and return it.
-
-    New rows are staged once and kept. A line whose header, customer or product is missing thus
-    waits, and its day is recomputed in the run that brings the missing row.
+    Only the members that they name are restated. The table's mark is the last key that was handed out.
     """
-    raw, mart = lake.raw(), lake.table(INCREMENTAL, "daily_demand")
-    until = _end_of_run((raw[feed] for feed in _DEMAND_FEEDS), until)
-    mark = until.strftime(_MARK_FORMAT)
-
-    def catch_up(feed: str) -> DataFrame:
-        table = lake.table(INCREMENTAL, f"stg_{feed}")
-        staged_until = _covered_until(table)
-        new_rows = stage(feed, raw[feed].where(loaded_between(staged_until, until)))
-        if staged_until is None or staged_until < until:
-            by_month = f"if(is_valid, {month_key('sale_date')}, 0)" if feed == "salesitems" else None
-            table.write(new_rows, "append", mark, by_month)
-        return table.read(like=new_rows).where(loaded_between(None, until))
-
-    staging = dict(zip(_DEMAND_FEEDS, concurrently([partial(catch_up, feed) for feed in _DEMAND_FEEDS])))
-    since = _covered_until(mart)
-    if since is None:
-        cells = daily_demand(StagedModel(staging))
-        mart.write(cells, "update", mark, month_key("full_date"))
-    else:
-        days = affected_days(staging, since) if since < until else []
-        lines = read_days(lake.table(INCREMENTAL, "stg_salesitems"), "sale_date", days, like=staging["salesitems"])
-        cells = daily_demand(StagedModel({**staging, "salesitems": lines.where(loaded_between(None, until))}))
-        replace_days(mart, "full_date", days, cells, mark)
-    return mart.read(like=cells)
-
-
-def affected_days(staging: Tables, since: datetime) -> list[date]:
-    """The sale dates whose demand can have changed through the rows loaded from ``since`` on."""
-    is_new = loaded_between(since, None)
-    lines, headers = valid_rows(staging["salesitems"]), valid_rows(staging["sales"])
-    old_lines = lines.where(f"NOT ({is_new})")
-
-    def changed(feed: str) -> DataFrame:
-        return members(staging, feed).where(is_new).select(*FEEDS[feed].key)
-
-    def belonging_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
-        return balanced_join(rows, ids, ids.columns, "left_semi")
-
-    orders = union_all([headers.where(is_new), belonging_to(headers, changed("customers"))]).select("sale_id")
-    # All rows of a changed campaign count, since the lines that its former row claimed are affected too.
-    campaigns = belonging_to(valid_rows(staging["campaigns"]), changed("campaigns"))
-    affected = (
-        lines.where(is_new),
-        belonging_to(old_lines, orders.distinct()),
-        belonging_to(old_lines, changed("products")),
-        attribute_campaigns(old_lines, campaigns, ["campaign_id"], "row_id").where("campaign_id IS NOT NULL"),
-    )
-    return [day for (day,) in union_all(rows.select("sale_date") for rows in affected).distinct().collect()]
-
-
-def _covered_until(table: Table) -> datetime | None:
-    mark = table.mark()
-    return datetime.strptime(mark, _MARK_FORMAT) if mark else None
-
-
-def _end_of_run(raw_tables: Iterable[DataFrame], until: datetime | None) -> datetime:
-    """Just after the last load before ``until``, so that a run never claims time in which loads may still land."""
-    times = union_all(raw.select("loaded_at") for raw in raw_tables).where(loaded_between(None, until))
-    (last_load,) = times.selectExpr("max(loaded_at)").first()
-    return last_load + timedelta(microseconds=1) if last_load else datetime(1000, 1, 1)
+    table, member = lake.table(WAREHOUSE, history.table), history.id_column
+    new = arrivals(lake, "history", history.feed, until)
+    with released_afterwards():
+        writes = list(new.receipts)
+        if new.any_new or not table.exists():
+            days, last_key = materialize(observed_days(history, stage(history.feed, new.rows))), int(table.mark() or 0)
+            stored_days = Ids(days, member).fetch(table, like=days)
+            merged = with_new_keys(history, restated(history, days, stored_days), last_key)
+            (last_key,) = merged.selectExpr(f"greatest(max({history.key_column}), {last_key}L)").first()
+            writes.append(Write(WAREHOUSE, history.table, merged, "append", history.layout, str(last_key)))
+        lake.commit(writes)
+    return table.read()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.calendar import month_label
 from tillhouse.functions.columns import money_sum, named
+from tillhouse.jobs import demand
 from tillhouse.jobs import incremental as jobs
 from tillhouse.operators.sets import union_all
 from tillhouse.plans.inputs import staged
@@ -50,7 +51,7 @@ def refresh_daily_demand(spark: SparkSession, raw_dir: str, cuts: Cuts = DEFAULT
     """Monthly totals of the stored demand mart after each run, which show late rows changing old months."""
     lake = Lake.temporary(spark, raw_dir)
     states = union_all(
-        jobs.refresh_daily_demand(lake, until).selectExpr("*", f"{run} AS run_number")
+        demand.refresh_daily_demand(lake, until).selectExpr("*", f"{run} AS run_number")
         for run, until in enumerate((*cuts, None), 1)
     )
     return states.groupBy("run_number", *named(year_month=month_label("full_date"))).agg(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.inputs import staged
 from tillhouse.sources.lake import LIVE, Lake
 from tillhouse.streaming import lines, orders, stock
 from tillhouse.streaming.runner import Landing
@@ -18,7 +17,7 @@ def stream_stage_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stream_daily_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The demand mart, as kept from the stream of order lines."""
     lake = Lake.temporary(spark)
-    lines.maintain_daily_demand(lake, Landing(raw_dir), staged(spark, raw_dir)).awaitTermination()
+    lines.maintain_daily_demand(lake, Landing(raw_dir)).awaitTermination()
     return lake.read(LIVE, lines.DEMAND)
 
 

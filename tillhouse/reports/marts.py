@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.calendar import calendar_attributes
-from tillhouse.functions.columns import exact_mean, money_or_zero, money_sum, named, quoted
+from tillhouse.functions.columns import exact_mean, money, money_or_zero, money_sum, named, quoted
 from tillhouse.operators.sets import id_block, union_all
 from tillhouse.reports.measures import SALES, SUBTOTALS, sales_by
 from tillhouse.warehouse.model import NO_CAMPAIGN, Model
 
 DEMAND_CELL = ("full_date", "category", "country", "channel_name")
 
-_DEMAND_SUMS = ("lines", "units", "gross", "net", "basis_points")
+# What a demand cell is made of, and how each part adds up over separate sets of orders.
+DEMAND_TOTALS = {
+    **{name: f"sum({name})" for name in ("orders", "lines", "units", "basis_points", "discounted", "attributed")},
+    **{name: money_sum(name) for name in ("gross", "net")},
+}
+
 _DEMAND_CALENDAR = (
     "day_of_week",
     "day_name",
@@ -25,45 +30,40 @@ _PRODUCT_ATTRIBUTES = ("category", "brand", "size", "color", "gender")
 
 def daily_demand(model: Model) -> DataFrame:
     """Quantity, revenue, orders and discounts per day, category, customer country and channel."""
-    return roll_up_demand(demand_subtotals(model))
+    return demand_rows(demand_totals(model))
 
 
-def demand_subtotals(model: Model) -> DataFrame:
-    """The lines summed per demand cell and block of order ids, with the orders seen in the block."""
-    totals = {name: SUBTOTALS[name] for name in (*_DEMAND_SUMS, "order_bits")}
+def demand_totals(model: Model) -> DataFrame:
+    """The ``DEMAND_TOTALS`` of each demand cell and block of order ids."""
+    sums = {name: SUBTOTALS[name] for name in DEMAND_TOTALS if name in SUBTOTALS}
+    counts = named(
+        orders=f"bit_count({SUBTOTALS['order_bits']})",
+        discounted="count_if(is_discounted)",
+        attributed="count(campaign_id)",
+    )
     return (
         model.sales("category", "country", "channel_name", "campaign_id")
         .groupBy(*named(full_date="sale_date"), *DEMAND_CELL[1:], *named(order_block=id_block("sale_id")))
-        .agg(*named(**totals, discounted="bool_or(is_discounted)", attributed="bool_or(campaign_id IS NOT NULL)"))
-    )
-
-
-def merge_demand_subtotals(subtotals: DataFrame) -> DataFrame:
-    """Combine the ``demand_subtotals`` of separate batches, so that an order in several counts once."""
-    return subtotals.groupBy(*DEMAND_CELL, "order_block").agg(
-        *named(**{name: f"sum({name})" for name in _DEMAND_SUMS}),
-        *named(order_bits="bit_or(order_bits)", discounted="bool_or(discounted)", attributed="bool_or(attributed)"),
+        .agg(*named(**sums), *counts)
+        .drop("order_block")
     )
 
 
-def roll_up_demand(subtotals: DataFrame) -> DataFrame:
-    """The demand mart's rows from ``demand_subtotals``."""
-    measures = {
-        "daily_quantity": SALES["quantity"],
-        "daily_revenue": SALES["revenue"],
-        "daily_discount_amount": SALES["discount_amount"],
-        "daily_orders": SALES["orders"],
-        "daily_line_items": SALES["line_items"],
-        "avg_discount_percent": SALES["avg_discount_percent"],
-        "has_discount": "int(bool_or(discounted))",
-        "has_campaign": "int(bool_or(attributed))",
-    }
-    calendar = calendar_attributes("full_date")
-    return (
-        subtotals.groupBy(*DEMAND_CELL)
-        .agg(*named(**measures))
-        .select("full_date", *named(**{name: calendar[name] for name in _DEMAND_CALENDAR}), *DEMAND_CELL[1:], *measures)
+def demand_rows(totals: DataFrame, with_totals: bool = False) -> DataFrame:
+    """The demand mart's rows from any number of ``demand_totals`` per cell, on request with their sums."""
+    measures = named(
+        daily_quantity="units",
+        daily_revenue="net",
+        daily_discount_amount=money("gross - net"),
+        daily_orders="orders",
+        daily_line_items="lines",
+        avg_discount_percent="try_divide(basis_points, 10000D * lines)",
+        has_discount="int(discounted > 0)",
+        has_campaign="int(attributed > 0)",
     )
+    calendar = named(**{name: calendar_attributes("full_date")[name] for name in _DEMAND_CALENDAR})
+    cells = totals.groupBy(*DEMAND_CELL).agg(*named(**DEMAND_TOTALS))
+    return cells.select("full_date", *calendar, *DEMAND_CELL[1:], *measures, *(DEMAND_TOTALS if with_totals else ()))
 
 
 def sales_daily_summary(model: Model) -> DataFrame:

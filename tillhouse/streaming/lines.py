@@ -3,21 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.calendar import month_key
 from tillhouse.functions.columns import money_or_zero, named
+from tillhouse.jobs.demand import DEMAND, PARENT_FEEDS, DemandMart
 from tillhouse.operators.sets import union_all
-from tillhouse.operators.upsert import read_days, replace_days
-from tillhouse.reports.marts import demand_subtotals, merge_demand_subtotals, roll_up_demand
-from tillhouse.sources.feeds import Tables
 from tillhouse.sources.lake import LIVE, Lake
 from tillhouse.streaming.runner import Landing, start
-from tillhouse.warehouse.model import StagedModel
 
 VALID_LINES = "stg_salesitems"
 REJECTED_LINES = "quarantined_salesitems"
-DEMAND = "daily_demand"
-
-_PARENT_FEEDS = ("sales", "customers", "products", "campaigns")
 
 
 def stage_lines(lake: Lake, landing: Landing) -> StreamingQuery:
@@ -27,7 +20,7 @@ def stage_lines(lake: Lake, landing: Landing) -> StreamingQuery:
         outputs = {VALID_LINES: rows.where("is_valid"), REJECTED_LINES: rows.where("NOT is_valid")}
         lake.store(LIVE, outputs, "append", mark)
 
-    return start(lake, landing, "stage_lines", landing.staged(lake.spark, "salesitems"), apply)
+    return start(lake, landing, VALID_LINES, landing.staged(lake.spark, "salesitems"), apply)
 
 
 def staged_batches(lake: Lake) -> DataFrame:
@@ -43,22 +36,15 @@ def staged_batches(lake: Lake) -> DataFrame:
     )
 
 
-def maintain_daily_demand(lake: Lake, landing: Landing, parents: Tables) -> StreamingQuery:
-    """Keep the demand mart current from landed lines, given the other feeds' staged rows in ``parents``.
+def maintain_daily_demand(lake: Lake, landing: Landing, parents_dir: str | None = None) -> StreamingQuery:
+    """Keep the demand mart current from landed lines.
 
-    Subtotals that remember their orders are kept in a table by month. A batch adds its own and rolls
-    up only the days it touches, so an order counts once however late its lines come. That table
-    takes the place of streaming state, which could never expire and would outgrow the executors.
+    The other feeds' new rows are taken each time the job starts, from the raw folder ``parents_dir`` or
+    else from the landing folder. A batch fetches only its own orders from the stored parents and lines,
+    so an order counts once however late its lines come. Those tables take the place of streaming state,
+    which could never expire and would outgrow the executors.
     """
-    parents = {feed: parents[feed] for feed in _PARENT_FEEDS}
-    subtotals, mart = lake.table(LIVE, "demand_subtotals"), lake.table(LIVE, DEMAND)
-
-    def apply(rows: DataFrame, mark: str) -> None:
-        added = demand_subtotals(StagedModel({**parents, "salesitems": rows}))
-        if subtotals.mark() != mark:
-            subtotals.write(added, "append", mark, month_key("full_date"))
-        days = [day for (day,) in rows.where("is_valid").select("sale_date").distinct().collect()]
-        merged = merge_demand_subtotals(read_days(subtotals, "full_date", days, like=added))
-        replace_days(mart, "full_date", days, roll_up_demand(merged))
-
-    return start(lake, landing, DEMAND, landing.staged(lake.spark, "salesitems"), apply)
+    mart = DemandMart(Lake(lake.spark, lake.root, parents_dir or landing.raw_dir, lake.views), LIVE)
+    mart.catch_up(PARENT_FEEDS)
+    lines = landing.staged(lake.spark, "salesitems")
+    return start(lake, landing, DEMAND, lines, lambda rows, mark: mart.add({"salesitems": rows}, mark))

@@ -1,16 +1,14 @@
 """Match the streams of order headers and lines, whichever comes first."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.concurrency import concurrently
-from tillhouse.operators.sets import union_all
-from tillhouse.operators.upsert import DEFAULT_LAYOUT, IdRanges, upsert_latest
+from tillhouse.operators.lookup import Ids
+from tillhouse.operators.sets import LOAD_ORDER, latest_per_key, union_all
 from tillhouse.operators.validation import valid_rows
 from tillhouse.quality.reconciliation import order_status
-from tillhouse.sources.lake import LIVE, Lake
+from tillhouse.sources.lake import LIVE, STATE, Lake, Write
+from tillhouse.sources.table import Layout
 from tillhouse.streaming.runner import Landing, start
 
 ORDER_STATUS = "order_status"
@@ -19,24 +17,25 @@ _HEADER = ("sale_id", "total_amount", "loaded_at", "row_id")
 _LINE = ("sale_id", "item_id", "item_total", "loaded_at", "row_id")
 
 
-def reconcile_orders(lake: Lake, landing: Landing, layout: IdRanges = DEFAULT_LAYOUT) -> StreamingQuery:
+def reconcile_orders(lake: Lake, landing: Landing) -> StreamingQuery:
     """Keep a status for every order: ``no_header``, ``no_lines``, ``reconciled`` or ``mismatch``.
 
     The latest header of each order and the latest row of each line are kept in tables, where a
-    stream-stream join would hold them in state for ever. A batch restates the id ranges it touches.
+    stream-stream join would hold them in state for ever. A batch restates only the orders that it names.
     """
-    headers, lines, statuses = (lake.table(LIVE, name) for name in ("order_headers", "order_lines", ORDER_STATUS))
-
-    def apply(rows: DataFrame, _mark: str) -> None:
-        new_headers = rows.where("item_id IS NULL").select(*_HEADER)
-        new_lines = rows.where("item_id IS NOT NULL").select(*_LINE)
-        upserts = [
-            partial(upsert_latest, headers, new_headers, ["sale_id"], layout),
-            partial(upsert_latest, lines, new_lines, ["sale_id", "item_id"], layout),
-        ]
-        parts = set().union(*concurrently(upserts))
-        restated = order_status(headers.read(parts, like=new_headers), lines.read(parts, like=new_lines))
-        statuses.write(restated, "update", part=layout.part("sale_id"))
+
+    def apply(rows: DataFrame, mark: str) -> None:
+        orders, writes = Ids(rows, "sale_id"), []
+
+        def with_earlier_rows(name: str, new_rows: DataFrame, *key: str) -> DataFrame:
+            layout = Layout(sorted_by="sale_id", key=key, order=LOAD_ORDER)
+            writes.append(Write(STATE, name, latest_per_key(new_rows, key), "append", layout))
+            return latest_per_key(orders.fetch(lake.table(STATE, name), like=new_rows).unionByName(new_rows), key)
+
+        headers = with_earlier_rows("order_headers", rows.where("item_id IS NULL").select(*_HEADER), "sale_id")
+        lines = with_earlier_rows("order_lines", rows.where("item_id IS NOT NULL").select(*_LINE), "sale_id", "item_id")
+        by_order = Layout(sorted_by="sale_id", key=["sale_id"])
+        lake.commit([*writes, Write(LIVE, ORDER_STATUS, order_status(headers, lines), "append", by_order, mark)])
 
     both = union_all(
         valid_rows(landing.staged(lake.spark, feed)).select(*columns)

@@ -1,8 +1,8 @@
 """Reading landed raw files as a stream, and feeding each micro-batch to a function.
 
 The jobs keep no watermark, because no row may be dropped for lateness. Spark replays the batch
-that was in flight at a stop, so each batch function must be safe to repeat: it either marks its
-appends with the batch number or writes something that comes out the same twice.
+that was in flight at a stop. Each batch is therefore one commit that is marked with its number,
+and a batch whose mark is already there is passed over.
 """
 
 from collections.abc import Callable
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.feeds import FEEDS, raw_path
-from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import stored_briefly
+from tillhouse.sources.lake import LIVE, Lake
+from tillhouse.sources.scratch import materialize, released_afterwards
 from tillhouse.warehouse.staging import stage
 
 
@@ -46,12 +46,17 @@ def start(
     apply: Callable[[DataFrame, str], None],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that resumes where it last stopped and calls ``apply(rows, mark)`` for each batch."""
+    """Start a query that resumes where it last stopped and calls ``apply(rows, mark)`` for each batch.
+
+    ``name`` is a table of the live layer that ``apply`` must commit with the mark.
+    """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        # Stored once, the batch can be read many times and is planned with its true size.
-        with stored_briefly(batch, lake.spark) as rows:
-            apply(rows, f"batch{number}")
+        with released_afterwards():
+            # Stored once, the batch can be read many times and is planned with its true size.
+            rows, mark = materialize(batch, lake.spark), f"batch{number}"
+            if not lake.carries(LIVE, [name], mark):
+                apply(rows, mark)
 
     pace = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     return (

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.columns import named
+from tillhouse.operators.lookup import Ids
 from tillhouse.operators.sets import latest_per_key
 from tillhouse.operators.validation import valid_rows
 from tillhouse.reports.inventory import LOW_STOCK
-from tillhouse.sources.lake import LIVE, Lake
+from tillhouse.sources.lake import LIVE, Lake, Write
+from tillhouse.sources.table import Layout
 from tillhouse.streaming.runner import Landing, start
 
 ALERTS = "low_stock_alerts"
@@ -19,14 +21,17 @@ def watch_low_stock(lake: Lake, landing: Landing, below: int = LOW_STOCK) -> Str
     """Raise an alert when a product's latest count in a country is under ``below``, and clear it on restocking.
 
     Streaming state holds one standing count per product and country, so an older count that lands
-    late changes nothing. Each batch hands on only the pairs that it counted.
+    late changes nothing. A batch writes only the alerts that it raises, renews or clears.
     """
-    alerts = lake.table(LIVE, ALERTS)
-
-    def apply(standing: DataFrame, _mark: str) -> None:
-        details = named(counted_on="date(loaded_at)", alert="if(stock_quantity = 0, 'out_of_stock', 'low_stock')")
-        raised = standing.where(f"stock_quantity < {int(below)}").select(*_PAIR, "stock_quantity", *details)
-        alerts.write(alerts.read(like=raised).join(standing, _PAIR, "left_anti").unionByName(raised))
+    alerts, layout = lake.table(LIVE, ALERTS), Layout(sorted_by="product_id", key=_PAIR, shown_if="alert IS NOT NULL")
+    alert = f"CASE WHEN stock_quantity < {int(below)} THEN if(stock_quantity = 0, 'out_of_stock', 'low_stock') END"
+
+    def apply(standing: DataFrame, mark: str) -> None:
+        judged = standing.select(*_PAIR, "stock_quantity", *named(counted_on="date(loaded_at)", alert=alert))
+        raised, stocked = judged.where("alert IS NOT NULL"), judged.where("alert IS NULL")
+        earlier = Ids(stocked, "product_id").fetch(alerts, like=judged).where(layout.shown_if)
+        changes = raised.unionByName(stocked.join(earlier, _PAIR, "left_semi"))
+        lake.commit([Write(LIVE, ALERTS, changes, "append", layout, mark)])
 
     counts = valid_rows(landing.staged(lake.spark, "stock")).select(*_PAIR, "stock_quantity", "loaded_at", "row_id")
     return start(lake, landing, ALERTS, latest_per_key(counts, _PAIR), apply, output_mode="update")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
 from tillhouse.operators.joins import balanced_join, fits_broadcast
@@ -11,6 +12,7 @@ from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.sets import LOAD_ORDER, latest_per_key
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.table import Layout
 from tillhouse.warehouse.dimensions import OPEN_END, OPEN_START, PRODUCT_ATTRIBUTES
 
 
@@ -27,10 +29,16 @@ class History:
 
     @property
     def published(self) -> tuple[str, ...]:
-        """The columns for readers. The stored table also has ``opened_on`` and ``last_seen``, for merging."""
+        """The columns for readers."""
         period = ("effective_from", "effective_to", "is_current")
         return (self.key_column, self.id_column, "version", *self.attributes, *period)
 
+    @property
+    def layout(self) -> Layout:
+        """The stored table has a row per member and load day, and shows those that open a version."""
+        key, hidden = (self.id_column, "opened_on"), ("opened_on", "last_seen")
+        return Layout(sorted_by=self.id_column, key=key, shown_if="version IS NOT NULL", hidden=hidden)
+
 
 CUSTOMER_HISTORY = History(
     table="dim_customer_history",
@@ -50,63 +58,60 @@ PRODUCT_HISTORY = History(
 )
 
 
-def versions(history: History, staged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The versions that the valid staged rows give on top of the ``stored`` ones. New ones have no key yet.
+def observed_days(history: History, staged: DataFrame) -> DataFrame:
+    """Each member's last valid row of each load day. At one row a day, no member can make a window large."""
+    observed = named(opened_on="date(loaded_at)", last_seen=LOAD_ORDER, **{history.key_column: "bigint(NULL)"})
+    days = valid_rows(staged).select(history.id_column, *history.attributes, *observed)
+    return latest_per_key(days, [history.id_column, "opened_on"], "last_seen")
+
+
+def restated(history: History, days: DataFrame, stored_days: DataFrame | None = None) -> DataFrame:
+    """The ``observed_days``, merged with all stored days of their members, with the version that each one opens.
 
-    Only a member's last row of each load day counts, even if that day is split over two runs.
-    Rows no later than what is stored were merged before and are ignored. Rows are reduced to one
-    per member and day before any window, so no member can make a window large.
+    A day that changes nothing has no version. It is kept all the same, since a row that lands late
+    may turn it into a change. Versions keep the key of their stored day; new ones have none yet.
     """
     member, key = history.id_column, history.key_column
-    same_member = f"PARTITION BY {member}"
-    in_day_order = f"{same_member} ORDER BY opened_on"
-
-    observed = named(opened_on="date(loaded_at)", last_seen=LOAD_ORDER, **{key: "bigint(NULL)"})
-    days = valid_rows(staged).select(member, *history.attributes, *observed)
-    days = latest_per_key(days, [member, "opened_on"], "last_seen")
-    if stored is not None:
-        merged_until = f"max(if({key} IS NULL, NULL, last_seen)) OVER ({same_member})"
+    in_day_order = f"PARTITION BY {member} ORDER BY opened_on"
+    if stored_days is not None:
         newest = {name: f"max_by({name}, last_seen)" for name in history.attributes}
-        days = (
-            days.unionByName(stored.select(*days.columns))
-            .selectExpr("*", f"{merged_until} AS merged_until")
-            .where(f"{key} IS NOT NULL OR merged_until IS NULL OR last_seen > merged_until")
-            .groupBy(member, "opened_on")
-            .agg(*named(**newest, last_seen="max(last_seen)", **{key: f"max({key})"}))
-        )
+        same_day = days.unionByName(stored_days).groupBy(member, "opened_on")
+        days = same_day.agg(*named(**newest, last_seen="max(last_seen)", **{key: f"max({key})"}))
 
     tracked = f"struct({', '.join(history.tracked)})"
-    overwritten = [name for name in (*history.attributes, "last_seen") if name not in history.tracked]
-    next_opening = f"lead(opened_on) OVER ({in_day_order})"
-    return (
-        days.select(
-            key,
-            member,
-            "opened_on",
-            *history.tracked,
-            *named(**{name: f"max_by({name}, opened_on) OVER ({same_member})" for name in overwritten}),
-            *named(is_change=f"NOT ({tracked} <=> lag({tracked}) OVER ({in_day_order}))"),
-        )
-        .where("is_change")
-        .select("*", *named(version=f"row_number() OVER ({in_day_order})", next_opening=next_opening))
-        .select(
-            "*",
-            *named(
-                effective_from=f"if(version = 1, {OPEN_START}, opened_on)",
-                effective_to=f"coalesce(date_sub(next_opening, 1), {OPEN_END})",
-                is_current="next_opening IS NULL",
-            ),
-        )
-        .select(*history.published, "opened_on", "last_seen")
+    overwritten = [name for name in history.attributes if name not in history.tracked]
+    compared = days.select(
+        *days.drop(*overwritten).columns,
+        *named(**{name: f"max_by({name}, opened_on) OVER (PARTITION BY {member})" for name in overwritten}),
+        *named(is_change=f"NOT ({tracked} <=> lag({tracked}) OVER ({in_day_order}))"),
     )
+    numbered = compared.select(
+        "*",
+        *named(
+            version=f"if(is_change, int(count_if(is_change) OVER ({in_day_order})), NULL)",
+            next_opening=f"lead(if(is_change, opened_on, NULL)) IGNORE NULLS OVER ({in_day_order})",
+        ),
+    )
+    period = named(
+        effective_from=f"if(version = 1, {OPEN_START}, opened_on)",
+        effective_to=f"coalesce(date_sub(next_opening, 1), {OPEN_END})",
+        is_current="next_opening IS NULL",
+    )
+    dated = numbered.select("*", *period).withColumn(key, F.expr(f"if(is_change, {key}, NULL)"))
+    return dated.select(*history.published, *history.layout.hidden)
+
+
+def versions(history: History, staged: DataFrame) -> DataFrame:
+    """The versions that the valid staged rows give, without keys."""
+    return restated(history, observed_days(history, staged)).where(history.layout.shown_if)
 
 
 def with_new_keys(history: History, merged: DataFrame, after_key: int) -> DataFrame:
     """Give the versions without a key the keys that follow ``after_key``."""
     key = history.key_column
-    # Null keys sort first, so the new versions take the numbers from 1.
-    numbered = number_rows(merged, "_number", [key, history.id_column, "version"])
-    return numbered.select(*named(**{key: f"coalesce({key}, _number + {after_key})"}), *merged.drop(key).columns)
+    needs_key = f"version IS NOT NULL AND {key} IS NULL"
+    numbered = number_rows(merged, "_number", [F.expr(needs_key).desc(), history.id_column, "opened_on"])
+    return numbered.withColumn(key, F.expr(f"if({needs_key}, _number + {after_key}, {key})")).drop("_number")
 
 
 def as_of(
