@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import PLANS, settings
+from tests.support import PLANS, logged_events, settings
 from tillhouse.plans.inputs import model
 from tillhouse.reports import inventory, marts
 
@@ -26,6 +26,36 @@ def test_joins_are_equi_joins_that_force_no_broadcast_and_stay_in_the_jvm(spark,
         assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Pandas", explain(PLANS[name](spark, sample_dir)))
 
 
+@pytest.fixture
+def executed_plans(spark, sample_dir, tmp_path):
+    """The physical plan of every Spark query that a plan runs, where nothing is small enough to broadcast."""
+
+    def run(name):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), logged_events(spark, tmp_path) as events:
+            PLANS[name](spark, sample_dir).collect()
+        return [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")]
+
+    return run
+
+
+def test_profiling_parses_the_lines_once(executed_plans):
+    scanning = [plan for plan in executed_plans("profile_sources") if "raw_salesitems.parquet" in plan]
+    assert sum(plan.count("raw_salesitems.parquet") for plan in scanning) == 3
+    assert sum("try_cast" in plan for plan in scanning) == 1
+
+
+def test_a_report_seeks_hot_keys_once_per_table_and_samples_before_it_parses(executed_plans):
+    searches = [plan for plan in executed_plans("daily_demand") if "rand(" in plan]
+    assert sorted(re.findall(r"raw_(\w+)\.parquet", "".join(searches))) == ["sales", "salesitems"]
+    assert all(plan.index("rand(") < plan.index("try_cast") for plan in searches)
+
+
+def test_the_stock_extract_parses_only_the_latest_snapshot(executed_plans):
+    scans = re.findall(r"(?s)raw_stock\.parquet.*?ReadSchema: [^\n]*", "".join(executed_plans("inventory_wide")))
+    of_counts = [scan for scan in scans if "stock_quantity" in scan]
+    assert of_counts and all("GreaterThanOrEqual(loaded_at" in scan for scan in of_counts)
+
+
 def test_staging_does_not_shuffle(spark, sample_dir, explain):
     assert "Exchange" not in explain(PLANS["stg_salesitems"](spark, sample_dir))
 

@@ -11,11 +11,14 @@ from tillhouse.concurrency import concurrently
 from tillhouse.functions.columns import named
 from tillhouse.jobs.build import stored_warehouse
 from tillhouse.operators.sets import union_all
+from tillhouse.operators.validation import valid_rows
 from tillhouse.quality import audit, checks, profiles, reconciliation
 from tillhouse.quality.quarantine import rejected_rows
 from tillhouse.sources.feeds import FEEDS, Tables
-from tillhouse.sources.lake import PROFILES, REPORTS, STAGING, Lake
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.lake import PROFILES, REPORTS, STAGING, Lake, Rows
+from tillhouse.sources.scratch import materialize, released_afterwards
+from tillhouse.warehouse.attribution import contested_claims
+from tillhouse.warehouse.dimensions import members
 from tillhouse.warehouse.staging import stage_all
 
 ISSUES = "data_quality_issues"
@@ -55,24 +58,16 @@ def quarantine(lake: Lake, staging: Tables) -> DataFrame:
     return lake.store(STAGING, {"quarantine": union_all(rejected)})["quarantine"]
 
 
+def campaign_overlaps(lake: Lake, staging: Tables) -> DataFrame:
+    """Store and return the days on which campaigns compete for a tag, and what each loses to an earlier one."""
+    contested = contested_claims(valid_rows(staging["salesitems"]), members(staging, "campaigns"), "row_id")
+    return lake.store(REPORTS, {"campaign_overlaps": contested})["campaign_overlaps"]
+
+
 def profile_sources(lake: Lake) -> DataFrame:
     """Store every profile of the raw layer, and return one row of headline figures read from them."""
-    raw = lake.raw()
-    staging = stage_all(raw)
-    stored = lake.store(
-        PROFILES,
-        {
-            "outlier_profile": partial(profiles.outlier_profile, staging),
-            "invalid_value_profile": partial(profiles.invalid_value_profile, staging),
-            "relationship_profile": partial(profiles.relationship_profile, staging),
-            "key_profile": partial(profiles.key_profile, staging),
-            "lines_per_order": partial(profiles.lines_per_order, staging),
-            "source_category_profit": partial(profiles.category_profit, staging),
-            "order_reconciliation": partial(reconciliation.order_reconciliation, staging),
-            "missing_profile": partial(profiles.missing_profile, raw),
-            "source_overview": partial(profiles.source_overview, raw),
-        },
-    )
+    with released_afterwards():
+        stored = lake.store(PROFILES, _source_profiles(lake.raw()))
     reconciled = reconciliation.reconciliation_summary(stored["order_reconciliation"])
     counted = {"sales_orders": "sales", "sales_lines": "salesitems", "products": "products", "customers": "customers"}
     sizes = {figure: f"sum(if(table_name = '{feed}', row_count, 0))" for figure, feed in counted.items()}
@@ -90,3 +85,22 @@ def profile_sources(lake: Lake) -> DataFrame:
         "missing_matrix": profiles.missing_matrix(stored["missing_profile"]),
     }
     return lake.store(PROFILES, derived)["headline"]
+
+
+def _source_profiles(raw: Tables) -> dict[str, Rows]:
+    """Each feed is parsed once, and what several profiles need is computed once."""
+    staging = dict(zip(raw, concurrently(partial(materialize, rows) for rows in stage_all(raw).values())))
+    links, lines = concurrently(
+        [lambda: materialize(profiles.feed_links(staging)), lambda: materialize(profiles.line_measures(staging))]
+    )
+    return {
+        "outlier_profile": partial(profiles.outlier_profile, staging, lines),
+        "invalid_value_profile": partial(profiles.invalid_value_profile, staging, links),
+        "relationship_profile": partial(profiles.relationship_profile, staging, links),
+        "key_profile": partial(profiles.key_profile, staging),
+        "lines_per_order": partial(profiles.lines_per_order, staging),
+        "source_category_profit": partial(profiles.category_profit, lines),
+        "order_reconciliation": partial(reconciliation.order_reconciliation, staging),
+        "missing_profile": partial(profiles.missing_profile, raw),
+        "source_overview": partial(profiles.source_overview, raw),
+    }

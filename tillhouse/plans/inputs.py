@@ -1,17 +1,23 @@
 """What plans start from."""
 
-from datetime import datetime
+from collections import ChainMap
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillhouse.concurrency import concurrently
 from tillhouse.jobs import build
 from tillhouse.sources.feeds import Tables, read_raw
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.model import StagedModel
 from tillhouse.warehouse.staging import stage_all
 
-# Plans run on a fixed clock, so that the same input always gives the same calendar.
-RUN_TIME = datetime(2025, 1, 1)
+# The default of every plan's ``run_date``. Unlike the jobs, plans never read the clock for it, so
+# the same input always gives the same result.
+RUN_DATE = date(2025, 1, 1)
 
 
 def staged(spark: SparkSession, raw_dir: str) -> Tables:
@@ -19,15 +25,17 @@ def staged(spark: SparkSession, raw_dir: str) -> Tables:
     return stage_all(read_raw(spark, raw_dir))
 
 
-def model(spark: SparkSession, raw_dir: str) -> StagedModel:
-    """Facts and dimensions computed on the fly."""
+def model(spark: SparkSession, raw_dir: str, parsed_once: Sequence[str] = ()) -> StagedModel:
+    """Facts and dimensions computed on the fly. Feeds that a report reads many times are best ``parsed_once``."""
     raw = read_raw(spark, raw_dir)
-    return StagedModel(stage_all(raw), raw)
+    staging = stage_all(raw)
+    stored = dict(zip(parsed_once, concurrently(partial(materialize, staging[feed]) for feed in parsed_once)))
+    return StagedModel(ChainMap(stored, staging), raw)
 
 
-def built_lake(spark: SparkSession, raw_dir: str) -> Lake:
+def built_lake(spark: SparkSession, raw_dir: str, run_date: date = RUN_DATE) -> Lake:
     """A temporary lake with its staging and warehouse layers stored."""
     lake = Lake.temporary(spark, raw_dir)
     build.build_staging(lake)
-    build.build_warehouse(lake, RUN_TIME.date())
+    build.build_warehouse(lake, run_date)
     return lake

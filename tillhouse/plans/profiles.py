@@ -46,17 +46,19 @@ def lines_per_order(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def relationship_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How well each of the ten links between the feeds resolves."""
-    return profiles.relationship_profile(staged(spark, raw_dir))
+    staging = staged(spark, raw_dir)
+    return profiles.relationship_profile(staging, profiles.feed_links(staging))
 
 
 def invalid_value_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The rows that break each of sixteen business rules, with examples."""
-    return profiles.invalid_value_profile(staged(spark, raw_dir))
+    staging = staged(spark, raw_dir)
+    return profiles.invalid_value_profile(staging, profiles.feed_links(staging))
 
 
 def source_category_profit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue, cost and profit per category over all delivered lines, before any is rejected."""
-    return profiles.category_profit(staged(spark, raw_dir))
+    return profiles.category_profit(profiles.line_measures(staged(spark, raw_dir)))
 
 
 def order_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -81,7 +83,8 @@ def source_histograms(spark: SparkSession, raw_dir: str, bins: int = 30) -> Data
 
 def outlier_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Exact quantiles and outlier counts of ten measures."""
-    return profiles.outlier_profile(staged(spark, raw_dir))
+    staging = staged(spark, raw_dir)
+    return profiles.outlier_profile(staging, profiles.line_measures(staging))
 
 
 def approx_outlier_profile(spark: SparkSession, raw_dir: str, rank_error: float = 0.001) -> DataFrame:

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import build
 from tillhouse.operators.validation import valid_rows
-from tillhouse.plans.inputs import RUN_TIME, built_lake, staged
+from tillhouse.plans.inputs import RUN_DATE, built_lake, model, staged
 from tillhouse.quality.checks import control_totals
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.attribution import attribute_campaigns
 from tillhouse.warehouse.matching import OrderSkew
-from tillhouse.warehouse.model import StarModel
+from tillhouse.warehouse.model import SALES_EXTRACT_INPUTS, STOCK_EXTRACT_INPUTS, as_sales_extract, as_stock_extract
 
 
-def dim_date(spark: SparkSession, raw_dir: str, run_date: date = RUN_TIME.date()) -> DataFrame:
+def dim_date(spark: SparkSession, raw_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A gap-free calendar over every staged date and the run date."""
     return dimensions.dim_date(staged(spark, raw_dir), run_date)
 
@@ -87,27 +86,18 @@ def fact_customer_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
 def sales_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every sales line with the attributes of all six dimensions."""
     staging = staged(spark, raw_dir)
-    keyed = dimensions.keyed(staging, "customers", "products", "channels", "campaigns", "countries")
-    customers, products, channels, campaigns, countries = keyed
-    star = {
-        "fact_sales": facts.fact_sales(staging, customers, products, channels, campaigns),
-        "dim_customer": materialize(dimensions.dim_customer(customers, countries)),
-        "dim_product": products,
-        "dim_channel": channels,
-        "dim_campaign": campaigns,
-        "dim_geography": countries,
-    }
-    return StarModel(star).sales_wide()
+    keyed = dimensions.keyed(staging, "customers", "products", "channels", "campaigns")
+    return as_sales_extract(facts.fact_sales(staging, *keyed, carried=SALES_EXTRACT_INPUTS))
 
 
 def inventory_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The latest stock snapshot with product and country attributes."""
-    staging = staged(spark, raw_dir)
-    products, countries = dimensions.keyed(staging, "products", "countries")
-    stock = facts.fact_inventory(staging, products, countries)
-    return StarModel({"fact_inventory": stock, "dim_product": products, "dim_geography": countries}).inventory_wide()
+    source = model(spark, raw_dir)
+    keyed = dimensions.keyed(source.staging, "products", "countries")
+    latest = {"stock": source.stock_counts_of(source.latest_snapshot)}
+    return as_stock_extract(facts.fact_inventory(latest, *keyed, carried=STOCK_EXTRACT_INPUTS))
 
 
-def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, raw_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Store staging and the star schema, and report rows, keys and a control total per table."""
-    return control_totals(build.stored_warehouse(built_lake(spark, raw_dir)))
+    return control_totals(build.stored_warehouse(built_lake(spark, raw_dir, run_date)))

@@ -1,43 +1,18 @@
 """Source profiles: how ready the feeds are for a warehouse. Every row counts, valid or not."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import parsing
 from tillhouse.functions.columns import money_sum, named, quoted, ratio, with_labels
 from tillhouse.operators.distribution import QUARTILES, describe, describe_approximately, histograms
 from tillhouse.operators.findings import key_counts, link_counts, row_findings, tally
+from tillhouse.operators.inference import infer_types, is_missing, per_column
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.sets import union_all
 from tillhouse.quality.reconciliation import TOLERANCE, order_reconciliation
-from tillhouse.sources.feeds import FEEDS, KEYED_FEEDS, LINKS, Feed, Tables
+from tillhouse.sources.feeds import FEEDS, KEYED_FEEDS, LINKS, Tables
 from tillhouse.warehouse.dimensions import members
 from tillhouse.warehouse.matching import LINE_AMOUNTS
 
-# The texts that spreadsheets and data frame libraries write for a missing value.
-MISSING_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
-
 # Columns that feed a conformed dimension. It takes in all their values, so only a null cannot match.
 _CONFORMED = {
     ("sales", "country"): "geography list",
@@ -72,6 +47,7 @@ _ROW_RULES = {
     ),
 }
 
+_LINE_FIGURES = ("quantity", "original_price", "unit_price", "item_total", "discount_applied", "discount_percent")
 _TAILS = {"p01": 0.01, "p99": 0.99}
 _OUTLIER_COLUMNS = ("value_count", "min_value", "p01", "q1", "median", "mean_value", "q3", "p99", "max_value")
 
@@ -94,9 +70,9 @@ def source_overview(raw: Tables) -> DataFrame:
 
 def missing_profile(raw: Tables) -> DataFrame:
     """Count and grade the missing values of every source field."""
+    measures = {"missing_count": f"count_if({is_missing('{field}')})", "row_count": "count(*)"}
     counts = union_all(
-        _per_field(raw[feed], feed, missing_count=f"count_if({_is_missing('{field}')})", row_count="count(*)")
-        for feed in FEEDS
+        per_column(raw[name].select(*feed.fields), table_name=quoted(name), **measures) for name, feed in FEEDS.items()
     )
     severity = """CASE
         WHEN missing_count = 0 THEN 'Good'
@@ -113,39 +89,12 @@ def missing_matrix(profile: DataFrame) -> DataFrame:
     return profile.groupBy("column_name").pivot("table_name", list(FEEDS)).max("missing_rate")
 
 
-def infer_source_types(raw: Tables, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:
+def infer_source_types(raw: Tables) -> DataFrame:
     """The narrowest type that fits all values of each source field, with the counts that decide it."""
-    kinds = ("missing", "integer", "number", "text")
-
-    def kind_of(field: str) -> str:
-        fits = f"length({field}) < 19 OR try_cast({parsing.trimmed(field)} AS BIGINT) IS NOT NULL"
-        return f"""CASE
-            WHEN {_is_missing(field)} THEN 'missing'
-            WHEN {parsing.matches(field, parsing.INTEGER_PATTERN)} AND ({fits}) THEN 'integer'
-            WHEN {parsing.matches(field, parsing.NUMBER_PATTERN)} THEN 'number'
-            ELSE 'text'
-        END"""
-
-    counts = union_all(
-        _per_field(
-            raw[feed.name].select(*named(**{field: kind_of(field) for field in feed.fields})),
-            feed.name,
-            **{f"{kind}_count": f"count_if({{field}} = '{kind}')" for kind in kinds},
-        )
-        for feed in feeds
+    return union_all(
+        infer_types(raw[name].select(*feed.fields)).selectExpr(f"'{name}' AS table_name", "*")
+        for name, feed in FEEDS.items()
     )
-    widest = " ".join(f"WHEN {kind}_count > 0 THEN '{kind}'" for kind in reversed(kinds[1:]))
-    return counts.select("*", *named(inferred_type=f"CASE {widest} ELSE 'empty' END"))
-
-
-def with_inferred_types(raw: Tables, feed: str) -> DataFrame:
-    """A feed's fields in their inferred types, with missing values as null, for a first look at the data."""
-    sql_types = {"integer": "BIGINT", "number": "DOUBLE"}
-    fields = {}
-    for field, kind in infer_source_types(raw, [FEEDS[feed]]).select("column_name", "inferred_type").collect():
-        value = f"try_cast({parsing.trimmed(field)} AS {sql_types[kind]})" if kind in sql_types else field
-        fields[field] = f"if({_is_missing(field)}, NULL, {value})"
-    return raw[feed].select(*named(**fields))
 
 
 def key_profile(staging: Tables) -> DataFrame:
@@ -179,15 +128,19 @@ def lines_per_order(staging: Tables) -> DataFrame:
     return spread.select(*named(orders="value_count"), "mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
 
 
-def relationship_profile(staging: Tables) -> DataFrame:
-    """How many rows of each feed find what they point to."""
-    linked = link_counts([(staging[child], staging[parent], column) for child, parent, column in LINKS])
+def feed_links(staging: Tables) -> DataFrame:
+    """The rows per id of each of the ``LINKS``, and whether the id has a parent."""
+    return link_counts([(staging[child], staging[parent], column) for child, parent, column in LINKS])
+
+
+def relationship_profile(staging: Tables, links: DataFrame) -> DataFrame:
+    """How many rows of each feed find what they point to, given the ``feed_links``."""
     conformed = (
         staging[feed].select(*named(rule=str(rule), n="1L", is_matched=f"{column} IS NOT NULL"))
         for rule, (feed, column) in enumerate(_CONFORMED, len(LINKS))
     )
     counts = named(source_rows="sum(n)", matched_rows="sum(if(is_matched, n, 0))")
-    totals = union_all([linked, *conformed]).groupBy("rule").agg(*counts)
+    totals = union_all([links, *conformed]).groupBy("rule").agg(*counts)
     labels = [{"source": f"{child}.{column}", "target": f"{parent}.{column}"} for child, parent, column in LINKS]
     labels += [{"source": ".".join(source), "target": target} for source, target in _CONFORMED.items()]
     verdict = named(
@@ -198,10 +151,9 @@ def relationship_profile(staging: Tables) -> DataFrame:
     return with_labels(totals, "rule", labels, "source STRING, target STRING").fillna(0).select("*", *verdict)
 
 
-def invalid_value_profile(staging: Tables) -> DataFrame:
-    """The rows that break each of sixteen business rules, with examples."""
+def invalid_value_profile(staging: Tables, links: DataFrame) -> DataFrame:
+    """The rows that break each of sixteen business rules, with examples, given the ``feed_links``."""
     rules = [(child, f"{column} not in {parent}") for child, parent, column in LINKS]
-    links = link_counts([(staging[child], staging[parent], column) for child, parent, column in LINKS])
     findings = [links.where("NOT is_matched")]
     for feed, row_rules in _ROW_RULES.items():
         checks = [(rule, condition, example) for rule, (_, condition, example) in enumerate(row_rules, len(rules))]
@@ -226,16 +178,17 @@ def invalid_value_profile(staging: Tables) -> DataFrame:
 
 
 def line_measures(staging: Tables) -> DataFrame:
-    """Every staged line with its category, five amounts and margin. An unknown product leaves cost null."""
+    """Every staged line's category, figures, five amounts and margin. An unknown product leaves cost null."""
     products = members(staging, "products").select("product_id", "category", "cost_price")
     lines = balanced_join(staging["salesitems"], products, "product_id", "left")
-    return lines.select("*", *named(**LINE_AMOUNTS, gross_margin=ratio(LINE_AMOUNTS["gross_profit"], "item_total")))
+    derived = named(**LINE_AMOUNTS, gross_margin=ratio(LINE_AMOUNTS["gross_profit"], "item_total"))
+    return lines.select("category", *_LINE_FIGURES, *derived)
 
 
-def category_profit(staging: Tables) -> DataFrame:
+def category_profit(lines: DataFrame) -> DataFrame:
     """The amounts of ``line_measures`` per category; lines without a known category form a row of their own."""
     totals = named(line_items="count(*)", **{amount: money_sum(amount) for amount in LINE_AMOUNTS})
-    return line_measures(staging).groupBy("category").agg(*totals)
+    return lines.groupBy("category").agg(*totals)
 
 
 def source_histograms(staging: Tables, bins: int = 30) -> DataFrame:
@@ -245,23 +198,22 @@ def source_histograms(staging: Tables, bins: int = 30) -> DataFrame:
     return union_all([margins, gaps]).withColumnRenamed("count", "row_count")
 
 
-def outlier_profile(staging: Tables) -> DataFrame:
-    """Exact quantiles and the count of values beyond Tukey's fences, for ten measures."""
-    measures = _outlier_measures(staging)
+def outlier_profile(staging: Tables, lines: DataFrame) -> DataFrame:
+    """Exact quantiles and the count of values beyond Tukey's fences for ten measures, given the ``line_measures``."""
+    measures = _outlier_measures(staging, lines)
     return _as_outlier_profile(describe(list(measures.values()), _TAILS), measures)
 
 
 def approx_outlier_profile(staging: Tables, rank_error: float = 0.001) -> DataFrame:
     """``outlier_profile`` from quantile sketches, for measures with too many distinct values to rank."""
-    measures = _outlier_measures(staging)
+    measures = _outlier_measures(staging, line_measures(staging))
     described = union_all(describe_approximately(rows, _TAILS, rank_error) for rows in measures.values())
     return _as_outlier_profile(described, measures)
 
 
-def _outlier_measures(staging: Tables) -> dict[str, DataFrame]:
-    prices = ("original_price", "unit_price", "item_total", "discount_applied", "discount_percent")
+def _outlier_measures(staging: Tables, lines: DataFrame) -> dict[str, DataFrame]:
     return {
-        "salesitems": line_measures(staging).select("quantity", *prices, "gross_profit", "gross_margin"),
+        "salesitems": lines.select(*_LINE_FIGURES, "gross_profit", "gross_margin"),
         "sales": staging["sales"].select("total_amount"),
         "stock": staging["stock"].select("stock_quantity"),
     }
@@ -275,17 +227,3 @@ def _as_outlier_profile(described: DataFrame, measures: Tables) -> DataFrame:
         "outlier_count",
         *named(outlier_rate=ratio("outlier_count", "value_count")),
     )
-
-
-def _is_missing(field: str) -> str:
-    return f"({field} IS NULL OR {field} IN ({', '.join(map(quoted, MISSING_TOKENS))}))"
-
-
-def _per_field(rows: DataFrame, feed: str, **aggregates: str) -> DataFrame:
-    """A row per source field with aggregates whose SQL says ``{field}`` for it, from one scan."""
-
-    def summary(field: str) -> str:
-        values = (f"{sql.format(field=field)} AS {name}" for name, sql in aggregates.items())
-        return f"struct('{feed}' AS table_name, '{field}' AS column_name, {', '.join(values)})"
-
-    return rows.agg(*named(fields=f"array({', '.join(map(summary, FEEDS[feed].fields))})")).selectExpr("inline(fields)")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import money_or_zero, named
 from tillhouse.operators.joins import HotKeys, balanced_join
 from tillhouse.operators.sets import first_per_key
 
@@ -17,9 +17,7 @@ def winning_periods(campaigns: DataFrame, columns: Sequence[str], precedence: st
     A campaign answers to its name and to its channel's name, in any case. Where campaigns overlap,
     the lowest ``precedence`` wins. The periods of a tag never overlap and never cross New Year.
     """
-    claims = campaigns.selectExpr(
-        "*", "explode(array_compact(array(lower(campaign_name), lower(channel)))) AS tag"
-    ).selectExpr("tag", "explode(sequence(start_date, end_date)) AS day", f"{precedence} AS winner", *columns)
+    claims = _claims(campaigns).selectExpr("tag", "day", f"{precedence} AS winner", *columns)
     # Along a run of consecutive days, the day minus its position stays the same.
     run = "date_sub(day, row_number() OVER (PARTITION BY tag, winner ORDER BY day))"
     return (
@@ -48,3 +46,30 @@ def attribute_campaigns(
         condition="sale_date >= won_from AND sale_date <= won_to",
         left_keys=tags,
     ).select(*lines.columns, *columns)
+
+
+def contested_claims(lines: DataFrame, campaigns: DataFrame, precedence: str) -> DataFrame:
+    """Every claim to a tag and day that another campaign makes too, with the lines that it loses to the winner."""
+    claims, contest = _claims(campaigns), ["tag", "day"]
+    rivals = named(claimants="count(*)", winner_campaign_id=f"min_by(campaign_id, {precedence})")
+    tagged = lines.selectExpr(TAG, "sale_date AS day", "item_total")
+    sold = tagged.groupBy(*contest).agg(*named(lines="count(*)", revenue="sum(item_total)"))
+    contested = claims.groupBy(*contest).agg(*rivals).where("claimants > 1").join(sold, contest, "left")
+    lost = "campaign_id <> winner_campaign_id"
+    return claims.join(contested, contest).selectExpr(
+        "tag",
+        "day AS full_date",
+        "campaign_id",
+        "campaign_name",
+        "claimants",
+        "winner_campaign_id",
+        "coalesce(lines, 0) AS matching_lines",
+        f"coalesce(if({lost}, lines, 0), 0) AS lines_lost",
+        f"{money_or_zero(f'if({lost}, revenue, 0)')} AS revenue_lost",
+    )
+
+
+def _claims(campaigns: DataFrame) -> DataFrame:
+    """Each campaign once per ``tag`` that it answers to and ``day`` that it runs."""
+    tags = "explode(array_distinct(array_compact(array(lower(campaign_name), lower(channel))))) AS tag"
+    return campaigns.selectExpr("*", tags).selectExpr("*", "explode(sequence(start_date, end_date)) AS day")

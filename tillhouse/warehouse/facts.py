@@ -1,8 +1,11 @@
 """The four facts of the star schema. None is deduplicated: the audit reports repeats instead.
 
-Each builder takes the dimensions it links to, of which it reads only ids, keys and prices.
+Each builder takes the dimensions it links to, of which it reads only ids, keys and prices. An extract
+may have further attributes ``carried`` along, which spares it joining those dimensions again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.calendar import date_key
@@ -57,30 +60,38 @@ def fact_order(staging: Tables, customers: DataFrame, channels: DataFrame) -> Da
 
 
 def fact_sales(
-    staging: Tables, customers: DataFrame, products: DataFrame, channels: DataFrame, campaigns: DataFrame
+    staging: Tables,
+    customers: DataFrame,
+    products: DataFrame,
+    channels: DataFrame,
+    campaigns: DataFrame,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per admitted line and header, with its campaign and its five amounts.
 
     ``campaigns`` must carry the name of their ``channel``.
     """
     skew = matching.OrderSkew(staging)
-    lines = attribute_campaigns(matching.order_lines(staging), campaigns, ["campaign_key"], "campaign_key", skew.lines)
+    credit = _narrowed(campaigns, "campaign_key", *carried).columns
+    lines = attribute_campaigns(matching.order_lines(staging), campaigns, credit, "campaign_key", skew.lines)
     sold = matching.match_lines(
         staging,
         _with_channel_key(lines, channels, skew.lines),
-        customers.select("customer_id", "customer_key"),
-        products.select("product_id", "product_key", "cost_price"),
+        _narrowed(customers, "customer_id", "customer_key", *carried),
+        _narrowed(products, "product_id", "product_key", "cost_price", *carried),
         skew,
     ).select("*", *named(sale_date_key=date_key("sale_date")))
     # Numbering stores the rows, so the wide amounts are derived after it.
-    narrow = sold.select(*(name for name in FACT_SALES_COLUMNS if name in sold.columns), "item_total", "cost_price")
+    narrow = _narrowed(sold, *FACT_SALES_COLUMNS, "item_total", "cost_price", *carried)
     amounts = {name: money(sql) for name, sql in matching.LINE_AMOUNTS.items()}
-    return number_rows(narrow, "sales_key").select("*", *named(**amounts)).select(*FACT_SALES_COLUMNS)
+    return number_rows(narrow, "sales_key").select("*", *named(**amounts)).select(*FACT_SALES_COLUMNS, *carried)
 
 
-def fact_inventory(staging: Tables, products: DataFrame, geography: DataFrame) -> DataFrame:
+def fact_inventory(
+    staging: Tables, products: DataFrame, geography: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
     """One row per valid stock count of a known product, valued at cost and at catalog price."""
-    prices = products.select("product_id", "product_key", "cost_price", "catalog_price")
+    prices = _narrowed(products, "product_id", "product_key", "cost_price", "catalog_price", *carried)
     stock = matching.match_stock(staging["stock"], prices)
     located = balanced_join(stock, geography.select("country", "geography_key"), "country", left_keys=staging["stock"])
     facts = located.select(
@@ -89,6 +100,7 @@ def fact_inventory(staging: Tables, products: DataFrame, geography: DataFrame) -
         "geography_key",
         "stock_quantity",
         *named(**{name: money(sql) for name, sql in matching.STOCK_VALUES.items()}),
+        *carried,
     )
     return number_rows(facts, "inventory_key")
 
@@ -115,5 +127,9 @@ def fact_customer_activity(staging: Tables, customers: DataFrame) -> DataFrame:
     return number_rows(facts, "customer_activity_key")
 
 
+def _narrowed(rows: DataFrame, *wanted: str) -> DataFrame:
+    return rows.select(*(name for name in rows.columns if name in wanted))
+
+
 def _with_channel_key(rows: DataFrame, channels: DataFrame, hot: HotKeys) -> DataFrame:
     return balanced_join(rows, channels.select("channel_name", "channel_key"), "channel_name", left_keys=hot)

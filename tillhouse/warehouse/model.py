@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.calendar import calendar_attributes, date_key, date_literal, key_date
 from tillhouse.functions.columns import named, quoted
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import HotKeys, balanced_join
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.feeds import Tables, loaded_between
 from tillhouse.sources.scratch import materialize
@@ -30,6 +30,11 @@ PRODUCT = ("product_id", *dimensions.PRODUCT_ATTRIBUTES)
 CAMPAIGN = ("campaign_id", "campaign_name")
 CHANNEL = ("channel_name",)
 
+_STYLE = ("product_name", "category", "brand", "color", "size")
+_WHO_AND_WHAT = (*_STYLE, "customer_id", "age_range", *CHANNEL)
+SALES_EXTRACT_INPUTS = (*_WHO_AND_WHAT, "sale_date", "country", "campaign_name")
+STOCK_EXTRACT_INPUTS = ("product_id", *_STYLE, "country")
+
 _SALES = (
     "item_id",
     "sale_id",
@@ -142,13 +147,13 @@ class StagedModel(Model):
         return self._stock(self.staging["stock"], attributes)
 
     def current_stock(self, *attributes: str) -> DataFrame:
-        return self._stock(self._counts_of(self.latest_snapshot), attributes)
+        return self._stock(self.stock_counts_of(self.latest_snapshot), attributes)
 
     @cached_property
     def latest_snapshot(self) -> date | None:
         # The last load nearly always has a usable count, and then no earlier one need be read.
         (last_load,) = self.staging["stock"].selectExpr("date(max(loaded_at))").first()
-        (latest,) = self._stock(self._counts_of(last_load)).selectExpr("max(snapshot_date)").first()
+        (latest,) = self._stock(self.stock_counts_of(last_load)).selectExpr("max(snapshot_date)").first()
         return latest or self.stock().selectExpr("max(snapshot_date)").first()[0]
 
     def signups(self, *attributes: str) -> DataFrame:
@@ -157,17 +162,18 @@ class StagedModel(Model):
         known = daily.agg(*named(signup_count="count(*)")).join(self._known_customers(attributes), "customer_id")
         return known.selectExpr("*", "customer_id AS customer_key").select(*_SIGNUPS, *attributes)
 
-    def _stock(self, counts: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
-        stock = matching.match_stock(counts, self._known_products([*attributes, "cost_price", "catalog_price"]))
-        return stock.select("*", *named(product_key="product_id", **matching.STOCK_VALUES)).select(*_STOCK, *attributes)
-
-    def _counts_of(self, day: date | None) -> DataFrame:
+    def stock_counts_of(self, day: date | None) -> DataFrame:
+        """The staged stock rows of one load day. The filter reaches the scan."""
         if day is None:
             return self.staging["stock"].limit(0)
         midnight = datetime.combine(day, time.min)
         that_day = loaded_between(midnight, midnight + timedelta(days=1))
         return stage("stock", self.raw["stock"].where(that_day)) if self.raw else self.staging["stock"].where(that_day)
 
+    def _stock(self, counts: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+        stock = matching.match_stock(counts, self._known_products([*attributes, "cost_price", "catalog_price"]))
+        return stock.select("*", *named(product_key="product_id", **matching.STOCK_VALUES)).select(*_STOCK, *attributes)
+
     def _known_customers(self, attributes: Sequence[str]) -> DataFrame:
         return dimensions.members(self.staging, "customers").select(*_among([*attributes, "customer_id"], CUSTOMER))
 
@@ -224,21 +230,11 @@ class StarModel(Model):
 
     def sales_wide(self) -> DataFrame:
         """The analysis extract: every sales line with its keys and the attributes of all six dimensions."""
-        who_and_what = ("product_name", "category", "brand", "color", "size", "customer_id", "age_range", *CHANNEL)
-        lines = self._described(self.warehouse["fact_sales"], "sale_date", [*who_and_what, "country", "campaign_name"])
-        return lines.select(
-            *FACT_SALES_COLUMNS,
-            *who_and_what,
-            *named(full_date="sale_date", **calendar_attributes("sale_date")),
-            "country",
-            *named(campaign_name=f"coalesce(campaign_name, {quoted(NO_CAMPAIGN)})"),
-        )
+        return as_sales_extract(self._described(self.warehouse["fact_sales"], "sale_date", SALES_EXTRACT_INPUTS))
 
     def inventory_wide(self) -> DataFrame:
         """The stock extract: the latest snapshot with its keys and its product and country attributes."""
-        attributes = ("product_id", "product_name", "category", "brand", "color", "size", "country")
-        stock = self.current_stock("inventory_key", "geography_key", *attributes)
-        return stock.select("inventory_key", "product_key", "geography_key", "stock_quantity", *attributes)
+        return as_stock_extract(self.current_stock("inventory_key", "geography_key", *STOCK_EXTRACT_INPUTS))
 
     def _stock(self, facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
         stock = self._described(facts, "snapshot_date", _among(attributes, PRODUCT))
@@ -254,13 +250,14 @@ class StarModel(Model):
             ("dim_customer", "customer_key", ("customer_id", "geography_key", "age_range", "signup_date")),
             ("dim_product", "product_key", PRODUCT),
         )
+        hot = HotKeys(facts.select(*_among(facts.columns, [key for _, key, _ in lookups])))
         for dimension, key, offered in lookups:
             if columns := _among(wanted, offered):
                 lookup = self.warehouse[dimension].select(key, *columns)
-                rows = balanced_join(rows, lookup, key, "left", left_keys=facts)
+                rows = balanced_join(rows, lookup, key, "left", left_keys=hot)
         if "campaign_channel" in attributes:
             channels = self.campaigns().selectExpr("campaign_key", "channel AS campaign_channel")
-            rows = balanced_join(rows, channels, "campaign_key", "left", left_keys=facts)
+            rows = balanced_join(rows, channels, "campaign_key", "left", left_keys=hot)
         return self._with_country(rows, attributes)
 
     def _with_country(self, rows: DataFrame, attributes: Sequence[str], hot_in: DataFrame | None = None) -> DataFrame:
@@ -270,5 +267,21 @@ class StarModel(Model):
         return balanced_join(rows, names, "geography_key", "left", left_keys=hot_in)
 
 
+def as_sales_extract(lines: DataFrame) -> DataFrame:
+    """The columns of the analysis extract, from sales facts that carry the ``SALES_EXTRACT_INPUTS``."""
+    return lines.select(
+        *FACT_SALES_COLUMNS,
+        *_WHO_AND_WHAT,
+        *named(full_date="sale_date", **calendar_attributes("sale_date")),
+        "country",
+        *named(campaign_name=f"coalesce(campaign_name, {quoted(NO_CAMPAIGN)})"),
+    )
+
+
+def as_stock_extract(stock: DataFrame) -> DataFrame:
+    """The columns of the stock extract, from stock facts that carry the ``STOCK_EXTRACT_INPUTS``."""
+    return stock.select("inventory_key", "product_key", "geography_key", "stock_quantity", *STOCK_EXTRACT_INPUTS)
+
+
 def _among(wanted: Sequence[str], offered: Sequence[str]) -> list[str]:
     return [name for name in offered if name in wanted]
