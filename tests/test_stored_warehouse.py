@@ -44,6 +44,8 @@ def test_dimensions_and_facts(lake, stated):
 def test_marts(lake, stated):
     run(lake, "marts")
     assert_stored(lake, stated, "mart", *build.MARTS)
+    assert_matches_statement(lake.spark.table("mart.daily_demand"), stated, "daily_demand")
+    assert run(lake, "forecast", "--run-date", "2025-01-01") == 0
 
 
 def test_date_filters_reach_the_scans_of_the_facts(lake, capsys):
@@ -140,7 +142,11 @@ def test_checks_notice_a_damaged_warehouse(lake):
 
 
 @pytest.mark.parametrize(
-    "command", ["check", "fill-unknown", "customers", "churn", "history", "merge-orders", "stream low-stock", "tables"]
+    "command",
+    [
+        *("check", "campaign-overlaps", "fill-unknown", "customers", "churn", "value"),
+        *("history", "merge-orders", "stream low-stock", "tables", "columns dwh", "obsolete"),
+    ],
 )
 def test_other_commands_run(lake, command):
     assert run(lake, *command.split()) == 0

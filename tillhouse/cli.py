@@ -6,11 +6,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.customers import value
 from tillhouse.customers.churn import CHURN_DAYS
-from tillhouse.jobs import analysis, build, full_load, incremental, quality
-from tillhouse.jobs.load import load_raw
+from tillhouse.jobs import analysis, build, demand, full_load, incremental, quality
+from tillhouse.jobs.load import load_raw, read_typed_feeds
+from tillhouse.operators.inference import describe_types
 from tillhouse.quality import audit, checks
-from tillhouse.reports import inventory, sales
+from tillhouse.reports import baskets, forecast, inventory, sales
 from tillhouse.reports.kpis import KPIS, kpis_by
 from tillhouse.reports.significance import MAIN_CHANNELS
 from tillhouse.sources.feeds import FEEDS
@@ -37,13 +39,14 @@ SINGLE_REPORTS = {
     "describe_stock": inventory.describe_stock,
     "drill_across": inventory.drill_across,
     "stock_shortfall": inventory.stock_shortfall,
+    "recommend_cross_sell": baskets.cross_sell,
     "sales_wide": StarModel.sales_wide,
     "inventory_wide": StarModel.inventory_wide,
 }
 
 STREAMS = {
     "stage-lines": lines.stage_lines,
-    "daily-demand": lambda lake, landing: lines.maintain_daily_demand(lake, landing, lake.staging()),
+    "daily-demand": lines.maintain_daily_demand,
     "order-status": orders.reconcile_orders,
     "low-stock": stock.watch_low_stock,
 }
@@ -53,6 +56,7 @@ SHOWN_ROWS = 120
 _COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
 _UNTIL = ("--until", {"type": datetime.fromisoformat, "help": "take only the loads before this UTC time"})
+_RUN_DATE = ("--run-date", {"type": date.fromisoformat, "help": "today unless given"})
 _REGION = ("--region", {"default": DEFAULT_REGION})
 
 
@@ -112,13 +116,20 @@ def _load(lake: Lake, source: str, append: bool, split_files: bool) -> None:
     _show(lake.row_counts((RAW, feed) for feed in FEEDS))
 
 
+@_command("inspect", ("source", {}), ("--only", {"nargs": "+", "choices": FEEDS, "default": tuple(FEEDS)}))
+def _inspect(lake: Lake, source: str, only: Sequence[str]) -> None:
+    """Show the inferred types and ranges of a folder of CSV files, without loading it."""
+    feeds = read_typed_feeds(lake.spark, source)
+    _show(*(describe_types(feeds[feed]).selectExpr(f"'{feed}' AS table_name", "*") for feed in only))
+
+
 @_command("stage")
 def _stage(lake: Lake) -> None:
     """Type and validate the raw layer."""
     _show(checks.staging_outcomes(build.build_staging(lake)).orderBy("table_name", "validation_errors"))
 
 
-@_command("warehouse", ("--run-date", {"type": date.fromisoformat}), _REGION)
+@_command("warehouse", _RUN_DATE, _REGION)
 def _warehouse(lake: Lake, run_date: date | None, region: str) -> None:
     """Build the dimensions and facts from the staging layer."""
     _show(checks.control_totals(build.build_warehouse(lake, run_date, region)))
@@ -161,6 +172,12 @@ def _check(lake: Lake) -> None:
     _show(checks.redundancy(build.stored_warehouse(lake)), sales.campaign_coverage(build.stored_model(lake)))
 
 
+@_command("campaign-overlaps")
+def _campaign_overlaps(lake: Lake) -> None:
+    """Store the days on which campaigns compete for a tag."""
+    _show(quality.campaign_overlaps(lake, lake.staging()))
+
+
 @_command("quarantine")
 def _quarantine(lake: Lake) -> None:
     """Store the invalid and orphaned rows with their reasons."""
@@ -219,6 +236,18 @@ def _churn(lake: Lake, churn_days: int, folds: int | None) -> None:
     _show(*(report for name, report in reports.items() if name != "churn_scores"))
 
 
+@_command("value", ("--horizon", {"type": int, "default": value.HORIZON_DAYS, "help": "in days"}))
+def _value(lake: Lake, horizon: int) -> None:
+    """Store every buyer's expected spend in the coming days."""
+    _show(analysis.predict_customer_value(lake, build.stored_model(lake), horizon)["customer_value_errors"])
+
+
+@_command("forecast", _RUN_DATE, ("--horizon", {"type": int, "default": forecast.HORIZON_DAYS, "help": "in days"}))
+def _forecast(lake: Lake, run_date: date | None, horizon: int) -> None:
+    """Store a forecast of the demand mart, with a backtest."""
+    _show(analysis.forecast_demand(lake, run_date, horizon)["demand_forecast_errors"])
+
+
 @_command("merge-orders", _UNTIL)
 def _merge_orders(lake: Lake, until: datetime | None) -> None:
     """Upsert unseen batches into the current orders and lines."""
@@ -234,8 +263,8 @@ def _history(lake: Lake, until: datetime | None) -> None:
 
 @_command("refresh-demand", _UNTIL)
 def _refresh_demand(lake: Lake, until: datetime | None) -> None:
-    """Update the incremental demand mart for the days that new loads affect."""
-    incremental.refresh_daily_demand(lake, until)
+    """Update the incremental demand mart for the orders that new loads affect."""
+    demand.refresh_daily_demand(lake, until)
 
 
 @_command(
@@ -257,10 +286,18 @@ def _tables(lake: Lake) -> None:
     _show(lake.row_counts(lake.stored_tables()))
 
 
+@_command("columns", ("layer", {}))
+def _columns(lake: Lake, layer: str) -> None:
+    """List a layer's tables with their columns and types."""
+    for row in lake.columns().collect():
+        if row.layer_name == layer:
+            print(f"{layer}.{row.table_name}", row.column_name, row.data_type, sep="\t")
+
+
 @_command("compact", ("layer", {}), ("name", {}))
 def _compact(lake: Lake, layer: str, name: str) -> None:
     """Rewrite an appended or streamed table as one write. Stop the table's writer first."""
-    lake.table(layer, name).compact()
+    lake.compact(layer, name)
 
 
 @_command("obsolete")
@@ -274,5 +311,4 @@ def _obsolete(lake: Lake) -> None:
 @_command("sql", ("statement", {}))
 def _sql(lake: Lake, statement: str) -> None:
     """Run Spark SQL in which stored tables are named like dwh.fact_sales."""
-    lake.register_views()
-    _show(lake.spark.sql(statement))
+    _show(lake.sql(statement))

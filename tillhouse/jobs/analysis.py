@@ -1,17 +1,20 @@
-"""The sales analysis, the segmentation and the churn model, with their reports stored in the lake."""
+"""The sales analysis, the customer models and the demand forecast, with their reports stored in the lake."""
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.customers import churn, segmentation
+from tillhouse.clock import utc
+from tillhouse.customers import churn, segmentation, value
 from tillhouse.customers import features as feature_reports
 from tillhouse.customers.features import customer_features
-from tillhouse.reports import inventory, products, sales, significance
+from tillhouse.reports import forecast, inventory, products, sales, significance
 from tillhouse.sources.feeds import Tables
-from tillhouse.sources.lake import REPORTS, Lake
+from tillhouse.sources.lake import MART, REPORTS, Lake
+from tillhouse.sources.scratch import materialize, released_afterwards
 from tillhouse.warehouse.model import Model
 
 logger = logging.getLogger(__name__)
@@ -71,9 +74,9 @@ def describe_customers(lake: Lake, model: Model) -> Tables:
 
 def segment_customers(lake: Lake, model: Model, seed: int = segmentation.SEED) -> Tables:
     """Cluster the buyers; store ``customer_segments``, how the clustering was chosen and what it looks like."""
-    grid = segmentation.feature_grid(customer_features(model))
-    fit, by_count, finalists = segmentation.choose_clustering(grid, seed)
-    segments = segmentation.name_segments(fit.assign(grid.points))
+    points = segmentation.feature_points(customer_features(model))
+    fit, by_count, finalists = segmentation.choose_clustering(points, seed)
+    segments = segmentation.name_segments(fit.assign(points.rows))
     customers = segments.customers
     assignments = customers.select("customer_id", "recency_days", "frequency", "monetary", "cluster", "segment")
     if fit.k == 2:
@@ -84,8 +87,8 @@ def segment_customers(lake: Lake, model: Model, seed: int = segmentation.SEED) -
         REPORTS,
         {
             "customer_segments": assignments,
-            "cluster_counts": segmentation.comparison(grid, by_count),
-            "cluster_finalists": segmentation.comparison(grid, finalists),
+            "cluster_counts": segmentation.comparison(points, by_count),
+            "cluster_finalists": segmentation.comparison(points, finalists),
             "cluster_centres": segmentation.cluster_centres(customers, fit),
             "segment_profile": partial(segmentation.segment_profile, segments),
             "segment_mix": partial(segmentation.segment_mix, segments),
@@ -100,13 +103,14 @@ def score_churn(
 ) -> Tables:
     """Store ``churn_scores`` with the model's metrics, its coefficients and, given ``folds``, a cross-validation.
 
-    Where the data cannot support a model these are empty, and ``churn_feasibility`` says why.
+    Where the data cannot support a model, ``churn_feasibility`` says why. The other tables are then
+    empty, except that buyers who are all of one class are scored as being of that class.
     """
     feasibility, examples = churn.prepare(model, churn_days)
-    reason = churn.obstacle(feasibility.first())
-    if reason:
+    sizes = feasibility.first()
+    scores = churn.score(examples, sizes.can_model, seed=seed)
+    if reason := churn.obstacle(sizes) or scores.shortcoming:
         logger.warning("No churn model was fitted: %s.", reason)
-    scores = churn.score(examples, can_model=reason is None, seed=seed)
     reports = {
         "churn_feasibility": feasibility.withColumn("skipped_because", F.lit(reason).cast("string")),
         "churn_scores": scores.customers,
@@ -114,5 +118,28 @@ def score_churn(
         "churn_coefficients": partial(churn.coefficients, scores),
     }
     if folds:
-        reports["churn_cross_validation"] = partial(churn.cross_validate, examples, reason is None, folds, seed)
+        reports["churn_cross_validation"] = partial(churn.cross_validate, examples, sizes.can_model, folds, seed)
     return lake.store(REPORTS, reports)
+
+
+def predict_customer_value(
+    lake: Lake, model: Model, horizon: int = value.HORIZON_DAYS, seed: int = churn.SEED
+) -> Tables:
+    """Store ``customer_value``, each buyer's expected spend over ``horizon`` days, and ``customer_value_errors``.
+
+    Where the history is too short or too few buyers return, the first is empty and the second says why.
+    """
+    sizes = churn.feasibility(feature_reports.customer_base(model)).first()
+    if reason := None if sizes.churn_feasible else churn.obstacle(sizes):
+        logger.warning("No customer value model was fitted: %s.", reason)
+    examples = value.spend_examples(model, sizes.snapshot_date or utc().date(), horizon)
+    predictions = value.predict_spend(examples.where(F.lit(sizes.churn_feasible)), seed=seed)
+    errors = value.prediction_errors(predictions).withColumn("skipped_because", F.lit(reason).cast("string"))
+    return lake.store(REPORTS, {"customer_value": predictions, "customer_value_errors": errors})
+
+
+def forecast_demand(lake: Lake, run_date: date | None = None, horizon: int = forecast.HORIZON_DAYS) -> Tables:
+    """From the stored demand mart, store the ``demand_forecast`` and the ``demand_forecast_errors`` of its backtest."""
+    with released_afterwards():
+        rows = materialize(forecast.forecast_demand(lake.read(MART, "daily_demand"), run_date or utc().date(), horizon))
+        return lake.store(REPORTS, {"demand_forecast": rows, "demand_forecast_errors": forecast.backtest_errors(rows)})

@@ -1,8 +1,8 @@
-"""Plans for customer features, segments and churn."""
+"""Plans for customer features, segments, churn and value."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.customers import churn, features, segmentation
+from tillhouse.customers import churn, features, segmentation, value
 from tillhouse.jobs import analysis
 from tillhouse.plans.inputs import model
 from tillhouse.sources.lake import Lake
@@ -66,9 +66,9 @@ def cluster_centres(spark: SparkSession, raw_dir: str, k: int = 4) -> DataFrame:
 
 def select_cluster_count(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Inertia and silhouette for two to eight clusters, with the best marked."""
-    grid = segmentation.feature_grid(customer_features(spark, raw_dir))
-    by_count = segmentation.candidates(grid, segmentation.CLUSTER_COUNTS, "random")
-    return segmentation.comparison(grid, by_count).drop("seeding")
+    points = segmentation.feature_points(customer_features(spark, raw_dir))
+    by_count = segmentation.candidates(points, segmentation.CLUSTER_COUNTS, "random")
+    return segmentation.comparison(points, by_count).drop("seeding")
 
 
 def segment_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -131,6 +131,11 @@ def churn_cross_validation(spark: SparkSession, raw_dir: str, folds: int = 5) ->
     return churn.cross_validate(*_churn_inputs(spark, raw_dir), folds)
 
 
+def predict_customer_value(spark: SparkSession, raw_dir: str, horizon: int = value.HORIZON_DAYS) -> DataFrame:
+    """Store and return every buyer's expected spend in the coming days, with a backtest."""
+    return analysis.predict_customer_value(Lake.temporary(spark), model(spark, raw_dir), horizon)["customer_value"]
+
+
 def _clustered(spark: SparkSession, raw_dir: str, k: int) -> DataFrame:
     customers, _ = segmentation.cluster_customers(customer_features(spark, raw_dir), k)
     return customers

@@ -1,11 +1,14 @@
 """Plans that publish a mart in a temporary lake and return the stored table, and the KPI catalog."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs import analysis
 from tillhouse.jobs.build import build_marts
-from tillhouse.plans.inputs import model
+from tillhouse.plans.inputs import RUN_DATE, model
+from tillhouse.reports.forecast import HORIZON_DAYS
 from tillhouse.reports.kpis import KPIS, kpis_by
 from tillhouse.sources.lake import Lake
 
@@ -40,11 +43,20 @@ def inventory_status(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _published(spark, raw_dir, "inventory_status")
 
 
+def forecast_demand(
+    spark: SparkSession, raw_dir: str, run_date: date = RUN_DATE, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Publish the demand mart, then store and return its forecast from the run date on, with a backtest."""
+    lake = Lake.temporary(spark)
+    build_marts(lake, model(spark, raw_dir), ["daily_demand"])
+    return analysis.forecast_demand(lake, run_date, horizon)["demand_forecast"]
+
+
 def kpi_catalog(
     spark: SparkSession, raw_dir: str, dimensions: Sequence[str] = ("country",), kpis: Sequence[str] = tuple(KPIS)
 ) -> DataFrame:
     """Dashboard KPIs by chosen dimensions, each computed at its own fact's grain."""
-    return kpis_by(model(spark, raw_dir), dimensions, kpis)
+    return kpis_by(model(spark, raw_dir, parsed_once=("customers", "products", "sales")), dimensions, kpis)
 
 
 def _published(spark: SparkSession, raw_dir: str, mart: str) -> DataFrame:

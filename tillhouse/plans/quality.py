@@ -8,6 +8,7 @@ from tillhouse.plans.inputs import built_lake, model, staged
 from tillhouse.quality import audit, checks
 from tillhouse.reports.sales import campaign_coverage
 from tillhouse.sources.feeds import read_raw
+from tillhouse.sources.lake import Lake
 
 
 def dq_duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -56,3 +57,8 @@ def check_redundancy(spark: SparkSession, raw_dir: str) -> DataFrame:
 def check_campaigns(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How many lines have a campaign, and how many sold outside that campaign's channel."""
     return campaign_coverage(model(spark, raw_dir))
+
+
+def campaign_overlaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The days on which campaigns compete for a tag, and the lines that each loses to an earlier one."""
+    return jobs.campaign_overlaps(Lake.temporary(spark), staged(spark, raw_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import analysis
 from tillhouse.jobs.build import stored_model
 from tillhouse.plans.inputs import built_lake, model
-from tillhouse.reports import products, sales, significance
+from tillhouse.reports import baskets, products, sales, significance
 from tillhouse.reports.significance import MAIN_CHANNELS
 from tillhouse.sources.scratch import materialize
 
@@ -16,6 +16,11 @@ def analyze_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analysis.analyze_sales(lake, stored_model(lake))
 
 
+def recommend_cross_sell(spark: SparkSession, raw_dir: str, partners: int = 10, min_shared: int = 2) -> DataFrame:
+    """For every product, those most often bought in the same order, with confidence and lift."""
+    return baskets.cross_sell(model(spark, raw_dir), partners, min_shared)
+
+
 def order_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Revenue, orders and average order value by the order headers."""
     return sales.order_kpis(model(spark, raw_dir))
