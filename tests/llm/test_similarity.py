@@ -10,7 +10,7 @@ from pytest import approx
 
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of
-from tillhouse.llm import plans, similarity
+from tillhouse.llm import buckets, plans
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.minhash import Banding, gram_sets
 from tillhouse.llm.similarity import JaccardJoin
@@ -49,11 +49,13 @@ def edited(text, edits, seed):
 
 @pytest.fixture(scope="module")
 def texts():
-    """Near copies on both sides of the threshold, a chain, many exact copies, and texts that share a passage."""
+    """Near copies on both sides of the threshold, a chain, exact copies, a shared passage and filled-in forms."""
     story, passage = prose("chain", 400).split(), prose("passage", 40)
     texts = [edited(prose(f"base {n % 3}", 150), n % 4, n) for n in range(75)]
     texts += [" ".join(story[start : start + 100]) for start in range(0, 300, 8)]
     texts += [prose("copy", 30)] * 50 + [f"{passage} {prose(n, n)}" for n in range(25)]
+    texts += [f"{prose('form', words)} number{n} {'more ' * (n % 2)}" for words in (11, 12, 13, 40) for n in range(9)]
+    texts += [prose("form", 11), texts[-1]]
     random.Random(1).shuffle(texts)
     return texts
 
@@ -76,10 +78,18 @@ def test_classes_and_link_counts(spark, texts):
 
 
 def test_crowded_buckets_are_cut_into_tiles_without_losing_or_doubling_a_link(spark, texts, monkeypatch, as_if_large):
-    monkeypatch.setattr(similarity, "BLOCK_SETS", 4)
+    monkeypatch.setattr(buckets, "BLOCK_SETS", 4)
     assert rows_of(JaccardJoin(documents(spark, texts)).classes()) == classes_of(texts)
 
 
+def test_a_crowd_of_filled_in_forms_and_boilerplate_is_not_compared_each_with_each(spark):
+    # Comparing these 60,000 different texts in pairs would take thousands of tiles.
+    filling = "if(id % 2 = 0, string(id), concat_ws(' ', id, id, id, id, 'a', id, 'b', id, 'c', id))"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", f"concat('{prose('form', 40)} ', {filling}) AS text")
+    found = JaccardJoin(docs).classes().groupBy("class_size", "n_links").count()
+    assert rows_of(found) == [(1, 0, 30_000), (30_000, 29_999, 30_000)]
+
+
 def test_pairs_of_representatives_under_other_settings(spark, texts):
     join, sets = JaccardJoin(documents(spark, texts), threshold=0.6, ngram=3), [gram_set(text, 3) for text in texts]
     first = [sets.index(own) for own in sets]

@@ -1,13 +1,13 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
 1. Documents with the same n-gram set are copies, and one set stands for them all.
-2. Sets meet in buckets by their MinHash bands; a crowded bucket is cut into tiles.
-3. The tiles work out from the bands alone which sets they need, and only those are sent to them.
-4. Candidates are verified on their full sets. A tile hands on a count and one link per member, so a
+2. Sets meet in buckets by their MinHash bands. Those of crowded buckets are first reduced to what
+   they share, and a bucket that is still too large for one task is cut into tiles.
+3. Candidates are verified on their full sets. A tile hands on a count and one link per member, so a
    group of near copies never turns into all its pairs.
+4. Connected components of the links are the classes.
 """
 
-from collections.abc import Callable, Iterable
 from functools import cached_property
 
 import numpy as np
@@ -17,20 +17,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
 from tillhouse.llm.bloom import BloomFilter
+from tillhouse.llm.buckets import Buckets
 from tillhouse.llm.components import connected_components
+from tillhouse.llm.crowds import links_within_crowds
 from tillhouse.llm.identity import identified, identity
 from tillhouse.llm.minhash import Banding, gram_sets, set_digests
-from tillhouse.llm.tasks import Columns, map_batches, text_of, with_fields
-from tillhouse.llm.tiles import Tiles
+from tillhouse.llm.tasks import Columns, text_of, with_fields
 from tillhouse.operators.joins import balanced_join
 from tillhouse.sources.scratch import materialize
 
-# A bucket is dealt into as many blocks as keep the average block within both limits.
-BLOCK_SETS = 1024
-BLOCK_GRAMS = 1 << 19
-
-_TILE = ("bucket", "low", "high")
-
 
 class JaccardJoin:
     """Links the documents whose sets of ``ngram`` lower-cased words reach a similarity of ``threshold``.
@@ -70,10 +65,8 @@ class JaccardJoin:
         A set goes by the least key of its documents; ``representatives`` has the rest. Unlike the other
         results, this one grows with the square of a group of near copies.
         """
-        id_type = self._docs.schema[self._key].dataType.simpleString()
-        found = self._in_tiles(self._loaded(), Tiles.pairs, f"one {id_type}, other {id_type}, jaccard DOUBLE")
         ordered = named(left_id="if(other < one, other, one)", right_id="if(other < one, one, other)")
-        return found.select(*ordered, "jaccard")
+        return self._buckets.pairs().select(*ordered, "jaccard")
 
     def representatives(self) -> DataFrame:
         """One row per document: its key, and the ``representative_id`` that stands for it in ``pairs``."""
@@ -108,45 +101,29 @@ class JaccardJoin:
         return materialize(self._sketches.groupBy("digest").agg(*merged))
 
     @cached_property
-    def _needed(self) -> DataFrame:
-        """The sets that each tile has to compare."""
-        entries = self._sets.selectExpr("digest", "size", "posexplode(bands) AS (band, bucket)")
-        by_load = f"greatest(ceil(count(*) / {BLOCK_SETS}), ceil(sum(size) / {BLOCK_GRAMS}))"
-        loads = entries.groupBy("bucket").agg(*named(members="count(*)", blocks=f"int(least(count(*), {by_load}))"))
-        shared = materialize(loads.where("members > 1").drop("members"))
-        members = balanced_join(entries.drop("size"), shared, "bucket").join(self._sets, "digest")
-        dealt = named(block="int(pmod(xxhash64(digest), blocks))", other="explode(sequence(0, blocks - 1))")
-        seat = named(earlier_bands="slice(bands, 1, band)", low="least(block, other)", high="greatest(block, other)")
-        seated = members.select("*", *dealt).select("digest", "copies", "first", "size", "block", "bucket", *seat)
-        fields = f"bucket BIGINT, low INT, high INT, member {seated.drop(*_TILE).schema.simpleString()}"
-        needed = self._in_tiles(seated, lambda tiles: [tiles.members_to_compare()], fields)
-        return materialize(needed.select(*_TILE, "member.*"))
+    def _buckets(self) -> Buckets:
+        return Buckets(self._sets, self._grams_of, self._threshold)
 
     @cached_property
     def _links(self) -> DataFrame:
-        """What each tile found, as in ``Tiles.links``."""
-        fields = "digest BINARY, root BINARY, partners BIGINT"
-        return materialize(self._in_tiles(self._loaded(), lambda tiles: [tiles.links()], fields))
-
-    def _loaded(self) -> DataFrame:
-        """The needed members with their ``grams``. Making these few sets again is cheaper than storing all."""
+        """Rows that connect a ``digest`` to a ``root`` and add ``partners`` to its number of links."""
+        crowded = self._buckets.crowded
+        if crowded.isEmpty():
+            return self._buckets.links()
+        within = links_within_crowds(crowded.join(self._grams_of(crowded), "digest"), self.banding, self._threshold)
+        return self._buckets.links(within_crowds=False).unionByName(within)
+
+    def _grams_of(self, sets: DataFrame) -> DataFrame:
+        """The ``grams`` of some sets by ``digest``. Making these few again is cheaper than storing all."""
         ngram = self._ngram
 
         def full_sets(texts: pa.Array) -> Columns:
-            sets = gram_sets(texts, ngram)
-            return {"digest": set_digests(sets), "grams": sets.with_values(sets.values.view(np.int64)).to_lists()}
-
-        wanted, _ = BloomFilter(self._needed, F.xxhash64("first")).split(self._texts(), F.xxhash64("identity"))
-        sets = with_fields(wanted, F.col("text"), full_sets, "digest BINARY, grams ARRAY<BIGINT>")
-        return self._needed.join(sets.select("digest", "grams").dropDuplicates(["digest"]), "digest")
-
-    def _in_tiles(self, members: DataFrame, work: Callable[[Tiles], Iterable[Columns]], fields: str) -> DataFrame:
-        """Gather the members of each tile in the order of their digests, and let ``work`` loose on the tiles."""
-        threshold, member = self._threshold, F.struct("digest", *members.drop("digest", *_TILE).columns)
-        tiles = members.groupBy(*_TILE).agg(F.sort_array(F.collect_list(member)).alias("members"))
-        return map_batches(
-            tiles, lambda batches: (found for batch in batches for found in work(Tiles(batch, threshold))), fields
-        )
+            found = gram_sets(texts, ngram)
+            return {"digest": set_digests(found), "grams": found.with_values(found.values.view(np.int64)).to_lists()}
+
+        wanted, _ = BloomFilter(sets, F.xxhash64("first")).split(self._texts(), F.xxhash64("identity"))
+        made = with_fields(wanted, F.col("text"), full_sets, "digest BINARY, grams ARRAY<BIGINT>")
+        return made.select("digest", "grams").dropDuplicates(["digest"])
 
     def _classified(self) -> DataFrame:
         """Each document's ``identity``, the ``leader`` and size of its class, and its number of links."""

@@ -48,7 +48,7 @@ class Tiles:
 
     def links(self) -> Columns:
         """Each linked member's ``digest``, its partners' ``copies`` in total, and the ``root`` of its linked group."""
-        copies = self._members.field("copies").to_numpy()
+        copies = self._field("copies")
         partners, roots = np.zeros(len(copies), np.int64), np.arange(len(copies))
         for tile, first, second, _ in self._similar():
             own = slice(tile.start, tile.end)
@@ -64,9 +64,12 @@ class Tiles:
         for tile, first, second, jaccard in self._similar():
             yield {"one": ids.take(tile.start + first), "other": ids.take(tile.start + second), "jaccard": jaccard}
 
+    def _field(self, name: str) -> np.ndarray:
+        return self._members.field(name).to_numpy(zero_copy_only=False)
+
     def _tiles(self) -> Iterator[_Tile]:
-        """The tiles that own a pair of sets whose sizes allow them to be similar."""
-        blocks, sizes = (self._members.field(name).to_numpy() for name in ("block", "size"))
+        """The tiles that own a pair of sets whose sizes allow a link, and that are not both set aside."""
+        blocks, sizes, set_aside = map(self._field, ("block", "size", "set_aside"))
         earlier = Ragged.of_lists(self._members.field("earlier_bands"))
         lengths, end = self._batch["members"].value_lengths().to_numpy().tolist(), 0
         for low, high, length in zip(self._batch["low"].to_numpy(), self._batch["high"].to_numpy(), lengths):
@@ -77,6 +80,7 @@ class Tiles:
             left, right = np.flatnonzero(blocks[start:end] == low), np.flatnonzero(blocks[start:end] == high)
             one, other = sizes[start + left, None], sizes[start + right]
             is_candidate = np.minimum(one, other) / np.maximum(one, other) >= self._threshold
+            is_candidate &= ~(set_aside[start + left, None] & set_aside[start + right])
             for band in bands:
                 is_candidate &= band[left, None] != band[right]
             if low == high:
@@ -86,11 +90,10 @@ class Tiles:
 
     def _similar(self) -> Iterator[tuple[_Tile, np.ndarray, np.ndarray, np.ndarray]]:
         """For each tile, the two members and the exact similarity of its pairs that reach the threshold."""
-        all_sets = Ragged.of_lists(self._members.field("grams"))
+        sets, sizes = Ragged.of_lists(self._members.field("grams")), self._field("size")
         for tile in self._tiles():
-            sets = all_sets.rows(tile.start, tile.end)
-            shared = _shared_grams(sets, tile.left, tile.right)
-            jaccard = shared / (sets.lengths[tile.left, None] + sets.lengths[tile.right] - shared)
+            shared = _shared_grams(sets.rows(tile.start, tile.end), tile.left, tile.right)
+            jaccard = shared / (sizes[tile.start + tile.left, None] + sizes[tile.start + tile.right] - shared)
             rows, columns = np.nonzero(tile.is_candidate & (jaccard >= self._threshold))
             if len(rows):
                 yield tile, tile.left[rows], tile.right[columns], jaccard[rows, columns]
