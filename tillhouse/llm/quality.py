@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import named
 from tillhouse.llm.decision_list import Rule, first_match, learn_rules
 from tillhouse.llm.text_statistics import with_text_statistics
+from tillhouse.sources.scratch import materialize
 
 # Texts that are too short or too repetitive fail whatever the labels say.
 BASE_FAILURE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
@@ -46,7 +47,10 @@ def learn_quality_rules(
     verdicts = labels.select(F.col(key).alias("key"), (F.col(label).cast("int") == 0).alias("is_bad")).dropna()
     agreed = verdicts.groupBy("key").agg(*named(is_bad="max(is_bad)", agree="min(is_bad) = max(is_bad)")).where("agree")
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    drawn = agreed.join(texts.select("key").distinct(), "key").orderBy(F.xxhash64("key"), "key").limit(max_examples)
+    usable = materialize(agreed.join(texts.select("key").distinct(), "key"))
+    # Thinned out first, or every task would send its own lowest hashes to the one that makes the cut.
+    lowest = usable.where(F.xxhash64("key") / 2.0**64 + 0.5 <= 2 * max_examples / max(usable.count(), 1))
+    drawn = lowest.orderBy(F.xxhash64("key"), "key").limit(max_examples)
 
     measured = with_text_statistics(texts.join(F.broadcast(drawn), "key")).where(f"NOT ({BASE_FAILURE})")
     example = F.struct("is_bad", *(feature.alias(name) for name, feature in _features().items()))
