@@ -33,7 +33,7 @@ Row = dict[str, Any]
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each package in a folder: those of its manifest, or else every ``.wacz`` and ``.zip``."""
-    if files.glob(spark, manifest := f"{folder}/{warc.MANIFEST}"):
+    if files.exists(spark, manifest := f"{folder}/{warc.MANIFEST}"):
         return spark.read.schema("path STRING").parquet(manifest)
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.{wacz,zip}").load(folder).select("path")
 
