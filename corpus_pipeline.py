@@ -2,9 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but
 the last return the rows of ``docs`` that they keep, with every column as it was. Rows with null or
-repeated ids are judged by their own text, and no rows give no rows.
+repeated ids are judged by their own text, and no rows give no rows. To run it as a job::
+
+    spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +73,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline and write its token ids as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn a corpus of documents into token ids for training.")
+    parser.add_argument("corpus_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a folder that does not exist yet")
+    given = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, given.corpus_dir).write.parquet(given.output_dir)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The text beside its whole row, which an operator's own columns then cannot overwrite."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
