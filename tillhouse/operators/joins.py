@@ -81,7 +81,7 @@ class HotKeys:
         hashes = F.posexplode(F.array(*map(F.xxhash64, self._keys.columns))).alias("slot", "_key_hash")
         counts = sampled.select(hashes).groupBy("slot", "_key_hash").count()
         heavy = materialize(counts.where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}"))
-        return heavy, dict(heavy.groupBy("slot").sum("count").collect())
+        return heavy, dict(heavy.coalesce(1).groupBy("slot").sum("count").collect())
 
 
 def balanced_join(
