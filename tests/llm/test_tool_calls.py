@@ -133,6 +133,17 @@ def test_each_kind_of_problem_is_named(spark):
     assert len(linked) == 13
 
 
+def test_arguments_count_as_json_only_if_all_of_them_is(spark):
+    sound = ["null", " 1e999 ", '"a]"', '{"a": []}']
+    broken = ["", '{"a": 1} {"b": 2}', "1, 2", "[1]]", '{"a": 1, "a": 2}']
+    messages = log(spark, [calls(0, *((text, "echo", text) for text in sound + broken))])
+    linked = link_tool_calls(messages, TOOLS).collect()
+    assert {row.call_id: json.loads(row.arguments) for row in linked if "arguments_not_json" in row.problems} == {
+        text: text for text in broken
+    }
+    assert len(json.loads(format_conversations(messages, TOOLS).first().json)["messages"][0]["tool_calls"]) == 9
+
+
 def test_odd_messages_are_kept(spark):
     rows = [says(0, None, None, None), says(None, "user", "", None), result(0, "ghost"), says(1, "user", LONG_TEXT)]
     rows += [calls(0, ("a", "echo", "{oops"), conv_id=2), calls(1, conv_id=2)]

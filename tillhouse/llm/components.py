@@ -11,9 +11,9 @@ from tillhouse.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """From a table of two node columns, the least node of each ``node``'s component as its ``label``.
 
-    A least node may be left out. In each round every node takes the name of its least neighbour, and
+    A least node may be left out. In each pass every node takes the name of its least neighbour, and
     the shrunken graph is stored. Node names should be hashes: in an order unrelated to the graph,
-    even a long chain shrinks by a constant share per round.
+    even a long chain shrinks by a constant share per pass.
     """
     edges, renamings = _stored_edges(edges.toDF("low", "high")), []
     labels = edges.selectExpr("high AS node", "low AS label").limit(0)

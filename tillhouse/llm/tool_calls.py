@@ -21,11 +21,16 @@ from tillhouse.sources.scratch import materialize
 
 _MESSAGE = ["conversation", "message"]
 
-# Kahn's algorithm on the calls of one message: each round appends those that wait for no unplaced call.
+# Spark's parser ignores whatever follows a JSON value. Arguments are whole only if a mark put after them comes next.
+_PARSED = """transform(
+    array(try_parse_json(concat('[', coalesce(c.arguments, '{}'), ',"end of arguments"]'))),
+    pair -> if(try_variant_get(pair, '$[1]', 'STRING') = 'end of arguments', variant_get(pair, '$[0]'), NULL))[0]"""
+
+# Kahn's algorithm on the calls of one message: each sweep appends those that wait for no unplaced call.
 _RUN_ORDER = """aggregate(
     calls,
     named_struct('placed', CAST(array() AS ARRAY<INT>), 'waiting', calls),
-    (state, round) -> transform(
+    (state, sweep) -> transform(
         array(state.waiting.id),
         open -> named_struct(
             'placed', concat(state.placed, filter(state.waiting, c -> arrays_overlap(c.needs, open) IS NOT TRUE).slot),
@@ -120,8 +125,7 @@ def _results(prepared: DataFrame) -> DataFrame:
 
 def _ordered_calls(prepared: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per call, with its step and the problems that its own message shows."""
-    parsed = "try_parse_json(coalesce(c.arguments, '{}'))"
-    references = f"regexp_extract_all(coalesce(to_json({parsed}), ''), r'{REFERENCE}')"
+    references = f"regexp_extract_all(coalesce(to_json({_PARSED}), ''), r'{REFERENCE}')"
     needs = f"from_json(concat('[', array_join({references}, ','), ']'), 'ARRAY<STRING>')"
     described = f"transform(tool_calls, (c, slot) -> struct(slot, c.id, c.name, c.arguments, {needs} AS needs))"
     ordered = "transform(concat(plan.placed, plan.waiting.slot), slot -> calls[slot])"
@@ -132,7 +136,7 @@ def _ordered_calls(prepared: DataFrame, tools: Mapping[str, Schema]) -> DataFram
         .select(*_MESSAGE, *named(calls=described))
         .withColumn("plan", F.expr(_RUN_ORDER))
         .selectExpr(*_MESSAGE, "size(plan.placed) AS runnable", f"posexplode({ordered}) AS (step, c)")
-        .withColumn("value", F.expr(parsed))
+        .withColumn("value", F.expr(_PARSED))
     )
     faults = F.when(F.isnull("value"), F.array(F.lit("arguments_not_json")))
     for name, schema in tools.items():
@@ -180,7 +184,8 @@ def _lines(prepared: DataFrame, calls: DataFrame, first_calls: DataFrame) -> Dat
         [prepared.where("NOT is_result"), balanced_join(_results(prepared), first_calls, "link", "left").drop("link")]
     )
     calling = balanced_join(anchored.where("makes_calls"), by_message, ["message", "conversation"], left_keys=prepared)
-    written_calls = "transform(calls, c -> struct(parse_json(c.arguments) AS arguments, c.id, c.name))"
+    embedded = "coalesce(try_parse_json(c.arguments), CAST(c.arguments AS VARIANT))"
+    written_calls = f"transform(calls, c -> struct({embedded} AS arguments, c.id, c.name))"
     own_problems = _flags(orphan_result="is_result AND first IS NULL", missing_role="role IS NULL")
     return union_all([calling, anchored.where("NOT makes_calls")]).select(
         "conversation",
