@@ -126,7 +126,7 @@ def _index_entries(file: pa.NativeFile, members: list[Member]) -> Iterator[Row]:
                 lines = io.BytesIO(zlib.decompress(lines.read(index.length), wbits=-15))
             for line in gzip.open(lines) if index.name.endswith(".gz") else lines:
                 head, brace, rest = line.partition(b" {")
-                if brace and not head.startswith(b"!"):
+                if brace and not head.startswith(b"!meta "):
                     entry = json.loads(brace + rest)
                     member = by_file_name[entry["filename"].rpartition("/")[2]]
                     yield {
