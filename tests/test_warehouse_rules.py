@@ -72,3 +72,10 @@ def test_inferred_types_fit_every_value(spark, shop, tmp_path):
     typed = with_inferred_types(read_raw(spark, shop.write(tmp_path))["stock"].select(*FEEDS["stock"].fields))
     assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double"]
     assert rows_of(typed) == [(None, None, 5), ("Belmora", 7, 2.5)]
+
+
+def test_a_plans_mart_answers_sql_at_once_and_follows_a_rerun(spark, shop, tmp_path):
+    shop.add("customers").add("products").add("sales")
+    for lines in (1, 2):
+        PLANS["daily_demand"](spark, shop.add("salesitems").write(tmp_path))
+        assert rows_of(spark.sql("SELECT daily_line_items FROM mart.daily_demand")) == [(lines,)]

@@ -120,6 +120,8 @@ class Lake:
         if not self.carries(layer, tables, mark):
             chosen = dict.fromkeys(tables, PLAIN) | dict(layouts or {})
             self.commit([Write(layer, name, rows, mode, chosen[name], mark) for name, rows in tables.items()])
+        elif self.views:
+            self._define_views({(layer, name): self.table(layer, name).version() for name in tables})
         return self.layer(layer, tables)
 
     def carries(self, layer: str, names: Iterable[str], mark: str | None) -> bool:
