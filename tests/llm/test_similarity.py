@@ -78,7 +78,8 @@ def test_classes_and_link_counts(spark, texts):
 
 
 def test_crowded_buckets_are_cut_into_tiles_without_losing_or_doubling_a_link(spark, texts, monkeypatch, as_if_large):
-    monkeypatch.setattr(buckets, "BLOCK_SETS", 4)
+    monkeypatch.setattr(buckets, "BLOCK_SETS", 3)
+    monkeypatch.setattr(buckets, "CROWD_SETS", 8)
     assert rows_of(JaccardJoin(documents(spark, texts)).classes()) == classes_of(texts)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
-from tillhouse.sources.scratch import materialize
 
 # A key's top bits choose one of 2**21 blocks, which bounds what is broadcast. Three groups of its
 # low bits each choose one of that block's 64 bits.
@@ -23,11 +22,11 @@ _MASK = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for sh
 
 
 class BloomFilter:
-    """The filter of a column of well-mixed 64-bit hashes."""
+    """The filter of a column of well-mixed 64-bit hashes, from stored rows."""
 
     def __init__(self, rows: DataFrame, hashes: Column):
         blocks = rows.select(hashes.alias("_hash")).groupBy(*named(_block=_BLOCK))
-        self._blocks = materialize(blocks.agg(*named(_bits=f"bit_or({_MASK})")))
+        self._blocks = blocks.agg(*named(_bits=f"bit_or({_MASK})"))
 
     def split(self, rows: DataFrame, hashes: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash may be in the filter, and those whose hash is not. Neither is shuffled."""

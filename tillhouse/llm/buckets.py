@@ -20,6 +20,9 @@ from tillhouse.sources.scratch import materialize
 BLOCK_SETS = 1024
 BLOCK_GRAMS = 1 << 19
 
+# Up to this size a bucket takes 36 tiles, which is less work than reducing its sets first.
+CROWD_SETS = 8 * BLOCK_SETS
+
 _TILE = ("bucket", "low", "high")
 
 
@@ -33,9 +36,11 @@ class Buckets:
         self._sets, self._grams_of, self._threshold = sets, grams_of, threshold
 
     @cached_property
-    def crowded(self) -> DataFrame:
-        """The sets, without their bands, that lie in some bucket of more than ``BLOCK_SETS``."""
-        in_crowds = self._entries.where(f"members > {BLOCK_SETS}")
+    def crowded(self) -> DataFrame | None:
+        """The sets, if any and without their bands, that lie in some bucket of more than ``CROWD_SETS``."""
+        in_crowds = self._entries.where(f"members > {CROWD_SETS}")
+        if in_crowds.isEmpty():
+            return None
         return materialize(self._sets.drop("bands").join(in_crowds, "digest", "left_semi"))
 
     def links(self, within_crowds: bool = True) -> DataFrame:
@@ -62,7 +67,7 @@ class Buckets:
             entries = self._entries.withColumn("set_aside", F.lit(False))
         else:
             flags = self.crowded.selectExpr("digest", "true AS set_aside")
-            entries = self._entries.where(f"members <= {BLOCK_SETS}").join(flags, "digest", "left").fillna(False)
+            entries = self._entries.where(f"members <= {CROWD_SETS}").join(flags, "digest", "left").fillna(False)
         dealt = named(block="int(pmod(xxhash64(digest), blocks))", other="explode(sequence(0, blocks - 1))")
         seat = named(earlier_bands="slice(bands, 1, band)", low="least(block, other)", high="greatest(block, other)")
         members = entries.join(self._sets, "digest").select("*", *dealt)

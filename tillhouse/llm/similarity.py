@@ -107,8 +107,7 @@ class JaccardJoin:
     @cached_property
     def _links(self) -> DataFrame:
         """Rows that connect a ``digest`` to a ``root`` and add ``partners`` to its number of links."""
-        crowded = self._buckets.crowded
-        if crowded.isEmpty():
+        if (crowded := self._buckets.crowded) is None:
             return self._buckets.links()
         within = links_within_crowds(crowded.join(self._grams_of(crowded), "digest"), self.banding, self._threshold)
         return self._buckets.links(within_crowds=False).unionByName(within)
@@ -133,7 +132,7 @@ class JaccardJoin:
         own = named(label="coalesce(label, digest)", n_links="copies - 1 + coalesce(partners, 0)")
         linked = materialize(joined.select("digest", "copies", "first", *own).where("n_links > 0"))
         classes = materialize(linked.groupBy("label").agg(*named(leader="min(first)", class_size="sum(copies)")))
-        by_set = materialize(balanced_join(linked.select("digest", "label", "n_links"), classes, "label").drop("label"))
+        by_set = balanced_join(linked.select("digest", "label", "n_links"), classes, "label").drop("label")
         everyone = balanced_join(self._sketches.select("identity", "digest"), by_set, "digest", "left").drop("digest")
         return everyone.withColumn("leader", F.coalesce("leader", "identity")).fillna({"class_size": 1, "n_links": 0})
 
