@@ -22,8 +22,8 @@ from tillhouse.llm.pretokenize import split_pieces
 from tillhouse.llm.tasks import Columns, text_of, with_fields
 from tillhouse.sources import files
 
-# A worker's cache starts afresh when it has gained this many pieces, about 50 MB.
-CACHED_PIECES = 300_000
+# A worker's cache starts afresh when it has gained this many pieces, about 30 MB.
+CACHED_PIECES = 150_000
 
 # Merging in a matrix is quadratic in a piece's length, so longer pieces go through a heap.
 MATRIX_WIDTH = 48

@@ -26,6 +26,11 @@ Columns = Mapping[str, Any]
 # Working arrays are several times the size of their text; at this size they stay in the processor's cache.
 CHUNK_BYTES = 1 << 20
 
+# Texts travel to Python in batches of this size, unless the session sets one. With Spark's default of
+# 64 MB, the copies of a batch in the JVM and in the worker outweigh everything else that a task holds.
+BATCH_BYTES = 4 * CHUNK_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Even an empty row takes room in the working arrays.
 _ROW_BYTES = 64
 
@@ -55,8 +60,9 @@ def with_fields(rows: DataFrame, source: Column, compute: Callable[[pa.Array], C
         for batch in batches:
             for cut in chunk_ranges(batch):
                 yield record_batch(compute(batch[cut]), layout).to_struct_array()
+        _hand_back_memory()
 
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     # Were the function known to be deterministic, a later filter on a field would call it a second time.
     function = F.arrow_udf(run, schema).asNondeterministic()
     packed = "_" + max(rows.columns, key=len)
@@ -72,9 +78,10 @@ def map_batches(
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(columns, layout) for columns in compute(batches))
+        yield from (record_batch(columns, layout) for columns in compute(batches))
+        _hand_back_memory()
 
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -87,8 +94,20 @@ def record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in layout], layout)
 
 
+def _hand_back_memory() -> None:
+    """A worker outlives its task, and would otherwise keep the most memory that it ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    _ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 @cache
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, present and future, so that it need not be installed there."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
