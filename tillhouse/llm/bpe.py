@@ -28,6 +28,7 @@ CACHED_PIECES = 150_000
 # Merging in a matrix is quadratic in a piece's length, so longer pieces go through a heap.
 MATRIX_WIDTH = 48
 
+_ENCODED, _DECODED = "token_ids ARRAY<INT>, token_offsets ARRAY<INT>", "decoded BINARY"
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -50,8 +51,7 @@ class Tokenizer:
         other columns, columns with these two names are replaced, and nothing is shuffled.
         """
         shared = self._vocabulary
-        fields = "token_ids ARRAY<INT>, token_offsets ARRAY<INT>"
-        return with_fields(docs, text_of(text), lambda texts: shared.value.encode(texts), fields)
+        return with_fields(docs, text_of(text), lambda texts: shared.value.encode(texts), _ENCODED)
 
     def decode(self, rows: DataFrame, ids: str = "token_ids") -> DataFrame:
         """Add or replace ``decoded``: the bytes that the ids stand for, as a slice of ids may split a character.
@@ -59,7 +59,17 @@ class Tokenizer:
         It is null for a null list and for one with an id that is null or not in the vocabulary.
         """
         shared = self._vocabulary
-        return with_fields(rows, F.col(ids), lambda lists: {"decoded": shared.value.decode(lists)}, "decoded BINARY")
+        return with_fields(rows, F.col(ids), lambda lists: {"decoded": shared.value.decode(lists)}, _DECODED)
+
+    def round_trip(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """``decode`` after ``encode``, in one Python worker per task instead of two."""
+        shared = self._vocabulary
+
+        def there_and_back(texts: pa.Array) -> Columns:
+            encoded = shared.value.encode(texts)
+            return {**encoded, "decoded": shared.value.decode(encoded["token_ids"])}
+
+        return with_fields(docs, text_of(text), there_and_back, f"{_ENCODED}, {_DECODED}")
 
 
 class Vocabulary:

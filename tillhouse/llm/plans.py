@@ -64,8 +64,7 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of the bytes that they decode to."""
-    tokenizer = load_tokenizer(spark, tokenizer_dir)
-    decoded = tokenizer.decode(tokenizer.encode(read_table(spark, corpus_dir, "documents")))
+    decoded = load_tokenizer(spark, tokenizer_dir).round_trip(read_table(spark, corpus_dir, "documents"))
     digests = named(
         n_tokens="bigint(size(token_ids))",
         ids_sha256="sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256)",
