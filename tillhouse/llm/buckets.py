@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
+from tillhouse.llm.bloom import BloomFilter
 from tillhouse.llm.tasks import Columns, map_batches
 from tillhouse.llm.tiles import Tiles
 from tillhouse.operators.joins import balanced_join
@@ -59,7 +60,9 @@ class Buckets:
         entries = self._sets.selectExpr("digest", "size", "posexplode(bands) AS (band, bucket)")
         by_load = f"greatest(ceil(count(*) / {BLOCK_SETS}), ceil(sum(size) / {BLOCK_GRAMS}))"
         loads = entries.groupBy("bucket").agg(*named(members="count(*)", blocks=f"int(least(count(*), {by_load}))"))
-        return materialize(balanced_join(entries.drop("size"), materialize(loads.where("members > 1")), "bucket"))
+        shared = materialize(loads.where("members > 1"))
+        in_company, _ = BloomFilter(shared, F.xxhash64("bucket")).split(entries.drop("size"), F.xxhash64("bucket"))
+        return materialize(balanced_join(in_company, shared, "bucket", left_keys=entries))
 
     def _loaded(self, within_crowds: bool) -> DataFrame:
         """The members that each tile has to compare, with their ``grams``."""
