@@ -37,7 +37,7 @@ _ROW_BYTES = 64
 
 def text_of(column: str | Column) -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def chunk_ranges(values: pa.Array) -> list[slice]:
