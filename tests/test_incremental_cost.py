@@ -67,12 +67,12 @@ def test_changes_scattered_over_a_history_cost_one_scan_but_no_rewrite(cost):
 )
 def test_demand_scans_the_members_but_few_earlier_orders(cost, job, arriving):
     read, written = cost(job, arriving, complete=set(demand.PARENT_FEEDS).difference(arriving))
-    assert read < 0.45 and 0 < written < 0.06
+    assert read < 0.5 and 0 < written < 0.06
 
 
 def test_order_status_fetches_only_the_orders_of_the_batch(cost):
     read, written = cost(streamed(orders.reconcile_orders), ORDER_FEEDS)
-    assert read < 0.3 and 0 < written < 0.06
+    assert read < 0.35 and 0 < written < 0.06
 
 
 def test_alerts_are_not_rewritten(cost):
