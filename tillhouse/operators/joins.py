@@ -33,6 +33,7 @@ class HotKeys:
     """The values, null among them, that have too many rows for one task in each column of ``keys``.
 
     All columns are searched in one pass when a join first asks, and the answer serves every later join.
+    Keys that are few enough to broadcast are not searched, as one task could take them all.
     """
 
     def __init__(self, keys: DataFrame):
@@ -40,6 +41,8 @@ class HotKeys:
 
     def salts(self, column: str) -> DataFrame | None:
         """The ``_key_hash`` of each hot key, with a number of ``_salts`` that follows its weight; or none at all."""
+        if fits_broadcast(self._keys):
+            return None
         with self._lock:
             heavy, totals = self._heavy
         slot = self._keys.columns.index(column)
