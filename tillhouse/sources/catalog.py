@@ -31,7 +31,9 @@ def parquet_source(spark: SparkSession, location: str) -> str:
 def table_query(table: Table, version: Version) -> str:
     """A query for the rows of a version that needs nothing but its files."""
     if version.folders:
-        return version.shown_rows(parquet_source(table.spark, f"{table.path}/{{{','.join(version.folders)}}}"))
+        # Spark logs a harmless warning for every pattern, so a single folder is named plainly.
+        pattern = version.folders[0] if len(version.folders) == 1 else f"{{{','.join(version.folders)}}}"
+        return version.shown_rows(parquet_source(table.spark, f"{table.path}/{pattern}"))
     # There is no file to take the columns from.
     columns = StructType.fromJson(version.schema).toNullable().toDDL()
     return version.shown_rows(f"inline(CAST(array() AS ARRAY<STRUCT<{columns}>>))")
