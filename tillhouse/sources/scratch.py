@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -41,6 +41,23 @@ def released_afterwards() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before, and return the last stored result.
+
+    Once a step's result is stored, the copies that it made on the way and the result before it are
+    removed. A chain of any length thus holds two results at most. The given rows are left alone.
+    """
+    latest = []
+    for step in steps:
+        with released_afterwards():
+            own_copies = _TO_RELEASE.get()
+            own_copies += latest
+            rows = materialize(step(rows))
+            latest = [own_copies.pop()]
+    _TO_RELEASE.get([]).extend(latest)
+    return rows
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
     return f"{_own_folder(spark, _shared_folder(spark))}/{uuid4().hex}"
