@@ -8,6 +8,7 @@ repeated ids are judged by their own text, and no rows give no rows. To run it a
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tillhouse.llm.language import identify_languages, learn_languages
 from tillhouse.llm.plans import load_tokenizer, read_table
 from tillhouse.llm.quality import judge_quality, learn_quality_rules
 from tillhouse.llm.similarity import JaccardJoin
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize_in_turn
 
 # One learned language must account for about half of a document's words.
 MIN_LANGUAGE_SCORE = 0.5
@@ -66,11 +67,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each one's result is stored as Parquet and read again by the next.
+
+    A result is removed when the next is stored, so scratch space holds two copies of the corpus at most.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_in_turn(read_table(spark, sf_dir, "documents"), steps)
 
 
 def main() -> None:
