@@ -2,15 +2,21 @@
 
 import textwrap
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, in_id_order
 from tests.support import rows_of
 from tillhouse.llm import plans
 from tillhouse.llm.license_texts import COPYLEFT, KNOWN_LICENSES, PERMISSIVE, License
-from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.licenses import digest_wordings, scan_licenses
 
 TEXTS = {known.id: known.texts[0] for known in KNOWN_LICENSES if known.texts and known.names}
 
+# Where Debian and its derivatives keep the published texts.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def scan(spark, texts, *licenses):
     return in_id_order(scan_licenses(documents(spark, texts), *licenses))
@@ -56,6 +62,29 @@ def test_a_shared_wording_goes_to_the_first_licence(spark):
     assert scan(spark, ["share, freely"], twins)[0].licenses == ["Z"]
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system has no copies of the published licences.")
+def test_the_full_texts_of_long_licences_are_known(spark):
+    names = [known.id for known in KNOWN_LICENSES if known.digests]
+    texts = [(PUBLISHED / (name.removesuffix(".0") if "GPL" in name else name)).read_text() for name in names]
+    commented = [textwrap.indent(f"Copyright 2024 Quorvel\n{text.replace('icense', 'ICENCE')}", "# ") for text in texts]
+    assert [row.text_license for row in scan(spark, texts + commented)] == names * 2
+
+    without_appendix = ("".join(text.partition("END OF TERMS AND CONDITIONS")[:2]) for text in texts)
+    for name, row in zip(names, scan(spark, [f"Read me\n{text}\nThanks" for text in without_appendix]), strict=True):
+        assert name in row.licenses and row.text_license is None
+
+
+def test_a_licence_may_be_given_by_its_digest_alone(spark):
+    own = License("LicenseRef-Quorvel", COPYLEFT, digests=tuple(digest_wordings([LONG_TEXT])))
+    found = scan(spark, [LONG_TEXT.upper(), f"Preface\n{LONG_TEXT}\nEnd", LONG_TEXT[:-1] + "x"], [own])
+    assert [(row.text_license, row.licenses) for row in found] == [(own.id, [own.id]), (None, [own.id]), (None, [])]
+
+
+def test_a_wording_that_is_too_short_to_tell_is_refused():
+    with pytest.raises(ValueError, match="eight letters"):
+        digest_wordings(["Free!"])
+
+
 def test_odd_rows(spark):
     assert [row.licenses for row in scan(spark, ODD_TEXTS)] == [[]] * len(ODD_TEXTS)
     assert scan(spark, []) == [] and scan(spark, [None])[0].terms == "unknown"

@@ -1,4 +1,4 @@
-"""The licences that a scan knows by default: their standard wording, and the usual one-line notices."""
+"""The licences that a scan knows by default: their standard wording or its digest, and the usual one-line notices."""
 
 from itertools import product
 from typing import NamedTuple
@@ -7,13 +7,22 @@ from typing import NamedTuple
 TERMS = PERMISSIVE, COPYLEFT, NON_COMMERCIAL, RESERVED = ("permissive", "copyleft", "non-commercial", "reserved")
 
 
+class Digest(NamedTuple):
+    """All that a scan needs of a wording: the first eight bytes, the length and the SHA-256 of its canonical form."""
+
+    opening: bytes
+    length: int
+    digest: str
+
+
 class License(NamedTuple):
-    """A licence by its SPDX id, with the ``names`` it goes by and its standard ``texts``."""
+    """A licence by its SPDX id, with the ``names`` it goes by, its short ``texts`` and the ``digests`` of long ones."""
 
     id: str
     terms: str
     names: tuple[str, ...] = ()
     texts: tuple[str, ...] = ()
+    digests: tuple[Digest, ...] = ()
 
     def wordings(self) -> list[str]:
         """Each text with and without a title, and every short notice that names the licence."""
@@ -97,10 +106,41 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+# What ``licenses.digest_wordings`` gives for the published full texts of long licences. A second digest
+# ends with "END OF TERMS AND CONDITIONS", since the appendix after it is often filled in or left out.
+_FULL_TEXTS = {
+    "Apache-2.0": (
+        Digest(b"apacheli", 8114, "cefad479e7bcd0d46633681e5d8467375640bdb9940ef8a65a87c4e198e0057a"),
+        Digest(b"apacheli", 7282, "6e0a24dae4a3220275affb8ef5ba8dffa0bacc05769f29be9c41804a9d73f102"),
+    ),
+    "CC0-1.0": (Digest(b"creative", 5433, "765b1947363180ca55c52c6e6854a14cb8ae4ebe0ff9ef125f7ecd6b5dd6e002"),),
+    "GFDL-1.2": (Digest(b"gnufreed", 15804, "4c7d14b07cddef5e1d5ea95195dfcbefc5892ab18a9fc6a1fc056174051051b8"),),
+    "GFDL-1.3": (Digest(b"gnufreed", 17778, "d968c5dd71d5fea813c2d5fe5780eeb8e431261a4e67b047aafa389eac2138dc"),),
+    "GPL-2.0": (
+        Digest(b"gnugener", 13813, "0d6502d8ed62cc43777b6574bf2e4cb41352a82ee5a766e5630057f1bd24d15e"),
+        Digest(b"gnugener", 11701, "4427ab0696aad4ebbba57b0ff34d0046fdb8aaaa80407928d930e0ac31db2537"),
+    ),
+    "GPL-3.0": (
+        Digest(b"gnugener", 27211, "16a8794b70615b3997044f963712f60af09cbb1a16ce4a147d69c6aa950a85c9"),
+        Digest(b"gnugener", 25263, "5b94b54114db25d99cf1be497e074443a7406a9da40eac36a7a56c4175da441e"),
+    ),
+    "LGPL-2.1": (
+        Digest(b"gnulesse", 20334, "18b920bdd09dee3b439ae635e574d7c0966d6de4ac26b5a91a705ea422e496c2"),
+        Digest(b"gnulesse", 18853, "4f5a4b928effd209a145f787ca72f43e2a4b47c6b1bccfd6415aa6b8cd0fe1a6"),
+    ),
+    "LGPL-3.0": (Digest(b"gnulesse", 5575, "c061ef39a786583664bc483858bdc9a3f13519c991eedf30c963e909f7b226be"),),
+    "MPL-1.1": (Digest(b"mozillap", 18164, "d4e4962749309a3b0d446fcc78d322c48d5abc87f404f3e03438820b7da43484"),),
+    "MPL-2.0": (Digest(b"mozillap", 11665, "4a5f9494b409009b2b35dcb104baee225bb3544d516f4be2a3ab0917f4fa1a05"),),
+}
+
+
+def _long(spdx_id: str, terms: str, names: tuple[str, ...], *headers: str) -> License:
+    return License(spdx_id, terms, names, headers, _FULL_TEXTS[spdx_id])
+
 
 def _gpl(version: int) -> License:
     names = (f"GNU General Public License, version {version}", f"GNU GPL v{version}", f"GPL-{version}.0")
-    return License(f"GPL-{version}.0", COPYLEFT, names, (_GPL_HEADER.format(version=version),))
+    return _long(f"GPL-{version}.0", COPYLEFT, names, _GPL_HEADER.format(version=version))
 
 
 def _creative_commons(code: str, spelled: str, terms: str) -> License:
@@ -113,11 +153,16 @@ KNOWN_LICENSES = (
     License("ISC", PERMISSIVE, ("ISC License",), (_ISC,)),
     License("BSD-2-Clause", PERMISSIVE, ("BSD 2-Clause License",), (_BSD.format(third_clause=""),)),
     License("BSD-3-Clause", PERMISSIVE, ("BSD 3-Clause License",), (_BSD.format(third_clause=_BSD_THIRD_CLAUSE),)),
-    License("Apache-2.0", PERMISSIVE, ("Apache License, Version 2.0", "Apache 2.0 License"), (_APACHE_HEADER,)),
-    License("CC0-1.0", PERMISSIVE, ("CC0 1.0", "CC0 1.0 Universal")),
+    _long("Apache-2.0", PERMISSIVE, ("Apache License, Version 2.0", "Apache 2.0 License"), _APACHE_HEADER),
+    _long("CC0-1.0", PERMISSIVE, ("CC0 1.0", "CC0 1.0 Universal")),
     _creative_commons("BY", "Attribution", PERMISSIVE),
     _creative_commons("BY-SA", "Attribution-ShareAlike", COPYLEFT),
-    License("MPL-2.0", COPYLEFT, ("Mozilla Public License, Version 2.0",), (_MPL_HEADER,)),
+    _long("MPL-1.1", COPYLEFT, ("Mozilla Public License, Version 1.1",)),
+    _long("MPL-2.0", COPYLEFT, ("Mozilla Public License, Version 2.0",), _MPL_HEADER),
+    _long("LGPL-2.1", COPYLEFT, ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL-2.1")),
+    _long("LGPL-3.0", COPYLEFT, ("GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL-3.0")),
+    _long("GFDL-1.2", COPYLEFT, ("GNU Free Documentation License, Version 1.2",)),
+    _long("GFDL-1.3", COPYLEFT, ("GNU Free Documentation License, Version 1.3",)),
     _gpl(2),
     _gpl(3),
     _creative_commons("BY-NC", "Attribution-NonCommercial", NON_COMMERCIAL),
@@ -140,6 +185,8 @@ EQUIVALENT_WORDS = {
     "judgement": "judgment",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
     "organisation": "organization",
     "owner": "holder",
@@ -147,6 +194,8 @@ EQUIVALENT_WORDS = {
     "programme": "program",
     "recognise": "recognize",
     "sublicence": "sublicense",
+    "sublicenced": "sublicensed",
+    "sublicences": "sublicenses",
     "v": "",
     "version": "",
     "whilst": "while",

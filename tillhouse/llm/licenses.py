@@ -7,6 +7,7 @@ therefore make no difference, but a changed word does.
 
 from collections.abc import Sequence
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import constant_table, named
 from tillhouse.llm.arrays import LETTER, NUMBER, Ragged, character_classes, split_words
-from tillhouse.llm.license_texts import EQUIVALENT_WORDS, KNOWN_LICENSES, TERMS, License
+from tillhouse.llm.license_texts import EQUIVALENT_WORDS, KNOWN_LICENSES, TERMS, Digest, License
 from tillhouse.llm.tasks import Columns, text_of, with_fields
 from tillhouse.sources.scratch import materialize
 
@@ -72,15 +73,24 @@ def canonical_forms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(joined.values, line_bounds[lines.offsets.to_numpy()]), line_bounds
 
 
+def digest_wordings(wordings: Sequence[str]) -> list[Digest]:
+    """The digest of each wording, which a ``License`` may hold in the place of a long text."""
+    forms, _ = canonical_forms(pa.array(wordings, pa.string()))
+    spelled = [forms.values[start:end].tobytes() for start, end in pairwise(forms.bounds)]
+    if any(len(form) < 8 for form in spelled):
+        raise ValueError("A licence's wording needs at least eight letters or digits.")
+    return [Digest(form[:8], len(form), sha256(form).hexdigest()) for form in spelled]
+
+
 def _catalog(licenses: Sequence[License]) -> pd.DataFrame:
     """One row per distinct canonical wording."""
-    entries = [(wording, one.id, one.terms, TERMS.index(one.terms)) for one in licenses for wording in one.wordings()]
-    known = pd.DataFrame(entries, columns=["wording", "license", "terms", "severity"])
-    forms, _ = canonical_forms(pa.array(known.pop("wording"), pa.string()))
-    known["digest"] = _hex_digests(forms, forms.bounds[:-1], forms.bounds[1:])
-    known["opening"], known["length"] = _openings(forms, forms.bounds[:-1]), forms.lengths
-    if (known["length"] < 8).any():
-        raise ValueError("A licence's wording needs at least eight letters or digits.")
+    entries = [
+        (one.id, one.terms, TERMS.index(one.terms), *digest)
+        for one in licenses
+        for digest in (*digest_wordings(one.wordings()), *one.digests)
+    ]
+    known = pd.DataFrame(entries, columns=["license", "terms", "severity", *Digest._fields])
+    known["opening"] = np.frombuffer(b"".join(known["opening"]), np.int64)
     return known.drop_duplicates("digest")
 
 
