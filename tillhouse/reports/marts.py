@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.calendar import calendar_attributes
 from tillhouse.functions.columns import exact_mean, money, money_or_zero, money_sum, named, quoted
 from tillhouse.operators.sets import id_block, union_all
-from tillhouse.reports.measures import SALES, SUBTOTALS, sales_by
+from tillhouse.reports.measures import SALES, SUBTOTALS, in_order_blocks, sales_by
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.model import NO_CAMPAIGN, Model
 
 DEMAND_CELL = ("full_date", "category", "country", "channel_name")
@@ -89,18 +90,21 @@ def sales_daily_summary(model: Model) -> DataFrame:
 def product_performance(model: Model) -> DataFrame:
     """Sales by category, by brand, by size, by colour and by gender.
 
-    One scan yields a row per product, and subtotals per attribute value and block of order ids.
-    The two distinct counts thus take six copies of each line instead of fifteen.
+    Amounts are summed per product first. Only the order ids have to be looked at once per attribute.
     """
     attributes = _PRODUCT_ATTRIBUTES
-    sets = [["product_key", *attributes], *(["order_block", attribute] for attribute in attributes)]
-    groups = (
-        model.sales(*attributes)
-        .select("*", *named(order_block=id_block("sale_id")))
-        .groupingSets(sets, "product_key", "order_block", *attributes)
-        .agg(*named(**SUBTOTALS), *named(**{f"has_{name}": f"grouping({name}) = 0" for name in attributes}))
+    needed = ("sale_id", "product_key", *attributes, "quantity", "net_amount", "cost_amount")
+    lines = materialize(model.sales(*attributes).select(*needed), dense=True)
+    pairs = ", ".join(f"'{name}', {name}" for name in attributes)
+    members = f"stack({len(attributes)}, {pairs}) AS (attribute, member)"
+    sums = {name: SUBTOTALS[name] for name in ("units", "net", "cost")}
+    products = lines.groupBy("product_key", *attributes).agg(*named(**sums)).selectExpr(members, "product_key", *sums)
+    orders = (
+        in_order_blocks(lines.select("sale_id", *attributes))
+        .selectExpr(members, "order_block", "sale_id")
+        .groupBy("attribute", "member", "order_block")
+        .agg(*named(order_bits=SUBTOTALS["order_bits"]))
     )
-    members = ", ".join(f"'{name}', {name}, has_{name}" for name in attributes)
     measures = {
         "revenue": SALES["revenue"],
         "quantity_sold": SALES["quantity"],
@@ -109,16 +113,7 @@ def product_performance(model: Model) -> DataFrame:
         "products_sold": "count(product_key)",
         "gross_margin": SALES["profit_margin"],
     }
-    return (
-        groups.selectExpr(
-            f"stack({len(attributes)}, {members}) AS (attribute, member, applies)",
-            "product_key",
-            *(f"if(product_key IS NULL, {name}, NULL) AS {name}" for name in SUBTOTALS),
-        )
-        .where("applies")
-        .groupBy("attribute", "member")
-        .agg(*named(**measures))
-    )
+    return union_all([products, orders]).groupBy("attribute", "member").agg(*named(**measures))
 
 
 def customer_cohort(model: Model) -> DataFrame:

@@ -60,6 +60,15 @@ def sales_by(lines: DataFrame, by: Sequence[Column | str], *names: str, **rename
     return subtotals.groupBy(*subtotals.columns[: len(by)]).agg(*named(**measures))
 
 
+def in_order_blocks(lines: DataFrame) -> DataFrame:
+    """The lines with their ``order_block``, and moved so that a block's lines share a task unless they are too many.
+
+    A join scatters each block over the tasks, after which subtotals by block save nothing. Ahead of a
+    report that counts every line in several groups, one shuffle of the lines spares one of all their copies.
+    """
+    return lines.select("*", *named(order_block=id_block("sale_id"))).hint("rebalance", "order_block")
+
+
 def sale_month() -> list[Column]:
     """The calendar month of ``sale_date``."""
     return named(year_number="year(sale_date)", month_number="month(sale_date)")

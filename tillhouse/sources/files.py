@@ -6,6 +6,9 @@ from functools import cache
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# Write options. Version 2 stores rising ids as their differences, which leaves next to nothing of them.
+DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob pattern, sorted."""

@@ -15,16 +15,17 @@ from tillhouse.sources import files
 _TO_RELEASE: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("to_release")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, dense: bool = False) -> DataFrame:
     """Compute the rows once, store them as Parquet and return the stored copy, read through ``spark`` if given.
 
     This cuts lineage like a reliable checkpoint. Unlike a checkpoint, the copy has a true size
-    for join planning, and its readers scan only the columns they use.
+    for join planning, and its readers scan only the columns they use. A ``dense`` copy is packed
+    like a stored table, which pays for long tables of ids and amounts.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
     _TO_RELEASE.get([]).append((spark, path))
-    rows.write.parquet(path)
+    rows.write.options(**(files.DENSE_PARQUET if dense else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -68,16 +68,24 @@ def match_lines(
 ) -> DataFrame:
     """Each of the ``order_lines`` with a known product, once per header that has a known customer."""
     headers = order_headers(staging).select("sale_id", "customer_id")
-    priced = balanced_join(lines, products, "product_id", left_keys=skew.lines)
 
-    def with_headers(parents: DataFrame) -> DataFrame:
-        # As the last shuffle, this leaves each order's lines together for aggregates by order.
-        return balanced_join(priced, parents, "sale_id", left_keys=skew.lines, right_keys=skew.headers)
+    def with_products(rows: DataFrame) -> DataFrame:
+        return balanced_join(rows, products, "product_id", left_keys=skew.lines)
 
-    if fits_broadcast(customers):
-        return with_headers(headers).join(customers, "customer_id")
-    # Shuffling the headers by customer is far cheaper than shuffling their lines.
-    return with_headers(balanced_join(headers, customers, "customer_id", left_keys=skew.headers))
+    def with_headers(rows: DataFrame, parents: DataFrame) -> DataFrame:
+        return balanced_join(rows, parents, "sale_id", left_keys=skew.lines, right_keys=skew.headers)
+
+    def with_customers(rows: DataFrame) -> DataFrame:
+        if fits_broadcast(customers):
+            return with_headers(rows, headers).join(customers, "customer_id")
+        # Shuffling the headers by customer is far cheaper than shuffling their lines.
+        return with_headers(rows, balanced_join(headers, customers, "customer_id", left_keys=skew.headers))
+
+    # Several texts of a product outweigh its line, so they are added when the line has no more shuffle to pass.
+    if sum(kind == "string" for _, kind in products.dtypes) > 1:
+        return with_products(with_customers(lines))
+    # As the last shuffle, that by order leaves each order's lines together for aggregates by order.
+    return with_customers(with_products(lines))
 
 
 def match_stock(staged_stock: DataFrame, products: DataFrame) -> DataFrame:
