@@ -37,6 +37,11 @@ def raw_dir(tmp_path_factory):
     return shop.write(tmp_path_factory.mktemp("raw"))
 
 
+@pytest.fixture(scope="module")
+def lake(spark, raw_dir):
+    return built_lake(spark, raw_dir)
+
+
 def shuffled_rows(events):
     tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
@@ -53,3 +58,9 @@ def test_the_product_mart_does_not_shuffle_a_line_once_per_attribute(spark, raw_
     assert rows_of(brands, "quantity_sold", "orders", "products_sold") == [(LINES, ORDERS, 2)]
     # The joins move lines and headers twice each, and counting the orders moves the lines once more.
     assert shuffled_rows(events) < 3.2 * LINES + 2 * ORDERS
+
+
+def test_long_tables_store_their_ids_as_differences(lake):
+    for table in (lake.staging()["salesitems"], lake.read("dwh", "fact_sales")):
+        ids = pq.read_metadata(urlparse(table.inputFiles()[0]).path).row_group(0).column(0)
+        assert ids.compression == "ZSTD" and "DELTA_BINARY_PACKED" in ids.encodings

@@ -12,7 +12,7 @@ from tillhouse.reports import inventory, marts
 from tillhouse.sources.feeds import FEEDS, Tables
 from tillhouse.sources.lake import MART, STAGING, WAREHOUSE, Lake, Rows
 from tillhouse.sources.scratch import released_afterwards
-from tillhouse.sources.table import Layout
+from tillhouse.sources.table import DENSE, Layout
 from tillhouse.warehouse import dimensions, facts
 from tillhouse.warehouse.model import Model, StarModel
 from tillhouse.warehouse.staging import stage
@@ -29,10 +29,12 @@ MARTS = {
 }
 
 # Facts are stored by month or snapshot, so that a filter on their date key skips most files.
-_FACT_LAYOUTS = {
-    "fact_sales": Layout(part="sale_date_key DIV 100"),
-    "fact_order": Layout(part="sale_date_key DIV 100"),
-    "fact_inventory": Layout(part="snapshot_date_key"),
+_LAYOUTS = {
+    "fact_sales": Layout(part="sale_date_key DIV 100", dense=True),
+    "fact_order": Layout(part="sale_date_key DIV 100", dense=True),
+    "fact_inventory": Layout(part="snapshot_date_key", dense=True),
+    "fact_customer_activity": DENSE,
+    "dim_product": DENSE,
 }
 
 
@@ -60,7 +62,7 @@ def build_warehouse(
     if not lake.carries(WAREHOUSE, (*DIMENSIONS, *FACTS), mark):
         with released_afterwards():
             tables = _star_schema(lake.staging(), run_date or utc().date(), region)
-            lake.store(WAREHOUSE, tables, mark=mark, layouts=_FACT_LAYOUTS)
+            lake.store(WAREHOUSE, tables, mark=mark, layouts=_LAYOUTS)
     return lake.layer(WAREHOUSE, (*DIMENSIONS, *FACTS))
 
 

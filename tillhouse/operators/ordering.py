@@ -20,13 +20,13 @@ Order = Sequence[Column | str]
 PARTITION_SPAN = 1 << 33
 
 
-def number_rows(rows: DataFrame, name: str, order_by: Order = ()) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order_by: Order = (), dense: bool = False) -> DataFrame:
     """Put a first column ``name`` that numbers the rows from 1 without gaps.
 
-    Without ``order_by`` the order is arbitrary and nothing is shuffled.
+    Without ``order_by`` the order is arbitrary and nothing is shuffled. ``dense`` is as in ``materialize``.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else rows
-    placed = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _place"))
+    placed = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _place"), dense=dense)
     slice_number = F.expr(f"int(_place DIV {PARTITION_SPAN})")
     sizes = dict(placed.groupBy(slice_number).count().collect())
     firsts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))

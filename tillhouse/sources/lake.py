@@ -13,7 +13,7 @@ from tillhouse.operators.sets import union_all
 from tillhouse.sources import catalog, files
 from tillhouse.sources.feeds import FEEDS, LazyTables, Tables, raw_path, read_raw
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.table import PLAIN, Layout, Mode, Table, Version
+from tillhouse.sources.table import DENSE, PLAIN, Layout, Mode, Table, Version
 
 RAW = "raw"
 STAGING = "staging"
@@ -118,7 +118,7 @@ class Lake:
     ) -> Tables:
         """Commit several tables of one layer together, unless all already carry ``mark``, and read them back."""
         if not self.carries(layer, tables, mark):
-            chosen = dict.fromkeys(tables, PLAIN) | dict(layouts or {})
+            chosen = dict.fromkeys(tables, DENSE if layer in (RAW, STAGING) else PLAIN) | dict(layouts or {})
             self.commit([Write(layer, name, rows, mode, chosen[name], mark) for name, rows in tables.items()])
         elif self.views:
             self._define_views({(layer, name): self.table(layer, name).version() for name in tables})

@@ -46,6 +46,7 @@ class Layout(NamedTuple):
     each file. With a ``key``, appending is an upsert: a write holds one row per key, and of all written
     the one with the greatest ``order`` stands. Readers see it if it meets ``shown_if``, without the
     ``hidden`` columns. A change thus costs what its own rows cost, and ``compact`` tidies up later.
+    ``dense`` files take about half the space.
     """
 
     part: str | None = None
@@ -54,9 +55,11 @@ class Layout(NamedTuple):
     order: str = WRITE_NUMBER
     shown_if: str = "true"
     hidden: Sequence[str] = ()
+    dense: bool = False
 
 
 PLAIN = Layout()
+DENSE = Layout(dense=True)
 
 
 class Version(NamedTuple):
@@ -128,7 +131,8 @@ class Table:
         """All rows in a version's files, superseded and hidden ones too."""
         schema = StructType.fromJson(version.schema)
         if version.folders:
-            return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in version.folders))
+            paths = (f"{self.path}/{folder}" for folder in version.folders)
+            return self.spark.read.schema(schema).parquet(*paths)
         return empty_table(self.spark, schema)
 
     def obsolete_folders(self) -> list[str]:
@@ -148,15 +152,17 @@ class Table:
         name = f"{number:06d}-{mode}-{uuid4().hex[:8]}"
         if layout.key:
             rows = rows.withColumn(WRITE_NUMBER, F.lit(number))
+        packing = files.DENSE_PARQUET if layout.dense else {}
         if layout.part:
+            parted = rows.withColumn("part", F.expr(layout.part))
             # Rebalancing gathers a part into few files, yet still splits a part that is too large.
-            parted = rows.withColumn("part", F.expr(layout.part)).hint("rebalance", "part")
-            parted.write.partitionBy("part").parquet(f"{self.path}/{name}")
+            parted = parted.hint("rebalance", "part")
+            parted.write.options(**packing).partitionBy("part").parquet(f"{self.path}/{name}")
             added = [folder[folder.rindex(name) :] for folder in files.glob(self.spark, f"{self.path}/{name}/part=*")]
         else:
             options = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS} if layout.sorted_by else {}
             in_order = rows.sortWithinPartitions(layout.sorted_by) if layout.sorted_by else rows
-            in_order.write.options(**options).parquet(f"{self.path}/{name}")
+            in_order.write.options(**packing, **options).parquet(f"{self.path}/{name}")
             added = [name]
         return Version(number, [*(earlier.folders if earlier else ()), *added], rows.schema.jsonValue(), layout, mark)
 

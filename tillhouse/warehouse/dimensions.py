@@ -51,7 +51,8 @@ def members(staging: Tables, feed: str) -> DataFrame:
 def keyed_members(staging: Tables, feed: str) -> DataFrame:
     """The members with their surrogate key, which numbers them in source order."""
     chosen = members(staging, feed).drop("source_file", "loaded_at", "batch_id")
-    return number_rows(chosen, _SURROGATE_KEYS[feed], ["row_id"])
+    # Packed densely, a customer takes about a byte, and millions of them would seem few enough to broadcast.
+    return number_rows(chosen, _SURROGATE_KEYS[feed], ["row_id"], dense=feed != "customers")
 
 
 def countries(staging: Tables) -> DataFrame:

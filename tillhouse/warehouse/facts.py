@@ -56,7 +56,7 @@ def fact_order(staging: Tables, customers: DataFrame, channels: DataFrame) -> Da
         "total_amount",
         "is_discounted",
     )
-    return number_rows(facts, "order_key")
+    return number_rows(facts, "order_key", dense=True)
 
 
 def fact_sales(
@@ -84,7 +84,8 @@ def fact_sales(
     # Numbering stores the rows, so the wide amounts are derived after it.
     narrow = _narrowed(sold, *FACT_SALES_COLUMNS, "item_total", "cost_price", *carried)
     amounts = {name: money(sql) for name, sql in matching.LINE_AMOUNTS.items()}
-    return number_rows(narrow, "sales_key").select("*", *named(**amounts)).select(*FACT_SALES_COLUMNS, *carried)
+    numbered = number_rows(narrow, "sales_key", dense=True)
+    return numbered.select("*", *named(**amounts)).select(*FACT_SALES_COLUMNS, *carried)
 
 
 def fact_inventory(
@@ -102,7 +103,7 @@ def fact_inventory(
         *named(**{name: money(sql) for name, sql in matching.STOCK_VALUES.items()}),
         *carried,
     )
-    return number_rows(facts, "inventory_key")
+    return number_rows(facts, "inventory_key", dense=True)
 
 
 def fact_customer_activity(staging: Tables, customers: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def fact_customer_activity(staging: Tables, customers: DataFrame) -> DataFrame:
     facts = daily.join(customers.select("customer_id", "customer_key"), "customer_id").select(
         *named(activity_date_key=date_key("day")), "customer_key", "signup_count", "order_count", "revenue_amount"
     )
-    return number_rows(facts, "customer_activity_key")
+    return number_rows(facts, "customer_activity_key", dense=True)
 
 
 def _narrowed(rows: DataFrame, *wanted: str) -> DataFrame:
