@@ -64,3 +64,16 @@ def test_long_tables_store_their_ids_as_differences(lake):
     for table in (lake.staging()["salesitems"], lake.read("dwh", "fact_sales")):
         ids = pq.read_metadata(urlparse(table.inputFiles()[0]).path).row_group(0).column(0)
         assert ids.compression == "ZSTD" and "DELTA_BINARY_PACKED" in ids.encodings
+
+
+def test_a_zipped_delivery_loads_like_a_plain_one(spark, shop, tmp_path):
+    for number, country in enumerate(("Belmora", ' "North",\nQuillia ', "")):
+        shop.add("customers", customer_id=number, country=country)
+    plain, zipped, loaded = shop.deliver(tmp_path / "plain"), tmp_path / "zipped", []
+    zipped.mkdir()
+    for file in plain.iterdir():
+        Path(zipped, f"{file.name}.gz").write_bytes(gzip.compress(file.read_bytes()))
+    for delivery in (plain, zipped):
+        load_raw(target := Lake.temporary(spark), delivery)
+        loaded.append(rows_of(target.raw()["customers"], "row_id", *FEEDS["customers"].fields))
+    assert len(loaded[0]) == 3 and loaded[1] == loaded[0]

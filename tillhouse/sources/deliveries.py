@@ -35,9 +35,15 @@ def find_delivery(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
     """The files of each feed, or one error that lists every feed without a file.
 
     The files of the feed ``sales`` are ``sales.csv``, ``sales_*.csv``, ``*_sales.csv`` and ``sales/*.csv``.
+    A feed without such files may come as ``.csv.gz`` files of the same names.
     """
     source_dir = str(source_dir).rstrip("/")
-    found = {feed: files.glob(spark, f"{source_dir}/{{{feed},{feed}_*,*_{feed},{feed}/*}}.csv") for feed in FEEDS}
+
+    def files_of(feed: str) -> list[str]:
+        pattern = f"{source_dir}/{{{feed},{feed}_*,*_{feed},{feed}/*}}.csv"
+        return files.glob(spark, pattern) or files.glob(spark, f"{pattern}.gz")
+
+    found = {feed: files_of(feed) for feed in FEEDS}
     missing = [f"{source_dir}/{feed}.csv" for feed, paths in found.items() if not paths]
     if missing:
         raise FileNotFoundError(f"The delivery is incomplete. Not found: {', '.join(missing)}")
