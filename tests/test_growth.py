@@ -15,6 +15,7 @@ from tillhouse.operators import inference, kmeans
 from tillhouse.plans.inputs import built_lake, model
 from tillhouse.quality.checks import control_totals
 from tillhouse.reports.products import product_summary
+from tillhouse.sources import sizing
 from tillhouse.sources.feeds import FEEDS, read_raw
 from tillhouse.sources.lake import Lake
 
@@ -77,3 +78,43 @@ def test_a_zipped_delivery_loads_like_a_plain_one(spark, shop, tmp_path):
         load_raw(target := Lake.temporary(spark), delivery)
         loaded.append(rows_of(target.raw()["customers"], "row_id", *FEEDS["customers"].fields))
     assert len(loaded[0]) == 3 and loaded[1] == loaded[0]
+
+
+@pytest.fixture
+def large_table_session(spark, monkeypatch):
+    """The session while every table counts as large. What that sets is undone afterwards."""
+    monkeypatch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(sizing, "TABLE_BYTES_PER_PARTITION", 2_000)
+    yield spark
+    for key in (*sizing.LARGE_TABLE_SETTINGS, sizing.INITIAL_PARTITIONS):
+        spark.conf.unset(key)
+
+
+def test_a_large_table_gets_small_tasks_unless_the_session_chose_their_size(large_table_session, raw_dir):
+    conf = large_table_session.conf
+    conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    assert read_raw(large_table_session, raw_dir)["salesitems"].count() == LINES
+    assert conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "8m"
+
+
+def test_a_small_table_leaves_the_session_alone(spark, raw_dir):
+    earlier = spark.conf.getAll
+    assert read_raw(spark, raw_dir)["salesitems"].count() == LINES
+    assert spark.conf.getAll == earlier
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_value_spread",
+    ],
+)
+def test_shuffles_get_more_partitions_as_the_lines_grow(large_table_session, raw_dir, tmp_path, name):
+    spark = large_table_session
+    with logged_events(spark, tmp_path) as events:
+        PLANS[name](spark, raw_dir).collect()
+    size = sum(file.stat().st_size for file in Path(raw_dir, "raw_salesitems.parquet").iterdir())
+    partitions = size // sizing.TABLE_BYTES_PER_PARTITION
+    assert partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert any(f", {partitions}), ENSURE_REQUIREMENTS" in plan for plan in executed_plans(events))

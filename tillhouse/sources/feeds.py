@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.clock import utc
+from tillhouse.sources.sizing import with_sized_tasks
 
 Tables = Mapping[str, DataFrame]
 
@@ -158,4 +159,8 @@ def raw_path(raw_dir: str, feed: str) -> str:
 
 def read_raw(spark: SparkSession, raw_dir: str) -> Tables:
     """The raw tables of a raw folder by feed name, read with their declared schemas."""
-    return LazyTables(FEEDS, lambda feed: spark.read.schema(FEEDS[feed].raw_schema).parquet(raw_path(raw_dir, feed)))
+
+    def open_feed(feed: str) -> DataFrame:
+        return with_sized_tasks(spark.read.schema(FEEDS[feed].raw_schema).parquet(raw_path(raw_dir, feed)))
+
+    return LazyTables(FEEDS, open_feed)

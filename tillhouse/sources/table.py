@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import empty_table
 from tillhouse.sources import files
+from tillhouse.sources.sizing import with_sized_tasks
 
 Mode = Literal["replace", "append"]
 
@@ -132,7 +133,7 @@ class Table:
         schema = StructType.fromJson(version.schema)
         if version.folders:
             paths = (f"{self.path}/{folder}" for folder in version.folders)
-            return self.spark.read.schema(schema).parquet(*paths)
+            return with_sized_tasks(self.spark.read.schema(schema).parquet(*paths))
         return empty_table(self.spark, schema)
 
     def obsolete_folders(self) -> list[str]:
