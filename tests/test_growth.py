@@ -118,3 +118,12 @@ def test_shuffles_get_more_partitions_as_the_lines_grow(large_table_session, raw
     partitions = size // sizing.TABLE_BYTES_PER_PARTITION
     assert partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert any(f", {partitions}), ENSURE_REQUIREMENTS" in plan for plan in executed_plans(events))
+
+
+def test_stored_lines_are_summed_by_style_without_its_names(spark, raw_dir, lake, capsys, as_if_large):
+    summary = product_summary(build.stored_model(lake))
+    summary.explain()
+    assert not any("Exchange" in step and "product_name" in step for step in capsys.readouterr().out.splitlines())
+    from_staging = product_summary(model(spark, raw_dir))
+    assert summary.dtypes == from_staging.dtypes
+    assert_same_rows(summary.collect(), from_staging.collect())

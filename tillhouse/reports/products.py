@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import money_sum, named
 from tillhouse.operators.distribution import medians
+from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.reports.measures import sales_by
-from tillhouse.warehouse.model import Model
+from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse.model import Model, StarModel
 
 # Colours and sizes of one style share these, and are reported together.
 STYLE = ("product_name", "category", "brand")
@@ -21,8 +23,15 @@ _SUMMARY = (*METRICS, "orders", "avg_discount_percent", "profit_margin")
 
 def product_summary(model: Model, measures: Sequence[str] = _SUMMARY) -> DataFrame:
     """Revenue, profit, units, orders, discount and margin per style that has a category and a brand."""
-    lines = model.sales(*STYLE).where("category IS NOT NULL AND brand IS NOT NULL")
-    return sales_by(lines, STYLE, *measures)
+    is_reported = "category IS NOT NULL AND brand IS NOT NULL"
+    if not isinstance(model, StarModel):
+        return sales_by(model.sales(*STYLE).where(is_reported), STYLE, *measures)
+    # Stored lines need nothing else of their product, so a number stands in for the style until they are summed.
+    variants = model.products(*STYLE).where(is_reported).select("product_key", F.struct(*STYLE).alias("style"))
+    styles = materialize(variants.groupBy("style").agg(*named(style_key="min(product_key)")), dense=True)
+    keys = materialize(balanced_join(variants, styles, "style").drop("style"), dense=True)
+    totals = sales_by(balanced_join(model.sales(), keys, "product_key"), ["style_key"], *measures)
+    return totals.join(styles, "style_key").select("style.*", *measures)
 
 
 def top_products(summary: DataFrame, top: int = 10) -> DataFrame:
