@@ -127,3 +127,10 @@ def test_stored_lines_are_summed_by_style_without_its_names(spark, raw_dir, lake
     from_staging = product_summary(model(spark, raw_dir))
     assert summary.dtypes == from_staging.dtypes
     assert_same_rows(summary.collect(), from_staging.collect())
+
+
+def test_the_breakdown_does_not_shuffle_a_line_once_per_dimension(spark, raw_dir, tmp_path):
+    with settings(spark, SPREAD_OUT | {"spark.sql.shuffle.partitions": "64"}), logged_events(spark, tmp_path) as events:
+        rows = rows_of(PLANS["sales_breakdown"](spark, raw_dir), "member", "orders")
+    assert rows == [(member, ORDERS) for member in ("Belmora", "Jeans", "Tops", "Webshop")]
+    assert shuffled_rows(events) < 3.2 * LINES + 2 * ORDERS

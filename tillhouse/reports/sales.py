@@ -8,7 +8,7 @@ from tillhouse.functions.columns import exact_mean, money, money_sum, named, quo
 from tillhouse.operators.distribution import QUARTILES, describe
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.sets import union_all
-from tillhouse.reports.measures import LINE_MARGIN, ORDERS, kpi_rows, sale_month, sales_by
+from tillhouse.reports.measures import LINE_MARGIN, ORDERS, in_order_blocks, kpi_rows, sale_month, sales_by
 from tillhouse.warehouse.history import CUSTOMER_HISTORY, PRODUCT_HISTORY, as_of
 from tillhouse.warehouse.model import Model
 
@@ -97,7 +97,8 @@ def monthly_category_country(model: Model) -> DataFrame:
 def sales_breakdown(model: Model) -> DataFrame:
     """The main measures by customer country, by channel and by category, from one scan."""
     members = "stack(3, 'country', country, 'channel', channel_name, 'category', category) AS (dimension, member)"
-    lines = model.sales("country", "channel_name", "category").selectExpr("*", members).where("member IS NOT NULL")
+    sold = in_order_blocks(model.sales("country", "channel_name", "category"))
+    lines = sold.selectExpr("* EXCEPT (order_block)", members).where("member IS NOT NULL")
     return sales_by(lines, ["dimension", "member"], *_MAIN_MEASURES, "avg_discount_percent")
 
 
