@@ -134,3 +134,12 @@ def test_the_breakdown_does_not_shuffle_a_line_once_per_dimension(spark, raw_dir
         rows = rows_of(PLANS["sales_breakdown"](spark, raw_dir), "member", "orders")
     assert rows == [(member, ORDERS) for member in ("Belmora", "Jeans", "Tops", "Webshop")]
     assert shuffled_rows(events) < 3.2 * LINES + 2 * ORDERS
+
+
+def test_sales_and_orders_are_stored_by_month_without_another_shuffle(spark, lake, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        build.build_warehouse(lake, date(2025, 1, 1))
+    for fact in ("fact_sales", "fact_order"):
+        (writing,) = (plan for plan in executed_plans(events) if "WriteFiles" in plan and f"/dwh/{fact}/" in plan)
+        assert "Exchange" not in writing
+        assert [Path(folder).name for folder in lake.table("dwh", fact).folders()] == ["part=202403"]

@@ -29,9 +29,10 @@ MARTS = {
 }
 
 # Facts are stored by month or snapshot, so that a filter on their date key skips most files.
+# Months are few enough for each task to write its share of them, which spares the widest shuffle of a build.
 _LAYOUTS = {
-    "fact_sales": Layout(part="sale_date_key DIV 100", dense=True),
-    "fact_order": Layout(part="sale_date_key DIV 100", dense=True),
+    "fact_sales": Layout(part="sale_date_key DIV 100", dense=True, gathered=False),
+    "fact_order": Layout(part="sale_date_key DIV 100", dense=True, gathered=False),
     "fact_inventory": Layout(part="snapshot_date_key", dense=True),
     "fact_customer_activity": DENSE,
     "dim_product": DENSE,

@@ -135,7 +135,7 @@ class Lake:
             rows = self.spark.sql(version.standing_rows("{stored}"), stored=table.stored_rows(version))
             if version.layout.sorted_by and version.layout.key:
                 rows = rows.repartitionByRange(version.layout.sorted_by, *version.layout.key)
-            self.commit([Write(layer, name, rows, "replace", version.layout, version.mark)])
+            self.commit([Write(layer, name, rows, "replace", version.layout._replace(gathered=True), version.mark)])
 
     def stored_tables(self) -> list[tuple[str, str]]:
         """The layer and name of every stored table."""

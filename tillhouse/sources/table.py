@@ -48,6 +48,8 @@ class Layout(NamedTuple):
     the one with the greatest ``order`` stands. Readers see it if it meets ``shown_if``, without the
     ``hidden`` columns. A change thus costs what its own rows cost, and ``compact`` tidies up later.
     ``dense`` files take about half the space.
+
+    Each part is ``gathered`` into few files by a shuffle. Without that, every task writes a file per part.
     """
 
     part: str | None = None
@@ -57,6 +59,7 @@ class Layout(NamedTuple):
     shown_if: str = "true"
     hidden: Sequence[str] = ()
     dense: bool = False
+    gathered: bool = True
 
 
 PLAIN = Layout()
@@ -157,7 +160,7 @@ class Table:
         if layout.part:
             parted = rows.withColumn("part", F.expr(layout.part))
             # Rebalancing gathers a part into few files, yet still splits a part that is too large.
-            parted = parted.hint("rebalance", "part")
+            parted = parted.hint("rebalance", "part") if layout.gathered else parted
             parted.write.options(**packing).partitionBy("part").parquet(f"{self.path}/{name}")
             added = [folder[folder.rindex(name) :] for folder in files.glob(self.spark, f"{self.path}/{name}/part=*")]
         else:
