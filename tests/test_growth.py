@@ -136,6 +136,13 @@ def test_the_breakdown_does_not_shuffle_a_line_once_per_dimension(spark, raw_dir
     assert shuffled_rows(events) < 3.2 * LINES + 2 * ORDERS
 
 
+def test_the_sales_extract_takes_on_product_texts_in_its_last_join(spark, raw_dir, tmp_path):
+    with settings(spark, SPREAD_OUT), logged_events(spark, tmp_path) as events:
+        assert PLANS["sales_wide"](spark, raw_dir).count() == LINES
+    (joining,) = (plan for plan in executed_plans(events) if "Left keys [1]: [sale_id" in plan)
+    assert joining.rpartition("Left keys [1]: [")[2].startswith("product_id")
+
+
 def test_sales_and_orders_are_stored_by_month_without_another_shuffle(spark, lake, tmp_path):
     with logged_events(spark, tmp_path) as events:
         build.build_warehouse(lake, date(2025, 1, 1))
