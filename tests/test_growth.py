@@ -110,6 +110,7 @@ def test_a_small_table_leaves_the_session_alone(spark, raw_dir):
         "order_value_spread",
         "daily_demand",
         "forecast_demand",
+        "recommend_cross_sell",
     ],
 )
 def test_shuffles_get_more_partitions_as_the_lines_grow(large_table_session, raw_dir, tmp_path, name):
