@@ -153,3 +153,19 @@ def test_sales_and_orders_are_stored_by_month_without_another_shuffle(spark, lak
         (writing,) = (plan for plan in executed_plans(events) if "WriteFiles" in plan and f"/dwh/{fact}/" in plan)
         assert "Exchange" not in writing
         assert [Path(folder).name for folder in lake.table("dwh", fact).folders()] == ["part=202403"]
+
+
+def test_types_follow_the_last_value_too_and_known_text_is_not_tested_again(spark, tmp_path):
+    last = 2 * inference.FIRST_LOOK_ROWS
+    odd_ends = {"whole": " -7 ", "huge": "9223372036854775808", "half": "0.5", "word": "seven", "gap": "NA"}
+    texts = spark.range(0, last + 1, 1, 1).selectExpr(
+        *(f"if(id = {last}, '{value}', string(id)) AS {name}" for name, value in odd_ends.items()),
+        f"if(id = {last}, '1.2.3', id || '.5') AS dotted",
+        f"if(id = {last}, '7', '') AS late",
+        "'known text ' || id AS name",
+    )
+    with logged_events(spark, tmp_path) as events:
+        typed = inference.with_inferred_types(texts)
+    assert [kind for _, kind in typed.dtypes] == "bigint double double string bigint string bigint string".split()
+    assert tuple(typed.tail(1)[0]) == (-7, 2.0**63, 0.5, "seven", None, "1.2.3", 7, f"known text {last}")
+    assert "known text" not in executed_plans(events)[-1]

@@ -30,7 +30,11 @@ MISSING_TOKENS = (
 )
 
 _KINDS = ("missing", "integer", "number", "text")
-_SQL_TYPES = {"integer": "BIGINT", "number": "DOUBLE", "empty": "DOUBLE"}
+_MISSING, _INTEGER, _NUMBER, _TEXT = range(len(_KINDS))
+_SQL_TYPES = {_MISSING: "DOUBLE", _INTEGER: "BIGINT", _NUMBER: "DOUBLE"}
+
+# So many rows are looked at first, to choose the cheapest test that settles a column's type over all rows.
+FIRST_LOOK_ROWS = 1_000
 
 
 def is_missing(field: str) -> str:
@@ -50,18 +54,8 @@ def per_column(rows: DataFrame, **aggregates: str) -> DataFrame:
 
 def infer_types(texts: DataFrame) -> DataFrame:
     """Each column's counts of missing, integer, number and text values, and the narrowest type that fits them."""
-
-    def kind_of(field: str) -> str:
-        fits = f"length({field}) < 19 OR try_cast({parsing.trimmed(field)} AS BIGINT) IS NOT NULL"
-        return f"""CASE
-            WHEN {is_missing(field)} THEN 'missing'
-            WHEN {parsing.matches(field, parsing.INTEGER_PATTERN)} AND ({fits}) THEN 'integer'
-            WHEN {parsing.matches(field, parsing.NUMBER_PATTERN)} THEN 'number'
-            ELSE 'text'
-        END"""
-
-    kinds = texts.select(*(F.expr(kind_of(identifier(column))).alias(column) for column in texts.columns))
-    counts = per_column(kinds, **{f"{kind}_count": f"count_if({{field}} = '{kind}')" for kind in _KINDS})
+    kinds = texts.select(*(F.expr(_kind_of(identifier(column))).alias(column) for column in texts.columns))
+    counts = per_column(kinds, **{f"{kind}_count": f"count_if({{field}} = {n})" for n, kind in enumerate(_KINDS)})
     widest = " ".join(f"WHEN {kind}_count > 0 THEN '{kind}'" for kind in reversed(_KINDS[1:]))
     return counts.select("*", *named(inferred_type=f"CASE {widest} ELSE 'empty' END"))
 
@@ -69,9 +63,10 @@ def infer_types(texts: DataFrame) -> DataFrame:
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """Every row with its columns as bigint, double or unchanged text, and with missing values as null."""
     columns = []
-    for name, kind in infer_types(texts).select("column_name", "inferred_type").collect():
-        field = identifier(name)
-        value = f"try_cast({parsing.trimmed(field)} AS {_SQL_TYPES[kind]})" if kind in _SQL_TYPES else field
+    for name, kind in zip(texts.columns, _widest_kinds(texts)):
+        value = field = identifier(name)
+        if target := _SQL_TYPES.get(kind):
+            value = f"coalesce(try_cast({field} AS {target}), try_cast({parsing.trimmed(field)} AS {target}))"
         columns.append(F.expr(f"if({is_missing(field)}, NULL, {value})").alias(name))
     return texts.select(*columns)
 
@@ -92,3 +87,34 @@ def describe_types(typed: DataFrame) -> DataFrame:
     measured = values.groupBy(*values.columns).count().groupBy("position").agg(*measures)
     labels = [{"column_name": name, "data_type": kind} for name, kind in typed.dtypes]
     return with_labels(measured, "position", labels, "column_name STRING, data_type STRING").fillna(0, list(counts))
+
+
+def _kind_of(field: str) -> str:
+    """SQL for the position in ``_KINDS`` of the narrowest kind that a text fits."""
+    fits = f"length({field}) < 19 OR try_cast({parsing.trimmed(field)} AS BIGINT) IS NOT NULL"
+    return f"""CASE
+        WHEN {is_missing(field)} THEN {_MISSING}
+        WHEN {parsing.matches(field, parsing.INTEGER_PATTERN)} AND ({fits}) THEN {_INTEGER}
+        WHEN {parsing.matches(field, parsing.NUMBER_PATTERN)} THEN {_NUMBER}
+        ELSE {_TEXT}
+    END"""
+
+
+def _widest_kinds(texts: DataFrame) -> list[int]:
+    """The widest kind among all values of each column. A value is only tested for what could still widen it."""
+    fields = [identifier(name) for name in texts.columns]
+
+    def widest(field: str, at_least: int) -> str:
+        if at_least == _TEXT:
+            return str(_TEXT)
+        plainly_fits = {
+            _MISSING: "false",
+            _INTEGER: rf"{field} RLIKE r'^\d{{1,18}}+\z'",
+            _NUMBER: rf"{field} RLIKE r'^\d++\.?+\d*+\z'",
+        }
+        return f"greatest({at_least}, max(if({plainly_fits[at_least]}, {at_least}, {_kind_of(field)})))"
+
+    kinds = [_MISSING] * len(fields)
+    for rows in (texts.limit(FIRST_LOOK_ROWS), texts):
+        kinds = list(rows.agg(*map(F.expr, map(widest, fields, kinds))).first())
+    return kinds
