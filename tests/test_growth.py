@@ -170,3 +170,11 @@ def test_types_follow_the_last_value_too_and_known_text_is_not_tested_again(spar
     assert [kind for _, kind in typed.dtypes] == "bigint double double string bigint string bigint string".split()
     assert tuple(typed.tail(1)[0]) == (-7, 2.0**63, 0.5, "seven", None, "1.2.3", 7, f"known text {last}")
     assert "known text" not in executed_plans(events)[-1]
+
+
+def test_seeds_are_drawn_without_sorting_the_points(spark, tmp_path):
+    points = kmeans.Points(spark.range(50).selectExpr("double(id) AS x", "double(-id) AS y"), ["x", "y"])
+    with logged_events(spark, tmp_path) as events:
+        seeds = kmeans.draw_seeds(points, 3, "k-means++", 4, 42)
+    assert (seeds.sum(axis=2) == 0).all() and all(len(set(start[:, 0])) == 3 for start in seeds)
+    assert not any("Sort" in plan for plan in executed_plans(events))

@@ -103,13 +103,15 @@ def draw_seeds(points: Points, k: int, seeding: Seeding, starts: int, seed: int)
     """
     features, drawn = points.features, [[] for _ in range(starts)]
     rounded = ", ".join(f"rint({name} * 1e7)" for name in features)
-    gap = f"coalesce(array_min({_squared_distances(features, 'drawn', k)}), 1)"
     chance = f"(shiftrightunsigned(xxhash64({int(seed)}L, start, size(drawn), {rounded}), 11) + 1) / pow(2, 53)"
-    time = f"try_divide(-ln({chance}), weight * {f'sign({gap})' if seeding == 'random' else gap})"
-    winner = F.expr(f"min_by(array({', '.join(features)}), {time})")
-    for _ in range(k):
+    for draw in range(k):
+        gap = f"array_min({_squared_distances(features, 'drawn', draw)})" if draw else "1D"
+        time = f"try_divide(-ln({chance}), weight * {f'sign({gap})' if seeding == 'random' else gap})"
         so_far = F.posexplode(constant(drawn, "ARRAY<ARRAY<DOUBLE>>")).alias("start", "drawn")
-        for start, point in points.distinct.select("*", so_far).groupBy("start").agg(winner).collect():
+        # Plain numbers are aggregated in a hash table. For an array, Spark would sort all points by start.
+        winner = (F.min_by(name, "_time") for name in features)
+        timed = points.distinct.select("*", so_far).withColumn("_time", F.expr(time))
+        for start, *point in timed.groupBy("start").agg(*winner).collect():
             drawn[start] += point
     return np.reshape(drawn, (starts, k, len(features)))
 
@@ -124,11 +126,18 @@ def _lloyd_pass(points: Points, models: Sequence[np.ndarray]) -> list[tuple[Clus
         for batch in batches:
             *axes, weights = (column.to_numpy() for column in batch.columns)
             for model, centres in enumerate(models):
-                owners = sum((axis[:, None] - own) ** 2 for axis, own in zip(axes, centres.T)).argmin(axis=1)
-                offsets = [axis - own[owners] for axis, own in zip(axes, centres.T)]
-                squared = sum(offset**2 for offset in offsets)
+                # Centre by centre, every step runs along a whole column, which is where numpy is fast.
+                owners, squared = np.zeros(len(weights), np.intp), np.full(len(weights), np.inf)
+                for number, centre in enumerate(centres):
+                    to_centre = np.square(axes[0] - centre[0])
+                    for axis, own in zip(axes[1:], centre[1:]):
+                        to_centre += np.square(axis - own)
+                    np.maximum(owners, (to_centre < squared) * number, out=owners)
+                    np.minimum(squared, to_centre, out=squared)
+                offsets = [axis - own.take(owners) for axis, own in zip(axes, centres.T)]
                 sums[model] += [np.bincount(owners, weights * term, len(centres)) for term in (1, squared, *offsets)]
-                farthest[model] = max(farthest[model], [values[squared.argmax()] for values in (squared, *axes)])
+                remotest = squared.argmax()
+                farthest[model] = max(farthest[model], [values[remotest] for values in (squared, *axes)])
         lists = pa.list_(pa.float64())
         yield pa.record_batch({"sums": pa.array(map(np.ravel, sums), lists), "farthest": pa.array(farthest, lists)})
 
