@@ -112,6 +112,7 @@ def test_a_small_table_leaves_the_session_alone(spark, raw_dir):
         "forecast_demand",
         "recommend_cross_sell",
         "anova_order_value",
+        "drill_across",
     ],
 )
 def test_shuffles_get_more_partitions_as_the_lines_grow(large_table_session, raw_dir, tmp_path, name):
