@@ -179,3 +179,10 @@ def test_seeds_are_drawn_without_sorting_the_points(spark, tmp_path):
         seeds = kmeans.draw_seeds(points, 3, "k-means++", 4, 42)
     assert (seeds.sum(axis=2) == 0).all() and all(len(set(start[:, 0])) == 3 for start in seeds)
     assert not any("Sort" in plan for plan in executed_plans(events))
+
+
+def test_control_totals_count_distinct_keys_without_shuffling_each(spark, tmp_path):
+    facts = spark.range(0, 6_400, 1, 2).selectExpr("nullif(id DIV 2 - 5, 0) AS order_key", "1.50 AS total_amount")
+    with logged_events(spark, tmp_path) as events:
+        assert rows_of(control_totals({"fact_order": facts})) == [("fact_order", 6_400, 3_199, -5, 3_194, 9_600)]
+    assert shuffled_rows(events) < 100

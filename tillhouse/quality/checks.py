@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.columns import constant_table, money_sum, named, quoted
 from tillhouse.operators.joins import balanced_join
-from tillhouse.operators.sets import union_all
+from tillhouse.operators.sets import id_bits, id_block, union_all
 from tillhouse.quality.audit import NULL_KEY
 from tillhouse.sources.feeds import Tables
 
@@ -52,14 +52,18 @@ def control_totals(warehouse: Tables) -> DataFrame:
 
     def totals(table: str, rows: DataFrame) -> DataFrame:
         key = f"bigint({rows.columns[0]})"
-        return rows.agg(
+        amount = _CONTROL_AMOUNTS.get(table, "decimal(NULL)")
+        blocks = rows.groupBy(*named(block=id_block(key))).agg(
+            *named(n="count(*)", bits=id_bits(key), low=f"min({key})", high=f"max({key})", amount=f"sum({amount})")
+        )
+        return blocks.agg(
             *named(
                 table_name=quoted(table),
-                row_count="count(*)",
-                distinct_keys=f"count(DISTINCT {key})",
-                min_key=f"min({key})",
-                max_key=f"max({key})",
-                control_total=money_sum(_CONTROL_AMOUNTS.get(table, "decimal(NULL)")),
+                row_count="coalesce(sum(n), 0)",
+                distinct_keys="coalesce(sum(bit_count(bits)), 0)",
+                min_key="min(low)",
+                max_key="max(high)",
+                control_total=money_sum("amount"),
             )
         )
 
