@@ -14,6 +14,7 @@ from tillhouse.jobs.load import load_raw
 from tillhouse.operators import inference, kmeans
 from tillhouse.plans.inputs import built_lake, model
 from tillhouse.quality.checks import control_totals
+from tillhouse.reports.marts import daily_demand
 from tillhouse.reports.products import product_summary
 from tillhouse.sources import sizing
 from tillhouse.sources.feeds import FEEDS, read_raw
@@ -186,3 +187,17 @@ def test_control_totals_count_distinct_keys_without_shuffling_each(spark, tmp_pa
     with logged_events(spark, tmp_path) as events:
         assert rows_of(control_totals({"fact_order": facts})) == [("fact_order", 6_400, 3_199, -5, 3_194, 9_600)]
     assert shuffled_rows(events) < 100
+
+
+def amounts_summed_by_order_block(report, capsys):
+    report.explain()
+    by_block = [step for step in capsys.readouterr().out.splitlines() if "partial_bit_or" in step]
+    assert by_block
+    return any("partial_sum" in step for step in by_block)
+
+
+def test_the_stored_demand_mart_sums_amounts_per_cell(spark, raw_dir, lake, capsys):
+    mart, from_staging = daily_demand(build.stored_model(lake)), daily_demand(model(spark, raw_dir))
+    assert not amounts_summed_by_order_block(mart, capsys)
+    assert mart.dtypes == from_staging.dtypes
+    assert_same_rows(mart.collect(), from_staging.collect())

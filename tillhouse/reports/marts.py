@@ -7,7 +7,7 @@ from tillhouse.functions.columns import exact_mean, money, money_or_zero, money_
 from tillhouse.operators.sets import id_block, union_all
 from tillhouse.reports.measures import SALES, SUBTOTALS, in_order_blocks, sales_by
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.model import NO_CAMPAIGN, Model
+from tillhouse.warehouse.model import NO_CAMPAIGN, Model, StarModel
 
 DEMAND_CELL = ("full_date", "category", "country", "channel_name")
 
@@ -35,19 +35,17 @@ def daily_demand(model: Model) -> DataFrame:
 
 
 def demand_totals(model: Model) -> DataFrame:
-    """The ``DEMAND_TOTALS`` of each demand cell and block of order ids."""
+    """Rows that add up to the ``DEMAND_TOTALS`` of each demand cell, about one per block of order ids."""
     sums = {name: SUBTOTALS[name] for name in DEMAND_TOTALS if name in SUBTOTALS}
-    counts = named(
-        orders=f"bit_count({SUBTOTALS['order_bits']})",
-        discounted="count_if(is_discounted)",
-        attributed="count(campaign_id)",
-    )
-    return (
-        model.sales("category", "country", "channel_name", "campaign_id")
-        .groupBy(*named(full_date="sale_date"), *DEMAND_CELL[1:], *named(order_block=id_block("sale_id")))
-        .agg(*named(**sums), *counts)
-        .drop("order_block")
-    )
+    orders = named(orders=f"bit_count({SUBTOTALS['order_bits']})")
+    counts = named(discounted="count_if(is_discounted)", attributed="count(campaign_id)")
+    lines = model.sales("category", "country", "channel_name", "campaign_id")
+    cell = [*named(full_date="sale_date"), *DEMAND_CELL[1:]]
+    blocks = lines.groupBy(*cell, *named(order_block=id_block("sale_id")))
+    if not isinstance(model, StarModel):
+        return blocks.agg(*named(**sums), *orders, *counts).drop("order_block")
+    # Stored lines are cheap to read twice, and only the count of orders needs a row per block.
+    return union_all([lines.groupBy(*cell).agg(*named(**sums), *counts), blocks.agg(*orders).drop("order_block")])
 
 
 def demand_rows(totals: DataFrame, with_totals: bool = False) -> DataFrame:

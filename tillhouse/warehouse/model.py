@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.calendar import calendar_attributes, date_key, date_literal, key_date
 from tillhouse.functions.columns import named, quoted
 from tillhouse.operators.joins import HotKeys, balanced_join
+from tillhouse.operators.packing import packed_join
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.feeds import Tables, loaded_between
 from tillhouse.sources.scratch import materialize
@@ -253,8 +254,7 @@ class StarModel(Model):
         hot = HotKeys(facts.select(*_among(facts.columns, [key for _, key, _ in lookups])))
         for dimension, key, offered in lookups:
             if columns := _among(wanted, offered):
-                lookup = self.warehouse[dimension].select(key, *columns)
-                rows = balanced_join(rows, lookup, key, "left", left_keys=hot)
+                rows = packed_join(rows, self.warehouse[dimension].select(key, *columns), key, hot)
         if "campaign_channel" in attributes:
             channels = self.campaigns().selectExpr("campaign_key", "channel AS campaign_channel")
             rows = balanced_join(rows, channels, "campaign_key", "left", left_keys=hot)
