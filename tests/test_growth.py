@@ -16,6 +16,7 @@ from tillhouse.plans.inputs import built_lake, model
 from tillhouse.quality.checks import control_totals
 from tillhouse.reports.marts import daily_demand
 from tillhouse.reports.products import product_summary
+from tillhouse.reports.sales import sales_breakdown
 from tillhouse.sources import sizing
 from tillhouse.sources.feeds import FEEDS, read_raw
 from tillhouse.sources.lake import Lake
@@ -201,3 +202,11 @@ def test_the_stored_demand_mart_sums_amounts_per_cell(spark, raw_dir, lake, caps
     assert not amounts_summed_by_order_block(mart, capsys)
     assert mart.dtypes == from_staging.dtypes
     assert_same_rows(mart.collect(), from_staging.collect())
+
+
+@pytest.mark.parametrize("report", [product_summary, sales_breakdown])
+def test_stored_sales_reports_sum_amounts_per_group(spark, raw_dir, lake, capsys, report):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        stored = report(build.stored_model(lake))
+    assert not amounts_summed_by_order_block(stored, capsys)
+    assert_same_rows(stored.collect(), report(model(spark, raw_dir)).collect())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.functions.columns import exact_mean, money_sum, named, quoted, ratio
-from tillhouse.operators.sets import id_bits, id_block
+from tillhouse.operators.sets import id_bits, id_block, union_all
 
 LINE_MARGIN = ratio("gross_profit", "net_amount")
 
@@ -51,12 +51,23 @@ ORDERS = {
 }
 
 
-def sales_by(lines: DataFrame, by: Sequence[Column | str], *names: str, **renamed: str) -> DataFrame:
-    """``SALES`` measures per group, under their own names and then under others: ``units="quantity"``."""
+def sales_by(
+    lines: DataFrame, by: Sequence[Column | str], *names: str, orders_from: DataFrame | None = None, **renamed: str
+) -> DataFrame:
+    """``SALES`` measures per group, under their own names and then under others: ``units="quantity"``.
+
+    Lines that are cheap to read twice may be given again as ``orders_from``. Their orders are then counted
+    apart, so that the amounts are shuffled once per group and not once per group and block of orders.
+    """
     measures = {alias: SALES[name] for alias, name in (*zip(names, names), *renamed.items())}
     counts_orders = any(_ORDER_COUNT in sql for sql in measures.values())
     blocks = named(order_block=id_block("sale_id")) if counts_orders else []
-    subtotals = lines.groupBy(*by, *blocks).agg(*named(**SUBTOTALS))
+    if counts_orders and orders_from is not None:
+        amounts = lines.groupBy(*by).agg(*named(**SUBTOTALS)).drop("order_bits")
+        orders = orders_from.groupBy(*by, *blocks).agg(*named(order_bits=SUBTOTALS["order_bits"]))
+        subtotals = union_all([amounts, orders])
+    else:
+        subtotals = lines.groupBy(*by, *blocks).agg(*named(**SUBTOTALS))
     return subtotals.groupBy(*subtotals.columns[: len(by)]).agg(*named(**measures))
 
 

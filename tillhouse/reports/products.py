@@ -9,6 +9,7 @@ from tillhouse.functions.columns import money_sum, named
 from tillhouse.operators.distribution import medians
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.packing import packed_join
 from tillhouse.reports.measures import sales_by
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.model import Model, StarModel
@@ -29,8 +30,9 @@ def product_summary(model: Model, measures: Sequence[str] = _SUMMARY) -> DataFra
     # Stored lines need nothing else of their product, so a number stands in for the style until they are summed.
     variants = model.products(*STYLE).where(is_reported).select("product_key", F.struct(*STYLE).alias("style"))
     styles = materialize(variants.groupBy("style").agg(*named(style_key="min(product_key)")), dense=True)
-    keys = materialize(balanced_join(variants, styles, "style").drop("style"), dense=True)
-    totals = sales_by(balanced_join(model.sales(), keys, "product_key"), ["style_key"], *measures)
+    keys = materialize(balanced_join(variants, styles, "style").drop("style"))
+    lines = packed_join(model.sales(), keys, "product_key").where("style_key IS NOT NULL")
+    totals = sales_by(lines, ["style_key"], *measures, orders_from=lines)
     return totals.join(styles, "style_key").select("style.*", *measures)
 
 

@@ -10,7 +10,7 @@ from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.sets import union_all
 from tillhouse.reports.measures import LINE_MARGIN, ORDERS, in_order_blocks, kpi_rows, sale_month, sales_by
 from tillhouse.warehouse.history import CUSTOMER_HISTORY, PRODUCT_HISTORY, as_of
-from tillhouse.warehouse.model import Model
+from tillhouse.warehouse.model import Model, StarModel
 
 UNATTRIBUTED = "No Campaign / Unmapped"
 
@@ -95,11 +95,14 @@ def monthly_category_country(model: Model) -> DataFrame:
 
 
 def sales_breakdown(model: Model) -> DataFrame:
-    """The main measures by customer country, by channel and by category, from one scan."""
+    """The main measures by customer country, by channel and by category."""
     members = "stack(3, 'country', country, 'channel', channel_name, 'category', category) AS (dimension, member)"
-    sold = in_order_blocks(model.sales("country", "channel_name", "category"))
-    lines = sold.selectExpr("* EXCEPT (order_block)", members).where("member IS NOT NULL")
-    return sales_by(lines, ["dimension", "member"], *_MAIN_MEASURES, "avg_discount_percent")
+    by, measures = ["dimension", "member"], (*_MAIN_MEASURES, "avg_discount_percent")
+    sold = model.sales("country", "channel_name", "category")
+    gathered = in_order_blocks(sold).selectExpr("* EXCEPT (order_block)", members).where("member IS NOT NULL")
+    if not isinstance(model, StarModel):
+        return sales_by(gathered, by, *measures)
+    return sales_by(sold.selectExpr("*", members).where("member IS NOT NULL"), by, *measures, orders_from=gathered)
 
 
 def campaign_summary(model: Model) -> DataFrame:
