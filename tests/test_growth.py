@@ -150,6 +150,25 @@ def test_the_sales_extract_takes_on_product_texts_in_its_last_join(spark, raw_di
     assert joining.rpartition("Left keys [1]: [")[2].startswith("product_id")
 
 
+def test_the_sales_extract_moves_keys_in_place_of_repeated_texts(spark, shop, tmp_path):
+    shop.add("campaigns").add("channels").add("stock").add("products")
+    for number, (country, age_range) in enumerate([("Belmora", "25-34"), ("Belmora", ""), ("Estoval", "")]):
+        shop.add("customers", customer_id=number, country=country, age_range=age_range)
+        shop.add("sales", sale_id=number, customer_id=number).add("salesitems", item_id=number, sale_id=number)
+    raw = shop.write(tmp_path / "raw")
+    with logged_events(spark, tmp_path) as events:
+        extract = PLANS["sales_wide"](spark, raw)
+    (joining,) = (plan for plan in executed_plans(events) if "Left keys [1]: [sale_id" in plan)
+    stored = joining.rpartition("Execute InsertIntoHadoopFsRelationCommand")[2]
+    assert "customer_key" in stored
+    assert not any(text in stored for text in ("country", "age_range", "channel_name", "campaign_name"))
+    assert rows_of(extract, "customer_id", "country", "age_range", "channel_name") == [
+        (0, "Belmora", "25-34", "Webshop"),
+        (1, "Belmora", None, "Webshop"),
+        (2, "Estoval", None, "Webshop"),
+    ]
+
+
 def test_sales_and_orders_are_stored_by_month_without_another_shuffle(spark, lake, tmp_path):
     with logged_events(spark, tmp_path) as events:
         build.build_warehouse(lake, date(2025, 1, 1))
@@ -159,6 +178,15 @@ def test_sales_and_orders_are_stored_by_month_without_another_shuffle(spark, lak
         assert [Path(folder).name for folder in lake.table("dwh", fact).folders()] == ["part=202403"]
 
 
+def test_a_build_matches_orders_with_their_customers_once(spark, lake, tmp_path):
+    with settings(spark, SPREAD_OUT), logged_events(spark, tmp_path) as events:
+        tables = build.build_warehouse(lake, date(2025, 1, 1))
+    by_customer = [plan for plan in executed_plans(events) if "Left keys [1]: [customer_id" in plan]
+    assert sum("/stg_sales/" in plan for plan in by_customer) == 1
+    assert tables["fact_sales"].count() == LINES
+    assert tuple(tables["fact_customer_activity"].groupBy().sum("signup_count", "order_count").first()) == (1, ORDERS)
+
+
 def test_types_follow_the_last_value_too_and_known_text_is_not_tested_again(spark, tmp_path):
     last = 2 * inference.FIRST_LOOK_ROWS
     odd_ends = {"whole": " -7 ", "huge": "9223372036854775808", "half": "0.5", "word": "seven", "gap": "NA"}
@@ -210,3 +238,11 @@ def test_stored_sales_reports_sum_amounts_per_group(spark, raw_dir, lake, capsys
         stored = report(build.stored_model(lake))
     assert not amounts_summed_by_order_block(stored, capsys)
     assert_same_rows(stored.collect(), report(model(spark, raw_dir)).collect())
+
+
+def test_stock_is_gathered_by_snapshot_before_it_is_valued(spark, lake, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        build.build_warehouse(lake, date(2025, 1, 1))
+    shuffling = [plan for plan in executed_plans(events) if "Exchange" in plan]
+    assert any("hashpartitioning(snapshot_date_key" in plan for plan in shuffling)
+    assert not any("stock_value_at_cost" in plan for plan in shuffling)

@@ -9,7 +9,7 @@ from functools import partial
 
 from tillhouse.clock import utc
 from tillhouse.reports import inventory, marts
-from tillhouse.sources.feeds import FEEDS, Tables
+from tillhouse.sources.feeds import FEEDS, LazyTables, Tables
 from tillhouse.sources.lake import MART, STAGING, WAREHOUSE, Lake, Rows
 from tillhouse.sources.scratch import released_afterwards
 from tillhouse.sources.table import DENSE, Layout
@@ -30,10 +30,11 @@ MARTS = {
 
 # Facts are stored by month or snapshot, so that a filter on their date key skips most files.
 # Months are few enough for each task to write its share of them, which spares the widest shuffle of a build.
+# Snapshots are many, and are gathered before they are valued, while their rows are still narrow.
 _LAYOUTS = {
     "fact_sales": Layout(part="sale_date_key DIV 100", dense=True, gathered=False),
     "fact_order": Layout(part="sale_date_key DIV 100", dense=True, gathered=False),
-    "fact_inventory": Layout(part="snapshot_date_key", dense=True),
+    "fact_inventory": Layout(part="snapshot_date_key", dense=True, gathered=False),
     "fact_customer_activity": DENSE,
     "dim_product": DENSE,
 }
@@ -71,11 +72,14 @@ def _star_schema(staging: Tables, run_date: date, region: str) -> dict[str, Rows
     customers, products, campaigns, channels, geography = dimensions.keyed(
         staging, "customers", "products", "campaigns", "channels", "countries", region=region
     )
+    # Three facts need the customer of each order. Whichever asks first matches them for all.
+    shared = LazyTables(["orders"], lambda _: facts.fact_order(staging, customers, channels))
+    sales = partial(facts.fact_sales, staging, customers, products, channels, campaigns)
     return {
-        "fact_sales": partial(facts.fact_sales, staging, customers, products, channels, campaigns),
-        "fact_order": partial(facts.fact_order, staging, customers, channels),
-        "fact_inventory": partial(facts.fact_inventory, staging, products, geography),
-        "fact_customer_activity": partial(facts.fact_customer_activity, staging, customers),
+        "fact_sales": lambda: sales(orders=shared["orders"]),
+        "fact_order": lambda: shared["orders"],
+        "fact_inventory": partial(facts.fact_inventory, staging, products, geography, gathered=True),
+        "fact_customer_activity": lambda: facts.fact_customer_activity(staging, customers, shared["orders"]),
         "dim_date": partial(dimensions.dim_date, staging, run_date),
         "dim_customer": partial(dimensions.dim_customer, customers, geography),
         "dim_product": partial(dimensions.dim_product, products),

@@ -35,6 +35,21 @@ def packed_join(facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys |
     return balanced_join(facts, dimension, key, "left", left_keys=hot)
 
 
+def coded_texts(rows: DataFrame, code: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows with one number, ``code``, in place of all their texts, and the texts that each number stands for.
+
+    Rows without texts, or with too many combinations of them to broadcast, come back as they are and without a list.
+    """
+    if not (texts := [name for name, kind in rows.dtypes if kind == "string"]):
+        return rows, None
+    codes = number_rows(rows.select(*texts).distinct(), code)
+    # Within a struct, nulls are equal.
+    combination = F.struct(*texts).alias("_texts")
+    if not fits_broadcast(by_texts := codes.select(combination, code)):
+        return rows, None
+    return materialize(rows.select("*", combination).join(by_texts, "_texts").drop("_texts", *texts)), codes
+
+
 def _with_text(facts: DataFrame, dimension: DataFrame, key: str, text: str) -> DataFrame | None:
     if dimension.selectExpr(f"approx_count_distinct({text})").first()[0] > MAX_TEXTS:
         return None

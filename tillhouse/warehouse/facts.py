@@ -4,14 +4,15 @@ Each builder takes the dimensions it links to, of which it reads only ids, keys
 may have further attributes ``carried`` along, which spares it joining those dimensions again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.calendar import date_key
 from tillhouse.functions.columns import money, money_or_zero, named
-from tillhouse.operators.joins import HotKeys, balanced_join
+from tillhouse.operators.joins import HotKeys, balanced_join, fits_broadcast
 from tillhouse.operators.ordering import number_rows
+from tillhouse.operators.packing import coded_texts
 from tillhouse.operators.sets import union_all
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.feeds import Tables
@@ -66,65 +67,77 @@ def fact_sales(
     channels: DataFrame,
     campaigns: DataFrame,
     carried: Sequence[str] = (),
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """One row per admitted line and header, with its campaign and its five amounts.
 
-    ``campaigns`` must carry the name of their ``channel``.
+    ``campaigns`` must carry the name of their ``channel``. A ``fact_order`` that is at hand may be given as
+    ``orders`` to spare matching headers with customers again, if no attribute of a customer is ``carried``.
     """
     skew = matching.OrderSkew(staging)
-    credit = _narrowed(campaigns, "campaign_key", *carried).columns
+    buyers, profiles = coded_texts(_narrowed(customers, "customer_id", "customer_key", *carried), "_profile_key")
+    # Texts that are few enough to broadcast stay out of the shuffles, and are found again by key afterwards.
+    labels = _short_lists({"channel_key": channels, "campaign_key": campaigns, "_profile_key": profiles}, carried)
+    moved = [name for name in carried if not any(name in texts.columns for texts in labels.values())]
+    credit = _narrowed(campaigns, "campaign_key", *moved).columns
     lines = attribute_campaigns(matching.order_lines(staging), campaigns, credit, "campaign_key", skew.lines)
     sold = matching.match_lines(
         staging,
         _with_channel_key(lines, channels, skew.lines),
-        _narrowed(customers, "customer_id", "customer_key", *carried),
+        buyers,
         _narrowed(products, "product_id", "product_key", "cost_price", *carried),
         skew,
+        None if orders is None else orders.select("sale_id", "customer_key"),
     ).select("*", *named(sale_date_key=date_key("sale_date")))
     # Numbering stores the rows, so the wide amounts are derived after it.
-    narrow = _narrowed(sold, *FACT_SALES_COLUMNS, "item_total", "cost_price", *carried)
+    narrow = _narrowed(sold, *FACT_SALES_COLUMNS, "item_total", "cost_price", *labels, *moved)
     amounts = {name: money(sql) for name, sql in matching.LINE_AMOUNTS.items()}
     numbered = number_rows(narrow, "sales_key", dense=True)
+    for key, texts in labels.items():
+        numbered = numbered.join(texts, key, "left")
     return numbered.select("*", *named(**amounts)).select(*FACT_SALES_COLUMNS, *carried)
 
 
 def fact_inventory(
-    staging: Tables, products: DataFrame, geography: DataFrame, carried: Sequence[str] = ()
+    staging: Tables, products: DataFrame, geography: DataFrame, carried: Sequence[str] = (), gathered: bool = False
 ) -> DataFrame:
-    """One row per valid stock count of a known product, valued at cost and at catalog price."""
+    """One row per valid stock count of a known product, valued at cost and at catalog price.
+
+    For a table that is stored by snapshot, each snapshot's rows can be ``gathered`` into few tasks.
+    """
     prices = _narrowed(products, "product_id", "product_key", "cost_price", "catalog_price", *carried)
     stock = matching.match_stock(staging["stock"], prices)
     located = balanced_join(stock, geography.select("country", "geography_key"), "country", left_keys=staging["stock"])
-    facts = located.select(
-        *named(snapshot_date_key=date_key("snapshot_date")),
-        "product_key",
-        "geography_key",
-        "stock_quantity",
-        *named(**{name: money(sql) for name, sql in matching.STOCK_VALUES.items()}),
-        *carried,
-    )
-    return number_rows(facts, "inventory_key", dense=True)
-
-
-def fact_customer_activity(staging: Tables, customers: DataFrame) -> DataFrame:
-    """Signups, orders and revenue per known customer and day."""
+    counted = ("snapshot_date_key", "product_key", "geography_key", "stock_quantity")
+    dated = located.select("*", *named(snapshot_date_key=date_key("snapshot_date")))
+    # Gathering and numbering move the rows, so the wide values are derived after both.
+    narrow = _narrowed(dated, *counted, "cost_price", "catalog_price", *carried)
+    placed = narrow.hint("rebalance", "snapshot_date_key") if gathered else narrow
+    values = {name: money(sql) for name, sql in matching.STOCK_VALUES.items()}
+    numbered = number_rows(placed, "inventory_key", dense=True)
+    return numbered.select("inventory_key", *counted, *named(**values), *carried)
+
+
+def fact_customer_activity(staging: Tables, customers: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Signups, orders and revenue per known customer and day. ``orders`` is as in ``fact_sales``."""
+    keys = customers.select("customer_id", "customer_key")
+    if orders is None:
+        headers = matching.match_orders(staging, keys, matching.OrderSkew(staging))
+        orders = headers.select("*", *named(sale_date_key=date_key("sale_date")))
+    signups = balanced_join(valid_rows(staging["customers"]), keys, "customer_id", left_keys=staging["customers"])
     events = union_all(
         [
-            valid_rows(staging["customers"]).selectExpr("customer_id", "signup_date AS day", "true AS is_signup"),
-            matching.order_headers(staging).selectExpr("customer_id", "sale_date AS day", "total_amount"),
+            signups.select("customer_key", *named(activity_date_key=date_key("signup_date"), is_signup="true")),
+            orders.selectExpr("customer_key", "sale_date_key AS activity_date_key", "total_amount"),
         ]
     )
-    daily = events.groupBy("customer_id", "day").agg(
+    facts = events.groupBy("activity_date_key", "customer_key").agg(
         *named(
             signup_count="count(is_signup)",
             order_count="count(total_amount)",
             revenue_amount=money_or_zero("sum(total_amount)"),
         )
     )
-    # By now a customer has one row per day at most, so none can be hot.
-    facts = daily.join(customers.select("customer_id", "customer_key"), "customer_id").select(
-        *named(activity_date_key=date_key("day")), "customer_key", "signup_count", "order_count", "revenue_amount"
-    )
     return number_rows(facts, "customer_activity_key", dense=True)
 
 
@@ -132,5 +145,11 @@ def _narrowed(rows: DataFrame, *wanted: str) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name in wanted))
 
 
+def _short_lists(dimensions: Mapping[str, DataFrame | None], wanted: Sequence[str]) -> dict[str, DataFrame]:
+    """By key, the ``wanted`` attributes of each dimension that has any and is small enough to broadcast."""
+    offered = {key: _narrowed(rows, key, *wanted) for key, rows in dimensions.items() if rows is not None}
+    return {key: rows for key, rows in offered.items() if len(rows.columns) > 1 and fits_broadcast(rows)}
+
+
 def _with_channel_key(rows: DataFrame, channels: DataFrame, hot: HotKeys) -> DataFrame:
     return balanced_join(rows, channels.select("channel_name", "channel_key"), "channel_name", left_keys=hot)

@@ -64,9 +64,17 @@ def match_orders(staging: Tables, customers: DataFrame, skew: OrderSkew) -> Data
 
 
 def match_lines(
-    staging: Tables, lines: DataFrame, customers: DataFrame, products: DataFrame, skew: OrderSkew
+    staging: Tables,
+    lines: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    skew: OrderSkew,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
-    """Each of the ``order_lines`` with a known product, once per header that has a known customer."""
+    """Each of the ``order_lines`` with a known product, once per header that has a known customer.
+
+    ``orders`` may hold the result of ``match_orders``, and then passes its columns on in place of ``customers``.
+    """
     headers = order_headers(staging).select("sale_id", "customer_id")
 
     def with_products(rows: DataFrame) -> DataFrame:
@@ -76,6 +84,8 @@ def match_lines(
         return balanced_join(rows, parents, "sale_id", left_keys=skew.lines, right_keys=skew.headers)
 
     def with_customers(rows: DataFrame) -> DataFrame:
+        if orders is not None:
+            return with_headers(rows, orders)
         if fits_broadcast(customers):
             return with_headers(rows, headers).join(customers, "customer_id")
         # Shuffling the headers by customer is far cheaper than shuffling their lines.
