@@ -1,4 +1,4 @@
-"""One attribute of a large dimension, looked up without moving the facts.
+"""Narrow attributes of a large dimension, looked up without moving the facts.
 
 Surrogate keys have no gaps, so they fill the blocks of ``id_block``. A block needs one bigint for each
 bit of the attribute's number: with fifteen countries, a hundred million customers take some 60 MB.
@@ -17,6 +17,9 @@ from tillhouse.sources.scratch import materialize
 MAX_PACKED_BYTES = 64 << 20
 MAX_TEXTS = 10_000
 
+# The types that ``listed_join`` holds as ints, with what one of that int is worth.
+_UNITS = {"bigint": "1", "decimal(12,2)": "0.01"}
+
 
 def packed_join(facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """The rows of ``facts.join(dimension, key, "left")``, for a surrogate ``key``.
@@ -35,6 +38,27 @@ def packed_join(facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys |
     return balanced_join(facts, dimension, key, "left", left_keys=hot)
 
 
+def listed_join(facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
+    """The rows of ``facts.join(dimension, key)``, for a stored dimension that adds only keys and prices.
+
+    A dimension that is too large to broadcast row by row is broadcast as one list of ints per ``id_block`` and
+    attribute. One that repeats an id, has other or larger values, or is too large even so takes a ``balanced_join``.
+    """
+    kinds = dict(dimension.dtypes)
+    is_narrow = kinds.pop(key) == dict(facts.dtypes)[key] == "bigint" and kinds and set(kinds.values()) <= set(_UNITS)
+    is_worthwhile = is_narrow and not fits_broadcast(dimension) and fits_broadcast(dimension.limit(0))
+    if not is_worthwhile or (lists := _lists_by_block(dimension, key, kinds)) is None:
+        return balanced_join(facts, dimension, key, left_keys=hot)
+    # A member's place in the lists is the number of members of its block up to its own id.
+    place = f"bit_count(shiftleft(_members, 63 - int({key} & 63)))"
+    values = {
+        name: f"CAST(try_element_at(_all_{name}, {place}) * {_UNITS[kind]} AS {kind})" for name, kind in kinds.items()
+    }
+    located = facts.select("*", *named(_block=id_block(key))).join(F.broadcast(lists), "_block")
+    known = located.where(f"getbit(_members, int({key} & 63)) = 1")
+    return known.select(key, *facts.drop(key).columns, *named(**values))
+
+
 def coded_texts(rows: DataFrame, code: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows with one number, ``code``, in place of all their texts, and the texts that each number stands for.
 
@@ -50,6 +74,20 @@ def coded_texts(rows: DataFrame, code: str) -> tuple[DataFrame, DataFrame | None
     return materialize(rows.select("*", combination).join(by_texts, "_texts").drop("_texts", *texts)), codes
 
 
+def _lists_by_block(dimension: DataFrame, key: str, kinds: dict[str, str]) -> DataFrame | None:
+    """Per ``_block``, its ``_members`` as bits and ``_all_<attribute>`` in their order; None if that cannot be done."""
+    ints = {name: f"try_cast({name} / {_UNITS[kind]} AS INT)" for name, kind in kinds.items()}
+    overflows = " OR ".join(f"count({sql}) < count({name})" for name, sql in ints.items())
+    blocks = dimension.where(f"{key} IS NOT NULL").groupBy(*named(_block=id_block(key)))
+    size = f"24 + {len(kinds)} * (24 + 4 * count(*))"
+    measured = blocks.agg(*named(size=size, is_unfit=f"count(*) > bit_count({id_bits(key)}) OR {overflows}"))
+    if measured.selectExpr(f"bool_or(is_unfit) OR sum(size) > {MAX_PACKED_BYTES}").first()[0]:
+        return None
+    member = f"struct({key}, {', '.join(f'{sql} AS {name}' for name, sql in ints.items())})"
+    gathered = blocks.agg(*named(_members=id_bits(key), in_order=f"sort_array(collect_list({member}))"))
+    return materialize(gathered.selectExpr("_block", "_members", *(f"in_order.{name} AS _all_{name}" for name in ints)))
+
+
 def _with_text(facts: DataFrame, dimension: DataFrame, key: str, text: str) -> DataFrame | None:
     if dimension.selectExpr(f"approx_count_distinct({text})").first()[0] > MAX_TEXTS:
         return None

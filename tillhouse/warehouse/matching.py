@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import HotKeys, balanced_join, fits_broadcast
+from tillhouse.operators.packing import listed_join
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.feeds import LINEAGE, Tables
 from tillhouse.warehouse.attribution import TAG
@@ -78,6 +79,9 @@ def match_lines(
     headers = order_headers(staging).select("sale_id", "customer_id")
 
     def with_products(rows: DataFrame) -> DataFrame:
+        # Keyed products are stored, and so are cheap to read again for packing.
+        if "product_key" in products.columns:
+            return listed_join(rows, products, "product_id", skew.lines)
         return balanced_join(rows, products, "product_id", left_keys=skew.lines)
 
     def with_headers(rows: DataFrame, parents: DataFrame) -> DataFrame:
