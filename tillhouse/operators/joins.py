@@ -7,7 +7,9 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sets import id_block
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import shuffle_partitions
 
 # A key is hot from about this many rows on, as estimated from a sample of the key column.
 HOT_KEY_ROWS = 100_000
@@ -96,6 +98,7 @@ def balanced_join(
     condition: str | None = None,
     left_keys: DataFrame | HotKeys | None = None,
     right_keys: DataFrame | HotKeys | None = None,
+    by_block: bool = False,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without sending a hot key to a single task.
 
@@ -108,6 +111,9 @@ def balanced_join(
     so ``left_keys`` may name a cheaper table to seek them in than ``left``, or a search that several
     joins share. Give ``right_keys`` if a key can be hot on the right of an inner join too.
     ``condition`` is further SQL that a pair of rows must meet.
+
+    A join on an id may be shuffled ``by_block``, which keeps neighbouring ids together. Their rows tend to be
+    alike, so both the shuffle and a stored result compress better, however many tasks there are.
     """
     if how not in _SALTABLE_JOINS or (right_keys is not None and how != "inner"):
         raise ValueError(f"A {how} join cannot be salted this way.")
@@ -124,6 +130,11 @@ def balanced_join(
         if right_keys is not None and (sides := hot_in(right_keys).salted(right, left, key, "_right_salt")):
             right, left = sides
             salts.append("_right_salt")
+        if by_block:
+            tasks = shuffle_partitions(left.sparkSession)
+            task = F.pmod(F.hash(F.expr(id_block(f"bigint({key})")), *salts), tasks)
+            left, right = (side.withColumn("_task", task).repartitionById(tasks, "_task") for side in (left, right))
+            salts.append("_task")
 
     if condition is None:
         return left.join(right, keys + salts, how).drop(*salts)

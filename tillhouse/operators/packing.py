@@ -38,7 +38,7 @@ def packed_join(facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys |
     return balanced_join(facts, dimension, key, "left", left_keys=hot)
 
 
-def listed_join(facts: DataFrame, dimension: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
+def listed_join(facts: DataFrame, dimension: DataFrame, key: str, hot: DataFrame | HotKeys | None = None) -> DataFrame:
     """The rows of ``facts.join(dimension, key)``, for a stored dimension that adds only keys and prices.
 
     A dimension that is too large to broadcast row by row is broadcast as one list of ints per ``id_block`` and

@@ -6,7 +6,7 @@ sort or a hash table. With Spark's defaults, a task would hold gigabytes of such
 
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Tables up to this size on disk leave the session as it is.
 LARGE_TABLE_BYTES = 16 << 20
@@ -38,6 +38,11 @@ def with_sized_tasks(table: DataFrame) -> DataFrame:
                 if conf.get(key, None) is None:
                     conf.set(key, value)
             partitions = size // TABLE_BYTES_PER_PARTITION
-            if partitions > int(conf.get(INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")):
+            if partitions > shuffle_partitions(table.sparkSession):
                 conf.set(INITIAL_PARTITIONS, partitions)
     return table
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -81,16 +81,17 @@ def fact_sales(
     moved = [name for name in carried if not any(name in texts.columns for texts in labels.values())]
     credit = _narrowed(campaigns, "campaign_key", *moved).columns
     lines = attribute_campaigns(matching.order_lines(staging), campaigns, credit, "campaign_key", skew.lines)
+    kept = (*FACT_SALES_COLUMNS, "item_total", "cost_price", *labels, *moved)
     sold = matching.match_lines(
         staging,
-        _with_channel_key(lines, channels, skew.lines),
+        _narrowed(_with_channel_key(lines, channels, skew.lines), "product_id", "sale_date", *kept),
         buyers,
         _narrowed(products, "product_id", "product_key", "cost_price", *carried),
         skew,
         None if orders is None else orders.select("sale_id", "customer_key"),
     ).select("*", *named(sale_date_key=date_key("sale_date")))
     # Numbering stores the rows, so the wide amounts are derived after it.
-    narrow = _narrowed(sold, *FACT_SALES_COLUMNS, "item_total", "cost_price", *labels, *moved)
+    narrow = _narrowed(sold, *kept)
     amounts = {name: money(sql) for name, sql in matching.LINE_AMOUNTS.items()}
     numbered = number_rows(narrow, "sales_key", dense=True)
     for key, texts in labels.items():

@@ -5,11 +5,12 @@ from staging. Each keeps the valid rows whose parents are known, and passes on w
 caller left in ``customers`` and ``products`` next to their ids.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import HotKeys, balanced_join, fits_broadcast
+from tillhouse.operators.narrowing import while_narrow
 from tillhouse.operators.packing import listed_join
 from tillhouse.operators.validation import valid_rows
 from tillhouse.sources.feeds import LINEAGE, Tables
@@ -59,9 +60,17 @@ def order_lines(staging: Tables) -> DataFrame:
     return lines.where("channel IS NOT NULL").withColumnRenamed("channel", "channel_name")
 
 
+def with_members(rows: DataFrame, members: DataFrame, kind: str, hot: DataFrame | HotKeys) -> DataFrame:
+    """The rows of known ``members``, whose ``kind`` is customer or product. ``hot`` is where to seek hot ids."""
+    # Keyed members are stored, and so are cheap to read again for packing.
+    if f"{kind}_key" in members.columns:
+        return listed_join(rows, members, f"{kind}_id", hot)
+    return balanced_join(rows, members, f"{kind}_id", left_keys=hot)
+
+
 def match_orders(staging: Tables, customers: DataFrame, skew: OrderSkew) -> DataFrame:
     """The headers of known customers, repeats included."""
-    return balanced_join(order_headers(staging), customers, "customer_id", left_keys=skew.headers)
+    return with_members(order_headers(staging), customers, "customer", skew.headers)
 
 
 def match_lines(
@@ -79,22 +88,21 @@ def match_lines(
     headers = order_headers(staging).select("sale_id", "customer_id")
 
     def with_products(rows: DataFrame) -> DataFrame:
-        # Keyed products are stored, and so are cheap to read again for packing.
-        if "product_key" in products.columns:
-            return listed_join(rows, products, "product_id", skew.lines)
-        return balanced_join(rows, products, "product_id", left_keys=skew.lines)
+        return with_members(rows, products, "product", skew.lines)
 
-    def with_headers(rows: DataFrame, parents: DataFrame) -> DataFrame:
-        return balanced_join(rows, parents, "sale_id", left_keys=skew.lines, right_keys=skew.headers)
+    def with_headers(rows: DataFrame, parents: DataFrame, by_block: bool = False) -> DataFrame:
+        return balanced_join(rows, parents, "sale_id", left_keys=skew.lines, right_keys=skew.headers, by_block=by_block)
 
     def with_customers(rows: DataFrame) -> DataFrame:
-        if orders is not None:
-            return with_headers(rows, orders)
         if fits_broadcast(customers):
             return with_headers(rows, headers).join(customers, "customer_id")
         # Shuffling the headers by customer is far cheaper than shuffling their lines.
         return with_headers(rows, balanced_join(headers, customers, "customer_id", left_keys=skew.headers))
 
+    if orders is not None:
+        # A line is narrowest before it has its product's key and cost, so that is when it is shuffled to its order.
+        with_orders, fields = partial(with_headers, parents=orders, by_block=True), order_lines(staging).drop("sale_id")
+        return with_products(with_orders(lines) if fits_broadcast(orders) else while_narrow(lines, fields, with_orders))
     # Several texts of a product outweigh its line, so they are added when the line has no more shuffle to pass.
     if sum(kind == "string" for _, kind in products.dtypes) > 1:
         return with_products(with_customers(lines))
@@ -107,4 +115,4 @@ def match_stock(staged_stock: DataFrame, products: DataFrame) -> DataFrame:
     counts = valid_rows(staged_stock).selectExpr(
         "date(loaded_at) AS snapshot_date", "product_id", "country", "stock_quantity"
     )
-    return balanced_join(counts, products, "product_id", left_keys=staged_stock)
+    return with_members(counts, products, "product", staged_stock)
