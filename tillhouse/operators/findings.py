@@ -5,24 +5,37 @@ null), ``n`` (how many rows it stands for) and ``first_row`` (the lowest of thei
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.concurrency import concurrently
 from tillhouse.functions.columns import named
-from tillhouse.operators.sets import union_all
+from tillhouse.operators.sets import id_bits, id_block, union_all
+from tillhouse.sources.scratch import materialize
 
 SAMPLE_SIZE = 5
 
+# Suspect ids are broadcast as two bigints per ``id_block``. With more blocks than this, all rows are shuffled instead.
+MAX_SUSPECT_BLOCKS = 2_500_000
+
 _SAMPLE_BUCKETS = 1024
 
 
-def key_counts(tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Rows per key for each (table, key SQL), in one shuffle: ``rule``, ``key_0``.., ``n``, ``first_row``."""
+def key_counts(tables: Sequence[tuple[DataFrame, Sequence[str]]], repeated_only: bool = False) -> DataFrame:
+    """Rows per key for each (table, key SQL), in one shuffle: ``rule``, ``key_0``.., ``n``, ``first_row``.
+
+    With ``repeated_only``, keys that occur once are left out, and most of them before that shuffle.
+    """
+    if repeated_only:
+        tables = concurrently([partial(_possible_repeats, rows, key) for rows, key in tables])
     keys = union_all(
         rows.selectExpr(f"{rule} AS rule", "row_id", *(f"{sql} AS key_{n}" for n, sql in enumerate(key)))
         for rule, (rows, key) in enumerate(tables)
     )
-    return keys.groupBy(*keys.drop("row_id").columns).agg(*named(n="count(*)", first_row="min(row_id)"))
+    counts = keys.groupBy(*keys.drop("row_id").columns).agg(*named(n="count(*)", first_row="min(row_id)"))
+    return counts.where("n > 1") if repeated_only else counts
 
 
 def link_counts(links: Sequence[tuple[DataFrame, DataFrame, str]]) -> DataFrame:
@@ -71,3 +84,26 @@ def tally(findings: DataFrame) -> DataFrame:
         .groupBy("rule")
         .agg(*named(issue_count="sum(n)", sample_values=first_samples("sample", "shortlisted")))
     )
+
+
+def _possible_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """The table and its key, without rows whose key is a number that no other row can have."""
+    if len(key) > 1:
+        return rows, key
+    number = f"if(string({key[0]}) RLIKE '^[0-9]+$', try_cast({key[0]} AS BIGINT), NULL)"
+    seen = named(n="count(*)", present=id_bits("id"), odd="bit_xor(shiftleft(1L, int(id & 63)))")
+    blocks = rows.select(*named(id=number)).groupBy(*named(_block=id_block("id"))).agg(*seen)
+    # An id with an even number of rows is repeated. Unless one more row for each makes up the block, others may be too.
+    suspects = "if(n = bit_count(present) + bit_count(present ^ odd), present ^ odd, present)"
+    kept = _suspect_rows(rows, number, blocks.select("_block", *named(_suspects=suspects)))
+    return rows if kept is None else kept, key
+
+
+def _suspect_rows(rows: DataFrame, number: str, blocks: DataFrame) -> DataFrame | None:
+    """The rows whose ``number`` is null or among the ``_suspects`` of its ``_block``; None if too many have any."""
+    blocks = materialize(blocks.where("_suspects <> 0"), dense=True)
+    if blocks.count() > MAX_SUSPECT_BLOCKS:
+        return None
+    numbered = rows.select("*", *named(_id=number)).select("*", *named(_block=id_block("_id")))
+    located = numbered.join(F.broadcast(blocks), "_block", "left")
+    return located.where("_id IS NULL OR getbit(_suspects, int(_id & 63)) = 1").select(*rows.columns)

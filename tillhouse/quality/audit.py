@@ -36,8 +36,9 @@ _NEVER_NEGATIVE = {
 
 def duplicate_keys(raw: Tables) -> DataFrame:
     """Six rules: rows whose natural key, compared as raw text, occurs more than once."""
-    counts = key_counts([(raw[feed.name], [f"coalesce({field}, '')" for field in feed.key]) for feed in KEYED_FEEDS])
-    repeated = counts.where("n > 1").selectExpr("rule", "concat_ws(':', key_0, key_1) AS sample", "n", "first_row")
+    keyed = [(raw[feed.name], [f"coalesce({field}, '')" for field in feed.key]) for feed in KEYED_FEEDS]
+    counts = key_counts(keyed, repeated_only=True)
+    repeated = counts.selectExpr("rule", "concat_ws(':', key_0, key_1) AS sample", "n", "first_row")
     return _tallied(repeated, RAW, ((feed.name, f"duplicate key: {feed.key_label}") for feed in KEYED_FEEDS))
 
 
