@@ -38,19 +38,23 @@ def key_counts(tables: Sequence[tuple[DataFrame, Sequence[str]]], repeated_only:
     return counts.where("n > 1") if repeated_only else counts
 
 
-def link_counts(links: Sequence[tuple[DataFrame, DataFrame, str]]) -> DataFrame:
+def link_counts(links: Sequence[tuple[DataFrame, DataFrame, str]], unmatched_only: bool = False) -> DataFrame:
     """Child rows per id for each (child, parent, id column): findings with an ``is_matched`` flag.
 
     A null id matches nothing. Children and parents meet in an aggregate rather than a join, so
-    neither a hot id nor a repeated parent costs anything extra.
+    neither a hot id nor a repeated parent costs anything extra. With ``unmatched_only``, which
+    takes bigint ids, those that have a parent are left out before they are shuffled one by one.
     """
+    if unmatched_only:
+        links = concurrently([partial(_possible_orphans, *link) for link in links])
     sides = []
     for rule, (child, parent, column) in enumerate(links):
         sides.append(child.selectExpr(f"{rule} AS rule", f"{column} AS id", "row_id"))
         sides.append(parent.selectExpr(f"{rule} AS rule", f"{column} AS id"))
     counts = named(n="count(row_id)", first_row="min(row_id)", is_matched="bool_or(row_id IS NULL AND id IS NOT NULL)")
     per_id = union_all(sides).groupBy("rule", "id").agg(*counts).where("n > 0")
-    return per_id.selectExpr("rule", "string(id) AS sample", "n", "first_row", "is_matched")
+    findings = per_id.selectExpr("rule", "string(id) AS sample", "n", "first_row", "is_matched")
+    return findings.where("NOT is_matched") if unmatched_only else findings
 
 
 def row_findings(rows: DataFrame, checks: Sequence[tuple[int, str, str]]) -> DataFrame:
@@ -99,6 +103,15 @@ def _possible_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, S
     return rows if kept is None else kept, key
 
 
+def _possible_orphans(child: DataFrame, parent: DataFrame, column: str) -> tuple[DataFrame, DataFrame, str]:
+    """The link without the ids that the parent has, on either side; or as it is, if too many are missing."""
+    sides = union_all([child.select(*named(child_id=column)), parent.select(*named(parent_id=column))])
+    bits = named(wanted=id_bits("child_id"), known=id_bits("parent_id"))
+    blocks = sides.groupBy(*named(_block=id_block("coalesce(child_id, parent_id)"))).agg(*bits)
+    orphans = _suspect_rows(child, column, blocks.select("_block", *named(_suspects="wanted & ~coalesce(known, 0)")))
+    return (child, parent, column) if orphans is None else (orphans, parent.limit(0), column)
+
+
 def _suspect_rows(rows: DataFrame, number: str, blocks: DataFrame) -> DataFrame | None:
     """The rows whose ``number`` is null or among the ``_suspects`` of its ``_block``; None if too many have any."""
     blocks = materialize(blocks.where("_suspects <> 0"), dense=True)

@@ -49,7 +49,7 @@ def staged_values(staging: Tables) -> DataFrame:
 
 def relationships(staging: Tables) -> DataFrame:
     """Five rules: rows whose parent is missing, and orders whose total disagrees with their lines."""
-    links = link_counts([(staging[child], staging[parent], column) for child, parent, column in LINKS])
+    links = [(staging[child], staging[parent], column) for child, parent, column in LINKS]
     mismatches = (
         order_reconciliation(staging)
         .selectExpr("*", "coalesce(total_amount, 0) - sum_item_total AS gap")
@@ -58,7 +58,7 @@ def relationships(staging: Tables) -> DataFrame:
     )
     rules = [(f"stg_{child}", f"{column} not found in stg_{parent}") for child, parent, column in LINKS]
     rules.append(("sales_vs_salesitems", "total_amount differs from sum item_total"))
-    return _tallied(union_all([links.where("NOT is_matched"), mismatches]), STAGING, rules)
+    return _tallied(union_all([link_counts(links, unmatched_only=True), mismatches]), STAGING, rules)
 
 
 def fact_rules(staging: Tables, warehouse: Tables) -> DataFrame:
